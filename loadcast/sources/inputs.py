@@ -1,0 +1,155 @@
+"""One place that knows where each input of a job comes from."""
+
+from __future__ import annotations
+
+import os
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from loadcast.operators import cleaning
+from loadcast.operators.ordering import mark_edges
+from loadcast.schemas import (
+    HOST_CPU,
+    HOST_MEM,
+    NODE_MANAGER,
+    RECEIVED_AT,
+    RESOURCE_MANAGER,
+    SPARK_JVM,
+    TABLE_SCHEMAS,
+    Measurement,
+)
+from loadcast.sources.csv_files import read_lines
+from loadcast.sources.exports import read_export
+from loadcast.sources.job_database import JobDatabase
+from loadcast.sources.metric_store import MetricStore, fetch_responses
+from loadcast.sources.responses import parse_responses, series_of, typed_points
+from loadcast.time_range import TimeRange
+
+# How many rows of the tables that need parsing make a task worth starting.
+RESPONSES_PER_TASK = 250
+LINES_PER_TASK = 4000
+
+
+@dataclass(frozen=True)
+class Sources:
+    """Where a job finds its inputs.
+
+    By default every table is `<data_dir>/<table>.parquet`. Measurements can come instead from a
+    live `metric_store`, or with `use_saved_responses` from the table of its saved answers; the job
+    history from a `job_database`; CSV lines from the text files at `csv_path`; and models from the
+    table at `models_path`, such as one that a training job wrote. Streaming jobs read the files
+    that have arrived in `<feed_dir>/<table>`; without a `feed_dir` they replay the exports.
+    """
+
+    data_dir: str | None = None
+    metric_store: MetricStore | None = None
+    use_saved_responses: bool = False
+    job_database: JobDatabase | None = None
+    csv_path: str | None = None
+    models_path: str | None = None
+    feed_dir: str | None = None
+
+
+Source = str | os.PathLike | Sources
+
+
+class Inputs:
+    """The inputs of a job as DataFrames. A time range of None means all times."""
+
+    def __init__(self, spark: SparkSession, source: Source) -> None:
+        self.spark = spark
+        self.sources = source if isinstance(source, Sources) else Sources(os.fspath(source))
+
+    def export_path(self, table: str) -> str:
+        if self.sources.data_dir is None:
+            raise ValueError(f"no source is given for the table {table}; set data_dir")
+        return f"{self.sources.data_dir.rstrip('/')}/{table}.parquet"
+
+    @property
+    def models_path(self) -> str:
+        return self.sources.models_path or self.export_path("saved_models")
+
+    def export(self, table: str, rows_per_task: int | None = None) -> DataFrame:
+        """An exported table, by its declared schema."""
+        path = self.export_path(table)
+        return read_export(self.spark, path, TABLE_SCHEMAS[table], rows_per_task=rows_per_task)
+
+    def points(
+        self, measurement: Measurement, time_range: TimeRange | None, only_wanted: bool = True
+    ) -> DataFrame:
+        """The unchanged points of a measurement; by default those that pass its tag filter."""
+        if store := self.sources.metric_store:
+            if time_range is None:
+                raise ValueError("reading from the metric store takes a time range")
+            # The store compares nanoseconds, so its answer must not be cut again by whole seconds.
+            answers = fetch_responses(self.spark, store, measurement, time_range, only_wanted)
+            return _decode(answers, measurement)
+        if self.sources.use_saved_responses:
+            points = _decode(self.responses(), measurement)
+        else:
+            points = self.export(measurement.table)
+        points = cleaning.within(points, time_range)
+        return cleaning.wanted(points, measurement) if only_wanted else points
+
+    def responses(self) -> DataFrame:
+        """The saved answers of the metric store."""
+        return self.export("metric_responses", RESPONSES_PER_TASK)
+
+    def lines(self, table: str) -> DataFrame:
+        """The lines of CSV exports."""
+        if self.sources.csv_path:
+            return read_lines(self.spark, self.sources.csv_path)
+        return self.export(table)
+
+    def feature_lines(self) -> DataFrame:
+        """The lines of feature exports, with each file's first and last marked as `is_edge`."""
+        return mark_edges(self.lines("feature_csv"), "file_name", "line_id")
+
+    def executions(self) -> DataFrame:
+        """The job history: one row per execution of a job."""
+        schema = StructType([each for each in TABLE_SCHEMAS["jobs_history"] if each != RECEIVED_AT])
+        if self.sources.job_database:
+            return self.sources.job_database.read(self.spark, schema)
+        return self.export("jobs_history").drop(RECEIVED_AT.name)
+
+    def jobs(self) -> DataFrame:
+        return cleaning.jobs(self.executions())
+
+    def samples(self, time_range: TimeRange | None) -> DataFrame:
+        return cleaning.samples(self.points(NODE_MANAGER, time_range))
+
+    def host_cpu(self, time_range: TimeRange | None) -> DataFrame:
+        return cleaning.host_cpu(self.points(HOST_CPU, time_range))
+
+    def host_mem(self, time_range: TimeRange | None) -> DataFrame:
+        return cleaning.host_mem(self.points(HOST_MEM, time_range))
+
+    def cluster_metrics(self, time_range: TimeRange | None) -> DataFrame:
+        return cleaning.cluster_metrics(self.points(RESOURCE_MANAGER, time_range))
+
+    def jvm_metrics(self, time_range: TimeRange | None) -> DataFrame:
+        return cleaning.jvm_metrics(self.points(SPARK_JVM, time_range))
+
+    def telemetry(self, time_range: TimeRange | None) -> cleaning.Telemetry:
+        """The four cleaned tables that the training table is joined from."""
+        return cleaning.Telemetry(
+            self.samples(time_range),
+            self.host_cpu(time_range),
+            self.host_mem(time_range),
+            self.jobs(),
+        )
+
+    def arrivals(self, time_range: TimeRange | None) -> cleaning.Telemetry:
+        """Like `telemetry`, with the time at which each row was received."""
+        return cleaning.Telemetry(
+            cleaning.samples(self.points(NODE_MANAGER, time_range), RECEIVED_AT.name),
+            cleaning.host_cpu(self.points(HOST_CPU, time_range), RECEIVED_AT.name),
+            cleaning.host_mem(self.points(HOST_MEM, time_range), RECEIVED_AT.name),
+            cleaning.jobs(self.export("jobs_history"), RECEIVED_AT.name),
+        )
+
+
+def _decode(responses: DataFrame, measurement: Measurement) -> DataFrame:
+    return typed_points(series_of(parse_responses(responses)), measurement).drop("response_id")
