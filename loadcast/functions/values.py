@@ -23,8 +23,9 @@ def double_literal(value: float) -> str:
 
 
 def text_literal(value: str) -> str:
-    """A literal that is exactly this text."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A literal that is exactly this text. Unescaped, `${name}` would give a session setting."""
+    escapes = str.maketrans({"\\": r"\\", "'": r"\'", "{": r"\{"})
+    return f"'{value.translate(escapes)}'"
 
 
 def array_of(expressions: Iterable[str]) -> str:
@@ -72,12 +73,3 @@ def parse_integer(text: str) -> str:
 def load_class(cpu_pct: str) -> str:
     """0, 1 or 2 for light, medium or heavy CPU use."""
     return "(" + " + ".join(f"int({cpu_pct} >= {bound})" for bound in LOAD_CLASS_BOUNDS) + ")"
-
-
-def evaluated_once(expression: str) -> str:
-    """Select a costly expression so that later filters use its result instead of repeating it.
-
-    Spark pushes a filter through a projection by copying the expression into every condition that
-    names it, but never through a generator.
-    """
-    return f"explode(array({expression}))"

@@ -6,13 +6,12 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
+from loadcast.functions.hints import compiled_separately
 from loadcast.functions.values import array_of, double_literal, text_literal
-from loadcast.learning.network import FeedForward, Network
+from loadcast.learning.network import FeedForward
 from loadcast.operators.scaling import Scaling
 from loadcast.schemas import PREDICTED
 from loadcast.sources.exports import read_export, require_columns
@@ -72,8 +71,13 @@ class Model:
         return forward_pass(rows, inputs, self.network, parameters, output, depth)
 
 
+def inputs_of(models: Iterable[Model]) -> set[str]:
+    """The columns that any of the models reads."""
+    return {name for model in models for name in model.scaling.inputs}
+
+
 def predict_targets(rows: DataFrame, models: Iterable[Model]) -> DataFrame:
-    """Add the output of a CPU model as `predicted_cpu_pct`, of a memory one as `predicted_mem_mb`."""
+    """Add each model's output as `predicted_cpu_pct` or `predicted_mem_mb`, by its target."""
     for model in models:
         rows = model.transform(rows, PREDICTED[model.target])
     return rows
@@ -89,37 +93,34 @@ def forward_pass(
 ) -> DataFrame:
     """Add a network's output: a number, or an array if the layer has several units.
 
-    Inputs and parameters are SQL expressions. Each layer is one projection, so every unit is
-    computed once per row and nothing leaves the JVM.
+    Inputs and parameters are SQL expressions, and a null input gives null. Each layer is one
+    projection, so every unit is computed once per row and nothing leaves the JVM.
     """
-    signals, kept = inputs, "*"
-    for weights, bias in network.unpack(np.array([parameters], dtype=object))[:depth]:
-        names = [f"_signal_{index}" for index in range(len(signals))]
-        rows = rows.selectExpr(kept, *(f"{x} AS {name}" for x, name in zip(signals, names)))
-        kept = f"* EXCEPT ({', '.join(names)})"
-        sums = [
-            " + ".join([*(f"{name} * {weight}" for name, weight in zip(names, unit)), bias.item()])
-            for unit in weights[0].T
+    layers = network.unpack(np.array([parameters], dtype=object))
+    result = rows.selectExpr("*", " OR ".join(f"{x} IS NULL" for x in inputs) + " AS _unknown")
+    result, signals = _with_signals(result, [], inputs)
+    for number, (weights, bias) in enumerate(layers[:depth], start=1):
+        units = [
+            " + ".join([*(f"{x} * {weight}" for x, weight in zip(signals, incoming)), bias.item()])
+            for incoming in weights[0].T
         ]
-        signals = [_ACTIVATIONS[network.activation].format(total) for total in sums]
-    if network.classifier and depth in (None, len(network.units)):
-        signals = sums
-    result = signals[0] if len(signals) == 1 else array_of(signals)
-    return rows.selectExpr(kept, f"{result} AS {output}")
-
-
-def batched_outputs(network: Network, parameters: np.ndarray, inputs: str) -> Column:
-    """A network's outputs for an array of inputs, computed by NumPy on whole Arrow batches."""
-
-    @F.arrow_udf("array<double>")
-    def outputs(examples: pa.Array) -> pa.Array:
-        matrix = examples.flatten().to_numpy(zero_copy_only=False).reshape(1, len(examples), -1)
-        with np.errstate(over="ignore"):
-            [result] = network.predict(network.unpack(parameters[None]), matrix)
-        starts = np.arange(0, result.size + 1, result.shape[1], dtype=np.int32)
-        return pa.ListArray.from_arrays(starts, result.ravel())
-
-    return outputs(F.expr(inputs))
+        if number < len(layers) or not network.classifier:
+            units = [_ACTIVATIONS[network.activation].format(unit) for unit in units]
+        units[0] = units[0].replace(signals[0], compiled_separately(signals[0]), 1)
+        result, signals = _with_signals(result, signals, units)
+    value = signals[0] if len(signals) == 1 else array_of(signals)
+    return result.selectExpr(
+        f"* EXCEPT (_unknown, {', '.join(signals)})", f"if(_unknown, NULL, {value}) AS {output}"
+    )
+
+
+def _with_signals(
+    rows: DataFrame, old: Sequence[str], values: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """Put one column per value in the place of the `old` columns, and give their names."""
+    names = [f"_signal_{index}" for index in range(len(values))]
+    kept = f"* EXCEPT ({', '.join(old)})" if old else "*"
+    return rows.selectExpr(kept, *(f"{x} AS {name}" for x, name in zip(values, names))), names
 
 
 def save_models(models: Iterable[Model], path: SharedPath) -> list[Model]:

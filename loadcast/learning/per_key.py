@@ -43,8 +43,7 @@ class KeyedModels:
         joined = join_per_group(rows, self.table, self.key, "position", "0", "largest_split")
         inputs = [f"{name} / divisors[{index}]" for index, name in enumerate(self.features)]
         scored = forward_pass(joined, inputs, self.network, self._parameters, output)
-        result = f"if(parameters IS NULL, NULL, {output}) AS {output}"
-        return scored.selectExpr(*rows.columns, result)
+        return scored.selectExpr(*rows.columns, output)
 
     def as_model_table(self, target: str) -> DataFrame:
         """The models in the layout that `load_models` reads, each named after its key."""

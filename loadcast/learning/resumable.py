@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql.types import StructType
 
 from loadcast.learning.averaging import Progress, Schedule, TrainingSet, train_stepwise
-from loadcast.learning.history import loss_history
+from loadcast.learning.history import HISTORY_LAYOUT, loss_history
 from loadcast.learning.network import Network
 from loadcast.storage.journal import Journal
 from loadcast.storage.paths import SharedPath
 from loadcast.storage.versioned import VersionedTable
 
 
+def stored_history(folder: SharedPath) -> VersionedTable:
+    """The table with the losses of the run in `folder`."""
+    return VersionedTable(folder / "history", StructType.fromDDL(HISTORY_LAYOUT))
+
+
 def train_with_checkpoints(
     data: TrainingSet,
     network: Network,
@@ -46,6 +52,5 @@ def train_with_checkpoints(
                 "trail": np.array(progress.trail).tolist(),
             }
         )
-    history = loss_history(data.shards, network, progress.trail)
-    VersionedTable(folder / "history", history.schema).replace(history)
+    stored_history(folder).replace(loss_history(data.shards, network, progress.trail))
     return progress

@@ -103,8 +103,9 @@ class SequentialRun:
         network, batches, found = self.start.network, int(leg.batches.iloc[0]), []
         for epoch, (batch, judged, first, rest) in product(epochs, sections):
             first.run_epoch(network, self.optimizer, states)
+            parameters = split_state(states)[0]
             for split, examples in judged.items():
-                [[error, n, hits, _]] = judge(network, split_state(states)[0], examples, len(examples))
+                [[error, n, hits, _]] = judge(network, parameters, examples, self.batch_size)
                 found.append((epoch, epoch * batches + batch, split, error / n / 2, int(hits)))
             rest.run_epoch(network, self.optimizer, states)
         return pd.DataFrame({"name": leg.name[:1], "state": [states[0]], "found": [found]})

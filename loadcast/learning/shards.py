@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from loadcast.functions.values import array_of
@@ -25,9 +26,7 @@ LANES = 64
 FAN_IN = 512
 
 # Fewer train rows than the first are not worth a task; more than the second are too many for one.
-MIN_TASK_ROWS, MAX_TASK_ROWS = 4000, 2_000_000
-# A model's shards are grouped into this many slots per task, so that the tasks fill evenly.
-SLOTS_PER_TASK = 8
+MIN_TASK_ROWS, MAX_TASK_ROWS = 8000, 2_000_000
 
 
 @dataclass(frozen=True)
@@ -50,7 +49,7 @@ class Sharding:
 
 @dataclass(frozen=True)
 class Shards:
-    """One row per shard: `keys`, `slot`, `split`, `shard`, its `share` of the split, `examples`.
+    """One row per shard: `keys`, `task`, `split`, `shard`, its `share` of the split, `examples`.
 
     `keys` tell independent models apart, and `per_model` is the most train shards that any has.
     Inside a `with` block the shards are cached; a lost executor's part is simply dealt again.
@@ -61,7 +60,7 @@ class Shards:
     width: int
     sharding: Sharding
     per_model: int
-    slots: int
+    tasks: int
 
     def __enter__(self) -> Shards:
         self.table.persist()
@@ -73,11 +72,12 @@ class Shards:
     def join(self, per_model: DataFrame) -> DataFrame:
         """Give each shard its model's row, which names the model's `largest_split`.
 
-        The model's row is copied to each slot that holds its shards, and the shards stay in place.
+        The model's row is copied to each task that holds its shards, and the shards stay in place.
         """
-        slots = f"least({self.sharding.count_expression('largest_split')}, {self.slots})"
-        copies = per_model.selectExpr("*", f"explode(sequence(0, {slots} - 1)) AS slot")
-        return self.table.join(copies.hint("shuffle_hash"), [*self.keys, "slot"])
+        holders = f"least({self.sharding.count_expression('largest_split')}, {self.tasks})"
+        copies = per_model.selectExpr("*", f"explode(sequence(0, {holders} - 1)) AS shard")
+        placed = _placed(copies, self.keys, self.tasks).drop("shard")
+        return self.table.join(placed.hint("shuffle_hash"), ["task", *self.keys])
 
 
 def deal(
@@ -91,11 +91,9 @@ def deal(
     """Pack `values`, the inputs and then the label of each example, into shards."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, train_rows // MIN_TASK_ROWS), math.ceil(train_rows / MAX_TASK_ROWS), 2)
-    slots = tasks * SLOTS_PER_TASK
     shard = f"(position div {sharding.batch_size}) % {sharding.count_expression('split_rows')}"
     dealt = rows.selectExpr(
         *keys,
-        f"({shard}) % {slots} AS slot",
         "split",
         f"{shard} AS shard",
         "split_rows",
@@ -103,13 +101,19 @@ def deal(
         f"{array_of(f'double({value})' for value in values)} AS example",
     )
     table = aggregate(
-        dealt.repartition(tasks, *keys, "slot"),
-        [*keys, "slot", "split", "shard"],
+        _placed(dealt, keys, tasks),
+        ["task", *keys, "split", "shard"],
         "count(*) / max(split_rows) AS share",
         "flatten(sort_array(collect_list(struct(position, example))).example) AS examples",
     )
     per_model = sharding.count(largest_model_rows or train_rows)
-    return Shards(table, tuple(keys), len(values), sharding, per_model, slots)
+    return Shards(table, tuple(keys), len(values), sharding, per_model, tasks)
+
+
+def _placed(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Send each model's shards to the tasks in turn, starting from one that its key picks."""
+    task = f"int(pmod(hash({', '.join(['0', *keys])}) + bigint(shard), {tasks})) AS task"
+    return rows.selectExpr("*", task).repartitionById(tasks, F.expr("task"))
 
 
 def vectors(column: pa.Array) -> list[np.ndarray]:

@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from loadcast.functions.hints import evaluated_once
 from loadcast.functions.identifiers import application_number, container_number
-from loadcast.functions.values import evaluated_once, is_measured, parse_number
+from loadcast.functions.values import is_measured, parse_number
 from loadcast.operators.grouping import aggregate
-from loadcast.operators.ordering import Numbered, number_sorted
+from loadcast.operators.ordering import Numbered, number_sorted, sort_rows
 from loadcast.schemas import CPU_LABEL, FEATURE_CSV_CELLS, FEATURES, LABELS, LEGACY_CSV_CELLS
 from loadcast.sources.csv_files import split_cells
 from loadcast.storage.paths import SharedPath
@@ -87,8 +87,7 @@ def numbered_examples(
 ) -> Numbered:
     """The examples of feature exports, numbered in an order of their lines that has no ties."""
     # A sort reads its input twice, first for a sample; sorting the raw lines parses them once.
-    ordered = marked_lines.orderBy(*map(F.expr, order_by))
-    return number_sorted(usable(check_examples(ordered), *columns))
+    return number_sorted(usable(check_examples(sort_rows(marked_lines, order_by)), *columns))
 
 
 def count_reasons(checked: DataFrame) -> DataFrame:

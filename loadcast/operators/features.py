@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadcast.functions.values import array_of, is_measured, load_class, truncated
-from loadcast.operators.cleaning import Telemetry
-from loadcast.operators.joins import wide_rows
-from loadcast.operators.ordering import Numbered, number_rows
+from loadcast.operators.ordering import Numbered, number_rows, random_order
 from loadcast.schemas import CPU_LABEL, CPU_METRICS, FEATURES, SAMPLE_KEY
 from loadcast.storage.workspace import small_table
 
@@ -44,12 +43,7 @@ def encode(
 def labelled(rows: DataFrame, target: str, whole: bool = False) -> DataFrame:
     """Keep the rows whose target was measured and add it as `label`, cut toward zero if `whole`."""
     label = truncated(target) if whole else target
-    return rows.where(is_measured(target)).selectExpr("*", f"{label} AS label")
-
-
-def telemetry_examples(telemetry: Telemetry, user_codes: DataFrame) -> DataFrame:
-    """Training rows with all `TELEMETRY_FEATURES`, labelled with their CPU use in whole percent."""
-    return encode(labelled(wide_rows(telemetry), CPU_LABEL, whole=True), user_codes)
+    return rows.where(is_measured(target)).withColumn("label", F.expr(label))
 
 
 def load_examples(samples: DataFrame) -> DataFrame:
@@ -70,6 +64,12 @@ def in_time_order(
     return number_rows(rows.selectExpr(*columns), columns)
 
 
+def in_random_order(rows: DataFrame, features: Sequence[str], seed: int) -> Numbered:
+    """Number labelled rows at random but repeatably, keeping only the features and the label."""
+    columns = [*features, "label"]
+    return number_rows(rows.selectExpr(*columns), random_order(columns, seed))
+
+
 def as_float_vectors(rows: DataFrame, features: Sequence[str], label: str, *kept: str) -> DataFrame:
     """Pack the features into one single-precision array, beside a single-precision label."""
     vector = array_of(f"float({feature})" for feature in features)

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from loadcast.functions.hints import evaluated_once
 from loadcast.functions.values import filled_columns
 from loadcast.operators.cleaning import Telemetry
 from loadcast.schemas import CLUSTER_METRICS, HOST_KEY, JVM_METRICS, WIDE_COLUMNS
@@ -44,6 +45,8 @@ def with_host_state(samples: DataFrame, states: DataFrame, how: str = "inner") -
 
 def with_jobs(samples: DataFrame, jobs: DataFrame, how: str = "inner") -> DataFrame:
     """Add the history of its application to each sample."""
+    # The join's implied null check would otherwise extract the application a second time.
+    samples = samples.selectExpr("* EXCEPT (app_id)", f"{evaluated_once('app_id')} AS app_id")
     return join_splitting_hot_keys(samples, jobs, ["app_id"], how)
 
 

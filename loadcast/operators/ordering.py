@@ -73,11 +73,17 @@ def number_rows(rows: DataFrame, order_by: Sequence[str]) -> Numbered:
     # Tied rows would all be sorted into one partition. Where they came from tells them apart,
     # and unlike a random number it stays the same when a task is run again.
     tagged = rows.selectExpr("*", "spark_partition_id() AS _origin")
-    return number_sorted(tagged.orderBy(*map(F.expr, order_by), "_origin").drop("_origin"))
+    return number_sorted(sort_rows(tagged, [*order_by, "_origin"]).drop("_origin"))
+
+
+def sort_rows(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Sort across partitions. Unlike `orderBy`, this makes a `repartition` before it needless."""
+    keys = [F.expr(expression) for expression in order_by]
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 def number_sorted(rows: DataFrame) -> Numbered:
-    """Number rows that come from an `orderBy`, followed only by filters and projections."""
+    """Number rows that come from `sort_rows`, followed only by filters and projections."""
     stored = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _id"))
     partition = f"shiftright(_id, {_ROW_BITS})"
     sizes = dict(aggregate(stored, [partition], "count(*)").collect())

@@ -46,6 +46,11 @@ class Scaling:
     divisors: tuple[float, ...]
     offsets: tuple[float, ...]
 
+    @classmethod
+    def dividing(cls, inputs: Sequence[str], divisors: Sequence[float]) -> Scaling:
+        """A scaling that subtracts nothing."""
+        return cls(tuple(inputs), tuple(divisors), (0.0,) * len(inputs))
+
     def expressions(self) -> list[str]:
         """The scaled inputs, as doubles."""
         return [

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, StructField, StructType
@@ -74,24 +76,30 @@ class Backfill:
         if self.table.applied and int(self.table.applied[-1]) > day:
             raise ValueError(f"the delivery of day {day} is older than one already applied")
 
-        def keep(feed: str) -> VersionedTable:
-            rows = getattr(delivery, feed).selectExpr("*", f"{day} AS {feed}_delivered")
-            partition_by = "0" if feed == "jobs" else day_number()
-            table = VersionedTable(self._folder / "received" / feed, rows.schema, partition_by)
-            table.append(rows, change)
-            return table
-
-        samples, cpu, mem, jobs = run_concurrently(self._folder.spark, keep, Telemetry._fields)
-        with_new_history = samples.read().join(delivery.jobs, "app_id", "left_semi")
-        affected = _distinct_days(
-            rows.selectExpr(f"{day_number()} AS day")
-            for rows in (delivery.samples, delivery.cpu, delivery.mem, with_new_history)
-        )
-        known = Telemetry(*(table.read(affected) for table in (samples, cpu, mem)), jobs.read())
+        stored, steps = [], []
+        for feed, rows in delivery._asdict().items():
+            dated = rows.selectExpr("*", f"{day} AS {feed}_delivered")
+            by = None if feed == "jobs" else day_number()
+            stored.append(VersionedTable(self._folder / "received" / feed, dated.schema, by))
+            steps.append(partial(stored[-1].append, dated, change))
+        samples, cpu, mem, jobs = stored
+        steps.append(partial(_affected_days, delivery, samples.read()))
+        *_, days = run_concurrently(self._folder.spark, operator.call, steps)
+
+        known = Telemetry(samples.read(days), cpu.read(days), mem.read(days), jobs.read())
         completed = f"greatest({', '.join(f'{feed}_delivered' for feed in Telemetry._fields)})"
         rows = joins.wide_rows(known, f"date_from_unix_date({completed}) AS added_day")
         self.table.append(rows.where(f"unix_date(added_day) = {day}"), change)
 
 
+def _affected_days(delivery: Telemetry, earlier_samples: DataFrame) -> list[int]:
+    """The days on which a delivery has points, or earlier samples gain a job history."""
+    day = f"{day_number()} AS day"
+    active = earlier_samples.selectExpr("app_id", day).distinct()
+    with_new_history = active.join(delivery.jobs, "app_id", "left_semi").select("day")
+    new_points = (delivery.samples, delivery.cpu, delivery.mem)
+    return _distinct_days([with_new_history, *(rows.selectExpr(day) for rows in new_points)])
+
+
 def _distinct_days(tables: Iterable[DataFrame]) -> list[int]:
     return sorted(row.day for row in union_all(tables).distinct().collect())

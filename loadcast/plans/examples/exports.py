@@ -43,6 +43,6 @@ def features_with_ids(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Prepare examples from the older exports, with container and application as numbers."""
-    checked = examples.check_legacy_examples(Inputs(spark, source).lines("legacy_csv"))
+    checked = examples.check_legacy_examples(Inputs(spark, source).legacy_lines())
     quarantine = output_folder(spark, output_dir) / "quarantine"
     return examples.set_aside(checked, quarantine, *examples.LEGACY_FEATURES, "label")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.functions.values import truncated
-from loadcast.operators import examples, features, joins
+from loadcast.operators import examples, features
 from loadcast.schemas import CPU_LABEL, FEATURES, LABELS, MEM_LABEL, SAMPLE_KEY
 from loadcast.sources.inputs import Inputs, Source
 from loadcast.time_range import DEFAULT_RANGE, TimeRange
@@ -19,7 +19,7 @@ def extract_label(
     whole: bool = True,
 ) -> DataFrame:
     """Pick the target of each training row that has one, by default CPU use in whole percent."""
-    wide = joins.wide_rows(Inputs(spark, source).telemetry(time_range))
+    wide = Inputs(spark, source).wide_rows(time_range)
     return features.labelled(wide, target, whole).selectExpr(*SAMPLE_KEY, "label")
 
 
@@ -33,9 +33,8 @@ def features_from_metrics(
 
     `keep_labels` adds the uncut labels as columns too; a model given those would only copy them.
     """
-    inputs = Inputs(spark, source)
-    rows = features.telemetry_examples(inputs.telemetry(time_range), inputs.export("user_codes"))
-    return rows.selectExpr(
+    wide = Inputs(spark, source).wide_rows(time_range, features.TELEMETRY_FEATURES)
+    return features.labelled(wide, CPU_LABEL, whole=True).selectExpr(
         *SAMPLE_KEY,
         *(name for name in features.TELEMETRY_FEATURES if name not in SAMPLE_KEY),
         *(LABELS if keep_labels else ()),

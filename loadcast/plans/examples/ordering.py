@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcast.operators import joins, ordering
+from loadcast.operators import ordering
 from loadcast.operators.examples import EXAMPLE_COLUMNS, numbered_examples
 from loadcast.schemas import LABELS, SAMPLE_KEY
 from loadcast.sources.inputs import Inputs, Source
@@ -16,7 +16,7 @@ def split_train_test(
 ) -> DataFrame:
     """Split the training table so that the earlier half trains and the later half tests."""
     columns = [*SAMPLE_KEY, *LABELS]
-    rows = joins.wide_rows(Inputs(spark, source).telemetry(time_range)).selectExpr(*columns)
+    rows = Inputs(spark, source).wide_rows(time_range).selectExpr(*columns)
     return ordering.number_rows(rows, columns).halves().selectExpr("ordinal", *columns, "split")
 
 

@@ -9,7 +9,7 @@ from loadcast.learning.model import load_models
 from loadcast.learning.per_key import fit_per_key
 from loadcast.learning.sequential import SequentialRun
 from loadcast.learning.shards import Sharding
-from loadcast.operators import evaluation, examples, features, joins
+from loadcast.operators import evaluation, examples, features
 from loadcast.operators.ordering import PAGE_SIZE
 from loadcast.schemas import CPU_LABEL, FEATURES
 from loadcast.sources.inputs import Inputs, Source
@@ -35,7 +35,7 @@ def train_per_page(
     Returns each page's test loss beside that of guessing its mean train label, and writes
     `history` with each page's losses after every epoch.
     """
-    wide = joins.wide_rows(Inputs(spark, source).telemetry(time_range))
+    wide = Inputs(spark, source).wide_rows(time_range)
     rows = features.labelled(wide, CPU_LABEL, whole=True)
     halves = features.in_time_order(rows, FEATURES).halves_per_page(page_size)
     history_path = output_folder(spark, output_dir) / "history"
@@ -62,7 +62,7 @@ def train_per_group(
     Writes `model`, with one model per host, named after it. A host with less than a batch of train
     rows gets none, and null predictions.
     """
-    wide = joins.wide_rows(Inputs(spark, source).telemetry(time_range))
+    wide = Inputs(spark, source).wide_rows(time_range)
     keys = ["host", "time", "container_id"]
     numbered = features.in_time_order(features.labelled(wide, CPU_LABEL), FEATURES, keys)
     halves = numbered.halves_per_group("host")

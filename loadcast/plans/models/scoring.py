@@ -4,8 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcast.learning.model import Model, find_models, load_models, predict_targets
-from loadcast.operators import evaluation, features, joins, scaling
+from loadcast.learning.model import (
+    Model,
+    ModelNotFoundError,
+    find_models,
+    inputs_of,
+    load_models,
+    predict_targets,
+)
+from loadcast.operators import evaluation, features, scaling
 from loadcast.operators.examples import numbered_examples
 from loadcast.operators.ordering import BATCH_SIZE
 from loadcast.schemas import LABELS, PREDICTED, SAMPLE_KEY
@@ -50,8 +57,11 @@ def compare_saved_models(
 ) -> DataFrame:
     """Rank all saved regressors per target, beside a constant guess, in one pass over the data."""
     inputs = Inputs(spark, source)
-    rows, pairs = joins.wide_rows(inputs.telemetry(time_range)), {}
-    for number, model in enumerate(find_models(spark, inputs.models_path, "target", LABELS)):
+    models = find_models(spark, inputs.models_path, "target", LABELS)
+    if not models:
+        raise ModelNotFoundError(f"{inputs.models_path} has no model of {' or '.join(LABELS)}")
+    rows, pairs = inputs.wide_rows(time_range, inputs_of(models)), {}
+    for number, model in enumerate(models):
         rows = model.transform(rows, f"output_{number}")
         pairs[model.name] = (f"output_{number}", model.target)
     errors = evaluation.prediction_errors(
@@ -114,7 +124,7 @@ def l2_normalize(
 
 def _predictions(inputs: Inputs, time_range: TimeRange, *model_names: str) -> DataFrame:
     models = load_models(inputs.spark, inputs.models_path, model_names)
-    rows = predict_targets(joins.wide_rows(inputs.telemetry(time_range)), models)
+    rows = predict_targets(inputs.wide_rows(time_range, inputs_of(models)), models)
     return rows.selectExpr(*SAMPLE_KEY, "app_id", *LABELS, *PREDICTED.values())
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcast.operators import joins, quality
+from loadcast.operators import quality
 from loadcast.operators.cleaning import within
 from loadcast.operators.grouping import union_all
 from loadcast.schemas import (
@@ -62,5 +62,5 @@ def feature_label_correlation(
     spark: SparkSession, source: Source, time_range: TimeRange = DEFAULT_RANGE
 ) -> DataFrame:
     """Measure how closely each feature follows each label, to choose inputs and spot a leak."""
-    wide = joins.wide_rows(Inputs(spark, source).telemetry(time_range))
+    wide = Inputs(spark, source).wide_rows(time_range)
     return quality.correlations(wide, FEATURES, LABELS)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructType
 
 from loadcast.learning.averaging import Schedule
-from loadcast.learning.model import load_models, predict_targets
+from loadcast.learning.model import inputs_of, load_models, predict_targets
 from loadcast.operators.cleaning import within
 from loadcast.operators.features import labelled
 from loadcast.schemas import (
@@ -68,7 +68,7 @@ def stream_predict_utilization(
     table = VersionedTable(folder / "predictions", schema)
 
     def score(wide: DataFrame, change: str) -> None:
-        table.append(predict_targets(wide, models), change)
+        table.append(predict_targets(inputs.with_features(wide, inputs_of(models)), models), change)
 
     for [points] in each_delivery(inputs, [NODE_MANAGER.table], folder, deliveries):
         partners.catch_up(points, folder / "checkpoint", score)

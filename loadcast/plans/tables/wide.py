@@ -23,7 +23,7 @@ def wide_table(
 
     Writes `wide_table`.
     """
-    rows = joins.wide_rows(Inputs(spark, source).telemetry(time_range))
+    rows = Inputs(spark, source).wide_rows(time_range)
     return write_table(rows, output_folder(spark, output_dir) / "wide_table")
 
 
@@ -46,7 +46,7 @@ def wide_table_all_sources(
     """
     inputs = Inputs(spark, source)
     rows = joins.wide_rows_of_all_sources(
-        joins.wide_rows(inputs.telemetry(time_range)),
+        inputs.wide_rows(time_range),
         inputs.cluster_metrics(time_range),
         inputs.jvm_metrics(time_range),
     )
@@ -91,7 +91,7 @@ def export_features_csv(
 
     Writes `features_csv`, in place of an earlier export, and returns what the files hold.
     """
-    wide = joins.wide_rows(Inputs(spark, source).telemetry(time_range))
+    wide = Inputs(spark, source).wide_rows(time_range)
     rows = wide.selectExpr(*FEATURE_CSV_CELLS)
     export = csv_export(output_folder(spark, output_dir) / "features_csv", rows.schema)
     export.replace(rows)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loadcast.functions.values import evaluated_once
+from loadcast.functions.hints import evaluated_once
 from loadcast.operators.ordering import number_rows
 from loadcast.storage.paths import SharedPath
 from loadcast.storage.versioned import VersionedTable
@@ -28,8 +28,12 @@ EXPORT_OPTIONS = {
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as `line_id`, `file_name` and `line`; the id rises with the place in the file."""
-    lines = spark.read.text(path).selectExpr(
+    """Text files as `line_id`, `file_name` and `line`; the id rises with the place in the file.
+
+    Of a folder written through `csv_export`, the current export is read.
+    """
+    current = csv_export(SharedPath(spark, path), StructType()).folders()
+    lines = spark.read.text(current or path).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS read_order",

@@ -22,28 +22,29 @@ def require_columns(present: Collection[str], needed: Iterable[str], origin: str
 
 
 def read_export(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    optional: Collection[str] = (),
-    rows_per_task: int | None = None,
+    spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = ()
 ) -> DataFrame:
     """Read the declared columns of a Parquet file or folder; an empty folder gives no rows.
 
     Spark would fill a declared column that the files lack with nulls, and every metric in it would
     pass as not measured. Here that is an error, unless the column is `optional`.
+    """
+    scan = spark.read.schema(schema).parquet(path)
+    if layout := parquet_layout(scan):
+        needed = [name for name in schema.names if name not in optional]
+        require_columns(layout.columns, needed, path)
+    return scan.to(schema)
+
+
+def spread(rows: DataFrame, scan: DataFrame, rows_per_task: int) -> DataFrame:
+    """Before costly parsing, spread the rows of a Parquet scan over the cores that it leaves idle.
 
-    A scan cannot use more tasks than the table has row groups. Callers that do much work per row
-    give `rows_per_task` to have a table with few row groups spread over the idle cores; a table
-    that keeps half of the cores busy by itself is never shuffled.
+    A scan cannot use more tasks than its table has row groups. A table with enough of them to keep
+    half of the cores busy is never shuffled.
     """
-    rows = spark.read.schema(schema).parquet(path)
-    layout = parquet_layout(rows)
-    if layout is None:
-        return rows
-    require_columns(layout.columns, (name for name in schema.names if name not in optional), path)
-    if rows_per_task:
-        tasks = min(spark.sparkContext.defaultParallelism, layout.estimated_rows // rows_per_task)
+    if layout := parquet_layout(scan):
+        cores = scan.sparkSession.sparkContext.defaultParallelism
+        tasks = min(cores, layout.estimated_rows // rows_per_task)
         if tasks > 2 * layout.estimated_row_groups:
             return rows.repartition(tasks)
     return rows

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loadcast.operators import cleaning
+from loadcast.operators.features import encode
+from loadcast.operators.joins import wide_rows
 from loadcast.operators.ordering import mark_edges
 from loadcast.schemas import (
     HOST_CPU,
@@ -21,7 +24,7 @@ from loadcast.schemas import (
     Measurement,
 )
 from loadcast.sources.csv_files import read_lines
-from loadcast.sources.exports import read_export
+from loadcast.sources.exports import read_export, spread
 from loadcast.sources.job_database import JobDatabase
 from loadcast.sources.metric_store import MetricStore, fetch_responses
 from loadcast.sources.responses import parse_responses, series_of, typed_points
@@ -71,10 +74,9 @@ class Inputs:
     def models_path(self) -> str:
         return self.sources.models_path or self.export_path("saved_models")
 
-    def export(self, table: str, rows_per_task: int | None = None) -> DataFrame:
+    def export(self, table: str) -> DataFrame:
         """An exported table, by its declared schema."""
-        path = self.export_path(table)
-        return read_export(self.spark, path, TABLE_SCHEMAS[table], rows_per_task=rows_per_task)
+        return read_export(self.spark, self.export_path(table), TABLE_SCHEMAS[table])
 
     def points(
         self, measurement: Measurement, time_range: TimeRange | None, only_wanted: bool = True
@@ -95,17 +97,18 @@ class Inputs:
 
     def responses(self) -> DataFrame:
         """The saved answers of the metric store."""
-        return self.export("metric_responses", RESPONSES_PER_TASK)
-
-    def lines(self, table: str) -> DataFrame:
-        """The lines of CSV exports."""
-        if self.sources.csv_path:
-            return read_lines(self.spark, self.sources.csv_path)
-        return self.export(table)
+        scan = self.export("metric_responses")
+        return spread(scan, scan, RESPONSES_PER_TASK)
 
     def feature_lines(self) -> DataFrame:
         """The lines of feature exports, with each file's first and last marked as `is_edge`."""
-        return mark_edges(self.lines("feature_csv"), "file_name", "line_id")
+        scan = self._lines("feature_csv")
+        return spread(mark_edges(scan, "file_name", "line_id"), scan, LINES_PER_TASK)
+
+    def legacy_lines(self) -> DataFrame:
+        """The lines of the older, headerless exports."""
+        scan = self._lines("legacy_csv")
+        return spread(scan, scan, LINES_PER_TASK)
 
     def executions(self) -> DataFrame:
         """The job history: one row per execution of a job."""
@@ -141,6 +144,10 @@ class Inputs:
             self.jobs(),
         )
 
+    def wide_rows(self, time_range: TimeRange | None, needed: Collection[str] = ()) -> DataFrame:
+        """The rows of the training table; see `with_features`."""
+        return self.with_features(wide_rows(self.telemetry(time_range)), needed)
+
     def arrivals(self, time_range: TimeRange | None) -> cleaning.Telemetry:
         """Like `telemetry`, with the time at which each row was received."""
         return cleaning.Telemetry(
@@ -150,6 +157,15 @@ class Inputs:
             cleaning.jobs(self.export("jobs_history"), RECEIVED_AT.name),
         )
 
+    def with_features(self, wide: DataFrame, needed: Collection[str]) -> DataFrame:
+        """Training rows, with the encoded account if that is among the `needed` features."""
+        return encode(wide, self.export("user_codes")) if "user_code" in needed else wide
+
+    def _lines(self, table: str) -> DataFrame:
+        if self.sources.csv_path:
+            return read_lines(self.spark, self.sources.csv_path)
+        return self.export(table)
+
 
 def _decode(responses: DataFrame, measurement: Measurement) -> DataFrame:
     return typed_points(series_of(parse_responses(responses)), measurement).drop("response_id")

@@ -30,7 +30,7 @@ class JobDatabase:
         """The whole table, with the columns and types of `schema`."""
         settings = {"user": self.user, "password": self.password, "fetchsize": self.fetch_size}
         properties = {name: str(value) for name, value in settings.items() if value is not None}
-        # Spark reads keys beyond the bounds with the outer ranges, so rows added meanwhile are safe.
+        # The outer ranges are open-ended, so no key that is added meanwhile falls outside them.
         bounds = f"(SELECT min({self.key}) AS lo, max({self.key}) AS hi FROM {self.table}) bounds"
         low, high = spark.read.jdbc(self.url, bounds, properties=properties).first()
         rows = spark.read.jdbc(
@@ -43,4 +43,4 @@ class JobDatabase:
             properties=properties,
         )
         require_columns(rows.columns, schema.names, f"database table {self.table}")
-        return rows.select([rows[each.name].cast(each.dataType).alias(each.name) for each in schema])
+        return rows.select([rows[f.name].cast(f.dataType).alias(f.name) for f in schema])

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
-from loadcast.functions.values import evaluated_once, parse_integer, parse_number, text_literal
+from loadcast.functions.hints import evaluated_once
+from loadcast.functions.values import parse_integer, parse_number, text_literal
 from loadcast.schemas import Measurement, fields
 
 IS_UNUSABLE = "status IN ('missing', 'malformed', 'error')"

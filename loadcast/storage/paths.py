@@ -6,7 +6,9 @@ PySpark has no API for these, so this module alone talks to Hadoop and Parquet t
 from __future__ import annotations
 
 import os
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -53,6 +55,16 @@ class SharedPath:
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self} to {target}; is another run writing there?")
 
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[SharedPath]:
+        """Make a folder of a new, random name in this one, and remove it after the block."""
+        child = self / f"{prefix}{uuid.uuid4().hex}"
+        child.make_folder()
+        try:
+            yield child
+        finally:
+            child._file_system.delete(child._path, True)
+
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._location)

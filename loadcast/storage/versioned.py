@@ -27,7 +27,7 @@ class VersionedTable:
         self,
         path: SharedPath,
         schema: StructType,
-        partition_by: str = "0",
+        partition_by: str | None = None,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ) -> None:
@@ -78,7 +78,8 @@ class VersionedTable:
         """Rewrite the partitions that the rows fall into as `combine` of stored and new rows."""
         if change in self.applied:
             return
-        touched = [row[0] for row in rows.selectExpr(self._partition_by).distinct().collect()]
+        partitions = rows.selectExpr(self._partition_by or "0").distinct()
+        touched = [row[0] for row in partitions.collect()]
         self.replace(combine(self.read(touched).unionByName(rows)), change, touched)
 
     @property
@@ -87,10 +88,14 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> list[tuple[int, str]]:
         version = uuid.uuid4().hex
+        folder = self._path / version
+        if self._partition_by is None:
+            rows.selectExpr(*self._schema.names).write.save(str(folder), **self._options)
+            return [(0, version)]
         labelled = rows.selectExpr(*self._schema.names, f"{self._partition_by} AS part")
-        labelled.write.save(str(self._path / version), partitionBy="part", **self._options)
+        labelled.write.save(str(folder), partitionBy="part", **self._options)
         return [
             (int(name.removeprefix("part=")), f"{version}/{name}")
-            for name in (self._path / version).names()
+            for name in folder.names()
             if name.startswith("part=")
         ]

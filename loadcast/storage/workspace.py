@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_SCRATCH_NAME = f"loadcast-scratch-{uuid.uuid4().hex}"
+# The scratch folders of the `temporary_scratch` blocks that are open, innermost last.
+_open_scratch: list[SharedPath] = []
 
 
 def shared_folder(spark: SparkSession) -> SharedPath:
@@ -43,7 +45,22 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> SharedPath:
 
 def scratch_folder(spark: SparkSession) -> SharedPath:
     """A new folder for an intermediate table."""
-    return shared_folder(spark) / _SCRATCH_NAME / uuid.uuid4().hex
+    parent = _open_scratch[-1] if _open_scratch else shared_folder(spark) / "loadcast-scratch"
+    return parent / uuid.uuid4().hex
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate tables of a block in a new folder, and remove that folder afterwards.
+
+    A job's result may still read such tables, so store it before the block ends.
+    """
+    with shared_folder(spark).temporary_child("loadcast-scratch-") as folder:
+        _open_scratch.append(folder)
+        try:
+            yield
+        finally:
+            _open_scratch.remove(folder)
 
 
 def write_table(rows: DataFrame, path: SharedPath, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -12,7 +12,7 @@ from loadcast.learning.averaging import Progress, Schedule, train
 from loadcast.learning.descent import fresh_state
 from loadcast.learning.model import Model, save_models
 from loadcast.learning.shards import deal
-from loadcast.operators.ordering import number_rows, random_order
+from loadcast.operators.features import in_random_order
 from loadcast.storage.journal import Journal
 from loadcast.storage.paths import SharedPath
 
@@ -37,8 +37,7 @@ class ContinualLearner:
         if self._journal.latest and self._journal.latest["delivery"] == delivery:
             return
         scaling, schedule = self._start.scaling, self._schedule
-        columns = [*scaling.inputs, "label"]
-        mixed = number_rows(examples.selectExpr(*columns), random_order(columns, schedule.seed))
+        mixed = in_random_order(examples, scaling.inputs, schedule.seed)
         if not mixed.size:
             return
         values = [*scaling.expressions(), "label"]
