@@ -1,0 +1,45 @@
+"""Stopping a job at the worst moment: its rows are written but not yet committed."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from unittest import mock
+
+from loadcast.storage.paths import SharedPath
+from loadcast.time_range import DAY
+from tests.tables import HOST, T0, body, cpu, job, mem, responses, sample, series
+
+
+class Stopped(Exception):
+    """Stands for a lost machine."""
+
+
+@contextmanager
+def stop_at_commit(table: str, number: int, after: bool = False) -> Iterator[None]:
+    """Fail just before, or just `after`, a table's journal gets the entry of this number."""
+    move = SharedPath.move_to
+
+    def failing_move(source: SharedPath, target: SharedPath) -> None:
+        due = f"/{table}/" in str(target) and str(target).endswith(f"0{number}.json")
+        if after or not due:
+            move(source, target)
+        if due:
+            raise Stopped("stopped on purpose")
+
+    with mock.patch.object(SharedPath, "move_to", failing_move):
+        yield
+
+
+def three_days_of_telemetry() -> dict[str, list[dict]]:
+    """A few rows on each of three days, one of them with a partner that is a day late."""
+    times = [T0 + day * DAY + 60 for day in range(3)]
+    return {
+        "nodemanager": [sample(t, cpu_avg_pct=float(t % 97 + n)) for t in times for n in (0, 0, 1)],
+        "host_cpu": [*map(cpu, times), cpu(times[0], delay=DAY)],
+        "host_mem": list(map(mem, times)),
+        "jobs_history": [job(1)],
+        "metric_responses": responses(
+            *(body(series("mem", ["time", "host"], [t, HOST], [None, HOST])) for t in times)
+        ),
+    }
