@@ -17,19 +17,14 @@ def day_number(seconds: str = "time") -> str:
     return f"({period_start(seconds, DAY)} div {DAY})"
 
 
-def arrival_day(timestamp: str = "received_at") -> str:
-    """Days since the epoch of a timestamp."""
-    return f"({period_start(f'unix_micros({timestamp})', DAY * MICROS)} div {DAY * MICROS})"
-
-
 def arrived_before(seconds: int) -> str:
     """A condition, fit for pushdown, that a row arrived before an epoch second."""
     return f"(received_at < timestamp_seconds({seconds}))"
 
 
-def arrived_on(day: int) -> str:
-    """A condition, fit for pushdown, that a row's `arrival_day` is this one."""
-    return f"(NOT {arrived_before(day * DAY)} AND {arrived_before((day + 1) * DAY)})"
+def arrived_between(first: int, last: int) -> str:
+    """A condition, fit for pushdown, that a row arrived from one epoch microsecond to another."""
+    return f"(received_at >= timestamp_micros({first}) AND received_at <= timestamp_micros({last}))"
 
 
 def arrived_within(seconds: int) -> str:

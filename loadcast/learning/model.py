@@ -97,32 +97,24 @@ def forward_pass(
     projection, so every unit is computed once per row and nothing leaves the JVM.
     """
     layers = network.unpack(np.array([parameters], dtype=object))
-    result = rows.selectExpr("*", " OR ".join(f"{x} IS NULL" for x in inputs) + " AS _unknown")
-    result, signals = _with_signals(result, [], inputs)
+    values, kept = inputs, ["*"]
     for number, (weights, bias) in enumerate(layers[:depth], start=1):
-        units = [
-            " + ".join([*(f"{x} * {weight}" for x, weight in zip(signals, incoming)), bias.item()])
-            for incoming in weights[0].T
-        ]
+        signals = [f"_signal_{number}_{index}" for index in range(len(values))]
+        rows = rows.selectExpr(*kept, *(f"{x} AS {name}" for x, name in zip(values, signals)))
+        kept = [f"* EXCEPT ({', '.join(signals)})"]
+        if number == 1:
+            kept.append(" OR ".join(f"{signal} IS NULL" for signal in signals) + " AS _unknown")
+        products = [[f"{x} * {w}" for x, w in zip(signals, unit)] for unit in weights[0].T]
+        products[0][0] = compiled_separately(products[0][0])
+        values = [" + ".join([*terms, bias.item()]) for terms in products]
         if number < len(layers) or not network.classifier:
-            units = [_ACTIVATIONS[network.activation].format(unit) for unit in units]
-        units[0] = units[0].replace(signals[0], compiled_separately(signals[0]), 1)
-        result, signals = _with_signals(result, signals, units)
-    value = signals[0] if len(signals) == 1 else array_of(signals)
-    return result.selectExpr(
-        f"* EXCEPT (_unknown, {', '.join(signals)})", f"if(_unknown, NULL, {value}) AS {output}"
+            values = [_ACTIVATIONS[network.activation].format(total) for total in values]
+    result = values[0] if len(values) == 1 else array_of(values)
+    return rows.selectExpr(*kept, f"{result} AS _result").selectExpr(
+        "* EXCEPT (_unknown, _result)", f"if(_unknown, NULL, _result) AS {output}"
     )
 
 
-def _with_signals(
-    rows: DataFrame, old: Sequence[str], values: Sequence[str]
-) -> tuple[DataFrame, list[str]]:
-    """Put one column per value in the place of the `old` columns, and give their names."""
-    names = [f"_signal_{index}" for index in range(len(values))]
-    kept = f"* EXCEPT ({', '.join(old)})" if old else "*"
-    return rows.selectExpr(kept, *(f"{x} AS {name}" for x, name in zip(values, names))), names
-
-
 def save_models(models: Iterable[Model], path: SharedPath) -> list[Model]:
     """Write models as a new model table, and return them as they read back from it."""
     rows = [

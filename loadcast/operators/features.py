@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from loadcast.functions.values import array_of, is_measured, load_class, truncated
 from loadcast.operators.ordering import Numbered, number_rows, random_order
+from loadcast.operators.skew import skew_safe_join
 from loadcast.schemas import CPU_LABEL, CPU_METRICS, FEATURES, SAMPLE_KEY
+from loadcast.storage.sizes import is_small
 from loadcast.storage.workspace import small_table
 
 UNKNOWN_CODE = -1
@@ -35,7 +37,11 @@ def encode(
         layout = f"{name} string, {code} int"
         dictionary = small_table(rows.sparkSession, dictionary.items(), layout)
     failure = f"raise_error(concat('no {code} for the {name} ', coalesce({name}, 'null')))"
-    return rows.join(dictionary, name, "left").selectExpr(
+    if is_small(dictionary):
+        joined = rows.join(F.broadcast(dictionary), name, "left")
+    else:
+        joined = skew_safe_join(rows, dictionary, [name], "left")
+    return joined.selectExpr(
         *rows.columns, f"coalesce({code}, {failure if strict else UNKNOWN_CODE}) AS {code}"
     )
 

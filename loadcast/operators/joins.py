@@ -3,91 +3,90 @@
 All joins match on equal keys, to the second; repeated keys multiply and null keys match nothing.
 
 Every side grows with the cluster, so none is hinted for broadcast: Spark decides from the sizes.
-Adaptive execution splits a hot key only if both sides of its join come straight from a shuffle and
-the next step does not rely on their partitioning. The joins are arranged so that this always holds,
-which is why no two in a row use the same key.
+The hottest keys of the samples are salted, and a chain of joins looks for them only once. No two
+joins in a row use the same key, since adaptive execution could then not split the milder ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from loadcast.functions.hints import evaluated_once
 from loadcast.functions.values import filled_columns
 from loadcast.operators.cleaning import Telemetry
+from loadcast.operators.skew import HotKeys, skew_safe_join
 from loadcast.schemas import CLUSTER_METRICS, HOST_KEY, JVM_METRICS, WIDE_COLUMNS
 
-
-def join_splitting_hot_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An equi-join that stays splittable when a side is the result of a join or an aggregation.
-
-    Spark would reuse such a side's partitioning, and then leave a hot key to one task. A hash of
-    the keys as a further key gives both sides their own shuffle; it also sorts faster than text.
-    """
-    hashed = f"xxhash64({', '.join(keys)}) AS _key_hash"
-    left, right = left.selectExpr("*", hashed), right.selectExpr("*", hashed)
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+JOB_KEY = ("app_id",)
+JVM_KEY = ("time", "app_id")
 
 
 def host_states(cpu: DataFrame, mem: DataFrame, how: str = "inner") -> DataFrame:
     """Pair each host's CPU and memory points of the same second."""
-    return cpu.join(mem, list(HOST_KEY), how)
+    return skew_safe_join(cpu, mem, HOST_KEY, how)
 
 
-def with_host_state(samples: DataFrame, states: DataFrame, how: str = "inner") -> DataFrame:
+def with_host_state(
+    samples: DataFrame, states: DataFrame, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Add the state that its host was in to each sample."""
-    return join_splitting_hot_keys(samples, states, HOST_KEY, how)
+    return skew_safe_join(samples, states, HOST_KEY, how, hot)
 
 
-def with_jobs(samples: DataFrame, jobs: DataFrame, how: str = "inner") -> DataFrame:
+def with_jobs(
+    samples: DataFrame, jobs: DataFrame, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Add the history of its application to each sample."""
+    hot = hot or HotKeys.of(samples, JOB_KEY)
     # The join's implied null check would otherwise extract the application a second time.
     samples = samples.selectExpr("* EXCEPT (app_id)", f"{evaluated_once('app_id')} AS app_id")
-    return join_splitting_hot_keys(samples, jobs, ["app_id"], how)
+    return skew_safe_join(samples, jobs, JOB_KEY, how, hot)
 
 
-def with_cluster_metrics(samples: DataFrame, cluster: DataFrame, how: str = "inner") -> DataFrame:
+def with_cluster_metrics(
+    samples: DataFrame, cluster: DataFrame, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Add the metrics of a scheduler on the sample's host; after a left join, -1 without one."""
-    joined = samples.join(cluster, list(HOST_KEY), how)
+    joined = skew_safe_join(samples, cluster, HOST_KEY, how, hot)
     return joined.selectExpr(*samples.columns, *filled_columns(CLUSTER_METRICS))
 
 
-def with_jvm_metrics(samples: DataFrame, jvm: DataFrame) -> DataFrame:
+def with_jvm_metrics(samples: DataFrame, jvm: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add the JVM gauges of the sample's application, or zeros where it reported none."""
-    joined = samples.join(jvm, ["time", "app_id"], "left")
+    joined = skew_safe_join(samples, jvm, JVM_KEY, "left", hot)
     return joined.selectExpr(*samples.columns, *filled_columns(JVM_METRICS, 0))
 
 
-def wide_rows(telemetry: Telemetry, *extra_columns: str) -> DataFrame:
+def wide_rows(telemetry: Telemetry, *extra_columns: str, hot: HotKeys | None = None) -> DataFrame:
     """The training table: each sample that has both a host state and a job history."""
-    states = host_states(telemetry.cpu, telemetry.mem)
-    joined = with_host_state(with_jobs(telemetry.samples, telemetry.jobs), states)
+    samples, cpu, mem, jobs = telemetry
+    hot = hot or HotKeys.of(samples, JOB_KEY, HOST_KEY)
+    joined = with_host_state(with_jobs(samples, jobs, hot=hot), host_states(cpu, mem), hot=hot)
     return joined.selectExpr(*WIDE_COLUMNS, *extra_columns)
 
 
 def wide_rows_with_gaps(telemetry: Telemetry) -> DataFrame:
     """The training table with every sample kept, and flags for the partners that it found."""
+    samples, *partners = telemetry
     flags = ("has_cpu", "has_mem", "has_job")
     cpu, mem, jobs = (
-        side.selectExpr("*", f"true AS {flag}")
-        for side, flag in zip((telemetry.cpu, telemetry.mem, telemetry.jobs), flags)
+        rows.selectExpr("*", f"true AS {flag}") for rows, flag in zip(partners, flags)
     )
-    samples = with_jobs(telemetry.samples, jobs, "left")
-    joined = with_host_state(samples, _partial_host_states(cpu, mem), "left")
+    hot = HotKeys.of(samples, JOB_KEY, HOST_KEY)
+    states = _partial_host_states(cpu, mem)
+    joined = with_host_state(with_jobs(samples, jobs, "left", hot), states, "left", hot)
     return joined.selectExpr(*WIDE_COLUMNS, *(f"{flag} IS NOT NULL AS {flag}" for flag in flags))
 
 
-def wide_rows_of_all_sources(wide: DataFrame, cluster: DataFrame, jvm: DataFrame) -> DataFrame:
+def wide_rows_of_all_sources(telemetry: Telemetry, cluster: DataFrame, jvm: DataFrame) -> DataFrame:
     """The training table with cluster and JVM metrics beside it; no row is lost."""
-    joined = with_cluster_metrics(with_jvm_metrics(wide, jvm), cluster, "left")
+    hot = HotKeys.of(telemetry.samples, JOB_KEY, HOST_KEY, JVM_KEY)
+    with_jvm = with_jvm_metrics(wide_rows(telemetry, hot=hot), jvm, hot)
+    joined = with_cluster_metrics(with_jvm, cluster, "left", hot)
     return joined.selectExpr(*WIDE_COLUMNS, *CLUSTER_METRICS, *JVM_METRICS)
 
 
 def _partial_host_states(cpu: DataFrame, mem: DataFrame) -> DataFrame:
-    """A full outer join, as two one-sided joins, because Spark splits hot keys only in those."""
-    mem_alone = host_states(mem, cpu, "left_anti")
+    """A full outer join, as two one-sided joins, because hot keys can be split only in those."""
+    mem_alone = mem.join(cpu.selectExpr(*HOST_KEY).distinct(), list(HOST_KEY), "left_anti")
     return host_states(cpu, mem, "left").unionByName(mem_alone, allowMissingColumns=True)

@@ -77,9 +77,13 @@ def number_rows(rows: DataFrame, order_by: Sequence[str]) -> Numbered:
 
 
 def sort_rows(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Sort across partitions. Unlike `orderBy`, this makes a `repartition` before it needless."""
+    """Sort into partitions of about equally many rows.
+
+    After an `orderBy`, Spark would merge those that hold copies, which compress to almost nothing.
+    """
     keys = [F.expr(expression) for expression in order_by]
-    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def number_sorted(rows: DataFrame) -> Numbered:
@@ -88,8 +92,10 @@ def number_sorted(rows: DataFrame) -> Numbered:
     partition = f"shiftright(_id, {_ROW_BITS})"
     sizes = dict(aggregate(stored, [partition], "count(*)").collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    starts = ", ".join(f"{start}L" for start in accumulate(in_order, initial=0))
-    ordinal = f"array({starts})[int({partition})] + (_id & {2**_ROW_BITS - 1})"
+    # Given as text, the list is one node of the plan however many partitions there are.
+    listed = ",".join(map(str, accumulate(in_order, initial=0)))
+    starts = f"CAST(split('{listed}', ',') AS ARRAY<BIGINT>)"
+    ordinal = f"{starts}[int({partition})] + (_id & {2**_ROW_BITS - 1})"
     return Numbered(
         stored.selectExpr("* EXCEPT (_id)", f"{ordinal} AS ordinal"), sum(sizes.values())
     )

@@ -11,8 +11,9 @@ from loadcast.functions.times import period_start
 from loadcast.functions.values import array_of, is_measured, measured, text_literal
 from loadcast.operators.cleaning import Telemetry
 from loadcast.operators.grouping import aggregate, union_all
-from loadcast.operators.joins import with_host_state, with_jobs
+from loadcast.operators.joins import JOB_KEY, with_host_state, with_jobs
 from loadcast.operators.scaling import deviation
+from loadcast.operators.skew import HotKeys
 from loadcast.schemas import CPU_LABEL, HOST_KEY
 from loadcast.storage.workspace import small_table
 from loadcast.time_range import DAY
@@ -42,8 +43,8 @@ def daily_coverage(measurements: Mapping[str, DataFrame], *counts: str) -> DataF
 def count_join_stages(telemetry: Telemetry) -> DataFrame:
     """The rows of the three measurements, after each join and in each split.
 
-    A join's size is the sum, over its keys, of the product of both sides' counts. So each table is
-    read once and no joined row is ever formed.
+    A join's size is the sum, over its keys, of the product of both sides' counts. So no joined row
+    is ever formed.
     """
     samples = aggregate(
         telemetry.samples,
@@ -56,7 +57,7 @@ def count_join_stages(telemetry: Telemetry) -> DataFrame:
         [
             telemetry.cpu.selectExpr(*HOST_KEY, "1L AS cpu"),
             telemetry.mem.selectExpr(*HOST_KEY, "1L AS mem"),
-            with_jobs(samples, executions, "left"),
+            with_jobs(samples, executions, "left", HotKeys.of(telemetry.samples, JOB_KEY)),
         ]
     )
     per_key = aggregate(
@@ -114,7 +115,9 @@ def join_outcomes(telemetry: Telemetry, tolerance: int = CLOCK_TOLERANCE) -> Dat
         WHEN has_history IS NULL THEN 'no_history'
         ELSE 'joined'
     END"""
-    explained = with_host_state(with_jobs(samples, known_jobs, "left"), near_a_state, "left")
+    hot = HotKeys.of(telemetry.samples, JOB_KEY, HOST_KEY)
+    with_history = with_jobs(samples, known_jobs, "left", hot)
+    explained = with_host_state(with_history, near_a_state, "left", hot)
     return aggregate(explained, ["host", f"{outcome} AS outcome"], "sum(n_samples) AS n_samples")
 
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, StructField, StructType
 
-from loadcast.functions.times import arrival_day, day_number
+from loadcast.functions.times import MICROS, arrived_between, day_number, period_start
 from loadcast.operators import joins
 from loadcast.operators.cleaning import Telemetry
-from loadcast.operators.grouping import union_all
+from loadcast.operators.grouping import aggregate, union_all
 from loadcast.schemas import WIDE_SCHEMA
 from loadcast.session import run_concurrently
 from loadcast.storage.paths import SharedPath
@@ -25,9 +26,32 @@ def daily_table(path: SharedPath, schema: StructType, seconds: str = "time") ->
     return VersionedTable(path, schema, partition_by=day_number(seconds))
 
 
-def delivery_days(tables: Iterable[DataFrame]) -> list[int]:
-    """The days on which any of the tables received rows, in order."""
-    return _distinct_days(rows.selectExpr(f"{arrival_day()} AS day") for rows in tables)
+class Delivery(NamedTuple):
+    """The rows received from one epoch microsecond to another, both on the same day."""
+
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        """Its last arrival, so that a day still under way counts as new once it has grown."""
+        return str(self.last)
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        return rows.where(arrived_between(self.first, self.last))
+
+    def not_yet_in(self, table: VersionedTable) -> Delivery:
+        """The part that arrived after the last delivery applied to a table."""
+        if not table.applied:
+            return self
+        return self._replace(first=max(self.first, int(table.applied[-1]) + 1))
+
+
+def daily_deliveries(tables: Iterable[DataFrame]) -> list[Delivery]:
+    """One delivery for each day on which any of the tables received rows, in order."""
+    arrivals = union_all(rows.selectExpr("unix_micros(received_at) AS at") for rows in tables)
+    days = aggregate(arrivals, [period_start("at", DAY * MICROS)], "min(at)", "max(at)")
+    return sorted(Delivery(first, last) for _, first, last in days.collect())
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -68,38 +92,39 @@ class Backfill:
         self._folder = folder
         self.table = VersionedTable(folder / "wide_table", self.SCHEMA)
 
-    def apply(self, delivery: Telemetry, day: int) -> None:
-        """Add the rows that one day's delivery completes. Deliveries are applied in order."""
-        change = str(day)
-        if change in self.table.applied:
+    def apply(self, arrivals: Telemetry, delivery: Delivery) -> None:
+        """Add the rows that one delivery out of `arrivals` completes. Deliveries come in order."""
+        if delivery.name in self.table.applied:
             return
-        if self.table.applied and int(self.table.applied[-1]) > day:
-            raise ValueError(f"the delivery of day {day} is older than one already applied")
-
+        delivery = delivery.not_yet_in(self.table)
+        if delivery.first > delivery.last:
+            raise ValueError(f"the delivery {delivery.name} is older than one already applied")
+        times = [f"{feed}_received_at" for feed in Telemetry._fields]
+        known = zip(self._keep(arrivals, delivery), times)
+        parts = Telemetry(*(rows.withColumnRenamed("received_at", time) for rows, time in known))
+        rows = joins.wide_rows(parts, f"greatest({', '.join(times)}) AS received_at")
+        added_day = f"date_from_unix_date({delivery.last // (DAY * MICROS)}) AS added_day"
+        self.table.append(delivery.of(rows).selectExpr("*", added_day), delivery.name)
+
+    def _keep(self, arrivals: Telemetry, delivery: Delivery) -> Telemetry:
+        """Store a delivery, and give all rows so far of the days that it affects."""
         stored, steps = [], []
-        for feed, rows in delivery._asdict().items():
-            dated = rows.selectExpr("*", f"{day} AS {feed}_delivered")
+        for feed, rows in arrivals._asdict().items():
             by = None if feed == "jobs" else day_number()
-            stored.append(VersionedTable(self._folder / "received" / feed, dated.schema, by))
-            steps.append(partial(stored[-1].append, dated, change))
+            table = VersionedTable(self._folder / "received" / feed, rows.schema, by)
+            stored.append(table)
+            steps.append(partial(table.append, delivery.not_yet_in(table).of(rows), delivery.name))
         samples, cpu, mem, jobs = stored
-        steps.append(partial(_affected_days, delivery, samples.read()))
+        new = Telemetry(*map(delivery.of, arrivals))
+        steps.append(partial(_affected_days, new, samples.read()))
         *_, days = run_concurrently(self._folder.spark, operator.call, steps)
-
-        known = Telemetry(samples.read(days), cpu.read(days), mem.read(days), jobs.read())
-        completed = f"greatest({', '.join(f'{feed}_delivered' for feed in Telemetry._fields)})"
-        rows = joins.wide_rows(known, f"date_from_unix_date({completed}) AS added_day")
-        self.table.append(rows.where(f"unix_date(added_day) = {day}"), change)
+        return Telemetry(samples.read(days), cpu.read(days), mem.read(days), jobs.read())
 
 
-def _affected_days(delivery: Telemetry, earlier_samples: DataFrame) -> list[int]:
-    """The days on which a delivery has points, or earlier samples gain a job history."""
+def _affected_days(new: Telemetry, earlier_samples: DataFrame) -> list[int]:
+    """The days on which there are new points, or earlier samples gain a job history."""
     day = f"{day_number()} AS day"
     active = earlier_samples.selectExpr("app_id", day).distinct()
-    with_new_history = active.join(delivery.jobs, "app_id", "left_semi").select("day")
-    new_points = (delivery.samples, delivery.cpu, delivery.mem)
-    return _distinct_days([with_new_history, *(rows.selectExpr(day) for rows in new_points)])
-
-
-def _distinct_days(tables: Iterable[DataFrame]) -> list[int]:
-    return sorted(row.day for row in union_all(tables).distinct().collect())
+    with_new_history = active.join(new.jobs, "app_id", "left_semi").select("day")
+    with_new_points = [rows.selectExpr(day) for rows in (new.samples, new.cpu, new.mem)]
+    return [row.day for row in union_all([with_new_history, *with_new_points]).distinct().collect()]

@@ -1,7 +1,8 @@
 """The jobs: functions of `(spark, source, ...)` that bind operators to inputs and outputs.
 
 `source` is a folder of table exports or a `Sources`. Jobs that store something take an
-`output_dir`; without one they write to a new folder below `spark.checkpoint.dir`.
+`output_dir`; without one they write to a new folder below `spark.checkpoint.dir`. A
+`time_range` of None means all times.
 
 Where plain SQL can state a job's result, a `.sql` file of the job's name lies beside its module.
 """

@@ -78,12 +78,15 @@ def compare_saved_models(
 
 
 def softmax_cross_entropy(
-    spark: SparkSession, source: Source, model_name: str = "load_classes"
+    spark: SparkSession,
+    source: Source,
+    time_range: TimeRange | None = None,
+    model_name: str = "load_classes",
 ) -> DataFrame:
     """Score a saved load classifier on each host by mean cross-entropy and accuracy."""
     inputs = Inputs(spark, source)
     [model] = load_models(spark, inputs.models_path, [model_name])
-    rows = model.transform(features.load_examples(inputs.samples(None)), "logits")
+    rows = model.transform(features.load_examples(inputs.samples(time_range)), "logits")
     return evaluation.classification_scores(rows, ["host"], model.network.units[-1])
 
 

@@ -113,6 +113,7 @@ def stream_join_host_containers(
     output_dir: str | None = None,
     deliveries: int | None = None,
     max_delay: int = joins.MAX_DELAY,
+    salts: int = 1,
 ) -> DataFrame:
     """Join the live feeds of containers, host CPU and host memory, whichever arrives first.
 
@@ -124,7 +125,7 @@ def stream_join_host_containers(
     for streams in each_delivery(inputs, tables, folder, deliveries):
         feeds = {table: within(points, time_range) for table, points in zip(tables, streams)}
         results = {
-            "host_containers": joins.join_live_feeds(*feeds.values(), max_delay),
+            "host_containers": joins.join_live_feeds(*feeds.values(), max_delay, salts),
             "unpunctual": joins.unpunctual(feeds, max_delay),
         }
         writers = [

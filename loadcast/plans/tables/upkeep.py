@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from loadcast.functions.times import arrived_before, arrived_on
+from loadcast.functions.times import arrived_before
 from loadcast.operators import joins, quality, upkeep
 from loadcast.operators.cleaning import Telemetry
 from loadcast.schemas import CONTAINER_METRICS, MEASUREMENTS, NODE_MANAGER, WIDE_SCHEMA, Measurement
@@ -71,9 +72,9 @@ def upsert_container_points(
     keys, precedence = ["time", *NODE_MANAGER.tags], ["received_at", *CONTAINER_METRICS]
     points = Inputs(spark, source).points(NODE_MANAGER, None).selectExpr(*keys, *precedence)
     table = upkeep.daily_table(output_folder(spark, output_dir) / "container_points", points.schema)
-    for day in upkeep.delivery_days([points]):
-        delivery = points.where(arrived_on(day))
-        table.merge(delivery, str(day), lambda rows: upkeep.keep_greatest(rows, keys, precedence))
+    keep_current = partial(upkeep.keep_greatest, keys=keys, precedence=precedence)
+    for delivery in upkeep.daily_deliveries([points]):
+        table.merge(delivery.of(points), delivery.name, keep_current)
     return table.read().drop("received_at")
 
 
@@ -94,8 +95,8 @@ def upsert_wide_table_range(
         if build.received_before is None:
             telemetry = inputs.telemetry(build.time_range)
         else:
-            arrivals = inputs.arrivals(build.time_range)
-            telemetry = _received(arrivals, arrived_before(build.received_before))
+            seen = arrived_before(build.received_before)
+            telemetry = Telemetry(*(rows.where(seen) for rows in inputs.arrivals(build.time_range)))
         rows = joins.wide_rows(telemetry, f"{build.run_no} AS run_no")
         upkeep.replace_range(table, rows, build.time_range)
     return table.read()
@@ -113,10 +114,6 @@ def backfill_late_arrivals(
     """
     arrivals = Inputs(spark, source).arrivals(time_range)
     backfill = upkeep.Backfill(output_folder(spark, output_dir))
-    for day in upkeep.delivery_days(arrivals):
-        backfill.apply(_received(arrivals, arrived_on(day)), day)
+    for delivery in upkeep.daily_deliveries(arrivals):
+        backfill.apply(arrivals, delivery)
     return backfill.table.read()
-
-
-def _received(arrivals: Telemetry, condition: str) -> Telemetry:
-    return Telemetry(*(rows.where(condition).drop("received_at") for rows in arrivals))

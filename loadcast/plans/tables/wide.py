@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcast.operators import cleaning, joins
-from loadcast.schemas import FEATURE_CSV_CELLS, HOST_CPU, HOST_MEM, NODE_MANAGER, Measurement
-from loadcast.sources import responses
+from loadcast.operators import joins
+from loadcast.schemas import FEATURE_CSV_CELLS
 from loadcast.sources.csv_files import csv_export
-from loadcast.sources.inputs import Inputs, Source
-from loadcast.storage.workspace import materialize, output_folder, write_table
+from loadcast.sources.inputs import Inputs, Source, Sources
+from loadcast.sources.responses import undecodable
+from loadcast.storage.workspace import output_folder, write_table
 from loadcast.time_range import DEFAULT_RANGE, TimeRange
 
 
@@ -46,7 +48,7 @@ def wide_table_all_sources(
     """
     inputs = Inputs(spark, source)
     rows = joins.wide_rows_of_all_sources(
-        inputs.wide_rows(time_range),
+        inputs.telemetry(time_range),
         inputs.cluster_metrics(time_range),
         inputs.jvm_metrics(time_range),
     )
@@ -63,22 +65,10 @@ def wide_table_from_responses(
 
     Writes `wide_table`, and `quarantine` with the bodies and rows that could not be decoded.
     """
-    inputs, folder = Inputs(spark, source), output_folder(spark, output_dir)
-    parsed = materialize(responses.parse_responses(inputs.responses()))
-    write_table(responses.undecodable(parsed), folder / "quarantine")
-    series = responses.series_of(parsed)
-
-    def points(measurement: Measurement) -> DataFrame:
-        decoded = responses.typed_points(series, measurement)
-        return cleaning.wanted(cleaning.within(decoded, time_range), measurement)
-
-    telemetry = cleaning.Telemetry(
-        cleaning.samples(points(NODE_MANAGER)),
-        cleaning.host_cpu(points(HOST_CPU)),
-        cleaning.host_mem(points(HOST_MEM)),
-        inputs.jobs(),
-    )
-    return write_table(joins.wide_rows(telemetry), folder / "wide_table")
+    inputs = Inputs(spark, replace(Sources.of(source), metric_store=None, use_saved_responses=True))
+    folder = output_folder(spark, output_dir)
+    write_table(undecodable(inputs.parsed_responses), folder / "quarantine")
+    return write_table(inputs.wide_rows(time_range), folder / "wide_table")
 
 
 def export_features_csv(

@@ -8,19 +8,24 @@ from loadcast.functions import identifiers
 from loadcast.operators.grouping import aggregate
 from loadcast.schemas import NODE_MANAGER, SPARK_JVM
 from loadcast.sources.inputs import Inputs, Source
+from loadcast.time_range import TimeRange
 
 
-def normalize_host(spark: SparkSession, source: Source) -> DataFrame:
+def normalize_host(
+    spark: SparkSession, source: Source, time_range: TimeRange | None = None
+) -> DataFrame:
     """List every spelling of a node manager's hostname with the host that it is joined as."""
-    points = Inputs(spark, source).points(NODE_MANAGER, None, only_wanted=False)
+    points = Inputs(spark, source).points(NODE_MANAGER, time_range, only_wanted=False)
     return aggregate(points, ["hostname"], "count(*) AS n_points").selectExpr(
         "hostname", f"{identifiers.host_of('hostname')} AS host", "n_points"
     )
 
 
-def container_id_to_number(spark: SparkSession, source: Source) -> DataFrame:
+def container_id_to_number(
+    spark: SparkSession, source: Source, time_range: TimeRange | None = None
+) -> DataFrame:
     """List every container with its id as an exact number, its application and its sample count."""
-    points = Inputs(spark, source).points(NODE_MANAGER, None)
+    points = Inputs(spark, source).points(NODE_MANAGER, time_range)
     return aggregate(points, ["source AS container_id"], "count(*) AS n_samples").selectExpr(
         "container_id",
         f"{identifiers.container_number('container_id')} AS container_number",
@@ -29,9 +34,11 @@ def container_id_to_number(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def app_id_from_container(spark: SparkSession, source: Source) -> DataFrame:
+def app_id_from_container(
+    spark: SparkSession, source: Source, time_range: TimeRange | None = None
+) -> DataFrame:
     """Map every container to the application that its id names, or to null if it names none."""
-    return container_id_to_number(spark, source).select("container_id", "app_id")
+    return container_id_to_number(spark, source, time_range).select("container_id", "app_id")
 
 
 def app_id_to_number(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,13 +55,15 @@ def number_to_app_id(spark: SparkSession, source: Source, sequence_digits: int =
     return numbers.selectExpr("execution_id", "app_number", f"{restored} AS restored_id")
 
 
-def app_id_round_trip(spark: SparkSession, source: Source) -> DataFrame:
+def app_id_round_trip(
+    spark: SparkSession, source: Source, time_range: TimeRange | None = None
+) -> DataFrame:
     """Show which application ids survive the trip to a number and back.
 
     The number does not say where the sequence begins, so ids past sequence 9999 do not.
     """
     inputs = Inputs(spark, source)
-    reporting = inputs.points(SPARK_JVM, None, only_wanted=False).select("app_id")
+    reporting = inputs.points(SPARK_JVM, time_range, only_wanted=False).select("app_id")
     return (
         reporting.union(inputs.jobs().select("app_id"))
         .where("app_id IS NOT NULL")

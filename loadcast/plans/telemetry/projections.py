@@ -53,9 +53,14 @@ def project_jobs(spark: SparkSession, source: Source) -> DataFrame:
     return Inputs(spark, source).jobs()
 
 
-def fill_missing(spark: SparkSession, source: Source, fill: float = NOT_MEASURED) -> DataFrame:
+def fill_missing(
+    spark: SparkSession,
+    source: Source,
+    time_range: TimeRange | None = None,
+    fill: float = NOT_MEASURED,
+) -> DataFrame:
     """Put a fill value in place of every null metric of the node managers; tags keep nulls."""
-    points = Inputs(spark, source).points(NODE_MANAGER, None, only_wanted=False)
+    points = Inputs(spark, source).points(NODE_MANAGER, time_range, only_wanted=False)
     return points.selectExpr(
         "time", *NODE_MANAGER.tags, *filled_columns(NODE_MANAGER.metrics, fill)
     )
@@ -64,6 +69,7 @@ def fill_missing(spark: SparkSession, source: Source, fill: float = NOT_MEASURED
 def encode_category(
     spark: SparkSession,
     source: Source,
+    time_range: TimeRange | None = None,
     dictionary: DataFrame | Mapping[str, int] | None = None,
     strict: bool = False,
 ) -> DataFrame:
@@ -73,9 +79,9 @@ def encode_category(
     fails the job if `strict`.
     """
     inputs = Inputs(spark, source)
-    points = inputs.points(HOST_CPU, None, only_wanted=False).selectExpr("time", *HOST_CPU.tags)
+    points = inputs.points(HOST_CPU, time_range, only_wanted=False)
     codes = inputs.export("user_codes") if dictionary is None else dictionary
-    return features.encode(points, codes, strict=strict)
+    return features.encode(points.selectExpr("time", *HOST_CPU.tags), codes, strict=strict)
 
 
 def merge_by_key(

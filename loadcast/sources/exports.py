@@ -7,7 +7,7 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loadcast.storage.paths import parquet_layout
+from loadcast.storage.sizes import parquet_layout
 
 
 class MissingColumnsError(ValueError):

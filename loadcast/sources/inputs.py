@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,6 +29,7 @@ from loadcast.sources.exports import read_export, spread
 from loadcast.sources.job_database import JobDatabase
 from loadcast.sources.metric_store import MetricStore, fetch_responses
 from loadcast.sources.responses import parse_responses, series_of, typed_points
+from loadcast.storage.workspace import materialize
 from loadcast.time_range import TimeRange
 
 # How many rows of the tables that need parsing make a task worth starting.
@@ -54,6 +56,11 @@ class Sources:
     models_path: str | None = None
     feed_dir: str | None = None
 
+    @classmethod
+    def of(cls, source: Source) -> Sources:
+        """The source as it is, or else as a folder of exports."""
+        return source if isinstance(source, cls) else cls(os.fspath(source))
+
 
 Source = str | os.PathLike | Sources
 
@@ -63,7 +70,7 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
-        self.sources = source if isinstance(source, Sources) else Sources(os.fspath(source))
+        self.sources = Sources.of(source)
 
     def export_path(self, table: str) -> str:
         if self.sources.data_dir is None:
@@ -85,11 +92,12 @@ class Inputs:
         if store := self.sources.metric_store:
             if time_range is None:
                 raise ValueError("reading from the metric store takes a time range")
-            # The store compares nanoseconds, so its answer must not be cut again by whole seconds.
+            # Stored at once, so that later passes neither ask again nor see other points. The store
+            # compares nanoseconds, so its answer must not be cut again by whole seconds.
             answers = fetch_responses(self.spark, store, measurement, time_range, only_wanted)
-            return _decode(answers, measurement)
+            return materialize(_decode(parse_responses(answers), measurement))
         if self.sources.use_saved_responses:
-            points = _decode(self.responses(), measurement)
+            points = _decode(self.parsed_responses, measurement)
         else:
             points = self.export(measurement.table)
         points = cleaning.within(points, time_range)
@@ -100,6 +108,11 @@ class Inputs:
         scan = self.export("metric_responses")
         return spread(scan, scan, RESPONSES_PER_TASK)
 
+    @cached_property
+    def parsed_responses(self) -> DataFrame:
+        """The saved answers, parsed once for all the measurements in them."""
+        return materialize(parse_responses(self.responses()))
+
     def feature_lines(self) -> DataFrame:
         """The lines of feature exports, with each file's first and last marked as `is_edge`."""
         scan = self._lines("feature_csv")
@@ -167,5 +180,5 @@ class Inputs:
         return self.export(table)
 
 
-def _decode(responses: DataFrame, measurement: Measurement) -> DataFrame:
-    return typed_points(series_of(parse_responses(responses)), measurement).drop("response_id")
+def _decode(parsed: DataFrame, measurement: Measurement) -> DataFrame:
+    return typed_points(series_of(parsed), measurement).drop("response_id")

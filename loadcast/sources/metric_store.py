@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.schemas import Measurement
-from loadcast.storage.workspace import materialize, small_table
+from loadcast.storage.workspace import small_table
 from loadcast.time_range import TimeRange
 
 
@@ -82,10 +82,7 @@ def fetch_responses(
     time_range: TimeRange,
     only_wanted: bool = False,
 ) -> DataFrame:
-    """Have the executors query the store, and return its answers as a table of responses.
-
-    The answers are saved at once, so that later passes neither ask again nor see other points.
-    """
+    """A table of the store's responses. The executors ask for them whenever it is computed."""
     database = measurement.database
     queries = [
         (points_query(measurement, piece, only_wanted),)
@@ -98,13 +95,9 @@ def fetch_responses(
                 for body in store.pages(database, query):
                     yield pa.record_batch({"db": [database], "body": [body]})
 
-    answers = (
+    return (
         small_table(spark, queries, "query string")
         .repartition(store.connections)
         .mapInArrow(fetch, "db string, body string")
-    )
-    return materialize(
-        answers.selectExpr(
-            "monotonically_increasing_id() AS response_id", "*", "now() AS received_at"
-        )
+        .selectExpr("monotonically_increasing_id() AS response_id", "*", "now() AS received_at")
     )

@@ -1,6 +1,6 @@
 """Small metadata operations on any file system that Spark can reach.
 
-PySpark has no API for these, so this module alone talks to Hadoop and Parquet through the JVM.
+PySpark has no API for these, so they go to Hadoop's file system API in the JVM.
 """
 
 from __future__ import annotations
@@ -9,10 +9,9 @@ import os
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class SharedPath:
@@ -76,32 +75,3 @@ class SharedPath:
     @cached_property
     def _configuration(self):
         return self.spark._jsc.hadoopConfiguration()
-
-
-@dataclass(frozen=True)
-class ParquetLayout:
-    """What the first file of a Parquet table says about the table."""
-
-    columns: frozenset[str]
-    estimated_rows: int
-    estimated_row_groups: int
-
-
-def parquet_layout(scan: DataFrame) -> ParquetLayout | None:
-    """Read one footer of a Parquet scan, which takes no Spark job; None if there are no files."""
-    files = scan._jdf.inputFiles()
-    if not (n_files := len(files)):
-        return None
-    jvm = scan.sparkSession._jvm
-    uri = getattr(jvm, "java.net.URI")(files[0])
-    first = SharedPath(scan.sparkSession, f"{uri.getScheme()}:{uri.getSchemeSpecificPart()}")
-    open_file = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open
-    with closing(open_file(first._configuration, first._path)) as reader:
-        schema = reader.getFileMetaData().getSchema()
-        stored = [schema.getFieldName(index) for index in range(schema.getFieldCount())]
-        partitioned_by = [part.split("=")[0] for part in str(first).split("/") if "=" in part]
-        return ParquetLayout(
-            columns=frozenset(stored + partitioned_by),
-            estimated_rows=n_files * reader.getRecordCount(),
-            estimated_row_groups=n_files * reader.getRowGroups().size(),
-        )

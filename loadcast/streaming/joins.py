@@ -73,17 +73,28 @@ class StoredPartners:
 
 
 def join_live_feeds(
-    containers: DataFrame, cpu: DataFrame, mem: DataFrame, max_delay: int = MAX_DELAY
+    containers: DataFrame,
+    cpu: DataFrame,
+    mem: DataFrame,
+    max_delay: int = MAX_DELAY,
+    salts: int = 1,
 ) -> DataFrame:
     """Join the punctual points of three streams on time and host, whichever comes first.
 
-    The event time is part of the key, so a waiting row is forgotten once no partner can arrive.
+    The event time is part of the key, so a waiting row is forgotten once no partner can arrive,
+    and even the busiest host is spread by time. Only a collector that floods its feed with copies
+    of one sample makes a hot key; more `salts` spread that too, but multiply the host states held.
     """
     key = ["event_time", *HOST_KEY]
     samples = container_samples(punctual(containers, max_delay), "event_time")
     cpu = cleaning.host_cpu(cleaning.wanted(punctual(cpu, max_delay), HOST_CPU), "event_time")
     mem = cleaning.host_mem(cleaning.wanted(punctual(mem, max_delay), HOST_MEM), "event_time")
-    return cpu.join(mem, key).join(samples, key).selectExpr(*HOST_SAMPLE_COLUMNS)
+    states = cpu.join(mem, key)
+    if salts > 1:
+        states = states.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
+        samples = samples.selectExpr("*", f"spark_partition_id() % {salts} AS salt")
+        key.append("salt")
+    return states.join(samples, key).selectExpr(*HOST_SAMPLE_COLUMNS)
 
 
 def unpunctual(feeds: dict[str, DataFrame], max_delay: int = MAX_DELAY) -> DataFrame:

@@ -60,9 +60,12 @@ def computed(batch: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def _without_empty_batches(spark: SparkSession) -> Iterator[None]:
     """No result here waits for a watermark, so expired state can go with the next delivery."""
-    before = spark.conf.get(_EMPTY_BATCHES)
+    before = spark.conf.get(_EMPTY_BATCHES, None)
     spark.conf.set(_EMPTY_BATCHES, "false")
     try:
         yield
     finally:
-        spark.conf.set(_EMPTY_BATCHES, before)
+        if before is None:
+            spark.conf.unset(_EMPTY_BATCHES)
+        else:
+            spark.conf.set(_EMPTY_BATCHES, before)

@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from loadcast.learning.model import load_models, predict_targets
-from loadcast.operators import joins, quality, usage
+from loadcast.operators import features, joins, quality, skew, usage
 from loadcast.operators.cleaning import Telemetry
+from loadcast.operators.grouping import aggregate, union_all
 from loadcast.plans import all_jobs
 from loadcast.schemas import (
     CLUSTER_METRICS,
@@ -19,7 +20,9 @@ from loadcast.schemas import (
 )
 from loadcast.sources.exports import spread
 from loadcast.sources.inputs import Inputs
+from loadcast.storage import sizes
 from loadcast.time_range import DEFAULT_RANGE
+from tests.comparison import rows_of
 
 # With nothing small enough to broadcast, kilobytes here behave as gigabytes do on a cluster.
 AS_ON_A_CLUSTER = {
@@ -108,7 +111,7 @@ def skewed_telemetry(spark) -> Telemetry:
 def with_all_sources(telemetry: Telemetry):
     cluster = telemetry.mem.selectExpr("time", "host", *(f"1D AS {m}" for m in CLUSTER_METRICS))
     jvm = telemetry.jobs.selectExpr("0L AS time", "app_id", *(f"1D AS {m}" for m in JVM_METRICS))
-    return joins.wide_rows_of_all_sources(joins.wide_rows(telemetry), cluster, jvm)
+    return joins.wide_rows_of_all_sources(telemetry, cluster, jvm)
 
 
 @pytest.mark.parametrize(
@@ -130,6 +133,41 @@ def test_every_join_on_a_hot_key_is_split(spark, configure, plan_of, build, skew
     assert plan_of(result).count("skew=true") == skewed_joins
 
 
+@pytest.mark.parametrize("build", [joins.wide_rows, joins.wide_rows_with_gaps, with_all_sources])
+def test_copies_of_one_sample_are_salted_without_changing_the_result(
+    spark, configure, monkeypatch, build
+):
+    configure({**AS_ON_A_CLUSTER, "spark.sql.adaptive.enabled": "false"})
+    telemetry = skewed_telemetry(spark)
+    copies = spark.range(0, 30000, 1, 16).selectExpr(
+        "7L AS time", "'host' AS host", "if(id % 4 = 0, NULL, '7') AS app_id"
+    )
+    telemetry = telemetry._replace(samples=union_all([telemetry.samples, copies]))
+
+    def rows_and_checksum_per_task() -> tuple[list[int], int]:
+        rows = build(telemetry).selectExpr("spark_partition_id() AS task", "hash(*) AS checksum")
+        _, counts, sums = zip(*aggregate(rows, ["task"], "count(*)", "sum(checksum)").collect())
+        return counts, sum(sums)
+
+    plain_sizes, plain_checksum = rows_and_checksum_per_task()
+    monkeypatch.setattr(sizes, "SMALL_BYTES", 0)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.05)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 500)
+    salted_sizes, salted_checksum = rows_and_checksum_per_task()
+    assert (sum(salted_sizes), salted_checksum) == (sum(plain_sizes), plain_checksum)
+    assert max(plain_sizes) > 20000 and max(salted_sizes) < 10000
+
+
+def test_large_dictionary_is_not_broadcast(spark, configure, monkeypatch, plan_of):
+    configure(AS_ON_A_CLUSTER)
+    names = spark.range(3).selectExpr("string(id) AS user_name")
+    assert "Broadcast" in plan_of(features.encode(names, {"1": 7}))
+    monkeypatch.setattr(sizes, "SMALL_BYTES", 0)
+    encoded = features.encode(names, {"1": 7})
+    assert "Broadcast" not in plan_of(encoded)
+    assert rows_of(encoded) == [("0", -1), ("1", 7), ("2", -1)]
+
+
 def test_only_a_table_with_few_row_groups_is_spread(spark, small_dir, tmp_path: Path):
     lines = pq.read_table(f"{small_dir}/feature_csv.parquet")
     pq.write_table(lines, tmp_path / "many.parquet", row_group_size=1)

@@ -70,15 +70,16 @@ def test_latest_punctual_sample_counts_after_the_earliest_has_moved_the_watermar
     assert [row[:3] for row in rows_of(result)] == [(HOST, T0, 2), (HOST, T0 + 2 * HOUR, 2)]
 
 
-def test_rows_wait_for_their_partners_and_unpunctual_ones_are_set_aside(spark, tmp_path):
+@pytest.mark.parametrize("salts", [1, 3])
+def test_rows_wait_for_their_partners_and_unpunctual_ones_are_set_aside(spark, tmp_path, salts):
     early = {"time": T0 + 2 * HOUR, "delay": -HOUR}
     others = [sample(**early, hostname="a"), cpu(**early, host="b"), mem(**early, host="c")]
     for feed, rows in zip(FEEDS, ([sample()], [cpu()], [mem(delay=HOUR), mem(delay=HOUR + 1)])):
         delivery = {name: [other] for name, other in zip(FEEDS, others)}
         feeds = deliver(tmp_path / "feeds", **delivery | {feed: delivery[feed] + rows})
-        result = stream_join_host_containers(spark, feeds, output_dir=str(tmp_path / "out"))
+        result = stream_join_host_containers(spark, feeds, output_dir=str(tmp_path), salts=salts)
     assert rows_of(result.select("time", "host")) == [(T0, HOST)]
-    aside = spark.read.parquet(str(tmp_path / "out" / "unpunctual"))
+    aside = spark.read.parquet(str(tmp_path / "unpunctual"))
     assert rows_of(aside.select("feed", "time", "mem_m3")) == [("host_mem", T0, 60.0)]
 
 

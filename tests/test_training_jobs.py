@@ -119,7 +119,7 @@ def test_from_legacy_csv(spark, medium_dir, tmp_path):
 
 
 def test_classifier(spark, medium_dir, tmp_path):
-    result = training.train_classifier(spark, medium_dir, str(tmp_path)).toPandas()
+    result = training.train_classifier(spark, medium_dir, output_dir=str(tmp_path)).toPandas()
     samples = expected(medium_dir, "all_samples").to_pandas().query("cpu_avg_pct != -1")
     samples = samples.assign(label=np.digitize(samples.cpu_avg_pct, [25, 100]))
     assert same_rows(result, samples, ["time", "label"])

@@ -15,7 +15,7 @@ from loadcast.sources.inputs import Inputs
 from loadcast.time_range import DAY
 from tests.comparison import assert_same_rows, expected, rows_of
 from tests.stops import Stopped, stop_at_commit, three_days_of_telemetry
-from tests.tables import T0, sample
+from tests.tables import T0, cpu, job, mem, sample
 
 
 @pytest.mark.parametrize(
@@ -29,10 +29,10 @@ from tests.tables import T0, sample
     ],
 )
 def test_stopped_job_resumes_without_loss_or_doubles(spark, make_tables, tmp_path, name, table):
-    tables, job = make_tables(**three_days_of_telemetry()), all_jobs()[name]
+    tables, run = make_tables(**three_days_of_telemetry()), all_jobs()[name]
     with stop_at_commit(table, number=2), pytest.raises(Stopped):
-        job(spark, tables, output_dir=str(tmp_path))
-    assert_same_rows(job(spark, tables, output_dir=str(tmp_path)), expected(tables, name))
+        run(spark, tables, output_dir=str(tmp_path))
+    assert_same_rows(run(spark, tables, output_dir=str(tmp_path)), expected(tables, name))
 
 
 def test_order_of_deliveries_does_not_change_the_stored_points(spark, make_tables, tmp_path):
@@ -63,8 +63,19 @@ def test_overlapping_extracts_store_each_point_once(spark, make_tables, tmp_path
     assert rows_of(stored) == [("nodemanager", T0, 8, T0 + 1, T0 + 8)]
 
 
+@pytest.mark.parametrize("name", ["upsert_container_points", "backfill_late_arrivals"])
+def test_day_that_was_still_under_way_is_continued(spark, make_tables, tmp_path, name):
+    morning = {"nodemanager": [sample()], "host_cpu": [cpu()], "host_mem": [mem()]}
+    morning["jobs_history"] = [job(1)]
+    evening = morning | {"nodemanager": [sample(), sample(delay=DAY - 1, cpu_avg_pct=7.0)]}
+    for rows in (morning, evening):
+        tables = make_tables(**rows)
+        result = all_jobs()[name](spark, tables, output_dir=str(tmp_path))
+        assert_same_rows(result, expected(tables, name))
+
+
 def test_backfill_refuses_a_delivery_out_of_order(spark, make_tables, folder):
-    delivery = Inputs(spark, make_tables()).telemetry(None)
-    upkeep.Backfill(folder).apply(delivery, day=2)
+    arrivals = Inputs(spark, make_tables()).arrivals(None)
+    upkeep.Backfill(folder).apply(arrivals, upkeep.Delivery(20, 29))
     with pytest.raises(ValueError, match="older than one already applied"):
-        upkeep.Backfill(folder).apply(delivery, day=1)
+        upkeep.Backfill(folder).apply(arrivals, upkeep.Delivery(10, 19))
