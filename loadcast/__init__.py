@@ -5,9 +5,9 @@ import sys
 from pyspark import cloudpickle
 
 from loadcast.session import build_session
-from loadcast.sources.inputs import Sources
 from loadcast.sources.job_database import JobDatabase
 from loadcast.sources.metric_store import MetricStore
+from loadcast.sources.settings import Sources
 from loadcast.time_range import TimeRange
 
 __all__ = ["JobDatabase", "MetricStore", "Sources", "TimeRange", "build_session"]

@@ -8,14 +8,15 @@ import json
 import logging
 import tomllib
 from collections.abc import Sequence
+from dataclasses import replace
 from pathlib import Path
 from typing import Any
 
 from loadcast.plans import Job, all_jobs
 from loadcast.session import build_session
-from loadcast.sources.inputs import Sources
 from loadcast.sources.job_database import JobDatabase
 from loadcast.sources.metric_store import MetricStore
+from loadcast.sources.settings import Sources
 from loadcast.storage.paths import SharedPath
 from loadcast.storage.workspace import temporary_scratch, write_table
 from loadcast.time_range import TimeRange
@@ -38,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = jobs[options.job]
     try:
         sources, arguments = read_sources(options), job_arguments(job, options)
-    except (OSError, TypeError, ValueError) as error:
+    except (AttributeError, OSError, TypeError, ValueError) as error:
         parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -64,14 +65,18 @@ def read_sources(options: argparse.Namespace) -> Sources:
 
 def job_arguments(job: Job, options: argparse.Namespace) -> dict[str, Any]:
     """The keyword arguments that the options give a job; one that it does not take is an error."""
-    arguments = dict(map(_name_and_value, options.set))
+    given = dict(map(_name_and_value, options.set))
     if options.output_dir:
-        arguments["output_dir"] = options.output_dir
+        given["output_dir"] = options.output_dir
     if options.time_range:
-        arguments["time_range"] = TimeRange(*options.time_range)
-    taken = list(inspect.signature(job).parameters)[2:]
-    if unknown := [name for name in arguments if name not in taken]:
-        raise ValueError(f"{job.__name__} does not take {', '.join(unknown)}; it takes {taken}")
+        given["time_range"] = TimeRange(*options.time_range)
+    _, _, *parameters = inspect.signature(job).parameters.values()
+    arguments = {parameter.name: parameter.default for parameter in parameters}
+    for dotted_name, value in given.items():
+        name, *fields = dotted_name.split(".")
+        if name not in arguments:
+            raise ValueError(f"{job.__name__} does not take {name}; it takes {list(arguments)}")
+        arguments[name] = _with_field(arguments[name], fields, value)
     return arguments
 
 
@@ -83,6 +88,14 @@ def _name_and_value(assignment: str) -> tuple[str, Any]:
         return name, text
 
 
+def _with_field(settings: Any, fields: Sequence[str], value: Any) -> Any:
+    """A copy of nested dataclasses with one field changed; without `fields`, just the value."""
+    if not fields:
+        return value
+    name, *deeper = fields
+    return replace(settings, **{name: _with_field(getattr(settings, name), deeper, value)})
+
+
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     listing = "\n".join(
         f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()
@@ -107,7 +120,11 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("--output-dir", help="folder for what the job stores")
     parser.add_argument("--result", help="write the job's result to this new Parquet table")
     parser.add_argument(
-        "--set", action="append", default=[], metavar="NAME=VALUE", help="another job argument"
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="another argument of the job, such as page_size=500 or schedule.optimizer.rate=0.01",
     )
     parser.add_argument("--master", help="Spark master, unless spark-submit gives one")
     return parser

@@ -20,8 +20,9 @@ from pyspark.ml.param.shared import (
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 
-from loadcast.learning.averaging import Schedule, fit_on_all
+from loadcast.learning.averaging import Schedule
 from loadcast.learning.descent import Optimizer
+from loadcast.learning.fitting import fit_on_all
 from loadcast.learning.model import Model
 from loadcast.learning.network import FeedForward
 from loadcast.learning.shards import Sharding

@@ -8,8 +8,8 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 
-from loadcast.learning.averaging import NoExamplesError
 from loadcast.learning.descent import Optimizer, fresh_state, split_state
+from loadcast.learning.fitting import NoExamplesError
 from loadcast.learning.model import Model
 from loadcast.learning.network import Network
 from loadcast.learning.shards import Sharding, Shards, deal, sum_over_train_shards
@@ -40,7 +40,7 @@ def descend(
     state = split_state(fresh_state(model.parameters))
     parameters, curve = state[0], []
     values = [*model.scaling.expressions(), label]
-    with deal(examples.whole(), values, examples.size, SHARDING) as shards:
+    with deal(examples.whole(), values, examples.size, SHARDING).cached() as shards:
         for number in range(steps + 1):
             loss, gradient = _loss_and_gradient(shards, model.network, parameters)
             curve.append(Step(number, loss, model.network.penalty(parameters)))

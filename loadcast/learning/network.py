@@ -6,7 +6,7 @@ rows is far too small to keep NumPy busy, so a task advances the copies of many
 
 from __future__ import annotations
 
-import math
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise, repeat
@@ -30,24 +30,25 @@ def truncated_normal(rng: np.random.Generator, shape: Sequence[int], stddev: flo
     return values * stddev
 
 
-class Network:
+class Network(ABC):
     """What the trainers need from an architecture whose parameters form one flat vector."""
 
     dropout: tuple[float, ...] = ()
 
     @property
+    @abstractmethod
     def shapes(self) -> list[tuple[int, int, int]]:
         """Number of inputs, units and biases of each layer."""
-        raise NotImplementedError
 
+    @abstractmethod
     def start(self, seed: int, typical_input: np.ndarray) -> np.ndarray:
         """Draw the parameters that training begins with."""
-        raise NotImplementedError
 
+    @abstractmethod
     def predict(self, layers: Layers, inputs: np.ndarray) -> np.ndarray:
         """Outputs of shape (lanes, rows, units) for inputs of shape (lanes, rows, features)."""
-        raise NotImplementedError
 
+    @abstractmethod
     def backpropagate(
         self,
         layers: Layers,
@@ -57,7 +58,6 @@ class Network:
         masks: Sequence[np.ndarray] = (),
     ) -> None:
         """Write the gradient of each lane's mean batch loss into `gradients`."""
-        raise NotImplementedError
 
     @property
     def n_parameters(self) -> int:
@@ -122,10 +122,12 @@ class FeedForward(Network):
     def penalty(self, parameters: np.ndarray) -> float:
         """The L2 term of the loss for one parameter vector."""
         first_layer = parameters[: self.n_inputs * self.units[0]]
-        return self.l2 * math.fsum(first_layer**2) / 2
+        return self.l2 * float(first_layer @ first_layer) / 2
 
     def predict(self, layers: Layers, inputs: np.ndarray) -> np.ndarray:
-        return self._forward(layers, inputs, ())[0][-1]
+        for depth in range(len(layers)):
+            inputs = self._layer_output(layers, depth, inputs)
+        return inputs
 
     def backpropagate(
         self,
@@ -153,16 +155,12 @@ class FeedForward(Network):
     ) -> tuple[list[np.ndarray], list[np.ndarray | float]]:
         """The inputs and every layer's output, and the slope of each output in its weighted sum."""
         signals, slopes = [inputs], []
-        for depth, (weights, bias) in enumerate(layers):
-            output = signals[-1] @ weights
-            output += bias
+        for depth in range(len(layers)):
+            output = self._layer_output(layers, depth, signals[-1])
             if self.classifier and depth == len(layers) - 1:
                 slope = 1.0
-            elif self.activation == "relu":
-                slope = np.sign(np.maximum(output, 0.0, out=output))
             else:
-                output = 1.0 / (1.0 + np.exp(-output))
-                slope = output * (1.0 - output)
+                slope = np.sign(output) if self.activation == "relu" else output * (1.0 - output)
             if depth < len(masks):
                 output *= masks[depth]
                 slope *= masks[depth]
@@ -170,6 +168,16 @@ class FeedForward(Network):
             slopes.append(slope)
         return signals, slopes
 
+    def _layer_output(self, layers: Layers, depth: int, inputs: np.ndarray) -> np.ndarray:
+        weights, bias = layers[depth]
+        sums = inputs @ weights
+        sums += bias
+        if self.classifier and depth == len(layers) - 1:
+            return sums
+        if self.activation == "relu":
+            return np.maximum(sums, 0.0, out=sums)
+        return 1.0 / (1.0 + np.exp(-sums))
+
     def _output_error(self, outputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         if not self.classifier:
             return outputs - labels

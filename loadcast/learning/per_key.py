@@ -83,7 +83,7 @@ def fit_per_key(
 
     states = _random_starts(summaries, key, network, schedule.seed)
     stretches, history = [], None
-    with _scaled(raw, summaries) as shards:
+    with _scaled(raw, summaries).cached() as shards:
         for epochs in schedule.stretches():
             states = materialize(_train_stretch(shards, states, network, schedule, epochs))
             stretches.append(states.drop("state"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql.types import StructType
 
-from loadcast.learning.averaging import Progress, Schedule, TrainingSet, train_stepwise
+from loadcast.learning.averaging import Progress, Schedule, train_stepwise
+from loadcast.learning.fitting import TrainingSet
 from loadcast.learning.history import HISTORY_LAYOUT, loss_history
 from loadcast.learning.network import Network
 from loadcast.storage.journal import Journal

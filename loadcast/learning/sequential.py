@@ -8,7 +8,7 @@ task trains on one leg and passes the state on through a stored table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import product
 
@@ -18,12 +18,23 @@ from pyspark.sql import DataFrame
 
 from loadcast.functions.values import array_of
 from loadcast.learning.descent import Lanes, Optimizer, fresh_state, split_state
-from loadcast.learning.history import judge
 from loadcast.learning.model import Model
 from loadcast.operators.ordering import BATCH_SIZE, Numbered
-from loadcast.storage.workspace import materialize, scratch_folder, write_table
+from loadcast.storage.workspace import materialize, scratch_folder, small_table, write_table
 
-_CHECKPOINT_LAYOUT = "epoch int, step bigint, split string, loss double, accuracy int"
+# What a task gives for one leg: the state to go on from, and the checkpoints that it passed.
+_LEG_RESULT = """name string, state array<double>, checkpoints array<struct<
+    epoch: int, step: bigint, split: string, loss: double, accuracy: int>>"""
+
+
+@dataclass(frozen=True)
+class _Section:
+    """The batches from one checkpoint up to the next, and the examples judged at the first."""
+
+    first_batch_number: int
+    first_batch: Lanes
+    other_batches: Lanes
+    judged: dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -44,78 +55,91 @@ class SequentialRun:
     def checkpoints(self, examples: Numbered, key: str, label: str) -> DataFrame:
         """One row per group, checkpoint and split. The examples are sorted first by text `key`."""
         rows = self._legs(examples.halves_per_group(key), key, label)
-        leg_rows = self.batch_size * self.checkpoint_batches * self.checkpoints_per_leg
+        leg_rows = self.batch_size * self._leg_batches
         # Training costs far more per byte than Spark assumes when it merges small partitions.
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = max(4 * cores, examples.size // leg_rows)
-        layout = f"name string, state array<double>, found array<struct<{_CHECKPOINT_LAYOUT}>>"
-        results = (
-            rows.where("is_single_leg")
-            .repartition(tasks, "name")
-            .groupBy("name")
-            .applyInPandas(lambda leg: self._run(leg, None, range(self.epochs)), layout)
+        short_groups = rows.where("is_only_leg").repartition(tasks, "name").groupBy("name")
+        results = short_groups.applyInPandas(
+            lambda leg: self._train(leg, None, range(self.epochs)), _LEG_RESULT
         )
         if examples.size > 2 * leg_rows:
-            long_rows = rows.where("NOT is_single_leg")
-            if last_leg := long_rows.selectExpr("max(leg)").first()[0]:
-                results = results.unionByName(self._relay(long_rows, last_leg + 1, tasks, layout))
-        return results.selectExpr(f"name AS {key}", "inline(found)")
+            long_groups = rows.where("NOT is_only_leg")
+            [last_leg] = long_groups.selectExpr("max(leg)").first()
+            if last_leg is not None:
+                results = results.unionByName(self._relay(long_groups, last_leg + 1, tasks))
+        return results.selectExpr(f"name AS {key}", "inline(checkpoints)")
+
+    @property
+    def _leg_batches(self) -> int:
+        return self.checkpoint_batches * self.checkpoints_per_leg
 
     def _legs(self, halves: DataFrame, key: str, label: str) -> DataFrame:
         """The complete train batches and the test batches at checkpoints, each with its leg."""
-        leg_batches = self.checkpoint_batches * self.checkpoints_per_leg
         batched = halves.selectExpr(
             f"{key} AS name",
             "split",
             "position",
             f"position div {self.batch_size} AS batch",
-            f"group_rows div 2 div {self.batch_size} AS batches",
+            f"group_rows div 2 div {self.batch_size} AS train_batches",
             f"{array_of([*self.start.scaling.expressions(), label])} AS example",
         )
-        needed = f"batch < batches AND (split = 'train' OR batch % {self.checkpoint_batches} = 0)"
-        return batched.where(needed).selectExpr(
-            "*", f"batch div {leg_batches} AS leg", f"batches <= {leg_batches} AS is_single_leg"
+        needed = f"split = 'train' OR batch % {self.checkpoint_batches} = 0"
+        return batched.where(f"batch < train_batches AND ({needed})").selectExpr(
+            "*",
+            f"batch div {self._leg_batches} AS leg",
+            f"train_batches <= {self._leg_batches} AS is_only_leg",
         )
 
-    def _relay(self, rows: DataFrame, n_legs: int, tasks: int, layout: str) -> DataFrame:
+    def _relay(self, rows: DataFrame, n_legs: int, tasks: int) -> DataFrame:
         """Run the same leg of all long groups in one Spark job, leg by leg and epoch by epoch."""
         spark = rows.sparkSession
         legs, turns = materialize(rows, partition_by=["leg"]), scratch_folder(spark)
-        batons = spark.createDataFrame([], layout)
+        batons = small_table(spark, [], _LEG_RESULT)
         for epoch, leg in product(range(self.epochs), range(n_legs)):
             runners = legs.where(f"leg = {leg}").repartition(tasks, "name").groupBy("name")
-            turn = runners.cogroup(batons.groupBy("name")).applyInPandas(self._turn(epoch), layout)
+            with_batons = runners.cogroup(batons.groupBy("name"))
+            turn = with_batons.applyInPandas(self._turn(epoch), _LEG_RESULT)
             batons = write_table(turn, turns / f"{epoch}-{leg}")
-        return spark.read.schema(layout).parquet(str(turns), recursiveFileLookup=True)
+        return spark.read.schema(_LEG_RESULT).parquet(str(turns), recursiveFileLookup=True)
 
-    def _turn(self, epoch: int):
+    def _turn(self, epoch: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
         def take_turn(leg: pd.DataFrame, baton: pd.DataFrame) -> pd.DataFrame:
             if leg.empty:
-                return baton.assign(found=[[]])
-            return self._run(leg, None if baton.empty else baton.state[0], range(epoch, epoch + 1))
+                return baton.assign(checkpoints=[[]])
+            state = None if baton.empty else baton["state"].iloc[0]
+            return self._train(leg, state, range(epoch, epoch + 1))
 
         return take_turn
 
-    def _run(self, leg: pd.DataFrame, state: np.ndarray | None, epochs: range) -> pd.DataFrame:
-        """In a task: train on one leg, and give the new state with the checkpoints passed."""
+    def _train(self, leg: pd.DataFrame, state: np.ndarray | None, epochs: range) -> pd.DataFrame:
+        """In a task: train on one leg, from a state or else from the start."""
+        name, train_batches = leg["name"].iloc[0], int(leg["train_batches"].iloc[0])
         states = np.array([fresh_state(self.start.parameters) if state is None else state])
-        sections = list(self._sections(leg))
-        network, batches, found = self.start.network, int(leg.batches.iloc[0]), []
-        for epoch, (batch, judged, first, rest) in product(epochs, sections):
-            first.run_epoch(network, self.optimizer, states)
-            parameters = split_state(states)[0]
-            for split, examples in judged.items():
-                [[error, n, hits, _]] = judge(network, parameters, examples, self.batch_size)
-                found.append((epoch, epoch * batches + batch, split, error / n / 2, int(hits)))
-            rest.run_epoch(network, self.optimizer, states)
-        return pd.DataFrame({"name": leg.name[:1], "state": [states[0]], "found": [found]})
-
-    def _sections(self, leg: pd.DataFrame) -> Iterator[tuple[int, dict, Lanes, Lanes]]:
-        """Per checkpoint: its batch number, what is judged, its batch, and the batches after it."""
-        size = self.batch_size
-        ordered = leg.sort_values("position")
-        for number, rows in ordered.groupby(ordered.batch // self.checkpoint_batches):
-            train, test = (np.stack(rows.example[rows.split == s]) for s in ("train", "test"))
-            judged = {"train": train[:size], "test": test}
-            first, rest = Lanes([train[:size]], size), Lanes([train[size:]], size)
-            yield int(number) * self.checkpoint_batches, judged, first, rest
+        passed = []
+        for epoch, section in product(epochs, self._sections(leg)):
+            section.first_batch.run_epoch(self.start.network, self.optimizer, states)
+            step = epoch * train_batches + section.first_batch_number
+            for split, batch in section.judged.items():
+                passed.append((epoch, step, split, *self._loss_and_accuracy(states, batch)))
+            section.other_batches.run_epoch(self.start.network, self.optimizer, states)
+        return pd.DataFrame({"name": [name], "state": list(states), "checkpoints": [passed]})
+
+    def _sections(self, leg: pd.DataFrame) -> Iterator[_Section]:
+        size, ordered = self.batch_size, leg.sort_values("position")
+        for number, rows in ordered.groupby(ordered["batch"] // self.checkpoint_batches):
+            train = np.stack(rows.loc[rows["split"] == "train", "example"])
+            test = np.stack(rows.loc[rows["split"] == "test", "example"])
+            yield _Section(
+                first_batch_number=int(number) * self.checkpoint_batches,
+                first_batch=Lanes([train[:size]], size),
+                other_batches=Lanes([train[size:]], size),
+                judged={"train": train[:size], "test": test},
+            )
+
+    def _loss_and_accuracy(self, states: np.ndarray, batch: np.ndarray) -> tuple[float, int]:
+        network, labels = self.start.network, batch[:, -1]
+        layers = network.unpack(split_state(states)[0])
+        predictions = network.predict(layers, batch[None, :, :-1]).ravel()
+        found_peak = predictions.argmax() == labels.argmax()
+        return np.square(predictions - labels).mean() / 2, int(found_peak)

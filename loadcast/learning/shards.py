@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +54,6 @@ class Shards:
     """One row per shard: `keys`, `task`, `split`, `shard`, its `share` of the split, `examples`.
 
     `keys` tell independent models apart, and `per_model` is the most train shards that any has.
-    Inside a `with` block the shards are cached; a lost executor's part is simply dealt again.
     """
 
     table: DataFrame
@@ -62,12 +63,19 @@ class Shards:
     per_model: int
     tasks: int
 
-    def __enter__(self) -> Shards:
+    @contextmanager
+    def cached(self) -> Iterator[Shards]:
+        """Keep the shards on the executors; the part of one that is lost is simply dealt again."""
         self.table.persist()
-        return self
+        try:
+            yield self
+        finally:
+            self.table.unpersist()
 
-    def __exit__(self, *exception: object) -> None:
-        self.table.unpersist()
+    @cached_property
+    def train_table(self) -> DataFrame:
+        """The train shards, with only the columns that a task needs."""
+        return self.table.where("split = 'train'").selectExpr("shard", "share", "examples")
 
     def join(self, per_model: DataFrame) -> DataFrame:
         """Give each shard its model's row, which names the model's `largest_split`.
@@ -166,6 +174,6 @@ def sum_over_train_shards(
     shards: Shards, work: Callable[[list[np.ndarray], pa.RecordBatch], Iterable[np.ndarray]]
 ) -> np.ndarray:
     """The sum of what `work` computes from each train shard of a single model."""
-    parts = map_shards(shards.table.where("split = 'train'"), shards.width, ["shard"], work)
+    parts = map_shards(shards.train_table, shards.width, ["shard"], work)
     last_level = add_up(parts, (), shards.per_model, until=FAN_IN).collect()
     return np.sum([vector for _, vector in sorted(last_level)], axis=0)

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.operators import examples
+from loadcast.plans.inputs import Inputs, Source
 from loadcast.schemas import FEATURE_CSV_CELLS
-from loadcast.sources.inputs import Inputs, Source
 from loadcast.storage.workspace import output_folder
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.functions.values import truncated
 from loadcast.operators import examples, features
+from loadcast.plans.inputs import Inputs, Source
 from loadcast.schemas import CPU_LABEL, FEATURES, LABELS, MEM_LABEL, SAMPLE_KEY
-from loadcast.sources.inputs import Inputs, Source
 from loadcast.time_range import DEFAULT_RANGE, TimeRange
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.operators import ordering
 from loadcast.operators.examples import EXAMPLE_COLUMNS, numbered_examples
+from loadcast.plans.inputs import Inputs, Source
 from loadcast.schemas import LABELS, SAMPLE_KEY
-from loadcast.sources.inputs import Inputs, Source
 from loadcast.time_range import DEFAULT_RANGE, TimeRange
 
 

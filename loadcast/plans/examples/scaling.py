@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.operators import examples, scaling
+from loadcast.plans.inputs import Inputs, Source
 from loadcast.schemas import FEATURES
-from loadcast.sources.inputs import Inputs, Source
 from loadcast.storage.workspace import output_folder, small_table, write_table
 
 

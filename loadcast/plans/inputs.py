@@ -1,19 +1,16 @@
-"""One place that knows where each input of a job comes from."""
+"""The one place where jobs get their inputs, from whichever source holds them."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loadcast.operators import cleaning
-from loadcast.operators.features import encode
-from loadcast.operators.joins import wide_rows
-from loadcast.operators.ordering import mark_edges
+from loadcast.learning.model import Model, load_models
+from loadcast.operators import cleaning, features, joins, ordering
 from loadcast.schemas import (
     HOST_CPU,
     HOST_MEM,
@@ -24,47 +21,31 @@ from loadcast.schemas import (
     TABLE_SCHEMAS,
     Measurement,
 )
-from loadcast.sources.csv_files import read_lines
+from loadcast.sources import csv_files
 from loadcast.sources.exports import read_export, spread
-from loadcast.sources.job_database import JobDatabase
-from loadcast.sources.metric_store import MetricStore, fetch_responses
+from loadcast.sources.metric_store import fetch_responses
 from loadcast.sources.responses import parse_responses, series_of, typed_points
+from loadcast.sources.settings import Sources
+from loadcast.storage.paths import SharedPath
 from loadcast.storage.workspace import materialize
+from loadcast.streaming.feeds import read_feed, replay
+from loadcast.streaming.joins import StoredPartners
 from loadcast.time_range import TimeRange
 
+Source = Sources | str | os.PathLike
+
+# The saved models that jobs use unless they are given others.
+LIVE_CPU_MODEL = "cpu_live"
+LIVE_MEM_MODEL = "mem_live"
+UNTRAINED_CPU_MODEL = "cpu_start"
+OUTDATED_CPU_MODEL = "cpu_old"
+LOAD_CLASS_MODEL = "load_classes"
+
 # How many rows of the tables that need parsing make a task worth starting.
 RESPONSES_PER_TASK = 250
 LINES_PER_TASK = 4000
 
 
-@dataclass(frozen=True)
-class Sources:
-    """Where a job finds its inputs.
-
-    By default every table is `<data_dir>/<table>.parquet`. Measurements can come instead from a
-    live `metric_store`, or with `use_saved_responses` from the table of its saved answers; the job
-    history from a `job_database`; CSV lines from the text files at `csv_path`; and models from the
-    table at `models_path`, such as one that a training job wrote. Streaming jobs read the files
-    that have arrived in `<feed_dir>/<table>`; without a `feed_dir` they replay the exports.
-    """
-
-    data_dir: str | None = None
-    metric_store: MetricStore | None = None
-    use_saved_responses: bool = False
-    job_database: JobDatabase | None = None
-    csv_path: str | None = None
-    models_path: str | None = None
-    feed_dir: str | None = None
-
-    @classmethod
-    def of(cls, source: Source) -> Sources:
-        """The source as it is, or else as a folder of exports."""
-        return source if isinstance(source, cls) else cls(os.fspath(source))
-
-
-Source = str | os.PathLike | Sources
-
-
 class Inputs:
     """The inputs of a job as DataFrames. A time range of None means all times."""
 
@@ -72,18 +53,9 @@ class Inputs:
         self.spark = spark
         self.sources = Sources.of(source)
 
-    def export_path(self, table: str) -> str:
-        if self.sources.data_dir is None:
-            raise ValueError(f"no source is given for the table {table}; set data_dir")
-        return f"{self.sources.data_dir.rstrip('/')}/{table}.parquet"
-
-    @property
-    def models_path(self) -> str:
-        return self.sources.models_path or self.export_path("saved_models")
-
     def export(self, table: str) -> DataFrame:
         """An exported table, by its declared schema."""
-        return read_export(self.spark, self.export_path(table), TABLE_SCHEMAS[table])
+        return read_export(self.spark, self.sources.export_path(table), TABLE_SCHEMAS[table])
 
     def points(
         self, measurement: Measurement, time_range: TimeRange | None, only_wanted: bool = True
@@ -103,44 +75,24 @@ class Inputs:
         points = cleaning.within(points, time_range)
         return cleaning.wanted(points, measurement) if only_wanted else points
 
-    def responses(self) -> DataFrame:
-        """The saved answers of the metric store."""
-        scan = self.export("metric_responses")
-        return spread(scan, scan, RESPONSES_PER_TASK)
-
-    @cached_property
-    def parsed_responses(self) -> DataFrame:
-        """The saved answers, parsed once for all the measurements in them."""
-        return materialize(parse_responses(self.responses()))
-
-    def feature_lines(self) -> DataFrame:
-        """The lines of feature exports, with each file's first and last marked as `is_edge`."""
-        scan = self._lines("feature_csv")
-        return spread(mark_edges(scan, "file_name", "line_id"), scan, LINES_PER_TASK)
-
-    def legacy_lines(self) -> DataFrame:
-        """The lines of the older, headerless exports."""
-        scan = self._lines("legacy_csv")
-        return spread(scan, scan, LINES_PER_TASK)
-
     def executions(self) -> DataFrame:
         """The job history: one row per execution of a job."""
-        schema = StructType([each for each in TABLE_SCHEMAS["jobs_history"] if each != RECEIVED_AT])
-        if self.sources.job_database:
-            return self.sources.job_database.read(self.spark, schema)
+        if database := self.sources.job_database:
+            stored = [field for field in TABLE_SCHEMAS["jobs_history"] if field != RECEIVED_AT]
+            return database.read(self.spark, StructType(stored))
         return self.export("jobs_history").drop(RECEIVED_AT.name)
 
     def jobs(self) -> DataFrame:
         return cleaning.jobs(self.executions())
 
-    def samples(self, time_range: TimeRange | None) -> DataFrame:
-        return cleaning.samples(self.points(NODE_MANAGER, time_range))
+    def samples(self, time_range: TimeRange | None, *kept: str) -> DataFrame:
+        return cleaning.samples(self.points(NODE_MANAGER, time_range), *kept)
 
-    def host_cpu(self, time_range: TimeRange | None) -> DataFrame:
-        return cleaning.host_cpu(self.points(HOST_CPU, time_range))
+    def host_cpu(self, time_range: TimeRange | None, *kept: str) -> DataFrame:
+        return cleaning.host_cpu(self.points(HOST_CPU, time_range), *kept)
 
-    def host_mem(self, time_range: TimeRange | None) -> DataFrame:
-        return cleaning.host_mem(self.points(HOST_MEM, time_range))
+    def host_mem(self, time_range: TimeRange | None, *kept: str) -> DataFrame:
+        return cleaning.host_mem(self.points(HOST_MEM, time_range), *kept)
 
     def cluster_metrics(self, time_range: TimeRange | None) -> DataFrame:
         return cleaning.cluster_metrics(self.points(RESOURCE_MANAGER, time_range))
@@ -157,27 +109,82 @@ class Inputs:
             self.jobs(),
         )
 
-    def wide_rows(self, time_range: TimeRange | None, needed: Collection[str] = ()) -> DataFrame:
-        """The rows of the training table; see `with_features`."""
-        return self.with_features(wide_rows(self.telemetry(time_range)), needed)
-
     def arrivals(self, time_range: TimeRange | None) -> cleaning.Telemetry:
         """Like `telemetry`, with the time at which each row was received."""
+        if self.sources.metric_store or self.sources.job_database:
+            raise ValueError("only exports record when a row was received")
         return cleaning.Telemetry(
-            cleaning.samples(self.points(NODE_MANAGER, time_range), RECEIVED_AT.name),
-            cleaning.host_cpu(self.points(HOST_CPU, time_range), RECEIVED_AT.name),
-            cleaning.host_mem(self.points(HOST_MEM, time_range), RECEIVED_AT.name),
+            self.samples(time_range, RECEIVED_AT.name),
+            self.host_cpu(time_range, RECEIVED_AT.name),
+            self.host_mem(time_range, RECEIVED_AT.name),
             cleaning.jobs(self.export("jobs_history"), RECEIVED_AT.name),
         )
 
+    def wide_rows(self, time_range: TimeRange | None, needed: Collection[str] = ()) -> DataFrame:
+        """The rows of the training table; see `with_features`."""
+        return self.with_features(joins.wide_rows(self.telemetry(time_range)), needed)
+
     def with_features(self, wide: DataFrame, needed: Collection[str]) -> DataFrame:
         """Training rows, with the encoded account if that is among the `needed` features."""
-        return encode(wide, self.export("user_codes")) if "user_code" in needed else wide
+        return features.encode(wide, self.export("user_codes")) if "user_code" in needed else wide
+
+    def responses(self) -> DataFrame:
+        """The saved answers of the metric store."""
+        scan = self.export("metric_responses")
+        return spread(scan, scan, RESPONSES_PER_TASK)
+
+    @cached_property
+    def parsed_responses(self) -> DataFrame:
+        """The saved answers, parsed once for all the measurements in them."""
+        return materialize(parse_responses(self.responses()))
+
+    def feature_lines(self) -> DataFrame:
+        """The lines of feature exports, with each file's first and last marked as `is_edge`."""
+        scan = self._lines("feature_csv")
+        return spread(ordering.mark_edges(scan, "file_name", "line_id"), scan, LINES_PER_TASK)
+
+    def legacy_lines(self) -> DataFrame:
+        """The lines of the older, headerless exports."""
+        scan = self._lines("legacy_csv")
+        return spread(scan, scan, LINES_PER_TASK)
+
+    @property
+    def models_path(self) -> str:
+        return self.sources.models_path or self.sources.export_path("saved_models")
+
+    def models(self, *names: str) -> list[Model]:
+        return load_models(self.spark, self.models_path, names)
+
+    def model(self, name: str) -> Model:
+        return self.models(name)[0]
+
+    def each_delivery(
+        self, tables: Sequence[str], folder: SharedPath, deliveries: int | None
+    ) -> Iterator[list[DataFrame]]:
+        """Yield the streams of some tables whenever there is something new in them.
+
+        That is once for live feeds, and once per delivery when exports are replayed in `folder`.
+        """
+        feed_dir = self.sources.feed_dir
+        feeds = SharedPath(self.spark, feed_dir) if feed_dir else folder / "feeds"
+        streams = [read_feed(feeds, table) for table in tables]
+        if feed_dir:
+            yield streams
+            return
+        for _ in replay({table: self.export(table) for table in tables}, feeds, deliveries):
+            yield streams
+
+    def stored_partners(self, time_range: TimeRange | None) -> StoredPartners:
+        """What a stream of container samples is joined with."""
+        cpu, mem = self.host_cpu(time_range), self.host_mem(time_range)
+        return StoredPartners(cpu, mem, self.jobs(), time_range)
 
     def _lines(self, table: str) -> DataFrame:
-        if self.sources.csv_path:
-            return read_lines(self.spark, self.sources.csv_path)
-        return self.export(table)
+        if self.sources.csv_path is None:
+            return self.export(table)
+        lines = csv_files.read_lines(self.spark, self.sources.csv_path)
+        numbered = ordering.number_rows(lines, csv_files.LINE_ORDER)
+        return numbered.rows.selectExpr("ordinal AS line_id", "file_name", "line")
 
 
 def _decode(parsed: DataFrame, measurement: Measurement) -> DataFrame:

@@ -5,22 +5,24 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.functions.values import double_literal
-from loadcast.learning.averaging import Progress, Schedule, TrainingSet, train
+from loadcast.learning.averaging import Progress, Schedule, train
 from loadcast.learning.descent import Optimizer
+from loadcast.learning.fitting import TrainingSet, training_set
 from loadcast.learning.full_batch import descend
 from loadcast.learning.history import loss_history
-from loadcast.learning.model import Model, load_models, save_models
+from loadcast.learning.model import Model, save_models
 from loadcast.learning.network import FeedForward
 from loadcast.learning.resumable import train_with_checkpoints
 from loadcast.operators import evaluation
 from loadcast.operators.examples import CPU_EXAMPLE_COLUMNS, numbered_examples
+from loadcast.plans.inputs import OUTDATED_CPU_MODEL, UNTRAINED_CPU_MODEL, Inputs, Source
 from loadcast.schemas import CPU_LABEL, FEATURES
 from loadcast.session import run_concurrently
-from loadcast.sources.inputs import Inputs, Source
 from loadcast.storage.workspace import output_folder, small_table
 
 STANDARD_NETWORK = FeedForward(len(FEATURES))
@@ -61,16 +63,13 @@ def train_variants(
     """
     halves = _halves(Inputs(spark, source))
     baseline = evaluation.mean_guess(halves).first()
-
-    def outcome(name: str) -> tuple:
-        network, own = variants[name].network, replace(schedule, optimizer=variants[name].optimizer)
-        model = data.fit(name, CPU_LABEL, network, own)
-        judged = loss_history(data.shards, network, [model.parameters])
-        loss = judged.where("split = 'test'").first().loss
-        return name, network.n_parameters, *baseline, loss if math.isfinite(loss) else None
-
-    with TrainingSet(halves, FEATURES, schedule.sharding) as data:
-        return small_table(spark, run_concurrently(spark, outcome, variants), _VARIANT_LAYOUT)
+    with training_set(halves, FEATURES, schedule.sharding) as data:
+        losses = run_concurrently(spark, partial(_test_loss, data, schedule), variants.values())
+    rows = [
+        (name, variant.network.n_parameters, *baseline, loss)
+        for (name, variant), loss in zip(variants.items(), losses)
+    ]
+    return small_table(spark, rows, _VARIANT_LAYOUT)
 
 
 def resume_training(
@@ -85,27 +84,28 @@ def resume_training(
     Returns both models' predictions for the test half. Writes `checkpoints` and `history`.
     """
     halves, folder = _halves(Inputs(spark, source)), output_folder(spark, output_dir)
-    network = STANDARD_NETWORK
+    network, rows = STANDARD_NETWORK, halves.where("split = 'test'")
+
+    def unbroken(data: TrainingSet) -> Progress:
+        return train(data.shards, network, schedule, data.start(network, schedule.seed))
 
-    def run(name: str) -> Progress:
-        if name == "unbroken":
-            return train(data.shards, network, schedule, data.start(network, schedule.seed))
+    def resumed(data: TrainingSet) -> Progress:
         train_with_checkpoints(data, network, schedule, folder, stop_after)
         return train_with_checkpoints(data, network, schedule, folder)
 
-    names, rows = ("unbroken", "resumed"), halves.where("split = 'test'")
-    with TrainingSet(halves, FEATURES, schedule.sharding) as data:
-        for name, progress in zip(names, run_concurrently(spark, run, names)):
-            model = Model(name, CPU_LABEL, data.scaling, network, progress.parameters)
-            rows = model.transform(rows, f"{name}_prediction")
-    return rows.selectExpr("line_id", "label", *(f"{name}_prediction" for name in names))
+    runs = {"unbroken_prediction": unbroken, "resumed_prediction": resumed}
+    with training_set(halves, FEATURES, schedule.sharding) as data:
+        ends = run_concurrently(spark, lambda run: run(data), runs.values())
+    for name, end in zip(runs, ends):
+        rows = Model(name, CPU_LABEL, data.scaling, network, end.parameters).transform(rows, name)
+    return rows.selectExpr("line_id", "label", *runs)
 
 
 def fine_tune_adam(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    model_name: str = "cpu_old",
+    model_name: str = OUTDATED_CPU_MODEL,
     steps: int = 50,
 ) -> DataFrame:
     """Continue training a saved model on all examples with full-batch Adam; gives the loss curve.
@@ -113,7 +113,7 @@ def fine_tune_adam(
     Writes `model`, with the result under the name `<model_name>_tuned`.
     """
     inputs = Inputs(spark, source)
-    [start] = load_models(spark, inputs.models_path, [model_name])
+    start = inputs.model(model_name)
     examples = numbered_examples(inputs.feature_lines())
     tuned, curve = descend(examples, start.target, start, Optimizer(), steps)
     path = output_folder(spark, output_dir) / "model"
@@ -123,7 +123,7 @@ def fine_tune_adam(
 
 
 def descend_sigmoid_l2(
-    spark: SparkSession, source: Source, model_name: str = "cpu_start", steps: int = 50
+    spark: SparkSession, source: Source, model_name: str = UNTRAINED_CPU_MODEL, steps: int = 50
 ) -> DataFrame:
     """Train the sigmoid form of a saved start by plain gradient descent with an L2 penalty.
 
@@ -131,7 +131,7 @@ def descend_sigmoid_l2(
     after every step.
     """
     inputs = Inputs(spark, source)
-    [stored] = load_models(spark, inputs.models_path, [model_name])
+    stored = inputs.model(model_name)
     start = replace(stored, network=replace(stored.network, activation="sigmoid", l2=L2_WEIGHT))
     examples = numbered_examples(inputs.feature_lines())
     [largest] = examples.rows.selectExpr(f"greatest(1D, max({start.target}))").first()
@@ -141,5 +141,12 @@ def descend_sigmoid_l2(
     return small_table(spark, rows, "step int, data_loss double, penalty double")
 
 
+def _test_loss(data: TrainingSet, schedule: Schedule, variant: Variant) -> float | None:
+    network, start = variant.network, data.start(variant.network, schedule.seed)
+    end = train(data.shards, network, replace(schedule, optimizer=variant.optimizer), start)
+    loss = loss_history(data.shards, network, [end.parameters]).where("split = 'test'").first().loss
+    return loss if math.isfinite(loss) else None
+
+
 def _halves(inputs: Inputs) -> DataFrame:
     return numbered_examples(inputs.feature_lines(), columns=CPU_EXAMPLE_COLUMNS).halves()

@@ -5,19 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.learning.averaging import Schedule
-from loadcast.learning.model import load_models
 from loadcast.learning.per_key import fit_per_key
 from loadcast.learning.sequential import SequentialRun
 from loadcast.learning.shards import Sharding
 from loadcast.operators import evaluation, examples, features
 from loadcast.operators.ordering import PAGE_SIZE
+from loadcast.plans.inputs import UNTRAINED_CPU_MODEL, Inputs, Source
 from loadcast.schemas import CPU_LABEL, FEATURES
-from loadcast.sources.inputs import Inputs, Source
 from loadcast.storage.workspace import output_folder, write_table
 from loadcast.time_range import DEFAULT_RANGE, TimeRange
 
-START_MODEL = "cpu_start"
-
 # The train half of a page is one shard, so its model is trained without any averaging.
 PAGE_SCHEDULE = Schedule(sharding=Sharding(shard_rows=PAGE_SIZE // 2))
 
@@ -73,14 +70,14 @@ def train_per_group(
 
 
 def training_history(
-    spark: SparkSession, source: Source, model_name: str = START_MODEL, epochs: int = 50
+    spark: SparkSession, source: Source, model_name: str = UNTRAINED_CPU_MODEL, epochs: int = 50
 ) -> DataFrame:
     """Train a saved start on each exported file, update by update, and give its exact loss curve.
 
     Each checkpoint has the loss and peak accuracy of one train batch and one test batch.
     """
     inputs = Inputs(spark, source)
-    [start] = load_models(spark, inputs.models_path, [model_name])
+    start = inputs.model(model_name)
     numbered = examples.numbered_examples(
         inputs.feature_lines(), ["file_name", "line_id"], ["file_name", *examples.EXAMPLE_COLUMNS]
     )

@@ -9,20 +9,16 @@ from loadcast.learning.model import (
     ModelNotFoundError,
     find_models,
     inputs_of,
-    load_models,
     predict_targets,
 )
 from loadcast.operators import evaluation, features, scaling
 from loadcast.operators.examples import numbered_examples
 from loadcast.operators.ordering import BATCH_SIZE
+from loadcast.plans.inputs import LIVE_CPU_MODEL, LIVE_MEM_MODEL, LOAD_CLASS_MODEL, Inputs, Source
 from loadcast.schemas import LABELS, PREDICTED, SAMPLE_KEY
-from loadcast.sources.inputs import Inputs, Source
 from loadcast.storage.workspace import output_folder, write_table
 from loadcast.time_range import DEFAULT_RANGE, TimeRange
 
-LIVE_CPU_MODEL = "cpu_live"
-LIVE_MEM_MODEL = "mem_live"
-
 
 def predict_utilization(
     spark: SparkSession,
@@ -81,11 +77,11 @@ def softmax_cross_entropy(
     spark: SparkSession,
     source: Source,
     time_range: TimeRange | None = None,
-    model_name: str = "load_classes",
+    model_name: str = LOAD_CLASS_MODEL,
 ) -> DataFrame:
     """Score a saved load classifier on each host by mean cross-entropy and accuracy."""
     inputs = Inputs(spark, source)
-    [model] = load_models(spark, inputs.models_path, [model_name])
+    model = inputs.model(model_name)
     rows = model.transform(features.load_examples(inputs.samples(time_range)), "logits")
     return evaluation.classification_scores(rows, ["host"], model.network.units[-1])
 
@@ -126,12 +122,12 @@ def l2_normalize(
 
 
 def _predictions(inputs: Inputs, time_range: TimeRange, *model_names: str) -> DataFrame:
-    models = load_models(inputs.spark, inputs.models_path, model_names)
+    models = inputs.models(*model_names)
     rows = predict_targets(inputs.wide_rows(time_range, inputs_of(models)), models)
     return rows.selectExpr(*SAMPLE_KEY, "app_id", *LABELS, *PREDICTED.values())
 
 
 def _model_and_batches(inputs: Inputs, name: str, batch_size: int) -> tuple[Model, DataFrame]:
-    [model] = load_models(inputs.spark, inputs.models_path, [name])
+    model = inputs.model(name)
     batches = numbered_examples(inputs.feature_lines()).batches(batch_size)
     return model, batches.selectExpr("*", f"{model.target} AS label")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadcast.operators import quality
 from loadcast.operators.cleaning import within
 from loadcast.operators.grouping import union_all
+from loadcast.plans.inputs import Inputs, Source
 from loadcast.schemas import (
     CONTAINER_METRICS,
     CPU_METRICS,
@@ -19,7 +20,6 @@ from loadcast.schemas import (
     RESOURCE_MANAGER,
     SPARK_JVM,
 )
-from loadcast.sources.inputs import Inputs, Source
 from loadcast.time_range import DEFAULT_RANGE, TimeRange
 
 

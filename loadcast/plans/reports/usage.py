@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.operators import usage
-from loadcast.sources.inputs import Inputs, Source
+from loadcast.plans.inputs import Inputs, Source
 from loadcast.time_range import DEFAULT_RANGE, TimeRange
 
 

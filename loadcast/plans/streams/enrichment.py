@@ -8,9 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructType
 
 from loadcast.learning.averaging import Schedule
-from loadcast.learning.model import inputs_of, load_models, predict_targets
+from loadcast.learning.model import inputs_of, predict_targets
 from loadcast.operators.cleaning import within
 from loadcast.operators.features import labelled
+from loadcast.plans.inputs import (
+    LIVE_CPU_MODEL,
+    LIVE_MEM_MODEL,
+    UNTRAINED_CPU_MODEL,
+    Inputs,
+    Source,
+)
 from loadcast.schemas import (
     HOST_CPU,
     HOST_MEM,
@@ -21,11 +28,9 @@ from loadcast.schemas import (
     WIDE_SCHEMA,
     fields,
 )
-from loadcast.sources.inputs import Inputs, Source
 from loadcast.storage.versioned import VersionedTable
 from loadcast.storage.workspace import output_folder
 from loadcast.streaming import joins, sinks
-from loadcast.streaming.feeds import each_delivery
 from loadcast.streaming.training import PER_DELIVERY, ContinualLearner
 from loadcast.time_range import DEFAULT_CUTOFF, DEFAULT_RANGE, TimeRange
 
@@ -42,9 +47,9 @@ def incremental_wide_table(
     Writes `wide_table`.
     """
     inputs, folder = Inputs(spark, source), output_folder(spark, output_dir)
-    partners = joins.StoredPartners(inputs, time_range)
+    partners = inputs.stored_partners(time_range)
     table = VersionedTable(folder / "wide_table", WIDE_SCHEMA)
-    for [points] in each_delivery(inputs, [NODE_MANAGER.table], folder, deliveries):
+    for [points] in inputs.each_delivery([NODE_MANAGER.table], folder, deliveries):
         partners.catch_up(points, folder / "checkpoint", table.append)
     return table.read()
 
@@ -54,23 +59,23 @@ def stream_predict_utilization(
     source: Source,
     output_dir: str | None = None,
     deliveries: int | None = None,
-    cpu_model: str = "cpu_live",
-    mem_model: str = "mem_live",
+    cpu_model: str = LIVE_CPU_MODEL,
+    mem_model: str = LIVE_MEM_MODEL,
 ) -> DataFrame:
     """Predict the CPU and memory use of container samples as they arrive.
 
     Writes `predictions`.
     """
     inputs, folder = Inputs(spark, source), output_folder(spark, output_dir)
-    models = load_models(spark, inputs.models_path, [cpu_model, mem_model])
-    partners = joins.StoredPartners(inputs, None)
+    models = inputs.models(cpu_model, mem_model)
+    partners = inputs.stored_partners(None)
     schema = _wide_schema([*SAMPLE_KEY, "app_id"], *PREDICTED.values())
     table = VersionedTable(folder / "predictions", schema)
 
     def score(wide: DataFrame, change: str) -> None:
         table.append(predict_targets(inputs.with_features(wide, inputs_of(models)), models), change)
 
-    for [points] in each_delivery(inputs, [NODE_MANAGER.table], folder, deliveries):
+    for [points] in inputs.each_delivery([NODE_MANAGER.table], folder, deliveries):
         partners.catch_up(points, folder / "checkpoint", score)
     return table.read()
 
@@ -82,7 +87,7 @@ def stream_train_regressor(
     output_dir: str | None = None,
     deliveries: int | None = None,
     schedule: Schedule = PER_DELIVERY,
-    model_name: str = "cpu_start",
+    model_name: str = UNTRAINED_CPU_MODEL,
     cutoff: int = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Improve one model with each delivery, and predict the samples held out from a cutoff on.
@@ -90,9 +95,9 @@ def stream_train_regressor(
     Writes `held_out`, and after each delivery `models` and `optimizer_state`.
     """
     inputs, folder = Inputs(spark, source), output_folder(spark, output_dir)
-    [start] = load_models(spark, inputs.models_path, [model_name])
+    start = inputs.model(model_name)
     learner = ContinualLearner(folder, start, schedule)
-    partners = joins.StoredPartners(inputs, time_range)
+    partners = inputs.stored_partners(time_range)
     schema = _wide_schema([*SAMPLE_KEY, *start.scaling.inputs], "label")
     held_out = VersionedTable(folder / "held_out", schema)
 
@@ -101,7 +106,7 @@ def stream_train_regressor(
         held_out.append(examples.where(f"time >= {cutoff}"), change)
         learner.learn(examples.where(f"time < {cutoff}"), change)
 
-    for [points] in each_delivery(inputs, [NODE_MANAGER.table], folder, deliveries):
+    for [points] in inputs.each_delivery([NODE_MANAGER.table], folder, deliveries):
         partners.catch_up(points, folder / "checkpoint", learn)
     return learner.model.transform(held_out.read()).selectExpr(*SAMPLE_KEY, "label", "prediction")
 
@@ -122,7 +127,7 @@ def stream_join_host_containers(
     """
     inputs, folder = Inputs(spark, source), output_folder(spark, output_dir)
     tables = [NODE_MANAGER.table, HOST_CPU.table, HOST_MEM.table]
-    for streams in each_delivery(inputs, tables, folder, deliveries):
+    for streams in inputs.each_delivery(tables, folder, deliveries):
         feeds = {table: within(points, time_range) for table, points in zip(tables, streams)}
         results = {
             "host_containers": joins.join_live_feeds(*feeds.values(), max_delay, salts),

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.operators.quality import daily_coverage
+from loadcast.plans.inputs import Inputs, Source
 from loadcast.schemas import NODE_MANAGER
-from loadcast.sources.inputs import Inputs, Source
 from loadcast.storage.workspace import output_folder
-from loadcast.streaming.feeds import each_delivery
 from loadcast.streaming.ingest import ResponseIngest
 from loadcast.streaming.joins import MAX_DELAY
 from loadcast.streaming.summaries import WINDOW_SECONDS, ContainerStates, HostWindows, MetricMoments
@@ -26,7 +25,7 @@ def stream_ingest_responses(
     """
     inputs, folder = Inputs(spark, source), output_folder(spark, output_dir)
     ingest = ResponseIngest(folder)
-    for [responses] in each_delivery(inputs, ["metric_responses"], folder, deliveries):
+    for [responses] in inputs.each_delivery(["metric_responses"], folder, deliveries):
         ingest.catch_up(responses)
     return daily_coverage(
         {name: table.read() for name, table in ingest.tables.items()},
@@ -49,7 +48,7 @@ def stream_host_windows(
     """
     inputs, folder = Inputs(spark, source), output_folder(spark, output_dir)
     windows = HostWindows(folder, window_seconds, max_delay)
-    for [points] in each_delivery(inputs, [NODE_MANAGER.table], folder, deliveries):
+    for [points] in inputs.each_delivery([NODE_MANAGER.table], folder, deliveries):
         windows.catch_up(points)
     return windows.table.read()
 
@@ -66,7 +65,7 @@ def stream_container_state(
     """
     inputs, folder = Inputs(spark, source), output_folder(spark, output_dir)
     states = ContainerStates(folder)
-    for [points] in each_delivery(inputs, [NODE_MANAGER.table], folder, deliveries):
+    for [points] in inputs.each_delivery([NODE_MANAGER.table], folder, deliveries):
         states.catch_up(points)
     return states.read()
 
@@ -83,6 +82,6 @@ def stream_feature_stddev(
     """
     inputs, folder = Inputs(spark, source), output_folder(spark, output_dir)
     moments = MetricMoments(folder)
-    for [points] in each_delivery(inputs, [NODE_MANAGER.table], folder, deliveries):
+    for [points] in inputs.each_delivery([NODE_MANAGER.table], folder, deliveries):
         moments.catch_up(points)
     return moments.table.read()

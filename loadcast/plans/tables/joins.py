@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.operators import joins
+from loadcast.plans.inputs import Inputs, Source
 from loadcast.schemas import HOST_KEY, HOST_SAMPLE_COLUMNS, JOB_COLUMNS, SAMPLE_COLUMNS
-from loadcast.sources.inputs import Inputs, Source
 from loadcast.time_range import DEFAULT_RANGE, TimeRange
 
 

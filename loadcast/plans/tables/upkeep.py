@@ -12,9 +12,9 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from loadcast.functions.times import arrived_before
 from loadcast.operators import joins, quality, upkeep
 from loadcast.operators.cleaning import Telemetry
+from loadcast.plans.inputs import Inputs, Source
 from loadcast.schemas import CONTAINER_METRICS, MEASUREMENTS, NODE_MANAGER, WIDE_SCHEMA, Measurement
 from loadcast.session import run_concurrently
-from loadcast.sources.inputs import Inputs, Source
 from loadcast.storage.workspace import output_folder
 from loadcast.time_range import DAY, DEFAULT_RANGE, TimeRange
 

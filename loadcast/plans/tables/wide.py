@@ -7,9 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.operators import joins
+from loadcast.plans.inputs import Inputs, Source, Sources
 from loadcast.schemas import FEATURE_CSV_CELLS
 from loadcast.sources.csv_files import csv_export
-from loadcast.sources.inputs import Inputs, Source, Sources
 from loadcast.sources.responses import undecodable
 from loadcast.storage.workspace import output_folder, write_table
 from loadcast.time_range import DEFAULT_RANGE, TimeRange

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.functions import identifiers
 from loadcast.operators.grouping import aggregate
+from loadcast.plans.inputs import Inputs, Source
 from loadcast.schemas import NODE_MANAGER, SPARK_JVM
-from loadcast.sources.inputs import Inputs, Source
 from loadcast.time_range import TimeRange
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.functions.values import NOT_MEASURED, filled_columns
 from loadcast.operators import features, grouping
+from loadcast.plans.inputs import Inputs, Source
 from loadcast.schemas import HOST_CPU, NODE_MANAGER
-from loadcast.sources.inputs import Inputs, Source
 from loadcast.time_range import DEFAULT_RANGE, TimeRange
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.operators import series
+from loadcast.plans.inputs import Inputs, Source
 from loadcast.schemas import CONTAINER_METRICS, NODE_MANAGER
 from loadcast.sources import responses
-from loadcast.sources.inputs import Inputs, Source
 from loadcast.storage.workspace import materialize, output_folder, write_table
 
 

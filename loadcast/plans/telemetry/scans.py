@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.operators import grouping, ordering
+from loadcast.plans.inputs import Inputs, Source
 from loadcast.schemas import (
     HOST_CPU,
     LABELS,
@@ -13,7 +14,6 @@ from loadcast.schemas import (
     RESOURCE_MANAGER,
     SPARK_JVM,
 )
-from loadcast.sources.inputs import Inputs, Source
 from loadcast.time_range import DEFAULT_RANGE, TimeRange
 
 

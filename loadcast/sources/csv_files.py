@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loadcast.functions.hints import evaluated_once
-from loadcast.operators.ordering import number_rows
 from loadcast.storage.paths import SharedPath
 from loadcast.storage.versioned import VersionedTable
 
+# Sorted by these, lines stand as in their files, also if many tasks read one file.
+LINE_ORDER = ("file_name", "block", "read_order")
+
 # Quotes are doubled, white space is kept, and both null and empty text are an empty cell.
 # A file whose cells may hold line breaks cannot be split, so the files are kept short.
 EXPORT_OPTIONS = {
@@ -28,19 +30,17 @@ EXPORT_OPTIONS = {
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as `line_id`, `file_name` and `line`; the id rises with the place in the file.
+    """The `line`s of text files, with the columns of `LINE_ORDER`.
 
     Of a folder written through `csv_export`, the current export is read.
     """
     current = csv_export(SharedPath(spark, path), StructType()).folders()
-    lines = spark.read.text(current or path).selectExpr(
+    return spark.read.text(current or path).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS read_order",
         "value AS line",
     )
-    numbered = number_rows(lines, ["file_name", "block", "read_order"])
-    return numbered.rows.selectExpr("ordinal AS line_id", "file_name", "line")
 
 
 def split_cells(lines: DataFrame, layout: Sequence[str]) -> DataFrame:

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame
 
 from loadcast.operators.grouping import union_all
 from loadcast.schemas import TABLE_SCHEMAS
 from loadcast.session import run_concurrently
-from loadcast.sources.inputs import Inputs
+from loadcast.sources.exports import spread
 from loadcast.storage.journal import Journal
 from loadcast.storage.paths import SharedPath
 
 MIN_DELIVERIES = 3
 ROWS_PER_DELIVERY = 1_000_000_000
+ROWS_PER_TASK = 40_000
 
 
 def read_feed(folder: SharedPath, table: str) -> DataFrame:
@@ -29,7 +30,7 @@ def read_feed(folder: SharedPath, table: str) -> DataFrame:
 def replay(
     tables: Mapping[str, DataFrame], folder: SharedPath, deliveries: int | None = None
 ) -> Iterator[int]:
-    """Let stored tables arrive in feeds, in order of `received_at`; yields after each delivery.
+    """Let Parquet tables arrive in feeds, in order of `received_at`; yields after each delivery.
 
     The rows are unchanged. A delivery is the same span of arrival time in every table, so no feed
     runs ahead of another. A replay that was stopped goes on with its last delivery.
@@ -47,23 +48,6 @@ def replay(
         journal.record({**journal.latest, "next": number + 1})
 
 
-def each_delivery(
-    inputs: Inputs, tables: Sequence[str], folder: SharedPath, deliveries: int | None = None
-) -> Iterator[list[DataFrame]]:
-    """Yield the streams of some tables whenever there is something new in them.
-
-    That is once for live feeds, and once per delivery when the exports are replayed.
-    """
-    feed_dir = inputs.sources.feed_dir
-    feeds = SharedPath(inputs.spark, feed_dir) if feed_dir else folder / "feeds"
-    streams = [read_feed(feeds, table) for table in tables]
-    if feed_dir:
-        yield streams
-        return
-    for _ in replay({table: inputs.export(table) for table in tables}, feeds, deliveries):
-        yield streams
-
-
 def _cut_into_deliveries(
     tables: Mapping[str, DataFrame], folder: SharedPath, deliveries: int | None
 ) -> dict:
@@ -77,7 +61,7 @@ def _cut_into_deliveries(
     waiting = f"_waiting-{uuid.uuid4().hex}"
 
     def cut(table: str) -> None:
-        labelled = tables[table].selectExpr("*", delivery)
+        labelled = spread(tables[table], tables[table], ROWS_PER_TASK).selectExpr("*", delivery)
         labelled.write.parquet(str(folder / waiting / table), partitionBy="delivery")
 
     run_concurrently(folder.spark, cut, tables)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +18,6 @@ from loadcast.schemas import (
     HOST_SAMPLE_COLUMNS,
     NODE_MANAGER,
 )
-from loadcast.sources.inputs import Inputs
 from loadcast.storage.paths import SharedPath
 from loadcast.streaming.sinks import drain, each_batch
 from loadcast.time_range import HOUR, TimeRange
@@ -42,6 +42,7 @@ def punctual(points: DataFrame, max_delay: int = MAX_DELAY) -> DataFrame:
     return timed.withWatermark("event_time", f"{2 * max_delay + 1} seconds")
 
 
+@dataclass(frozen=True)
 class StoredPartners:
     """Host metrics and job history that are complete before the samples arrive.
 
@@ -49,10 +50,10 @@ class StoredPartners:
     time that a batch spans and not, as in a plain stream-static join, for all of history.
     """
 
-    def __init__(self, inputs: Inputs, time_range: TimeRange | None) -> None:
-        self._time_range = time_range
-        self._hosts = (inputs.host_cpu(time_range), inputs.host_mem(time_range))
-        self._jobs = inputs.jobs()
+    cpu: DataFrame
+    mem: DataFrame
+    jobs: DataFrame
+    time_range: TimeRange | None = None
 
     def catch_up(
         self, points: DataFrame, checkpoint: SharedPath, handle: Callable[[DataFrame, str], None]
@@ -63,11 +64,11 @@ class StoredPartners:
             first, last = batch.selectExpr("min(time)", "max(time)").first()
             if first is not None:
                 span = TimeRange.between_seconds(first - 1, last + 1)
-                cpu, mem = (cleaning.within(rows, span) for rows in self._hosts)
-                telemetry = cleaning.Telemetry(cleaning.samples(batch), cpu, mem, self._jobs)
+                cpu, mem = cleaning.within(self.cpu, span), cleaning.within(self.mem, span)
+                telemetry = cleaning.Telemetry(cleaning.samples(batch), cpu, mem, self.jobs)
                 handle(joins.wide_rows(telemetry), change)
 
-        containers = cleaning.wanted(cleaning.within(points, self._time_range), NODE_MANAGER)
+        containers = cleaning.wanted(cleaning.within(points, self.time_range), NODE_MANAGER)
         needed = containers.selectExpr("time", *NODE_MANAGER.tags, *CONTAINER_METRICS)
         drain(points.sparkSession, each_batch(needed, checkpoint, enrich))
 

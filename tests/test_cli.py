@@ -2,6 +2,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from loadcast import JobDatabase, MetricStore, Sources, cli
+from loadcast.learning.averaging import Schedule
+from loadcast.learning.descent import Optimizer
 from loadcast.plans import all_jobs
 from loadcast.time_range import NANOS
 from tests.tables import T0, cpu
@@ -18,7 +20,7 @@ def test_job_runs_with_bounds_and_arguments_and_writes_its_result(
     assert pq.read_table(tmp_path / "result")["time"].to_pylist() == [T0 + 1]
 
 
-def test_sources_come_from_the_settings_file_and_the_command_line(spark, tmp_path, monkeypatch):
+def test_settings_come_from_the_file_and_the_command_line(spark, tmp_path, monkeypatch):
     # These addresses and credentials are made up for the test.
     (tmp_path / "sources.toml").write_text("""
         data_dir = "/exports"
@@ -27,17 +29,20 @@ def test_sources_come_from_the_settings_file_and_the_command_line(spark, tmp_pat
     """)
     given = []
 
-    def note(spark, source):
-        """Note the sources."""
-        given.append(source)
+    def note(spark, source, schedule=Schedule()):
+        """Note the arguments."""
+        given.extend([source, schedule])
         return spark.range(0)
 
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     monkeypatch.setattr(cli, "all_jobs", lambda: {"note": note})
-    cli.main(["note", "--config", str(tmp_path / "sources.toml"), "--data-dir", "/other"])
+    changes = ["--set", "schedule.epochs=7", "--set", "schedule.optimizer.rate=0.5"]
+    cli.main(["note", "--config", str(tmp_path / "sources.toml"), "--data-dir", "/other", *changes])
     store = MetricStore("http://metrics.test:8086", "a", "b")
     database = JobDatabase("jdbc:mysql://db.test/cluster", "c", "d")
-    assert given == [Sources("/other", store, job_database=database)]
+    sources, schedule = given
+    assert sources == Sources("/other", store, job_database=database)
+    assert schedule == Schedule(epochs=7, optimizer=Optimizer(rate=0.5))
 
 
 @pytest.mark.parametrize(

@@ -11,6 +11,7 @@ from loadcast.operators import features, joins, quality, skew, usage
 from loadcast.operators.cleaning import Telemetry
 from loadcast.operators.grouping import aggregate, union_all
 from loadcast.plans import all_jobs
+from loadcast.plans.inputs import Inputs
 from loadcast.schemas import (
     CLUSTER_METRICS,
     CONTAINER_METRICS,
@@ -19,7 +20,6 @@ from loadcast.schemas import (
     JVM_METRICS,
 )
 from loadcast.sources.exports import spread
-from loadcast.sources.inputs import Inputs
 from loadcast.storage import sizes
 from loadcast.time_range import DEFAULT_RANGE
 from tests.comparison import rows_of
@@ -86,7 +86,7 @@ def test_no_pairs_of_all_rows_and_no_single_partition(spark, small_dir, plan_of,
 
 
 def skewed_telemetry(spark) -> Telemetry:
-    """A third of the samples share one application, and another third one host and second."""
+    """Half of the samples share one application, half one host and second, and a sixth both."""
 
     def table(size: int, keys: list[str], metrics):
         return spark.range(0, size, 1, 16).selectExpr(
@@ -95,10 +95,10 @@ def skewed_telemetry(spark) -> Telemetry:
 
     host_key = ["id AS time", "'host' AS host"]
     sample_keys = [
-        "if(id % 3 = 0, 0, id % 20000) AS time",
+        "if(id % 6 IN (0, 1, 2), 0, id % 20000) AS time",
         "'host' AS host",
         "string(id) AS container_id",
-        "string(if(id % 3 = 1, 0, id % 19997)) AS app_id",
+        "string(if(id % 6 IN (2, 3, 4), 0, id % 19997)) AS app_id",
     ]
     return Telemetry(
         table(60000, sample_keys, CONTAINER_METRICS),

@@ -11,11 +11,12 @@ import pytest
 
 from loadcast import JobDatabase, MetricStore, Sources, TimeRange
 from loadcast.plans.examples.exports import features_notebook, scan_csv
+from loadcast.plans.inputs import Inputs
 from loadcast.plans.tables.wide import export_features_csv, wide_table, wide_table_from_responses
 from loadcast.plans.telemetry.responses import validate_responses
 from loadcast.plans.telemetry.scans import scan_jobs_history, scan_metrics
 from loadcast.schemas import HOST_MEM, SPARK_JVM
-from loadcast.sources.csv_files import csv_export, read_lines
+from loadcast.sources.csv_files import csv_export
 from loadcast.sources.exports import MissingColumnsError
 from loadcast.sources.metric_store import MetricStoreError, points_query
 from loadcast.time_range import NANOS
@@ -169,7 +170,7 @@ def test_lines_keep_their_order_when_a_file_is_read_by_many_tasks(spark, tmp_pat
     contents = {name: [f"{name},{n}" for n in range(size)] for name, size in [("a", 600), ("b", 9)]}
     for name, lines in contents.items():
         (tmp_path / f"{name}.csv").write_text("\r\n".join(lines))
-    found = rows_of(read_lines(spark, str(tmp_path)))
+    found = rows_of(Inputs(spark, Sources(csv_path=f"{tmp_path}/*.csv")).legacy_lines())
     assert [line for _, _, line in found] == contents["a"] + contents["b"]
 
 

@@ -8,8 +8,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 
 from loadcast.learning import averaging, shards
-from loadcast.learning.averaging import Schedule, TrainingSet
+from loadcast.learning.averaging import Schedule
 from loadcast.learning.estimator import NetworkRegressor
+from loadcast.learning.fitting import training_set
 from loadcast.learning.model import Model, ModelNotFoundError, load_models, save_models
 from loadcast.learning.network import FeedForward
 from loadcast.learning.per_key import fit_per_key
@@ -19,11 +20,11 @@ from loadcast.learning.shards import Sharding
 from loadcast.operators.examples import EXAMPLE_COLUMNS, numbered_examples
 from loadcast.operators.ordering import number_rows, split_in_half
 from loadcast.operators.scaling import Scaling
+from loadcast.plans.inputs import Inputs
 from loadcast.plans.models.experiments import descend_sigmoid_l2, fine_tune_adam
 from loadcast.plans.models.grouped import training_history
 from loadcast.schemas import FEATURES
 from loadcast.sources.exports import MissingColumnsError
-from loadcast.sources.inputs import Inputs
 from loadcast.storage.workspace import small_table
 from tests.comparison import expected, rows_of
 from tests.textbook import TextbookNetwork, saved_network
@@ -42,7 +43,7 @@ def halves(rows):
 
 
 def fit(rows, schedule=SHORT, network=None, **options) -> Model:
-    with TrainingSet(rows, INPUTS, schedule.sharding) as data:
+    with training_set(rows, INPUTS, schedule.sharding) as data:
         return data.fit("line", "label", network, schedule, **options)
 
 
@@ -122,7 +123,7 @@ def test_restart_repeats_no_stored_epoch_and_refuses_other_settings(spark, folde
 
     monkeypatch.setattr(averaging, "_train_stretch", noting)
     for stop_after in (2, None, None):
-        with TrainingSet(rows, INPUTS, SHORT.sharding) as data:
+        with training_set(rows, INPUTS, SHORT.sharding) as data:
             progress = train_with_checkpoints(data, network, SHORT, folder, stop_after)
     assert trained == [0, 1, 2, 3]
     assert np.array_equal(progress.parameters, unbroken.parameters)
@@ -182,7 +183,7 @@ def test_history_of_every_file_is_exact(spark, medium_dir):
 
 def test_files_too_long_for_one_task_are_relayed_exactly(spark, medium_dir):
     inputs = Inputs(spark, medium_dir)
-    [start] = load_models(spark, inputs.models_path, ["cpu_start"])
+    start = inputs.model("cpu_start")
     order, columns = ["file_name", "line_id"], ["file_name", *EXAMPLE_COLUMNS]
     examples = numbered_examples(inputs.feature_lines(), order, columns)
     run = SequentialRun(start, epochs=2, checkpoint_batches=20, checkpoints_per_leg=2)

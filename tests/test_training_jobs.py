@@ -5,8 +5,9 @@ import pandas as pd
 import pytest
 
 from loadcast import Sources
-from loadcast.learning.averaging import NoExamplesError, Schedule
+from loadcast.learning.averaging import Schedule
 from loadcast.learning.descent import Optimizer
+from loadcast.learning.fitting import NoExamplesError
 from loadcast.learning.forecaster import with_recent_points
 from loadcast.learning.model import load_models
 from loadcast.learning.network import FeedForward

@@ -5,13 +5,13 @@ import pytest
 from loadcast import TimeRange
 from loadcast.operators import upkeep
 from loadcast.plans import all_jobs
+from loadcast.plans.inputs import Inputs
 from loadcast.plans.tables.upkeep import (
     DEFAULT_BUILDS,
     extract_metric_range,
     upsert_container_points,
     upsert_wide_table_range,
 )
-from loadcast.sources.inputs import Inputs
 from loadcast.time_range import DAY
 from tests.comparison import assert_same_rows, expected, rows_of
 from tests.stops import Stopped, stop_at_commit, three_days_of_telemetry
