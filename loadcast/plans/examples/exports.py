@@ -26,14 +26,23 @@ def scan_csv(spark: SparkSession, source: Source, output_dir: str | None = None)
 
 
 def validate_csv_files(spark: SparkSession, source: Source) -> DataFrame:
-    """Account for every line of each export: trimmed, broken, unlabelled or fit for training."""
+    """Account for every line of each export: trimmed, broken, unlabelled or fit for training.
+
+    One row per file. A line counts under the first reason that applies, so the counts add up to
+    `n_lines`.
+    """
     return examples.count_reasons(examples.check_examples(Inputs(spark, source).feature_lines()))
 
 
 def features_notebook(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Prepare examples from feature exports: the ten default features and both labels."""
+    """Prepare examples from feature exports: the ten default features and both labels.
+
+    These are the examples for interactive work and for every other job on feature exports. A line
+    counts if it is not at the edge of its file, has 19 cells, all twelve values are numbers, and
+    neither label is -1.
+    """
     checked = examples.check_examples(Inputs(spark, source).feature_lines())
     quarantine = output_folder(spark, output_dir) / "quarantine"
     return examples.set_aside(checked, quarantine, *examples.EXAMPLE_COLUMNS)
@@ -42,7 +51,11 @@ def features_notebook(
 def features_with_ids(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Prepare examples from the older exports, with container and application as numbers."""
+    """Prepare examples from the older exports, with container and application as numbers.
+
+    These files have no header, so every line of 15 cells counts if all of them convert. The label
+    is CPU use, and -1 stays.
+    """
     checked = examples.check_legacy_examples(Inputs(spark, source).legacy_lines())
     quarantine = output_folder(spark, output_dir) / "quarantine"
     return examples.set_aside(checked, quarantine, *examples.LEGACY_FEATURES, "label")

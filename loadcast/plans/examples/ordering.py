@@ -14,7 +14,11 @@ from loadcast.time_range import DEFAULT_RANGE, TimeRange
 def split_train_test(
     spark: SparkSession, source: Source, time_range: TimeRange = DEFAULT_RANGE
 ) -> DataFrame:
-    """Split the training table so that the earlier half trains and the later half tests."""
+    """Split the training table so that the earlier half trains and the later half tests.
+
+    Judging on later samples shows how a model does on the future. Of an odd number of rows, the
+    test half has one more.
+    """
     columns = [*SAMPLE_KEY, *LABELS]
     rows = Inputs(spark, source).wide_rows(time_range).selectExpr(*columns)
     return ordering.number_rows(rows, columns).halves().selectExpr("ordinal", *columns, "split")
@@ -23,14 +27,21 @@ def split_train_test(
 def assign_batches(
     spark: SparkSession, source: Source, batch_size: int = ordering.BATCH_SIZE
 ) -> DataFrame:
-    """Cut both halves of the exported examples into mini-batches, dropping an incomplete one."""
+    """Cut both halves of the exported examples into mini-batches, dropping an incomplete one.
+
+    Examples follow the order of their lines, across files, and each half counts its batches from 0.
+    """
     halves = numbered_examples(Inputs(spark, source).feature_lines(), columns=()).halves()
     batches = ordering.complete_batches(halves, batch_size)
     return batches.selectExpr("line_id", "split", "batch_id", "slot")
 
 
 def shuffle_rows(spark: SparkSession, source: Source, seed: int = ordering.SEED) -> DataFrame:
-    """Put the exported examples into a random order that depends only on them and the seed."""
+    """Put the exported examples into a random order that depends only on them and the seed.
+
+    `ordinal` is the example's place, from 0 without gaps. Neighbouring lines come from the same
+    host and minute, so unshuffled batches would be far from independent.
+    """
     lines = Inputs(spark, source).feature_lines()
     mixed = numbered_examples(lines, ordering.random_order(["line_id"], seed))
     return mixed.rows.selectExpr("line_id", "ordinal", *EXAMPLE_COLUMNS)

@@ -11,7 +11,11 @@ from loadcast.storage.workspace import output_folder, small_table, write_table
 
 
 def feature_stddev(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure the population standard deviation of every feature in the train and the test half."""
+    """Measure the population standard deviation of every feature in the train and the test half.
+
+    One row per half and feature; a large difference between the halves warns of drift. The value -1
+    counts like any other, as it does for a model.
+    """
     return scaling.moments(_halves(spark, source), FEATURES, ["split"]).drop("mean")
 
 
@@ -30,12 +34,19 @@ def scale_by_stddev(
 
 
 def scale_per_split(spark: SparkSession, source: Source) -> DataFrame:
-    """Divide each half by its own deviations, so that every feature has deviation 1 in both."""
+    """Divide each half by its own deviations, so that every feature has deviation 1 in both.
+
+    A constant feature stays as it is. The halves then have different units, so prefer
+    `scale_by_stddev` for a model that will score new data.
+    """
     return scaling.scale_each_split(_halves(spark, source), FEATURES)
 
 
 def normalize_fixed(spark: SparkSession, source: Source) -> DataFrame:
-    """Normalize the features with each preset of fixed constants, which takes no statistics."""
+    """Normalize the features with each preset of fixed constants, which takes no statistics.
+
+    One row per example and preset. A row's result depends on no other row.
+    """
     checked = examples.check_examples(Inputs(spark, source).feature_lines())
     rows = examples.usable(checked, *FEATURES)
     return scaling.normalize_with_presets(rows, FEATURES, scaling.NORMALIZATION_PRESETS, "line_id")

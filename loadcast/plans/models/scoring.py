@@ -43,7 +43,11 @@ def app_prediction_error(
     cpu_model: str = LIVE_CPU_MODEL,
     mem_model: str = LIVE_MEM_MODEL,
 ) -> DataFrame:
-    """Compare predicted with measured CPU and memory use for every application."""
+    """Compare predicted with measured CPU and memory use for every application.
+
+    One row per application and target, over the samples in which that target was measured; `loss`
+    is half the mean squared error. It shows which kinds of work the models misjudge.
+    """
     rows = _predictions(Inputs(spark, source), time_range, cpu_model, mem_model)
     return evaluation.application_errors(rows).drop("baseline_loss")
 
@@ -51,7 +55,11 @@ def app_prediction_error(
 def compare_saved_models(
     spark: SparkSession, source: Source, time_range: TimeRange = DEFAULT_RANGE
 ) -> DataFrame:
-    """Rank all saved regressors per target, beside a constant guess, in one pass over the data."""
+    """Rank all saved regressors per target, beside a constant guess, in one pass over the data.
+
+    One row per model. A model whose `loss` is not below `baseline_loss` does no better than always
+    predicting the mean.
+    """
     inputs = Inputs(spark, source)
     models = find_models(spark, inputs.models_path, "target", LABELS)
     if not models:
@@ -79,7 +87,10 @@ def softmax_cross_entropy(
     time_range: TimeRange | None = None,
     model_name: str = LOAD_CLASS_MODEL,
 ) -> DataFrame:
-    """Score a saved load classifier on each host by mean cross-entropy and accuracy."""
+    """Score a saved load classifier on each host by mean cross-entropy and accuracy.
+
+    The classes are CPU use below 25 percent of a core, below 100, and from 100 on.
+    """
     inputs = Inputs(spark, source)
     model = inputs.model(model_name)
     rows = model.transform(features.load_examples(inputs.samples(time_range)), "logits")
@@ -92,7 +103,12 @@ def squared_error_loss(
     model_name: str = LIVE_CPU_MODEL,
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """Give a saved model's loss on each batch of exported examples, row by row and pairwise."""
+    """Give a saved model's loss on each batch of exported examples, row by row and pairwise.
+
+    `loss` is half the mean squared error. `pairwise_loss` sets each prediction against every label
+    of its batch, which a loss computed on mismatched array shapes does; it lets such figures be
+    compared.
+    """
     model, batches = _model_and_batches(Inputs(spark, source), model_name, batch_size)
     return evaluation.batch_losses(model.transform(batches))
 
@@ -103,7 +119,10 @@ def peak_match_accuracy(
     model_name: str = LIVE_CPU_MODEL,
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """Check in each batch of exported examples whether a saved model finds the busiest one."""
+    """Check in each batch of exported examples whether a saved model finds the busiest one.
+
+    `accuracy` is 1 if the highest prediction and the highest label are on the same line, else 0.
+    """
     model, batches = _model_and_batches(Inputs(spark, source), model_name, batch_size)
     return evaluation.peak_matches(model.transform(batches), "line_id")
 
@@ -114,7 +133,10 @@ def l2_normalize(
     model_name: str = LIVE_CPU_MODEL,
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """Normalize a saved model's first-layer outputs by each unit's L2 norm over its batch."""
+    """Normalize a saved model's first-layer outputs by each unit's L2 norm over its batch.
+
+    The norm runs down the batch, not along the row, which puts strong and weak units on one scale.
+    """
     model, batches = _model_and_batches(Inputs(spark, source), model_name, batch_size)
     rows = model.transform(batches, "activations", depth=1)
     rows = scaling.normalize_down_batches(rows, "activations", model.network.units[0], "normalized")

@@ -26,7 +26,11 @@ from loadcast.time_range import DEFAULT_RANGE, TimeRange
 def row_counts(
     spark: SparkSession, source: Source, time_range: TimeRange = DEFAULT_RANGE
 ) -> DataFrame:
-    """Count rows per source, join and split, to show where a run loses or gains data."""
+    """Count rows per source, join and split, to show where a run loses or gains data.
+
+    Twelve rows: the six sources, then `cpu_mem`, `host_containers` and `wide` after each join, then
+    `labelled`, `train` and `test`.
+    """
     inputs = Inputs(spark, source)
     telemetry = inputs.telemetry(time_range)
     other_sources = {
@@ -40,7 +44,12 @@ def row_counts(
 def join_loss_by_host(
     spark: SparkSession, source: Source, time_range: TimeRange = DEFAULT_RANGE
 ) -> DataFrame:
-    """Explain per host why samples miss the training table: ids, clocks, gaps or history."""
+    """Explain per host why samples miss the training table: ids, clocks, gaps or history.
+
+    One row per host and outcome. A sample counts once, under the first that applies of `no_host`,
+    `bad_id`, `clock_offset` (its host has a state within two seconds, but not at its time),
+    `no_host_state`, `no_history` and `joined`.
+    """
     # A host state just outside the range can still be near a sample inside it.
     around = Inputs(spark, source).telemetry(time_range.widened(quality.CLOCK_TOLERANCE))
     return quality.join_outcomes(around._replace(samples=within(around.samples, time_range)))
@@ -49,7 +58,10 @@ def join_loss_by_host(
 def missing_metric_profile(
     spark: SparkSession, source: Source, time_range: TimeRange = DEFAULT_RANGE
 ) -> DataFrame:
-    """Show per metric and day how much of a model's input is really the fill value."""
+    """Show per metric and day how much of a model's input is really the fill value.
+
+    Nulls and values that arrived as -1 are counted apart, beside the range of the others.
+    """
     inputs = Inputs(spark, source)
     profiled = ((HOST_CPU, CPU_METRICS), (HOST_MEM, MEM_METRICS), (NODE_MANAGER, CONTAINER_METRICS))
     return union_all(
@@ -61,6 +73,10 @@ def missing_metric_profile(
 def feature_label_correlation(
     spark: SparkSession, source: Source, time_range: TimeRange = DEFAULT_RANGE
 ) -> DataFrame:
-    """Measure how closely each feature follows each label, to choose inputs and spot a leak."""
+    """Measure how closely each feature follows each label, to choose inputs and spot a leak.
+
+    One row per feature and label, over the rows where both were measured. The correlation is null
+    if either is constant.
+    """
     wide = Inputs(spark, source).wide_rows(time_range)
     return quality.correlations(wide, FEATURES, LABELS)

@@ -12,7 +12,11 @@ from loadcast.time_range import DEFAULT_RANGE, TimeRange
 def app_utilization(
     spark: SparkSession, source: Source, time_range: TimeRange = DEFAULT_RANGE
 ) -> DataFrame:
-    """Roll container samples up to applications, beside each one's latest job history."""
+    """Roll container samples up to applications, beside each one's latest job history.
+
+    One row per application, with its containers, hosts and time span, and its mean and peak
+    measured use. The job columns are null while it has no history.
+    """
     inputs = Inputs(spark, source)
     return usage.application_usage(inputs.samples(time_range), inputs.executions())
 
@@ -20,7 +24,10 @@ def app_utilization(
 def host_hourly_load(
     spark: SparkSession, source: Source, time_range: TimeRange = DEFAULT_RANGE
 ) -> DataFrame:
-    """Set each host's own CPU and memory readings beside its containers' reports, hour by hour."""
+    """Set each host's own CPU and memory readings beside its containers' reports, hour by hour.
+
+    An hour that only one of the three feeds reports on still has a row, so gaps in collection show.
+    """
     inputs = Inputs(spark, source)
     return usage.hourly_host_load(
         inputs.samples(time_range), inputs.host_cpu(time_range), inputs.host_mem(time_range)
@@ -30,7 +37,11 @@ def host_hourly_load(
 def approx_usage_quantiles(
     spark: SparkSession, source: Source, time_range: TimeRange | None = None
 ) -> DataFrame:
-    """Estimate typical and high container CPU and memory use for every job, to size its grants."""
+    """Estimate typical and high container CPU and memory use for every job, to size its grants.
+
+    One row per job and metric. `p50`, `p90` and `p99` are values that occurred, within 0.1 percent
+    of the exact rank.
+    """
     inputs = Inputs(spark, source)
     return usage.job_usage_quantiles(inputs.samples(time_range), inputs.jobs())
 
@@ -38,5 +49,8 @@ def approx_usage_quantiles(
 def approx_active_containers(
     spark: SparkSession, source: Source, time_range: TimeRange | None = None
 ) -> DataFrame:
-    """Estimate how many distinct containers, applications and hosts were active in each hour."""
+    """Estimate how many distinct containers, applications and hosts were active in each hour.
+
+    Counts are exact up to about 16,000, and have a standard error of 0.8 percent beyond.
+    """
     return usage.hourly_activity(Inputs(spark, source).samples(time_range))

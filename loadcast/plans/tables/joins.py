@@ -55,7 +55,10 @@ def join_left(
 def join_cluster_metrics(
     spark: SparkSession, source: Source, time_range: TimeRange = DEFAULT_RANGE
 ) -> DataFrame:
-    """Add the resource manager's cluster metrics to the samples taken on that manager's host."""
+    """Add the resource manager's cluster metrics to the samples taken on that manager's host.
+
+    Samples on all other hosts drop out; `wide_table_all_sources` keeps them.
+    """
     inputs = Inputs(spark, source)
     cluster = inputs.cluster_metrics(time_range)
     return joins.with_cluster_metrics(inputs.samples(time_range), cluster)
@@ -64,6 +67,10 @@ def join_cluster_metrics(
 def join_driver_jvm(
     spark: SparkSession, source: Source, time_range: TimeRange = DEFAULT_RANGE
 ) -> DataFrame:
-    """Add its Spark application's JVM gauges to every container sample, or zeros without any."""
+    """Add its Spark application's JVM gauges to every container sample, or zeros without any.
+
+    No sample is lost. A gauge of -1 means that the application reported at that second but left
+    this gauge out.
+    """
     inputs = Inputs(spark, source)
     return joins.with_jvm_metrics(inputs.samples(time_range), inputs.jvm_metrics(time_range))

@@ -32,7 +32,11 @@ def wide_table(
 def wide_table_keep_unmatched(
     spark: SparkSession, source: Source, time_range: TimeRange = DEFAULT_RANGE
 ) -> DataFrame:
-    """Build the training table without losing any sample, flagging which partners each found."""
+    """Build the training table without losing any sample, flagging which partners each found.
+
+    The columns of a missing partner are null. The rows in which `has_cpu`, `has_mem` and `has_job`
+    all hold are those of `wide_table`.
+    """
     return joins.wide_rows_with_gaps(Inputs(spark, source).telemetry(time_range))
 
 

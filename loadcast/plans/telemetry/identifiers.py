@@ -24,7 +24,10 @@ def normalize_host(
 def container_id_to_number(
     spark: SparkSession, source: Source, time_range: TimeRange | None = None
 ) -> DataFrame:
-    """List every container with its id as an exact number, its application and its sample count."""
+    """List every container with its id as an exact number, its application and its sample count.
+
+    The number is null for an id that lacks the usual prefix or has more than 38 digits.
+    """
     points = Inputs(spark, source).points(NODE_MANAGER, time_range)
     return aggregate(points, ["source AS container_id"], "count(*) AS n_samples").selectExpr(
         "container_id",

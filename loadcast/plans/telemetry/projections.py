@@ -30,7 +30,10 @@ def project_host_mem(
 def project_containers(
     spark: SparkSession, source: Source, time_range: TimeRange = DEFAULT_RANGE
 ) -> DataFrame:
-    """Clean container samples, deriving the bare host and the application to join on."""
+    """Clean container samples, deriving the bare host and the application to join on.
+
+    A sample whose id names no application stays, with a null `app_id`.
+    """
     return Inputs(spark, source).samples(time_range)
 
 
@@ -87,5 +90,8 @@ def encode_category(
 def merge_by_key(
     spark: SparkSession, source: Source, time_range: TimeRange = DEFAULT_RANGE
 ) -> DataFrame:
-    """Merge the samples of one host and second into one row, a snapshot of all it was running."""
+    """Merge the samples of one host and second into one row, a snapshot of all it was running.
+
+    `metrics` holds the six metrics of each of the `container_ids` in turn; nothing is summed.
+    """
     return grouping.concatenate_samples(Inputs(spark, source).samples(time_range))

@@ -12,18 +12,29 @@ from loadcast.storage.workspace import materialize, output_folder, write_table
 
 
 def decode_series(spark: SparkSession, source: Source) -> DataFrame:
-    """Turn responses of any measurement into one row per field, without knowing their columns."""
+    """Turn responses of any measurement into one row per field, without knowing their columns.
+
+    Each row says where its cell stands in the body. The cell is a `number_value` if it is a number,
+    quoted or not, and a `text_value` otherwise. Null cells and broken bodies give no rows.
+    """
     return responses.point_fields(responses.series_of(_parsed(spark, source)))
 
 
 def union_series(spark: SparkSession, source: Source) -> DataFrame:
-    """Append all node-manager series into one typed table, whatever their field lists."""
+    """Append all node-manager series into one typed table, whatever their field lists.
+
+    A field that a series lacks is null, and so is a metric that is no number.
+    """
     points = responses.typed_points(responses.series_of(_parsed(spark, source)), NODE_MANAGER)
     return points.selectExpr("response_id", "time", *NODE_MANAGER.tags, *CONTAINER_METRICS)
 
 
 def join_series(spark: SparkSession, source: Source) -> DataFrame:
-    """Put the CPU and memory series at the head of a response side by side."""
+    """Put the CPU and memory series at the head of a response side by side.
+
+    Only a response's first two series count, and their points pair on time and host within that
+    response alone.
+    """
     return series.pair_host_series(_parsed(spark, source))
 
 
@@ -42,7 +53,11 @@ def validate_responses(
 
 
 def response_layout_drift(spark: SparkSession, source: Source) -> DataFrame:
-    """Find upstream field changes, which would shift the features of a reader that counts cells."""
+    """Find upstream field changes, which would shift the features of a reader that counts cells.
+
+    One row per measurement and list of columns. The commonest list `is_usual`; `n_moved` and
+    `n_missing` count its names that another list has elsewhere or lacks.
+    """
     return series.layout_drift(responses.series_of(_parsed(spark, source)))
 
 

@@ -23,7 +23,10 @@ def scan_metrics(
     time_range: TimeRange = DEFAULT_RANGE,
     measurement: str = "host_mem",
 ) -> DataFrame:
-    """Read all points of one measurement that lie strictly between two nanosecond bounds."""
+    """Read all points of one measurement that lie strictly between two nanosecond bounds.
+
+    `measurement` is the name of its table. Times are epoch seconds; nulls and repeats stay.
+    """
     if measurement not in MEASUREMENTS:
         raise ValueError(f"no measurement {measurement!r}; choose from {', '.join(MEASUREMENTS)}")
     points = Inputs(spark, source).points(MEASUREMENTS[measurement], time_range, only_wanted=False)
@@ -31,7 +34,11 @@ def scan_metrics(
 
 
 def scan_jobs_history(spark: SparkSession, source: Source) -> DataFrame:
-    """Read every execution of a job, with its application, master resources and duration."""
+    """Read every execution of a job, with its application, master resources and duration.
+
+    The table comes from its export or from the job database. Nothing is filled or trimmed, and rows
+    without an application stay.
+    """
     return Inputs(spark, source).executions()
 
 
@@ -77,7 +84,11 @@ def page_rows(
     offset: int = 500,
     limit: int = ordering.PAGE_SIZE,
 ) -> DataFrame:
-    """Fetch one page of container samples, in an order that lets pages follow without gaps."""
+    """Fetch one page of container samples, in an order that lets pages follow without gaps.
+
+    The order is by time, hostname, source, CPU and memory use, with nulls first. This is for
+    previews; no other job reads a table in pages.
+    """
     columns = ["time", *NODE_MANAGER.tags, *LABELS]
     points = Inputs(spark, source).points(NODE_MANAGER, time_range)
     return ordering.page(points.selectExpr(*columns), columns, offset, limit)
@@ -86,6 +97,10 @@ def page_rows(
 def group_series(
     spark: SparkSession, source: Source, time_range: TimeRange = DEFAULT_RANGE
 ) -> DataFrame:
-    """Split node-manager points into one time-ordered series per hostname, source and day."""
+    """Split node-manager points into one time-ordered series per hostname, source and day.
+
+    Times, CPU use and memory use are three arrays of equal length, ready to plot. Tags are taken as
+    they are, and nulls and repeated points stay.
+    """
     points = Inputs(spark, source).points(NODE_MANAGER, time_range, only_wanted=False)
     return grouping.daily_series(points, NODE_MANAGER.tags)

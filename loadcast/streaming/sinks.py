@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from loadcast.storage.paths import SharedPath
 
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_starting = threading.Lock()
 
 
 def each_batch(
@@ -34,7 +36,7 @@ def drain(spark: SparkSession, *writers: DataStreamWriter) -> list[StreamingQuer
     """Run the writers side by side until no input remains. If one fails, all are stopped."""
     with ExitStack() as running:
         queries = []
-        with _without_empty_batches(spark):
+        with _starting, _without_empty_batches(spark):
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())
                 running.callback(queries[-1].stop)

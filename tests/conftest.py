@@ -19,11 +19,15 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         # Far from UTC, so that a result that depends on the time zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        # On tables this small, compiling and keeping checkpoint files take most of the time.
+        "spark.sql.codegen.cache.maxEntries": "3000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -1,22 +1,38 @@
 """Every job whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from loadcast.plans import all_jobs, expected_sql
 from tests.comparison import assert_same_rows, expected
+from tests.tables import write_tables
 
 JOBS = all_jobs()
-STATED_IN_SQL = [name for name in JOBS if expected_sql(name)]
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_result_on_tables_with_edge_cases(spark, odd_dir, name):
-    wanted = expected(odd_dir, name)
-    assert len(wanted) > 0
-    assert_same_rows(JOBS[name](spark, odd_dir), wanted)
+@pytest.fixture(scope="module")
+def folders(tmp_path_factory, small_dir, odd_dir) -> dict[str, str]:
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), small_dir, keep_rows=False)
+    return {"edge_cases": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """A future for each selected case. Jobs this small mostly wait, so several run at once."""
+
+    def run(name: str, tables: str):
+        return JOBS[name](spark, folders[tables]).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item: pool.submit(run, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_result_on_empty_tables(spark, make_tables, name):
-    empty = make_tables()
-    assert_same_rows(JOBS[name](spark, empty), expected(empty, name))
+@pytest.mark.parametrize("tables", ["edge_cases", "empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if expected_sql(name)])
+def test_result_matches_sql(request, results, folders, name, tables):
+    wanted = expected(folders[tables], name)
+    assert len(wanted) > 0 or tables == "empty"
+    assert_same_rows(results[request.node].result(), wanted)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from loadcast.learning.model import load_models, predict_targets
 from loadcast.operators import features, joins, quality, skew, usage
@@ -86,7 +87,7 @@ def test_no_pairs_of_all_rows_and_no_single_partition(spark, small_dir, plan_of,
 
 
 def skewed_telemetry(spark) -> Telemetry:
-    """Half of the samples share one application, half one host and second, and a sixth both."""
+    """A third of the samples share one application, and another third one host and second."""
 
     def table(size: int, keys: list[str], metrics):
         return spark.range(0, size, 1, 16).selectExpr(
@@ -95,10 +96,10 @@ def skewed_telemetry(spark) -> Telemetry:
 
     host_key = ["id AS time", "'host' AS host"]
     sample_keys = [
-        "if(id % 6 IN (0, 1, 2), 0, id % 20000) AS time",
+        "if(id % 3 = 0, 0, id % 20000) AS time",
         "'host' AS host",
         "string(id) AS container_id",
-        "string(if(id % 6 IN (2, 3, 4), 0, id % 19997)) AS app_id",
+        "string(if(id % 3 = 1, 0, id % 19997)) AS app_id",
     ]
     return Telemetry(
         table(60000, sample_keys, CONTAINER_METRICS),
@@ -109,9 +110,11 @@ def skewed_telemetry(spark) -> Telemetry:
 
 
 def with_all_sources(telemetry: Telemetry):
+    """Here the hot second belongs to the hot application, so the key of the JVM join is hot too."""
+    samples = telemetry.samples.withColumn("app_id", F.expr("if(time = 0, '0', app_id)"))
     cluster = telemetry.mem.selectExpr("time", "host", *(f"1D AS {m}" for m in CLUSTER_METRICS))
     jvm = telemetry.jobs.selectExpr("0L AS time", "app_id", *(f"1D AS {m}" for m in JVM_METRICS))
-    return joins.wide_rows_of_all_sources(telemetry, cluster, jvm)
+    return joins.wide_rows_of_all_sources(telemetry._replace(samples=samples), cluster, jvm)
 
 
 @pytest.mark.parametrize(
