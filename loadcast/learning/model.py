@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 from loadcast.functions.hints import compiled_separately
 from loadcast.functions.values import array_of, double_literal, text_literal
 from loadcast.learning.network import FeedForward
+from loadcast.operators.grouping import union_all
 from loadcast.operators.scaling import Scaling
 from loadcast.schemas import PREDICTED
 from loadcast.sources.exports import read_export, require_columns
@@ -83,6 +85,41 @@ def predict_targets(rows: DataFrame, models: Iterable[Model]) -> DataFrame:
     return rows
 
 
+def predict_with_each(rows: DataFrame, models: Iterable[Model]) -> DataFrame:
+    """One row per input row and model: `model_name`, `target`, its `label` and the `prediction`.
+
+    Models of the same shape share one forward pass that looks their numbers up, so the plan does
+    not grow deeper with the number of models.
+    """
+    by_shape = defaultdict(list)
+    for model in models:
+        by_shape[model.network, model.scaling.inputs].append(model)
+    return union_all(_predict_with_alike(rows, alike) for alike in by_shape.values())
+
+
+def _predict_with_alike(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
+    def own(values: Iterable[str]) -> str:
+        return f"get({array_of(values)}, _model)"
+
+    def own_numbers(vectors: Iterable[Sequence[float]]) -> list[str]:
+        return [own(map(double_literal, values)) for values in zip(*vectors)]
+
+    network, names = models[0].network, models[0].scaling.inputs
+    require_columns(rows.columns, names, f"the input of model {models[0].name}")
+    labels = array_of(f"double({model.target})" for model in models)
+    each = rows.selectExpr(*names, f"posexplode({labels}) AS (_model, label)")
+    offsets = own_numbers(model.scaling.offsets for model in models)
+    divisors = own_numbers(model.scaling.divisors for model in models)
+    inputs = [f"({x} - {offset}) / {by}" for x, offset, by in zip(names, offsets, divisors)]
+    parameters = own_numbers(model.parameters for model in models)
+    return forward_pass(each, inputs, network, parameters, "prediction").selectExpr(
+        f"{own(text_literal(model.name) for model in models)} AS model_name",
+        f"{own(text_literal(model.target) for model in models)} AS target",
+        "label",
+        "prediction",
+    )
+
+
 def forward_pass(
     rows: DataFrame,
     inputs: Sequence[str],

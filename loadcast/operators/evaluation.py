@@ -2,42 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from loadcast.functions.values import array_of, is_measured, text_literal
+from loadcast.functions.values import array_of, is_measured
 from loadcast.operators.grouping import aggregate
 from loadcast.schemas import PREDICTED
 
 HALF_MEAN_SQUARED_ERROR = "avg((prediction - label) * (prediction - label)) / 2"
 
 
-def stack_predictions(
-    rows: DataFrame, models: Mapping[str, tuple[str, str]], *kept: str
-) -> DataFrame:
-    """Turn several predictions per row into one row each, leaving out unmeasured labels.
+def prediction_errors(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: means, loss, largest error, and the loss of guessing the group's mean label.
 
-    `models` maps each `model_name` to the column with its prediction and to its `target` column.
+    Rows whose label was not measured are left out.
     """
-    entries = array_of(
-        f"struct({text_literal(name)} AS model_name, {text_literal(target)} AS target,"
-        f" {prediction} AS prediction, {target} AS label)"
-        for name, (prediction, target) in models.items()
-    )
-    return rows.selectExpr(*kept, f"inline({entries})").where(is_measured("label"))
-
-
-def application_errors(predicted: DataFrame) -> DataFrame:
-    """`prediction_errors` per application and target, from rows with both predictions."""
-    models = {column: (column, target) for target, column in PREDICTED.items()}
-    return prediction_errors(stack_predictions(predicted, models, "app_id"), ["app_id", "target"])
-
-
-def prediction_errors(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: means, loss, largest error, and the loss of guessing the group's mean label."""
     return aggregate(
-        rows,
+        rows.where(is_measured("label")),
         keys,
         "count(*) AS n_rows",
         "avg(label) AS mean_actual",
@@ -48,6 +30,16 @@ def prediction_errors(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def application_errors(predicted: DataFrame) -> DataFrame:
+    """`prediction_errors` per application and target, from rows with both predictions."""
+    targets = array_of(
+        f"struct('{target}' AS target, {column} AS prediction, {target} AS label)"
+        for target, column in PREDICTED.items()
+    )
+    per_target = predicted.selectExpr("app_id", f"inline({targets})")
+    return prediction_errors(per_target, ["app_id", "target"])
+
+
 def mean_guess(rows: DataFrame, keys: Sequence[str] = (), *measures: str) -> DataFrame:
     """Per group: the size of both splits, and the test loss of guessing the mean train label."""
     train, test = (f"if(split = '{split}', label, NULL)" for split in ("train", "test"))

@@ -165,12 +165,12 @@ class Inputs:
 
         That is once for live feeds, and once per delivery when exports are replayed in `folder`.
         """
-        feed_dir = self.sources.feed_dir
-        feeds = SharedPath(self.spark, feed_dir) if feed_dir else folder / "feeds"
-        streams = [read_feed(feeds, table) for table in tables]
-        if feed_dir:
-            yield streams
+        if self.sources.feed_dir:
+            live = SharedPath(self.spark, self.sources.feed_dir)
+            yield [read_feed(live, table, self.sources.feed_batch_bytes) for table in tables]
             return
+        feeds = folder / "feeds"
+        streams = [read_feed(feeds, table) for table in tables]
         for _ in replay({table: self.export(table) for table in tables}, feeds, deliveries):
             yield streams
 

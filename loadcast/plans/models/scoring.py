@@ -10,6 +10,7 @@ from loadcast.learning.model import (
     find_models,
     inputs_of,
     predict_targets,
+    predict_with_each,
 )
 from loadcast.operators import evaluation, features, scaling
 from loadcast.operators.examples import numbered_examples
@@ -64,13 +65,8 @@ def compare_saved_models(
     models = find_models(spark, inputs.models_path, "target", LABELS)
     if not models:
         raise ModelNotFoundError(f"{inputs.models_path} has no model of {' or '.join(LABELS)}")
-    rows, pairs = inputs.wide_rows(time_range, inputs_of(models)), {}
-    for number, model in enumerate(models):
-        rows = model.transform(rows, f"output_{number}")
-        pairs[model.name] = (f"output_{number}", model.target)
-    errors = evaluation.prediction_errors(
-        evaluation.stack_predictions(rows, pairs), ["model_name", "target"]
-    )
+    rows = predict_with_each(inputs.wide_rows(time_range, inputs_of(models)), models)
+    errors = evaluation.prediction_errors(rows, ["model_name", "target"])
     return errors.selectExpr(
         "model_name",
         "target",

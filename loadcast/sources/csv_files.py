@@ -14,6 +14,9 @@ from loadcast.storage.versioned import VersionedTable
 # Sorted by these, lines stand as in their files, also if many tasks read one file.
 LINE_ORDER = ("file_name", "block", "read_order")
 
+_MAX_CELLS = 20480
+_QUOTED_CELL = '(?<=^|,)"(?:[^"]++|"")*+"'
+
 # Quotes are doubled, white space is kept, and both null and empty text are an empty cell.
 # A file whose cells may hold line breaks cannot be split, so the files are kept short.
 EXPORT_OPTIONS = {
@@ -47,7 +50,11 @@ def split_cells(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
     """Add `cells`, a struct of text named by `layout`, and whether the line `fits` that width."""
     schema = ", ".join(f"{name} string" for name in (*layout, "_misfit"))
     options = """map('escape', '"', 'columnNameOfCorruptRecord', '_misfit')"""
-    cells = evaluated_once(f"from_csv(line, '{schema}', {options})")
+    # The parser would fail the job on a line with too many cells, so it gets a shorter misfit.
+    separators = f"regexp_count(regexp_replace(line, r'{_QUOTED_CELL}', ''), ',')"
+    too_wide = f"octet_length(line) >= {_MAX_CELLS} AND {separators} >= {len(layout)}"
+    line = f"if({too_wide}, repeat(',', {len(layout)}), line)"
+    cells = evaluated_once(f"from_csv({line}, '{schema}', {options})")
     return lines.selectExpr("*", f"{cells} AS cells").selectExpr(
         "*", "coalesce(line != '' AND cells._misfit IS NULL, false) AS fits"
     )

@@ -24,10 +24,10 @@ QUARANTINE_SCHEMA = StructType(
     + fields(StringType(), "reason", "content")
 )
 
-# Alone, `from_json` ignores whatever follows the first value; inside a list that is an error.
+# `from_json` ignores whatever follows the first value, so the body goes into a list before a null.
 # Names are read as variants, because a field declared as text would accept any JSON value.
 _PARSED_BODY = """from_json(
-    concat('{"bodies":[', body, ']}'),
+    concat('{"bodies":[', body, ',null]}'),
     'bodies array<struct<
         series: array<struct<name: variant, columns: variant, values: array<array<string>>>>,
         error: string
@@ -39,7 +39,8 @@ _PARSED_BODY = """from_json(
 
 _WELL_FORMED = """coalesce(
     parsed.corrupt IS NULL
-    AND size(parsed.bodies) = 1
+    AND size(parsed.bodies) = 2
+    AND get(parsed.bodies, 1) IS NULL
     AND answer IS NOT NULL
     AND (answer.series IS NULL OR forall(answer.series, s ->
         schema_of_variant(s.name) = 'STRING'

@@ -22,6 +22,7 @@ class Sources:
         models_path: A model table to read in place of `saved_models`, as a training job writes it.
         feed_dir: A folder in which files for the streaming jobs arrive, below `<table>`. Without
             one, those jobs replay the exports.
+        feed_batch_bytes: How much of each feed a streaming job takes in at once.
     """
 
     data_dir: str | None = None
@@ -31,6 +32,7 @@ class Sources:
     csv_path: str | None = None
     models_path: str | None = None
     feed_dir: str | None = None
+    feed_batch_bytes: int = 32 * 2**30
 
     @classmethod
     def of(cls, source: Sources | str | os.PathLike) -> Sources:

@@ -52,6 +52,14 @@ class VersionedTable:
         wanted = set(self.partitions if partitions is None else partitions)
         return [str(self._path / name) for partition, name in self._contents if partition in wanted]
 
+    def unused_folders(self) -> list[str]:
+        """The folders that were replaced or never committed, for a clean-up while no job runs."""
+        current = {name for _, name in self._contents}
+        written = [name for name in self._path.names() if name.startswith("version-")]
+        if self._partition_by is not None:
+            written = [name for version in written for _, name in self._partitions_in(version)]
+        return [str(self._path / name) for name in written if name not in current]
+
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows of all or some partitions; later changes do not affect the result."""
         reader = self._path.spark.read.schema(self._schema)
@@ -87,15 +95,18 @@ class VersionedTable:
         return self._journal.latest["contents"] if self._journal.latest else []
 
     def _write(self, rows: DataFrame) -> list[tuple[int, str]]:
-        version = uuid.uuid4().hex
+        version = f"version-{uuid.uuid4().hex}"
         folder = self._path / version
         if self._partition_by is None:
             rows.selectExpr(*self._schema.names).write.save(str(folder), **self._options)
             return [(0, version)]
         labelled = rows.selectExpr(*self._schema.names, f"{self._partition_by} AS part")
         labelled.write.save(str(folder), partitionBy="part", **self._options)
+        return self._partitions_in(version)
+
+    def _partitions_in(self, version: str) -> list[tuple[int, str]]:
         return [
             (int(name.removeprefix("part=")), f"{version}/{name}")
-            for name in folder.names()
+            for name in (self._path / version).names()
             if name.startswith("part=")
         ]

@@ -20,10 +20,15 @@ ROWS_PER_DELIVERY = 1_000_000_000
 ROWS_PER_TASK = 40_000
 
 
-def read_feed(folder: SharedPath, table: str) -> DataFrame:
-    """The stream of the files at any depth below `<folder>/<table>`, by the declared schema."""
+def read_feed(folder: SharedPath, table: str, batch_bytes: int | None = None) -> DataFrame:
+    """The stream of the files at any depth below `<folder>/<table>`, by the declared schema.
+
+    With `batch_bytes`, a backlog is worked off in batches of that size, oldest files first.
+    """
     (folder / table).make_folder()
     reader = folder.spark.readStream.schema(TABLE_SCHEMAS[table])
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(str(folder / table), recursiveFileLookup=True)
 
 

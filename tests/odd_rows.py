@@ -42,6 +42,7 @@ MALFORMED_BODIES = (
     "[]",
     f"[{body()}]",
     body() + " trailing",
+    body() + "]}",
     body() + "," + body(),
     body(series("mem", MEM_COLUMNS, [T0, HOST, 1]))[:-3],
     "{'series': []}",
@@ -158,6 +159,7 @@ TABLES = {
             *(csv_line(mem_avg_mb=cell) for cell in NUMBER_CELLS),
             *(csv_line(user_name=cell) for cell in ('"a,""b"",c"', '""', 'a"b', " é ", "a\\")),
             *("", ",", "," * 18, csv_line() + ",", csv_line()[:40], "#" + csv_line()),
+            *("," * 20479, "," * 20480, csv_line(user_name='"' + '"",' * 30000 + '"')),
             csv_line(),
             first_id=FREE_ID,
             step=1000,

@@ -29,10 +29,11 @@ def test_named_change_is_applied_once_also_after_reopening(spark, folder):
 def test_merge_rewrites_only_the_partitions_that_it_touches(spark, folder):
     table = open_table(folder)
     table.append(spark.range(0, 30, 5), "start")
-    untouched, before = table.folders([0, 2]), table.read()
+    untouched, touched, before = table.folders([0, 2]), table.folders([1]), table.read()
     table.merge(spark.range(10, 12), "change", lambda rows: rows.distinct())
     assert ids(table.read()) == [0, 5, 10, 11, 15, 20, 25]
     assert table.folders([0, 2]) == untouched
+    assert table.unused_folders() == touched
     assert ids(before) == [0, 5, 10, 15, 20, 25]
 
 

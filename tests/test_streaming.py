@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -10,11 +11,16 @@ from loadcast import Sources
 from loadcast.learning.model import load_models
 from loadcast.plans import all_jobs
 from loadcast.plans.streams.enrichment import stream_join_host_containers, stream_train_regressor
-from loadcast.plans.streams.summaries import stream_host_windows, stream_ingest_responses
+from loadcast.plans.streams.summaries import (
+    stream_container_state,
+    stream_host_windows,
+    stream_ingest_responses,
+)
 from loadcast.schemas import FEATURES
 from loadcast.streaming import joins, sinks
 from loadcast.streaming.feeds import read_feed
 from loadcast.streaming.ingest import ResponseIngest
+from loadcast.streaming.summaries import ContainerStates
 from loadcast.streaming.training import ContinualLearner
 from loadcast.time_range import DAY, DEFAULT_CUTOFF, HOUR
 from tests.comparison import assert_same_rows, expected, rows_of
@@ -61,6 +67,14 @@ def test_windows_do_not_depend_on_how_the_stream_is_cut(spark, odd_dir, deliveri
     assert_same_rows(result, expected(odd_dir, "stream_host_windows"))
 
 
+def test_backlog_of_a_live_feed_is_taken_in_batches(spark, tmp_path, folder):
+    for second in range(3):
+        feeds = deliver(tmp_path / "feeds", nodemanager=[sample(T0 + second)])
+    result = stream_container_state(spark, replace(feeds, feed_batch_bytes=1), str(folder))
+    assert rows_of(result.select("n_samples", "last_time")) == [(3, T0 + 2)]
+    assert len(ContainerStates(folder).table.applied) == 3
+
+
 def test_latest_punctual_sample_counts_after_the_earliest_has_moved_the_watermark(spark, tmp_path):
     last_second = T0 + 299
     early = sample(last_second + 2 * HOUR, delay=-HOUR)

@@ -11,7 +11,13 @@ from loadcast.learning import averaging, shards
 from loadcast.learning.averaging import Schedule
 from loadcast.learning.estimator import NetworkRegressor
 from loadcast.learning.fitting import training_set
-from loadcast.learning.model import Model, ModelNotFoundError, load_models, save_models
+from loadcast.learning.model import (
+    Model,
+    ModelNotFoundError,
+    load_models,
+    predict_with_each,
+    save_models,
+)
 from loadcast.learning.network import FeedForward
 from loadcast.learning.per_key import fit_per_key
 from loadcast.learning.resumable import train_with_checkpoints
@@ -78,6 +84,16 @@ def test_model_depends_on_seed_and_train_rows_but_not_on_the_cluster(spark, monk
     assert not np.allclose(fit(altered, replace(SHORT, seed=4)).parameters, model.parameters)
 
 
+def test_losing_the_cached_shards_midway_does_not_change_the_model(spark):
+    rows, network = halves(line(spark, 2000)), FeedForward(2)
+    with training_set(rows, INPUTS, SHORT.sharding) as data:
+        start = data.start(network, SHORT.seed)
+        for progress in averaging.train_stepwise(data.shards, network, SHORT, start):
+            spark.catalog.clearCache()
+            parameters = progress.parameters
+    assert np.array_equal(parameters, fit(rows).parameters)
+
+
 def test_tree_of_sums_gives_the_same_average_as_one_sum(spark, monkeypatch):
     rows = halves(line(spark, 2000))
     at_once = fit(rows)
@@ -206,6 +222,26 @@ def test_saved_model_scores_in_spark_as_it_did_in_training(spark, folder, networ
     assert unknown.asDict() == {"a": None, "b": 1, "prediction": None}
 
 
+def test_many_models_of_several_shapes_score_together_as_they_do_alone(spark):
+    rng, rows = np.random.default_rng(0), line(spark, 5).selectExpr("*", "-label AS other")
+    shapes = [FeedForward(2), FeedForward(2, (2, 1), "sigmoid", dropout=())]
+    models = [
+        Model(
+            f"model {n}",
+            ("label", "other", "label")[n % 3],
+            Scaling(("a", "b"), tuple(rng.uniform(1, 2, 2)), tuple(rng.normal(size=2))),
+            shapes[n % 2],
+            rng.normal(0.5, 1, shapes[n % 2].n_parameters),
+        )
+        for n in range(200)
+    ]
+    together = rows_of(predict_with_each(rows, models))
+    assert len(together) == 5 * 200
+    for model in (models[0], models[4], models[199]):
+        alone = rows_of(model.transform(rows).select(model.target, "prediction"))
+        assert [row[2:] for row in together if row[:2] == (model.name, model.target)] == alone
+
+
 def test_missing_model_and_missing_input_fail_clearly(spark, small_dir):
     path = Inputs(spark, small_dir).models_path
     with pytest.raises(ModelNotFoundError, match="no model named cpu_next"):
