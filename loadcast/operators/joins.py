@@ -3,7 +3,7 @@
 All joins match on equal keys, to the second; repeated keys multiply and null keys match nothing.
 
 Every side grows with the cluster, so none is hinted for broadcast: Spark decides from the sizes.
-The hottest keys of the samples are salted, and a chain of joins looks for them only once. No two
+Hot keys are salted; `hot` gives those of the samples, so that a chain looks for them once. No two
 joins in a row use the same key, since adaptive execution could then not split the milder ones.
 """
 
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from loadcast.functions.hints import evaluated_once
 from loadcast.functions.values import filled_columns
 from loadcast.operators.cleaning import Telemetry
-from loadcast.operators.skew import HotKeys, skew_safe_join
+from loadcast.operators.grouping import union_all
+from loadcast.operators.skew import HotKeys, hot_keys, skew_safe_join, unmatched, with_origin
 from loadcast.schemas import CLUSTER_METRICS, HOST_KEY, JVM_METRICS, WIDE_COLUMNS
 
 JOB_KEY = ("app_id",)
@@ -27,20 +28,32 @@ def host_states(cpu: DataFrame, mem: DataFrame, how: str = "inner") -> DataFrame
 
 
 def with_host_state(
-    samples: DataFrame, states: DataFrame, how: str = "inner", hot: HotKeys | None = None
+    samples: DataFrame,
+    cpu: DataFrame,
+    mem: DataFrame,
+    how: str = "inner",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add the state that its host was in to each sample."""
-    return skew_safe_join(samples, states, HOST_KEY, how, hot)
+    """Add the state that its host was in to each sample; in a left join, also half of one."""
+    hot_cpu, hot_mem = hot_keys(cpu, HOST_KEY), hot_keys(mem, HOST_KEY)
+    states = skew_safe_join(cpu, mem, HOST_KEY, how, hot_cpu, hot_mem)
+    if how == "left":
+        states = union_all([states, unmatched(mem, cpu, HOST_KEY, hot_mem)])
+    return skew_safe_join(samples, states, HOST_KEY, how, hot, hot_cpu | hot_mem)
 
 
 def with_jobs(
-    samples: DataFrame, jobs: DataFrame, how: str = "inner", hot: HotKeys | None = None
+    samples: DataFrame,
+    jobs: DataFrame,
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    hot_jobs: HotKeys | None = None,
 ) -> DataFrame:
     """Add the history of its application to each sample."""
-    hot = hot or HotKeys.of(samples, JOB_KEY)
+    hot = hot_keys(samples, JOB_KEY) if hot is None else hot
     # The join's implied null check would otherwise extract the application a second time.
     samples = samples.selectExpr("* EXCEPT (app_id)", f"{evaluated_once('app_id')} AS app_id")
-    return skew_safe_join(samples, jobs, JOB_KEY, how, hot)
+    return skew_safe_join(samples, jobs, JOB_KEY, how, hot, hot_jobs)
 
 
 def with_cluster_metrics(
@@ -57,12 +70,10 @@ def with_jvm_metrics(samples: DataFrame, jvm: DataFrame, hot: HotKeys | None = N
     return joined.selectExpr(*samples.columns, *filled_columns(JVM_METRICS, 0))
 
 
-def wide_rows(telemetry: Telemetry, *extra_columns: str, hot: HotKeys | None = None) -> DataFrame:
+def wide_rows(telemetry: Telemetry, *extra_columns: str) -> DataFrame:
     """The training table: each sample that has both a host state and a job history."""
-    samples, cpu, mem, jobs = telemetry
-    hot = hot or HotKeys.of(samples, JOB_KEY, HOST_KEY)
-    joined = with_host_state(with_jobs(samples, jobs, hot=hot), host_states(cpu, mem), hot=hot)
-    return joined.selectExpr(*WIDE_COLUMNS, *extra_columns)
+    hot = hot_keys(telemetry.samples, JOB_KEY, HOST_KEY)
+    return _join_all(telemetry, "inner", hot).selectExpr(*WIDE_COLUMNS, *extra_columns)
 
 
 def wide_rows_with_gaps(telemetry: Telemetry) -> DataFrame:
@@ -72,21 +83,22 @@ def wide_rows_with_gaps(telemetry: Telemetry) -> DataFrame:
     cpu, mem, jobs = (
         rows.selectExpr("*", f"true AS {flag}") for rows, flag in zip(partners, flags)
     )
-    hot = HotKeys.of(samples, JOB_KEY, HOST_KEY)
-    states = _partial_host_states(cpu, mem)
-    joined = with_host_state(with_jobs(samples, jobs, "left", hot), states, "left", hot)
+    hot = hot_keys(samples, JOB_KEY, HOST_KEY)
+    joined = _join_all(Telemetry(samples, cpu, mem, jobs), "left", hot)
     return joined.selectExpr(*WIDE_COLUMNS, *(f"{flag} IS NOT NULL AS {flag}" for flag in flags))
 
 
 def wide_rows_of_all_sources(telemetry: Telemetry, cluster: DataFrame, jvm: DataFrame) -> DataFrame:
     """The training table with cluster and JVM metrics beside it; no row is lost."""
-    hot = HotKeys.of(telemetry.samples, JOB_KEY, HOST_KEY, JVM_KEY)
-    with_jvm = with_jvm_metrics(wide_rows(telemetry, hot=hot), jvm, hot)
+    hot = hot_keys(telemetry.samples, JOB_KEY, HOST_KEY, JVM_KEY)
+    with_jvm = with_jvm_metrics(_join_all(telemetry, "inner", hot), jvm, hot)
     joined = with_cluster_metrics(with_jvm, cluster, "left", hot)
     return joined.selectExpr(*WIDE_COLUMNS, *CLUSTER_METRICS, *JVM_METRICS)
 
 
-def _partial_host_states(cpu: DataFrame, mem: DataFrame) -> DataFrame:
-    """A full outer join, as two one-sided joins, because hot keys can be split only in those."""
-    mem_alone = mem.join(cpu.selectExpr(*HOST_KEY).distinct(), list(HOST_KEY), "left_anti")
-    return host_states(cpu, mem, "left").unionByName(mem_alone, allowMissingColumns=True)
+def _join_all(telemetry: Telemetry, how: str, hot: HotKeys) -> DataFrame:
+    samples, cpu, mem, jobs = telemetry
+    hot_jobs = hot_keys(jobs.where("app_id IS NOT NULL"), JOB_KEY)
+    with_history = with_jobs(with_origin(samples) if hot else samples, jobs, how, hot, hot_jobs)
+    # A hot key in the history multiplies samples, which can make further keys hot.
+    return with_host_state(with_history, cpu, mem, how, None if hot_jobs else hot)

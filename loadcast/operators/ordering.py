@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.operators.grouping import aggregate
+from loadcast.operators.skew import ORIGIN, with_origin
 from loadcast.storage.workspace import materialize
 
 BATCH_SIZE = 10
@@ -70,10 +71,8 @@ class Numbered:
 
 def number_rows(rows: DataFrame, order_by: Sequence[str]) -> Numbered:
     """Number rows in ascending order of some expressions; ties take consecutive numbers."""
-    # Tied rows would all be sorted into one partition. Where they came from tells them apart,
-    # and unlike a random number it stays the same when a task is run again.
-    tagged = rows.selectExpr("*", "spark_partition_id() AS _origin")
-    return number_sorted(sort_rows(tagged, [*order_by, "_origin"]).drop("_origin"))
+    # Without their origin to tell them apart, tied rows would all be sorted into one partition.
+    return number_sorted(sort_rows(with_origin(rows), [*order_by, ORIGIN]).drop(ORIGIN))
 
 
 def sort_rows(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:

@@ -11,9 +11,9 @@ from loadcast.functions.times import period_start
 from loadcast.functions.values import array_of, is_measured, measured, text_literal
 from loadcast.operators.cleaning import Telemetry
 from loadcast.operators.grouping import aggregate, union_all
-from loadcast.operators.joins import JOB_KEY, with_host_state, with_jobs
+from loadcast.operators.joins import JOB_KEY
 from loadcast.operators.scaling import deviation
-from loadcast.operators.skew import HotKeys
+from loadcast.operators.skew import NO_HOT_KEYS, skew_safe_join
 from loadcast.schemas import CPU_LABEL, HOST_KEY
 from loadcast.storage.workspace import small_table
 from loadcast.time_range import DAY
@@ -46,28 +46,23 @@ def count_join_stages(telemetry: Telemetry) -> DataFrame:
     A join's size is the sum, over its keys, of the product of both sides' counts. So no joined row
     is ever formed.
     """
-    samples = aggregate(
-        telemetry.samples,
-        [*HOST_KEY, "app_id"],
-        "count(*) AS containers",
-        f"count_if({is_measured(CPU_LABEL)}) AS with_label",
-    )
-    executions = aggregate(telemetry.jobs, ["app_id"], "count(*) AS executions")
-    counts = union_all(
+    executions = aggregate(telemetry.jobs, JOB_KEY, "count(*) AS executions")
+    samples = skew_safe_join(telemetry.samples, executions, JOB_KEY, "left", hot_right=NO_HOT_KEYS)
+    points = union_all(
         [
             telemetry.cpu.selectExpr(*HOST_KEY, "1L AS cpu"),
             telemetry.mem.selectExpr(*HOST_KEY, "1L AS mem"),
-            with_jobs(samples, executions, "left", HotKeys.of(telemetry.samples, JOB_KEY)),
+            samples.selectExpr(*HOST_KEY, "1L AS containers", "executions", CPU_LABEL),
         ]
     )
     per_key = aggregate(
-        counts,
+        points,
         HOST_KEY,
         "sum(cpu) AS cpu",
         "sum(mem) AS mem",
         "sum(containers) AS containers",
-        "sum(containers * executions) AS with_job",
-        "sum(with_label * executions) AS with_job_and_label",
+        "sum(executions) AS with_job",
+        f"sum(executions) FILTER (WHERE {is_measured(CPU_LABEL)}) AS with_job_and_label",
         "if(host IS NULL, 0, sum(cpu) * sum(mem)) AS states",
     )
     labelled = "sum(states * with_job_and_label)"
@@ -91,6 +86,30 @@ def count_join_stages(telemetry: Telemetry) -> DataFrame:
 
 def join_outcomes(telemetry: Telemetry, tolerance: int = CLOCK_TOLERANCE) -> DataFrame:
     """Per host, how many samples reach the training table and why the others do not."""
+    known = telemetry.jobs.selectExpr("app_id", "true AS has_history").distinct()
+    samples = skew_safe_join(telemetry.samples, known, JOB_KEY, "left", hot_right=NO_HOT_KEYS)
+    by_job = """map(
+        'bad_id', count(*) - count(app_id),
+        'no_history', count(app_id) - count(has_history),
+        'joined', count(has_history)
+    )"""
+    outcome = """CASE
+        WHEN host IS NULL THEN 'no_host'
+        WHEN job_outcome = 'bad_id' OR on_time THEN job_outcome
+        WHEN on_time IS NULL THEN 'no_host_state'
+        ELSE 'clock_offset'
+    END"""
+    explained = (
+        aggregate(samples, HOST_KEY, f"{by_job} AS by_job")
+        .join(_seconds_near_a_state(telemetry, tolerance), list(HOST_KEY), "left")
+        .selectExpr("host", "on_time", "explode(by_job) AS (job_outcome, n_samples)")
+        .where("n_samples > 0")
+    )
+    return aggregate(explained, ["host", f"{outcome} AS outcome"], "sum(n_samples) AS n_samples")
+
+
+def _seconds_near_a_state(telemetry: Telemetry, tolerance: int) -> DataFrame:
+    """Each host's seconds within `tolerance` of a state; `on_time` marks the state's own."""
     reports = union_all(
         [
             telemetry.cpu.selectExpr(*HOST_KEY, "true AS from_cpu"),
@@ -98,27 +117,9 @@ def join_outcomes(telemetry: Telemetry, tolerance: int = CLOCK_TOLERANCE) -> Dat
         ]
     )
     states = aggregate(reports, HOST_KEY, "any(from_cpu) AND any(from_mem) AS complete")
-    near_a_state = aggregate(
-        states.where("complete").selectExpr(
-            "*", f"explode(sequence(-{tolerance}, {tolerance})) AS shift"
-        ),
-        ["time + shift AS time", "host"],
-        "any(shift = 0) AS on_time",
-    )
-    known_jobs = telemetry.jobs.selectExpr("app_id", "true AS has_history").distinct()
-    samples = aggregate(telemetry.samples, [*HOST_KEY, "app_id"], "count(*) AS n_samples")
-    outcome = """CASE
-        WHEN host IS NULL THEN 'no_host'
-        WHEN app_id IS NULL THEN 'bad_id'
-        WHEN NOT on_time THEN 'clock_offset'
-        WHEN on_time IS NULL THEN 'no_host_state'
-        WHEN has_history IS NULL THEN 'no_history'
-        ELSE 'joined'
-    END"""
-    hot = HotKeys.of(telemetry.samples, JOB_KEY, HOST_KEY)
-    with_history = with_jobs(samples, known_jobs, "left", hot)
-    explained = with_host_state(with_history, near_a_state, "left", hot)
-    return aggregate(explained, ["host", f"{outcome} AS outcome"], "sum(n_samples) AS n_samples")
+    shifts = f"explode(sequence(-{tolerance}, {tolerance})) AS shift"
+    shifted = states.where("complete").selectExpr("*", shifts)
+    return aggregate(shifted, ["time + shift AS time", "host"], "any(shift = 0) AS on_time")
 
 
 def missing_values(points: DataFrame, metrics: Sequence[str]) -> DataFrame:

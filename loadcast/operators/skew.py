@@ -1,61 +1,51 @@
-"""Joins in which one key may hold a large share of the left side.
+"""Joins in which one key may hold a large share of either side.
 
 Adaptive execution judges skew by compressed bytes, and so overlooks a point that was sent millions
-of times. Here hot keys are found by their number of rows and salted.
+of times. Here hot keys are found by their number of rows and salted: such a key's rows are dealt
+over the tasks, and its partners on the other side are copied to each. Which keys count as hot
+changes only where the work is done, never the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from loadcast.functions.values import array_of
-from loadcast.operators.grouping import aggregate
+from loadcast.operators.grouping import aggregate, union_all
 from loadcast.storage.sizes import is_small
 
+# The hashes of hot keys.
+HotKeys = frozenset[int]
+NO_HOT_KEYS: HotKeys = frozenset()
+
+ORIGIN = "_origin"
+
 SAMPLE_FRACTION = 0.001
-# A hot key gets one salt for every so many rows, so its partners are copied next to never.
-ROWS_PER_SALT = 50_000
-# Each further key holds under 0.4 percent of the rows, and is left to adaptive execution.
+# With so many rows, copying a key's partners to every task costs no more than joining them.
+HOT_KEY_ROWS = 100_000
+# Each further key holds a small share of the rows, and is left to adaptive execution.
 MAX_HOT_KEYS = 256
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The number of salts for each hot key, by its hash. Results never depend on it."""
-
-    salts: Mapping[int, int]
-
-    @classmethod
-    def of(cls, rows: DataFrame, *key_sets: Sequence[str]) -> HotKeys:
-        """Find the hot values of several keys in one pass over their columns."""
-        if is_small(rows):
-            return cls({})
-        hashes = array_of(map(_hash, key_sets))
-        seen = rows.sample(fraction=SAMPLE_FRACTION, seed=0).selectExpr(f"explode({hashes}) AS key")
-        salts = f"bigint(count(*) / {SAMPLE_FRACTION * ROWS_PER_SALT}D) AS salts"
-        hot = aggregate(seen, ["key"], salts).where("salts > 1")
-        return cls(dict(hot.orderBy("salts", ascending=False).take(MAX_HOT_KEYS)))
-
-    def join(self, left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-        """An inner or left join that spreads the left rows of each hot key over many tasks.
-
-        The hash is a further join key even where it is not salted. Spark would otherwise reuse the
-        partitioning of a side that was just joined or aggregated, and then split no key at all.
-        """
-        if how not in ("inner", "left"):
-            raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-        left, right = (side.selectExpr("*", f"{_hash(keys)} AS _slot") for side in (left, right))
-        if self.salts:
-            keys_listed = ", ".join(f"{key}L" for key in self.salts)
-            counts = ", ".join(f"{key}L, {count}" for key, count in self.salts.items())
-            salts = f"if(_slot IN ({keys_listed}), map({counts})[_slot], 1)"
-            # Unlike a random salt, a row's partition stays the same when a task is run again.
-            left = _salted(left, f"spark_partition_id() % {salts}")
-            right = _salted(right, f"explode(sequence(0, {salts} - 1))")
-        return left.join(right, ["_slot", *keys], how).drop("_slot")
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Note each row's present partition, by which equal rows can be dealt out at any later step.
+
+    Unlike a random salt, it stays the same when a task is run again.
+    """
+    return rows.selectExpr("*", f"spark_partition_id() AS {ORIGIN}")
+
+
+def hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> HotKeys:
+    """Estimate the hot values of several keys in one pass over their columns."""
+    if is_small(rows):
+        return NO_HOT_KEYS
+    hashes = array_of(map(_hash, key_sets))
+    seen = rows.sample(fraction=SAMPLE_FRACTION, seed=0).selectExpr(f"explode({hashes}) AS key")
+    counts = aggregate(seen, ["key"], f"count(*) / {SAMPLE_FRACTION}D AS n_rows")
+    hottest = counts.where(f"n_rows >= {HOT_KEY_ROWS}").orderBy("n_rows", ascending=False)
+    return frozenset(row.key for row in hottest.take(MAX_HOT_KEYS))
 
 
 def skew_safe_join(
@@ -63,16 +53,55 @@ def skew_safe_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: HotKeys | None = None,
+    hot_left: HotKeys | None = None,
+    hot_right: HotKeys | None = None,
+) -> DataFrame:
+    """An inner or left join with hot keys salted. Those of a side are looked for unless given.
+
+    The keys' hash is a further join key even where nothing is salted. Spark would otherwise reuse
+    the partitioning of a side that was just joined or aggregated, and then split no key at all.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
+    hot_left = hot_keys(left, keys) if hot_left is None else hot_left
+    hot_right = hot_keys(right.dropna(subset=list(keys)), keys) if hot_right is None else hot_right
+    if how == "left" and hot_right:
+        # A copy of a left row cannot tell whether its other copies found a partner.
+        matched = skew_safe_join(left, right, keys, "inner", hot_left, hot_right)
+        return union_all([matched, unmatched(left, right, keys, hot_left)])
+
+    left, right = (side.selectExpr("*", f"{_hash(keys)} AS _hash") for side in (left, right))
+    helpers = ["_hash"]
+    if hot_left:
+        left, right = _salted(left, right, hot_left, "_left_salt")
+        helpers.append("_left_salt")
+    if hot_right:
+        # One left row is about to become many, which its origin would no longer tell apart.
+        right, left = _salted(right, left.drop(ORIGIN), hot_right, "_right_salt")
+        helpers.append("_right_salt")
+    return left.join(right, [*helpers, *keys], how).drop(*helpers)
+
+
+def unmatched(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot_left: HotKeys | None = None
 ) -> DataFrame:
-    """Join with the hot keys of the left side salted. Give `hot` if they are known already."""
-    return (hot or HotKeys.of(left, keys)).join(left, right, keys, how)
+    """The left rows whose key is not on the right."""
+    present = right.selectExpr(*keys, "true AS _present").distinct()
+    joined = skew_safe_join(left, present, keys, "left", hot_left, NO_HOT_KEYS)
+    return joined.where("_present IS NULL").drop("_present")
 
 
 def _hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
-def _salted(rows: DataFrame, salt: str) -> DataFrame:
-    with_salt = rows.selectExpr("*", f"{salt} AS _salt")
-    return with_salt.selectExpr("* EXCEPT (_slot, _salt)", "_slot ^ _salt AS _slot")
+def _salted(
+    dealt: DataFrame, copied: DataFrame, hot: HotKeys, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    tasks = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = f"if(_hash IN ({', '.join(f'{key}L' for key in sorted(hot))}), {tasks}, 1)"
+    origin = ORIGIN if ORIGIN in dealt.columns else "spark_partition_id()"
+    return (
+        dealt.selectExpr("*", f"{origin} % {salts} AS {salt}"),
+        copied.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS {salt}"),
+    )

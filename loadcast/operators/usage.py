@@ -55,7 +55,7 @@ def application_usage(samples: DataFrame, executions: DataFrame) -> DataFrame:
     )
     latest = f"max_by(struct({', '.join(JOB_COLUMNS)}), execution_id) AS job"
     jobs = aggregate(executions, ["app_id"], latest).selectExpr("app_id", "job.*")
-    return with_jobs(per_application, jobs, "left")
+    return per_application.join(jobs, "app_id", "left")
 
 
 def hourly_host_load(samples: DataFrame, cpu: DataFrame, mem: DataFrame) -> DataFrame:

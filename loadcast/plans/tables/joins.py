@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.operators import joins
+from loadcast.operators.skew import skew_safe_join
 from loadcast.plans.inputs import Inputs, Source
 from loadcast.schemas import HOST_KEY, HOST_SAMPLE_COLUMNS, JOB_COLUMNS, SAMPLE_COLUMNS
 from loadcast.time_range import DEFAULT_RANGE, TimeRange
@@ -22,8 +23,9 @@ def join_host_containers(
     spark: SparkSession, source: Source, time_range: TimeRange = DEFAULT_RANGE
 ) -> DataFrame:
     """Add its host's state to every container sample, also where the job is still running."""
-    samples = Inputs(spark, source).samples(time_range)
-    joined = joins.with_host_state(samples, join_cpu_mem(spark, source, time_range))
+    inputs = Inputs(spark, source)
+    cpu, mem = inputs.host_cpu(time_range), inputs.host_mem(time_range)
+    joined = joins.with_host_state(inputs.samples(time_range), cpu, mem)
     return joined.selectExpr(*HOST_SAMPLE_COLUMNS)
 
 
@@ -41,7 +43,7 @@ def join_inner(
 ) -> DataFrame:
     """Set container samples beside the memory available on their host, where that was reported."""
     inputs = Inputs(spark, source)
-    return joins.with_host_state(inputs.samples(time_range), inputs.host_mem(time_range))
+    return skew_safe_join(inputs.samples(time_range), inputs.host_mem(time_range), HOST_KEY)
 
 
 def join_left(

@@ -86,6 +86,11 @@ def test_no_pairs_of_all_rows_and_no_single_partition(spark, small_dir, plan_of,
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
 
 
+def named(number: str) -> str:
+    """A name for a host or application that, like a real one, does not compress to nothing."""
+    return f"hex(xxhash64(bigint({number})))"
+
+
 def skewed_telemetry(spark) -> Telemetry:
     """A third of the samples share one application, and another third one host and second."""
 
@@ -94,24 +99,24 @@ def skewed_telemetry(spark) -> Telemetry:
             *keys, *(f"double(xxhash64(id, '{name}')) AS {name}" for name in metrics)
         )
 
-    host_key = ["id AS time", "'host' AS host"]
+    host_key = ["id AS time", f"{named('time')} AS host"]
     sample_keys = [
         "if(id % 3 = 0, 0, id % 20000) AS time",
-        "'host' AS host",
+        f"{named('time')} AS host",
         "string(id) AS container_id",
-        "string(if(id % 3 = 1, 0, id % 19997)) AS app_id",
+        f"{named('if(id % 3 = 1, 0, id % 19997)')} AS app_id",
     ]
     return Telemetry(
         table(60000, sample_keys, CONTAINER_METRICS),
         table(20000, [*host_key, "'' AS user_name"], CPU_METRICS),
         table(20000, host_key, ["mem_m3"]),
-        table(20000, ["string(id) AS app_id"], JOB_COLUMNS),
+        table(20000, [f"{named('id')} AS app_id"], JOB_COLUMNS),
     )
 
 
 def with_all_sources(telemetry: Telemetry):
     """Here the hot second belongs to the hot application, so the key of the JVM join is hot too."""
-    samples = telemetry.samples.withColumn("app_id", F.expr("if(time = 0, '0', app_id)"))
+    samples = telemetry.samples.withColumn("app_id", F.expr(f"if(time = 0, {named('0')}, app_id)"))
     cluster = telemetry.mem.selectExpr("time", "host", *(f"1D AS {m}" for m in CLUSTER_METRICS))
     jvm = telemetry.jobs.selectExpr("0L AS time", "app_id", *(f"1D AS {m}" for m in JVM_METRICS))
     return joins.wide_rows_of_all_sources(telemetry._replace(samples=samples), cluster, jvm)
@@ -123,7 +128,7 @@ def with_all_sources(telemetry: Telemetry):
         (joins.wide_rows, 2),
         (joins.wide_rows_with_gaps, 2),
         (with_all_sources, 4),
-        (quality.join_outcomes, 2),
+        (quality.join_outcomes, 1),
         (quality.count_join_stages, 1),
         (lambda tables: joins.wide_rows(tables).groupBy("app_id").sum(), 2),
         (lambda tables: usage.job_usage_quantiles(tables.samples, tables.jobs), 1),
@@ -136,16 +141,29 @@ def test_every_join_on_a_hot_key_is_split(spark, configure, plan_of, build, skew
     assert plan_of(result).count("skew=true") == skewed_joins
 
 
-@pytest.mark.parametrize("build", [joins.wide_rows, joins.wide_rows_with_gaps, with_all_sources])
-def test_copies_of_one_sample_are_salted_without_changing_the_result(
-    spark, configure, monkeypatch, build
+@pytest.mark.parametrize(
+    ("build", "copies"),
+    [
+        (joins.wide_rows, {"samples": 30000}),
+        (joins.wide_rows, {"cpu": 30000}),
+        (joins.wide_rows, {"jobs": 30000}),
+        (joins.wide_rows, {"samples": 1500, "mem": 1500}),
+        (joins.wide_rows_with_gaps, {"samples": 30000}),
+        (joins.wide_rows_with_gaps, {"mem": 30000}),
+        (with_all_sources, {"samples": 30000}),
+    ],
+)
+def test_copies_of_one_row_are_salted_without_changing_the_result(
+    spark, configure, monkeypatch, build, copies
 ):
     configure({**AS_ON_A_CLUSTER, "spark.sql.adaptive.enabled": "false"})
     telemetry = skewed_telemetry(spark)
-    copies = spark.range(0, 30000, 1, 16).selectExpr(
-        "7L AS time", "'host' AS host", "if(id % 4 = 0, NULL, '7') AS app_id"
-    )
-    telemetry = telemetry._replace(samples=union_all([telemetry.samples, copies]))
+    key = {"time": "7L", "host": named("time"), "app_id": f"if(id % 4 = 0, NULL, {named('8')})"}
+    for name, count in copies.items():
+        table = getattr(telemetry, name)
+        columns = [f"{key[column]} AS {column}" for column in key if column in table.columns]
+        added = spark.range(0, count, 1, 16).selectExpr(*columns)
+        telemetry = telemetry._replace(**{name: union_all([table, added])})
 
     def rows_and_checksum_per_task() -> tuple[list[int], int]:
         rows = build(telemetry).selectExpr("spark_partition_id() AS task", "hash(*) AS checksum")
@@ -155,10 +173,10 @@ def test_copies_of_one_sample_are_salted_without_changing_the_result(
     plain_sizes, plain_checksum = rows_and_checksum_per_task()
     monkeypatch.setattr(sizes, "SMALL_BYTES", 0)
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.05)
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 500)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1000)
     salted_sizes, salted_checksum = rows_and_checksum_per_task()
     assert (sum(salted_sizes), salted_checksum) == (sum(plain_sizes), plain_checksum)
-    assert max(plain_sizes) > 20000 and max(salted_sizes) < 10000
+    assert max(plain_sizes) > 20000 and max(salted_sizes) < 0.4 * max(plain_sizes)
 
 
 def test_large_dictionary_is_not_broadcast(spark, configure, monkeypatch, plan_of):
