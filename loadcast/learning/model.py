@@ -25,7 +25,7 @@ MODEL_LAYOUT = """model_name string, target string, inputs array<string>, diviso
     layers array<struct<weights: array<array<double>>, bias: double>>,
     offsets array<double>, activation string"""
 
-# Loaded models become part of the query plan; more than this many belong in a join.
+# Loaded models become part of the query plan, so their number is bounded.
 MAX_LOADED_MODELS = 1000
 
 _ACTIVATIONS = {"relu": "greatest(0D, {})", "sigmoid": "1 / (1 + exp(-({})))"}
@@ -48,6 +48,9 @@ class Model:
     @classmethod
     def from_row(cls, row: Row) -> Model:
         """Read a row of a model table. A last layer of several units gives logits."""
+        # These names become part of queries, so a table must not be able to put expressions there.
+        if not all(name.isidentifier() for name in (*row.inputs, row.target)):
+            raise ValueError(f"the inputs and target of {row.model_name} are not all column names")
         units = tuple(len(layer.weights[0]) for layer in row.layers)
         network = FeedForward(
             len(row.inputs), units, row.activation or "relu", dropout=(), classifier=units[-1] > 1

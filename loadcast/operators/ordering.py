@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loadcast.operators.grouping import aggregate
 from loadcast.operators.skew import ORIGIN, with_origin
+from loadcast.storage.sizes import is_small
 from loadcast.storage.workspace import materialize
 
 BATCH_SIZE = 10
@@ -26,8 +27,8 @@ SEED = 3
 _ROW_BITS = 33
 # The most rows of one group that a join with per-group values puts into one task.
 _CHUNK_ROWS = 65536
-# The most rows that a page may take through the single task of a top-k sort.
-_TOP_K_ROWS = 100_000
+# A page that ends within so many values of its first sort key is found without sorting all rows.
+_HEAD_KEYS = 10000
 
 
 @dataclass(frozen=True)
@@ -143,16 +144,30 @@ def complete_batches(split_rows: DataFrame, batch_size: int = BATCH_SIZE) -> Dat
 
 
 def page(rows: DataFrame, order_by: Sequence[str], offset: int, limit: int) -> DataFrame:
-    """Skip the first `offset` rows of an order and keep the next `limit`."""
+    """Skip the first `offset` rows of an order and keep the next `limit`.
+
+    A plain top-k sends k rows from every partition to one task, so it serves small inputs only.
+    """
     if offset < 0 or limit < 0:
         raise ValueError("offset and limit cannot be negative")
-    if offset + limit <= _TOP_K_ROWS:
+    if is_small(rows):
         return rows.orderBy(*map(F.expr, order_by)).offset(offset).limit(limit)
-    numbered = number_rows(rows, order_by).rows
+    numbered = number_rows(_head(rows, order_by[0], offset + limit), order_by).rows
     on_page = numbered.where(f"ordinal >= {offset} AND ordinal < {offset + limit}")
     return on_page.orderBy("ordinal").drop("ordinal")
 
 
+def _head(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Narrow rows down, by a filter that reaches the scan, keeping the `size` lowest in a key."""
+    counts = aggregate(rows, [f"{key} AS key"], "count(*)").orderBy("key")
+    seen = 0
+    for value, count in counts.take(_HEAD_KEYS):
+        seen += count
+        if seen >= size:
+            return rows.where(F.expr(key).isNull() | (F.expr(key) <= value))
+    return rows
+
+
 def mark_edges(rows: DataFrame, group: str, row_id: str) -> DataFrame:
     """Add `is_edge`, true for the lowest and the highest `row_id` of each group.
 

@@ -23,7 +23,7 @@ from loadcast.operators.examples import CPU_EXAMPLE_COLUMNS, numbered_examples
 from loadcast.plans.inputs import OUTDATED_CPU_MODEL, UNTRAINED_CPU_MODEL, Inputs, Source
 from loadcast.schemas import CPU_LABEL, FEATURES
 from loadcast.session import run_concurrently
-from loadcast.storage.workspace import output_folder, small_table
+from loadcast.storage.workspace import model_folder, output_folder, small_table
 
 STANDARD_NETWORK = FeedForward(len(FEATURES))
 PLAIN_DESCENT = Optimizer("gradient_descent", rate=0.5)
@@ -112,12 +112,11 @@ def fine_tune_adam(
 
     Writes `model`, with the result under the name `<model_name>_tuned`.
     """
-    inputs = Inputs(spark, source)
+    inputs, folder = Inputs(spark, source), model_folder(spark, output_dir)
     start = inputs.model(model_name)
     examples = numbered_examples(inputs.feature_lines())
     tuned, curve = descend(examples, start.target, start, Optimizer(), steps)
-    path = output_folder(spark, output_dir) / "model"
-    save_models([replace(tuned, name=f"{model_name}_tuned")], path)
+    save_models([replace(tuned, name=f"{model_name}_tuned")], folder / "model")
     rows = [(step.number, examples.size, step.data_loss) for step in curve]
     return small_table(spark, rows, "step int, n_rows bigint, loss double")
 

@@ -12,7 +12,7 @@ from loadcast.operators import evaluation, examples, features
 from loadcast.operators.ordering import PAGE_SIZE
 from loadcast.plans.inputs import UNTRAINED_CPU_MODEL, Inputs, Source
 from loadcast.schemas import CPU_LABEL, FEATURES
-from loadcast.storage.workspace import output_folder, write_table
+from loadcast.storage.workspace import model_folder, output_folder, write_table
 from loadcast.time_range import DEFAULT_RANGE, TimeRange
 
 # The train half of a page is one shard, so its model is trained without any averaging.
@@ -60,11 +60,11 @@ def train_per_group(
     rows gets none, and null predictions.
     """
     wide = Inputs(spark, source).wide_rows(time_range)
-    keys = ["host", "time", "container_id"]
+    folder, keys = model_folder(spark, output_dir), ["host", "time", "container_id"]
     numbered = features.in_time_order(features.labelled(wide, CPU_LABEL), FEATURES, keys)
     halves = numbered.halves_per_group("host")
     models = fit_per_key(halves, "host", FEATURES, schedule=schedule)
-    write_table(models.as_model_table(CPU_LABEL), output_folder(spark, output_dir) / "model")
+    write_table(models.as_model_table(CPU_LABEL), folder / "model")
     scored = models.transform(halves.where("split = 'test'"))
     return scored.selectExpr(*keys, "group_rows div 2 AS train_rows", "label", "prediction")
 

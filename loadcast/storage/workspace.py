@@ -43,6 +43,14 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> SharedPath:
     return folder
 
 
+def model_folder(spark: SparkSession, output_dir: str | None) -> SharedPath:
+    """The `output_folder` of a training job, which must not hold a model yet."""
+    folder = output_folder(spark, output_dir)
+    if (folder / "model").exists():
+        raise FileExistsError(f"{folder} holds a model already; give this run a folder of its own")
+    return folder
+
+
 def scratch_folder(spark: SparkSession) -> SharedPath:
     """A new folder for an intermediate table."""
     parent = _open_scratch[-1] if _open_scratch else shared_folder(spark) / "loadcast-scratch"

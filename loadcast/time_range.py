@@ -46,6 +46,12 @@ class TimeRange:
         """The range with both bounds moved outwards."""
         return TimeRange(self.start_ns - seconds * NANOS, self.end_ns + seconds * NANOS)
 
+    def split_at(self, second: int) -> tuple[TimeRange, TimeRange]:
+        """The part of the range before an epoch second, and the part from it on."""
+        cut = second * NANOS
+        earlier = TimeRange(self.start_ns, min(self.end_ns, cut))
+        return earlier, TimeRange(max(self.start_ns, cut - 1), self.end_ns)
+
     def slices(self, seconds: int) -> list[TimeRange]:
         """Cut the range at every multiple of `seconds`; each instant lies in exactly one slice."""
         if self.end_ns - self.start_ns < 2:

@@ -24,8 +24,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         # Far from UTC, so that a result that depends on the time zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
-        # On tables this small, compiling and keeping checkpoint files take most of the time.
+        # On tables this small, compiling and opening files take most of the time.
         "spark.sql.codegen.cache.maxEntries": "3000",
+        "spark.shuffle.sort.bypassMergeThreshold": "1",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }

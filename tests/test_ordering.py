@@ -3,6 +3,7 @@ import pytest
 
 from loadcast.operators import ordering
 from loadcast.plans.examples.ordering import shuffle_rows
+from loadcast.storage import sizes
 from tests.comparison import assert_same_rows, expected, rows_of
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -59,11 +60,13 @@ def test_each_group_is_split_on_its_own_however_large(spark):
         assert ((group.split == "train") == (group.ordinal < len(group) // 2)).all()
 
 
+@pytest.mark.parametrize("small_bytes", [0, sizes.SMALL_BYTES])
 @pytest.mark.parametrize("offset", [0, 3, 99_999, 119_998, 500_000])
-def test_page_is_a_slice_of_the_order_at_any_depth(spark, offset):
-    rows = spark.range(120_000).selectExpr("119999 - id AS id")
-    found = [row.id for row in ordering.page(rows, ["id"], offset, 5).collect()]
-    assert found == list(range(120_000))[offset : offset + 5]
+def test_page_is_a_slice_of_the_order_at_any_depth(spark, monkeypatch, offset, small_bytes):
+    monkeypatch.setattr(sizes, "SMALL_BYTES", small_bytes)
+    rows = spark.range(120_000).selectExpr("119999 - id AS id").selectExpr("*", "id div 6 AS sixth")
+    result = ordering.page(rows, ["nullif(sixth, 0)", "id"], offset, 5)
+    assert [row.id for row in result.collect()] == list(range(120_000))[offset : offset + 5]
 
 
 def test_shuffle_is_a_mixing_permutation_fixed_by_the_seed(spark, medium_dir, configure):

@@ -19,6 +19,13 @@ def test_every_instant_of_a_range_lies_in_exactly_one_slice(start, end, length,
     assert len(holding) == (start < instant < end)
 
 
+@given(instants, instants, st.integers(-51, 51), instants)
+def test_split_puts_each_instant_on_its_side_of_the_cut(start, end, second, instant):
+    sides = [s.start_ns < instant < s.end_ns for s in TimeRange(start, end).split_at(second)]
+    inside = start < instant < end
+    assert sides == [inside and instant < second * NANOS, inside and instant >= second * NANOS]
+
+
 def test_one_nanosecond_decides_about_a_point_on_the_bound():
     assert TimeRange(1501758105000000000, 2 * 10**18).first_second == 1501758106
     assert TimeRange(1501758104999999999, 2 * 10**18).first_second == 1501758105

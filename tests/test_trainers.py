@@ -250,6 +250,19 @@ def test_missing_model_and_missing_input_fail_clearly(spark, small_dir):
         load_models(spark, path, ["cpu_live"])[0].transform(spark.range(1))
 
 
+def test_model_table_cannot_smuggle_in_an_expression(spark, folder):
+    scaling = Scaling.dividing(INPUTS, [1, 1])
+    model = Model("m", "raise_error('x')", scaling, FeedForward(2), np.ones(36))
+    with pytest.raises(ValueError, match="not all column names"):
+        save_models([model], folder / "model")
+
+
+def test_null_feature_fails_instead_of_giving_a_useless_model(spark):
+    rows = halves(line(spark, 100)).selectExpr("* EXCEPT (a)", "nullif(a, 0) AS a")
+    with pytest.raises(FloatingPointError, match="null"):
+        fit(rows)
+
+
 def test_regressor_works_as_a_stage_of_spark_ml(spark, tmp_path):
     rows = line(spark, 1000)
     stage = NetworkRegressor(inputCols=INPUTS, labelCol="label", dropout=[], maxIter=10)

@@ -225,6 +225,12 @@ def test_nothing_to_train_on_fails_clearly(spark, make_tables, name):
         all_jobs()[name](spark, make_tables())
 
 
+def test_folder_with_a_model_is_refused_before_any_work(spark, tmp_path):
+    (tmp_path / "model").mkdir()
+    with pytest.raises(FileExistsError, match="holds a model already"):
+        training.train_regressor(spark, "no such folder", output_dir=str(tmp_path))
+
+
 @pytest.mark.parametrize("job", [grouped.train_per_page, grouped.train_per_group])
 def test_no_groups_give_no_models(spark, make_tables, job):
     assert job(spark, make_tables(), schedule=Schedule(epochs=1)).isEmpty()
