@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -53,6 +54,21 @@ def odd_dir(tmp_path_factory, small_dir) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), small_dir, True, **odd_rows.TABLES)
 
 
+@pytest.fixture(scope="module")
+def pool(spark):
+    """Threads for running several jobs at once, since jobs on small tables mostly wait."""
+    executor = ThreadPoolExecutor(4)
+    yield executor
+    executor.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def run_ahead(request, pool):
+    """Start a function on the parameters of each selected test of a module; gives their futures."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    return lambda run: {item: pool.submit(run, **item.callspec.params) for item in selected}
+
+
 @pytest.fixture
 def make_tables(tmp_path_factory, small_dir):
     """Build a folder of tables that hold only the given rows, and the usual models and codes."""

@@ -1,7 +1,5 @@
 """Every job whose result SQL can state gives exactly that result."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from loadcast.plans import all_jobs, expected_sql
@@ -18,16 +16,8 @@ def folders(tmp_path_factory, small_dir, odd_dir) -> dict[str, str]:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """A future for each selected case. Jobs this small mostly wait, so several run at once."""
-
-    def run(name: str, tables: str):
-        return JOBS[name](spark, folders[tables]).toArrow()
-
-    selected = [item for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {item: pool.submit(run, **item.callspec.params) for item in selected}
-    pool.shutdown(cancel_futures=True)
+def results(spark, run_ahead, folders):
+    return run_ahead(lambda name, tables: JOBS[name](spark, folders[tables]).toArrow())
 
 
 @pytest.mark.parametrize("tables", ["edge_cases", "empty"])

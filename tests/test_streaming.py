@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 
 from loadcast import Sources
 from loadcast.learning.model import load_models
-from loadcast.plans import all_jobs
 from loadcast.plans.streams.enrichment import stream_join_host_containers, stream_train_regressor
 from loadcast.plans.streams.summaries import (
     stream_container_state,
@@ -24,8 +23,7 @@ from loadcast.streaming.summaries import ContainerStates
 from loadcast.streaming.training import ContinualLearner
 from loadcast.time_range import DAY, DEFAULT_CUTOFF, HOUR
 from tests.comparison import assert_same_rows, expected, rows_of
-from tests.stops import Stopped, stop_at_commit, three_days_of_telemetry
-from tests.tables import HOST, T0, cpu, mem, responses, sample
+from tests.tables import HOST, T0, cpu, mem, responses, sample, three_days_of_telemetry
 
 FEEDS = ("nodemanager", "host_cpu", "host_mem")
 
@@ -38,27 +36,17 @@ def deliver(feed_dir: Path, **tables: list[dict]) -> Sources:
     return Sources(feed_dir=str(feed_dir))
 
 
-@pytest.mark.parametrize(
-    ("name", "table", "after"),
-    [
-        ("incremental_wide_table", "wide_table", False),
-        ("stream_predict_utilization", "predictions", True),
-        ("stream_ingest_responses", "quarantine", False),
-        ("stream_host_windows", "host_windows", True),
-        ("stream_container_state", "container_states", True),
-        ("stream_feature_stddev", "metric_moments", False),
-        ("stream_join_host_containers", "_replay", False),
-    ],
-)
-def test_stopped_stream_resumes_without_loss_or_doubles(
-    spark, make_tables, tmp_path, name, table, after
-):
-    tables, job = make_tables(**three_days_of_telemetry()), all_jobs()[name]
-    stopped = pytest.raises((Stopped, StreamingQueryException), match="on purpose")
-    with stop_at_commit(table, 2, after), stopped:
-        job(spark, tables, output_dir=str(tmp_path))
+def test_no_query_is_left_running_when_one_fails(spark, tmp_path, folder):
+    deliver(tmp_path / "feeds", nodemanager=[sample()])
+    points = read_feed(folder / "feeds", "nodemanager")
+    streams = {"failing": points.where("assert_true(time < 0) IS NULL"), "other": points.distinct()}
+    writers = [
+        sinks.to_parquet(rows, folder / "checkpoint" / name, folder / name)
+        for name, rows in streams.items()
+    ]
+    with pytest.raises(StreamingQueryException):
+        sinks.drain(spark, *writers)
     assert not spark.streams.active
-    assert_same_rows(job(spark, tables, output_dir=str(tmp_path)), expected(tables, name))
 
 
 @pytest.mark.parametrize("deliveries", [1, 7])

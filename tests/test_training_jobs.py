@@ -1,5 +1,7 @@
 """The training jobs split exactly, learn something that holds on unseen rows, and store it all."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -14,14 +16,27 @@ from loadcast.learning.network import FeedForward
 from loadcast.learning.resumable import stored_history
 from loadcast.plans import all_jobs
 from loadcast.plans.examples.features import features_from_metrics
-from loadcast.plans.models import experiments, forecasting, grouped, scoring, training
+from loadcast.plans.models import experiments, grouped, scoring, training
 from loadcast.schemas import FEATURES, LABELS
+from loadcast.storage.paths import SharedPath
 from loadcast.storage.workspace import small_table
 from loadcast.time_range import DEFAULT_CUTOFF
 from tests.comparison import expected, rows_of
 from tests.textbook import TextbookNetwork
 
 ORDER = ["time", "host", "container_id", "label"]
+RUN_BY_DEFAULT = (
+    "train_from_metrics",
+    "train_regressor",
+    "train_memory_regressor",
+    "train_from_csv",
+    "train_from_legacy_csv",
+    "train_classifier",
+    "retrain_and_score_apps",
+    "train_per_group",
+    "resume_training",
+    "train_sequence_model",
+)
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +44,17 @@ def wide(medium_dir) -> pd.DataFrame:
     return expected(medium_dir, "wide_table").to_pandas()
 
 
+@pytest.fixture(scope="module")
+def default_run(spark, pool, tmp_path_factory, medium_dir):
+    """Gives the result and the output folder of a job that ran with its default arguments."""
+
+    def run(name: str, folder: Path) -> tuple[pd.DataFrame, Path]:
+        return all_jobs()[name](spark, medium_dir, output_dir=str(folder)).toPandas(), folder
+
+    runs = {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in RUN_BY_DEFAULT}
+    return lambda name: runs[name].result()
+
+
 def labelled(wide: pd.DataFrame, target: str = "cpu_avg_pct", whole: bool = False) -> pd.DataFrame:
     rows = wide[wide[target] != -1]
     rows = rows.assign(label=rows[target].astype(int if whole else float))
@@ -61,66 +87,67 @@ def assert_history_ends_at(result: pd.DataFrame, folder) -> None:
         assert curve.loss.iloc[-1] == pytest.approx(final_loss)
 
 
-def test_from_metrics(spark, medium_dir, wide, tmp_path):
-    result = training.train_from_metrics(spark, medium_dir, output_dir=str(tmp_path)).toPandas()
+def test_from_metrics(spark, medium_dir, wide, default_run):
+    result, output = default_run("train_from_metrics")
     assert same_rows(result, labelled(wide, whole=True), [*ORDER, "split"])
     assert_beats_the_mean(result)
-    assert_history_ends_at(result, tmp_path)
+    assert_history_ends_at(result, output)
 
-    counts = dict(pd.read_parquet(tmp_path / "row_counts").values)
+    counts = dict(pd.read_parquet(output / "row_counts").values)
     stages = dict(rows_of(expected(medium_dir, "row_counts")))
     assert counts.pop("samples") == stages["containers"]
     assert counts == {stage: stages[stage] for stage in ("cpu", "mem", "jobs", "train", "test")}
 
-    [model] = load_models(spark, str(tmp_path / "model"), ["cpu_from_metrics"])
+    [model] = load_models(spark, str(output / "model"), ["cpu_from_metrics"])
     again = model.transform(features_from_metrics(spark, medium_dir)).toPandas()
     assert same_rows(again, result, [*ORDER, "prediction"])
-    with_new_model = Sources(medium_dir, models_path=str(tmp_path / "model"))
+    with_new_model = Sources(medium_dir, models_path=str(output / "model"))
     [row] = scoring.compare_saved_models(spark, with_new_model).collect()
     assert row.model_name == "cpu_from_metrics" and row.loss < 0.8 * row.baseline_loss
 
 
-def test_regressor_hands_out_parameters_that_others_can_use(spark, medium_dir, wide):
-    layers = training.train_regressor(spark, medium_dir).orderBy("layer").collect()
+def test_regressor_hands_out_parameters_that_others_can_use(wide, default_run):
+    result, _ = default_run("train_regressor")
+    layers = list(result.sort_values("layer").itertuples(index=False))
     assert [row[:3] for row in layers] == [(1, 10, 6), (2, 6, 3), (3, 3, 1)]
     assert [row.divisors for row in layers[1:]] == [None, None]
     rows = labelled(wide)
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     np.testing.assert_allclose(layers[0].divisors, train[list(FEATURES)].std(ddof=0), rtol=1e-10)
-    network = TextbookNetwork([(row.weights, row.bias) for row in layers])
+    network = TextbookNetwork([(np.stack(row.weights), row.bias) for row in layers])
     predictions = network.predict(test[list(FEATURES)].to_numpy() / layers[0].divisors)
     assert error_ratio(predictions, test.label, train.label.mean()) < 0.8
 
 
-def test_memory_regressor(spark, medium_dir, wide, tmp_path):
-    result = training.train_memory_regressor(spark, medium_dir, output_dir=str(tmp_path)).toPandas()
+def test_memory_regressor(wide, default_run):
+    result, output = default_run("train_memory_regressor")
     assert same_rows(result, labelled(wide, "mem_avg_mb"), [*ORDER, "split"])
     assert_beats_the_mean(result)
-    assert_history_ends_at(result, tmp_path)
+    assert_history_ends_at(result, output)
 
 
-def test_from_csv(spark, medium_dir, tmp_path):
-    result = training.train_from_csv(spark, medium_dir, str(tmp_path)).toPandas()
+def test_from_csv(medium_dir, default_run):
+    result, output = default_run("train_from_csv")
     lines = expected(medium_dir, "feature_line_outcomes").to_pandas().eval("label = cpu_avg_pct")
     assert same_rows(result, lines[lines.outcome == "usable"], ["line_id", "label"])
-    assert len(pd.read_parquet(tmp_path / "quarantine")) == len(lines) - len(result)
+    assert len(pd.read_parquet(output / "quarantine")) == len(lines) - len(result)
     assert abs(result.line_id.corr(result.split == "train")) < 0.1
     assert_beats_the_mean(result)
-    assert_history_ends_at(result, tmp_path)
+    assert_history_ends_at(result, output)
 
 
-def test_from_legacy_csv(spark, medium_dir, tmp_path):
-    result = training.train_from_legacy_csv(spark, medium_dir, str(tmp_path)).toPandas()
+def test_from_legacy_csv(medium_dir, default_run):
+    result, output = default_run("train_from_legacy_csv")
     examples = expected(medium_dir, "features_with_ids").to_pandas()
     assert same_rows(result, examples[examples.label != -1], ["line_id", "label"])
     assert error_ratio(result.prediction, result.label, result.label.mean()) < 0.8
-    assert_history_ends_at(result.assign(split="train"), tmp_path)
-    reasons = pd.read_parquet(tmp_path / "quarantine").reason
+    assert_history_ends_at(result.assign(split="train"), output)
+    reasons = pd.read_parquet(output / "quarantine").reason
     assert (reasons == "unlabelled").sum() == (examples.label == -1).sum()
 
 
-def test_classifier(spark, medium_dir, tmp_path):
-    result = training.train_classifier(spark, medium_dir, output_dir=str(tmp_path)).toPandas()
+def test_classifier(medium_dir, default_run):
+    result, output = default_run("train_classifier")
     samples = expected(medium_dir, "all_samples").to_pandas().query("cpu_avg_pct != -1")
     samples = samples.assign(label=np.digitize(samples.cpu_avg_pct, [25, 100]))
     assert same_rows(result, samples, ["time", "label"])
@@ -128,12 +155,12 @@ def test_classifier(spark, medium_dir, tmp_path):
     assert len(train) == len(result) // 2 and train.time.max() <= test.time.min()
     accuracy = (test.prediction == test.label).mean()
     assert accuracy > test.label.value_counts(normalize=True).max() + 0.1
-    assert dict(pd.read_parquet(tmp_path / "accuracy").values)["test"] == pytest.approx(accuracy)
+    assert dict(pd.read_parquet(output / "accuracy").values)["test"] == pytest.approx(accuracy)
 
 
-def test_retrained_models_predict_later_applications(spark, medium_dir, wide, tmp_path):
-    result = training.retrain_and_score_apps(spark, medium_dir, output_dir=str(tmp_path)).toPandas()
-    assert len(pd.read_parquet(tmp_path / "predictions")) == (wide.time >= DEFAULT_CUTOFF).sum()
+def test_retrained_models_predict_later_applications(wide, default_run):
+    result, output = default_run("retrain_and_score_apps")
+    assert len(pd.read_parquet(output / "predictions")) == (wide.time >= DEFAULT_CUTOFF).sum()
     for target in LABELS:
         rows, apps = labelled(wide, target), result[result.target == target].sort_values("app_id")
         later = rows[rows.time >= DEFAULT_CUTOFF].groupby("app_id").label
@@ -144,8 +171,8 @@ def test_retrained_models_predict_later_applications(spark, medium_dir, wide, tm
         assert error_ratio(weighted.mean_predicted, weighted.mean_actual, guess) < 0.8
 
 
-def test_per_host(spark, medium_dir, wide, tmp_path):
-    result = grouped.train_per_group(spark, medium_dir, output_dir=str(tmp_path)).toPandas()
+def test_per_host(wide, default_run):
+    result, output = default_run("train_per_group")
     trained, ratios = set(), []
     for host, rows in labelled(wide).groupby("host"):
         half, found = len(rows) // 2, result[result.host == host]
@@ -156,7 +183,7 @@ def test_per_host(spark, medium_dir, wide, tmp_path):
         if half >= 200:
             ratios.append(error_ratio(found.prediction, found.label, rows[:half].label.mean()))
     assert np.mean(np.array(ratios) < 1) >= 2 / 3
-    assert sorted(pd.read_parquet(tmp_path / "model").model_name) == sorted(trained)
+    assert sorted(pd.read_parquet(output / "model").model_name) == sorted(trained)
 
 
 def test_per_page_with_a_last_page_too_short_to_train(spark, medium_dir, wide, tmp_path):
@@ -185,11 +212,11 @@ def test_variants(spark, medium_dir):
     assert result.n_parameters.to_dict() == dict.fromkeys(variants, 84) | {"ten_layers": 98}
 
 
-def test_resumed_run_ends_as_the_unbroken_one(spark, medium_dir, folder):
-    result = experiments.resume_training(spark, medium_dir, str(folder)).toPandas()
+def test_resumed_run_ends_as_the_unbroken_one(spark, default_run):
+    result, output = default_run("resume_training")
     assert (result.resumed_prediction == result.unbroken_prediction).all()
     assert error_ratio(result.resumed_prediction, result.label, result.label.mean()) < 0.8
-    epochs = stored_history(folder).read().select("epoch", "split")
+    epochs = stored_history(SharedPath(spark, output)).read().select("epoch", "split")
     assert rows_of(epochs) == [(n, split) for n in range(50) for split in ("test", "train")]
 
 
@@ -205,8 +232,8 @@ def test_forecast_sees_only_earlier_points_of_the_same_key(spark):
     ]
 
 
-def test_sequence_model_beats_the_mean_and_the_previous_sample(spark, medium_dir, wide):
-    result = forecasting.train_sequence_model(spark, medium_dir).toPandas()
+def test_sequence_model_beats_the_mean_and_the_previous_sample(wide, default_run):
+    result, _ = default_run("train_sequence_model")
     points = labelled(wide).groupby(["time", "container_id"], as_index=False).label.mean()
     points["previous"] = points.groupby("container_id").label.shift()
     train, test = points[: len(points) // 2], points[len(points) // 2 :]

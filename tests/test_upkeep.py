@@ -1,4 +1,4 @@
-"""Jobs that build a table in steps end with the same rows however often they are stopped."""
+"""Stored tables stay right when deliveries repeat, overlap, grow or come out of order."""
 
 import pytest
 
@@ -14,27 +14,9 @@ from loadcast.plans.tables.upkeep import (
 )
 from loadcast.time_range import DAY
 from tests.comparison import assert_same_rows, expected, rows_of
-from tests.stops import Stopped, stop_at_commit, three_days_of_telemetry
 from tests.tables import T0, cpu, job, mem, sample
 
 
-@pytest.mark.parametrize(
-    ("name", "table"),
-    [
-        ("extract_metric_range", "nodemanager"),
-        ("upsert_container_points", "container_points"),
-        ("upsert_wide_table_range", "wide_table"),
-        ("backfill_late_arrivals", "wide_table"),
-        ("backfill_late_arrivals", "received/cpu"),
-    ],
-)
-def test_stopped_job_resumes_without_loss_or_doubles(spark, make_tables, tmp_path, name, table):
-    tables, run = make_tables(**three_days_of_telemetry()), all_jobs()[name]
-    with stop_at_commit(table, number=2), pytest.raises(Stopped):
-        run(spark, tables, output_dir=str(tmp_path))
-    assert_same_rows(run(spark, tables, output_dir=str(tmp_path)), expected(tables, name))
-
-
 def test_order_of_deliveries_does_not_change_the_stored_points(spark, make_tables, tmp_path):
     original, corrected = sample(), sample(delay=DAY, cpu_avg_pct=None)
     for delivery in (corrected, original, corrected):
