@@ -6,8 +6,9 @@ Being flat, states can be averaged, shipped and stored without knowing the archi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -66,13 +67,13 @@ class Lanes:
     """
 
     def __init__(self, shards: Sequence[np.ndarray], batch_size: int) -> None:
-        self.batch_counts = np.array([len(shard) // batch_size for shard in shards])
-        width = shards[0].shape[1]
-        batches = np.zeros((self.batch_counts.max(), len(shards), batch_size, width))
-        for lane, (shard, count) in enumerate(zip(shards, self.batch_counts)):
-            batches[:count, lane] = shard[: count * batch_size].reshape(count, batch_size, width)
-        self._inputs = np.ascontiguousarray(batches[..., :-1])
-        self._labels = np.ascontiguousarray(batches[..., -1:])
+        self._batch_size = batch_size
+        self._counts = np.array([len(shard) // batch_size for shard in shards])
+        # From one shard's end to the next, the same lanes are busy.
+        ends = np.unique([0, *self._counts])
+        self._spans = [(np.flatnonzero(self._counts >= b), a, b) for a, b in pairwise(ends)]
+        self._inputs = self._stacked([shard[:, :-1] for shard in shards])
+        self._labels = self._stacked([shard[:, -1:] for shard in shards])
 
     def run_epoch(
         self,
@@ -83,29 +84,37 @@ class Lanes:
     ) -> None:
         """Update each lane's row of `states`, in place, once per batch of its shard."""
         masks = self._dropout_masks(network, dropout_seeds)
-        done = 0
-        for stop in np.unique(self.batch_counts):
-            busy = self.batch_counts >= stop
-            lanes = slice(None) if busy.all() else busy
+        for (lanes, _, _), *columns in zip(self._spans, self._inputs, self._labels, *masks):
             parts = [part.copy() for part in split_state(states[lanes])]
             gradient = np.empty_like(parts[0])
             layers, gradients = network.unpack(parts[0]), network.unpack(gradient)
-            columns = (column[done:stop, lanes] for column in (self._inputs, self._labels, *masks))
             with np.errstate(over="ignore", invalid="ignore"):
                 for inputs, labels, *batch_masks in zip(*columns):
                     network.backpropagate(layers, gradients, inputs, labels, batch_masks)
                     optimizer.update(parts, gradient)
             states[lanes] = np.hstack(parts)
-            done = stop
         states[np.abs(states) < NEGLIGIBLE] = 0.0
 
-    def _dropout_masks(self, network: Network, seeds: Sequence[Sequence[int]]) -> list[np.ndarray]:
+    def _dropout_masks(
+        self, network: Network, seeds: Sequence[Sequence[int]]
+    ) -> Iterator[list[np.ndarray]]:
         """Per layer with dropout: 0 for a dropped unit, and the factor that makes up for it."""
         generators = [np.random.default_rng(seed) for seed in seeds]
-        masks = []
         for share, (_, units, _) in zip(network.dropout, network.shapes):
-            kept = np.zeros((*self._labels.shape[:3], units), dtype=bool)
-            for lane, (rng, count) in enumerate(zip(generators, self.batch_counts, strict=True)):
-                kept[:count, lane] = rng.random((count, *kept.shape[2:]), np.float32) >= share
-            masks.append(kept / (1.0 - share))
-        return masks
+            kept = [
+                rng.random((count * self._batch_size, units), np.float32) >= share
+                for rng, count in zip(generators, self._counts, strict=True)
+            ]
+            yield [span / (1.0 - share) for span in self._stacked(kept)]
+
+    def _stacked(self, matrices: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """Rearrange one matrix per lane into one array (batches, lanes, rows, columns) per span."""
+        size = self._batch_size
+        batched = [
+            matrix[: count * size].reshape(count, size, matrix.shape[1])
+            for matrix, count in zip(matrices, self._counts)
+        ]
+        return [
+            np.stack([batched[lane][start:end] for lane in lanes], axis=1)
+            for lanes, start, end in self._spans
+        ]

@@ -73,7 +73,7 @@ def fit_per_key(
     schedule: Schedule = Schedule(),
     history_path: SharedPath | None = None,
 ) -> KeyedModels:
-    """Train on examples that are split within each key. A key needs one full batch for a model."""
+    """Train on examples split in half within each key. A key needs one full batch for a model."""
     network = network or FeedForward(len(features))
     summaries = _summarize_keys(rows, key, features, schedule.sharding.batch_size)
     total, largest = summaries.selectExpr("sum(train_rows)", "max(train_rows)").first()
@@ -97,12 +97,12 @@ def fit_per_key(
 
 
 def _summarize_keys(rows: DataFrame, key: str, features: Sequence[str], least: int) -> DataFrame:
-    values = [f"if(split = 'train', double({feature}), NULL)" for feature in features]
+    values = [f"double({feature})" for feature in features]
     summaries = aggregate(
-        rows,
+        rows.where("split = 'train'"),
         [key],
-        "count_if(split = 'train') AS train_rows",
-        "max(split_rows) AS largest_split",
+        "count(*) AS train_rows",
+        "count(*) + 1 AS largest_split",
         f"{array_of(f'avg({value})' for value in values)} AS means",
         f"{array_of(map(repeatable_divisor, values))} AS divisors",
     )

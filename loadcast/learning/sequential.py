@@ -8,13 +8,14 @@ task trains on one leg and passes the state on through a stored table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadcast.functions.values import array_of
 from loadcast.learning.descent import Lanes, Optimizer, fresh_state, split_state
@@ -29,8 +30,9 @@ _LEG_RESULT = """name string, state array<double>, checkpoints array<struct<
 
 @dataclass(frozen=True)
 class _Section:
-    """The batches from one checkpoint up to the next, and the examples judged at the first."""
+    """The batches from one checkpoint up to the next, of the groups that have so many."""
 
+    lanes: np.ndarray
     first_batch_number: int
     first_batch: Lanes
     other_batches: Lanes
@@ -56,12 +58,17 @@ class SequentialRun:
         """One row per group, checkpoint and split. The examples are sorted first by text `key`."""
         rows = self._legs(examples.halves_per_group(key), key, label)
         leg_rows = self.batch_size * self._leg_batches
-        # Training costs far more per byte than Spark assumes when it merges small partitions.
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(4 * cores, examples.size // leg_rows)
-        short_groups = rows.where("is_only_leg").repartition(tasks, "name").groupBy("name")
-        results = short_groups.applyInPandas(
-            lambda leg: self._train(leg, None, range(self.epochs)), _LEG_RESULT
+        tasks = max(cores, examples.size // leg_rows)
+        # Groups of a fraction of a leg share a task, where they train side by side.
+        is_short = f"train_batches <= {self.checkpoint_batches}"
+        bundle = (f"pmod(hash(name), {tasks}) AS task", f"if({is_short}, NULL, name) AS alone")
+        results = (
+            rows.where("is_only_leg")
+            .selectExpr("*", *bundle)
+            .repartitionById(tasks, F.expr("task"))
+            .groupBy("task", "alone")
+            .applyInPandas(lambda legs: self._train(legs, {}, range(self.epochs)), _LEG_RESULT)
         )
         if examples.size > 2 * leg_rows:
             long_groups = rows.where("NOT is_only_leg")
@@ -107,39 +114,51 @@ class SequentialRun:
         def take_turn(leg: pd.DataFrame, baton: pd.DataFrame) -> pd.DataFrame:
             if leg.empty:
                 return baton.assign(checkpoints=[[]])
-            state = None if baton.empty else baton["state"].iloc[0]
-            return self._train(leg, state, range(epoch, epoch + 1))
+            reached = dict(zip(baton["name"], baton["state"]))
+            return self._train(leg, reached, range(epoch, epoch + 1))
 
         return take_turn
 
-    def _train(self, leg: pd.DataFrame, state: np.ndarray | None, epochs: range) -> pd.DataFrame:
-        """In a task: train on one leg, from a state or else from the start."""
-        name, train_batches = leg["name"].iloc[0], int(leg["train_batches"].iloc[0])
-        states = np.array([fresh_state(self.start.parameters) if state is None else state])
-        passed = []
-        for epoch, section in product(epochs, self._sections(leg)):
-            section.first_batch.run_epoch(self.start.network, self.optimizer, states)
-            step = epoch * train_batches + section.first_batch_number
-            for split, batch in section.judged.items():
-                passed.append((epoch, step, split, *self._loss_and_accuracy(states, batch)))
-            section.other_batches.run_epoch(self.start.network, self.optimizer, states)
-        return pd.DataFrame({"name": [name], "state": list(states), "checkpoints": [passed]})
-
-    def _sections(self, leg: pd.DataFrame) -> Iterator[_Section]:
-        size, ordered = self.batch_size, leg.sort_values("position")
+    def _train(
+        self, legs: pd.DataFrame, reached: Mapping[str, np.ndarray], epochs: range
+    ) -> pd.DataFrame:
+        """In a task: train on one leg of each group, from the state it has `reached`, if any."""
+        train_batches = legs.groupby("name")["train_batches"].first()
+        names, network = train_batches.index, self.start.network
+        states = np.array([reached.get(name, fresh_state(self.start.parameters)) for name in names])
+        passed = [[] for _ in names]
+        for epoch, section in product(epochs, self._sections(legs, names)):
+            own = states[section.lanes]
+            section.first_batch.run_epoch(network, self.optimizer, own)
+            steps = epoch * train_batches.iloc[section.lanes] + section.first_batch_number
+            for split, batches in section.judged.items():
+                for lane, step, *scores in zip(section.lanes, steps, *self._judge(own, batches)):
+                    passed[lane].append((epoch, step, split, *scores))
+            section.other_batches.run_epoch(network, self.optimizer, own)
+            states[section.lanes] = own
+        return pd.DataFrame({"name": names, "state": list(states), "checkpoints": passed})
+
+    def _sections(self, legs: pd.DataFrame, names: pd.Index) -> Iterator[_Section]:
+        size, ordered = self.batch_size, legs.sort_values("position")
         for number, rows in ordered.groupby(ordered["batch"] // self.checkpoint_batches):
-            train = np.stack(rows.loc[rows["split"] == "train", "example"])
-            test = np.stack(rows.loc[rows["split"] == "test", "example"])
+            by_group = rows.groupby(["split", "name"])["example"]
+            parts = {key: np.stack(examples) for key, examples in by_group}
+            present = rows["name"].unique()
+            train, test = ([parts[split, name] for name in present] for split in ("train", "test"))
+            first = [examples[:size] for examples in train]
             yield _Section(
+                lanes=names.get_indexer(present),
                 first_batch_number=int(number) * self.checkpoint_batches,
-                first_batch=Lanes([train[:size]], size),
-                other_batches=Lanes([train[size:]], size),
-                judged={"train": train[:size], "test": test},
+                first_batch=Lanes(first, size),
+                other_batches=Lanes([examples[size:] for examples in train], size),
+                judged={"train": np.stack(first), "test": np.stack(test)},
             )
 
-    def _loss_and_accuracy(self, states: np.ndarray, batch: np.ndarray) -> tuple[float, int]:
-        network, labels = self.start.network, batch[:, -1]
+    def _judge(self, states: np.ndarray, batches: np.ndarray) -> tuple[list[float], list[int]]:
+        """The loss and the peak accuracy of each state on its batch."""
+        network, labels = self.start.network, batches[..., -1]
         layers = network.unpack(split_state(states)[0])
-        predictions = network.predict(layers, batch[None, :, :-1]).ravel()
-        found_peak = predictions.argmax() == labels.argmax()
-        return np.square(predictions - labels).mean() / 2, int(found_peak)
+        predictions = network.predict(layers, batches[..., :-1])[..., 0]
+        losses = np.square(predictions - labels).mean(axis=1) / 2
+        found_peak = predictions.argmax(axis=1) == labels.argmax(axis=1)
+        return losses.tolist(), found_peak.astype(int).tolist()

@@ -78,7 +78,7 @@ class Shards:
         return self.table.where("split = 'train'").selectExpr("shard", "share", "examples")
 
     def join(self, per_model: DataFrame) -> DataFrame:
-        """Give each shard its model's row, which names the model's `largest_split`.
+        """Give each shard its model's row, whose `largest_split` bounds the size of both splits.
 
         The model's row is copied to each task that holds its shards, and the shards stay in place.
         """
