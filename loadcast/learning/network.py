@@ -106,13 +106,19 @@ class FeedForward(Network):
         A ReLU that is off for the typical example gets almost no gradient, and one that lowers a
         single output is switched off within the first updates. A network this narrow cannot spare
         either, so such weights are replaced by their mirror image, an equally likely draw.
+
+        A classifier is wider and deeper. Its weights keep the signal at one size through all
+        layers (He et al., 2015), or else a single bias could soon switch a whole layer off.
         """
         rng = np.random.default_rng(seed)
-        starts = chain(() if self.classifier else REGRESSOR_START, repeat(OTHER_LAYER_START))
+        if self.classifier:
+            starts = [((2 / inputs) ** 0.5, 0.0) for inputs, _, _ in self.shapes]
+        else:
+            starts = chain(REGRESSOR_START, repeat(OTHER_LAYER_START))
         signal, parts = np.asarray(typical_input, dtype=float), []
         for (inputs, units, _), (stddev, bias) in zip(self.shapes, starts):
             weights = truncated_normal(rng, (inputs, units), stddev)
-            if self.activation == "relu":
+            if self.activation == "relu" and not self.classifier:
                 dead = weights < 0 if units == 1 else signal @ weights + bias < 0
                 weights = np.where(dead, -weights, weights)
                 signal = signal @ weights + bias

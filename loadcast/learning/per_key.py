@@ -23,7 +23,7 @@ from loadcast.learning.network import FeedForward
 from loadcast.learning.shards import Shards, add_up, deal, map_shards, vectors
 from loadcast.operators.grouping import aggregate, union_all
 from loadcast.operators.ordering import join_per_group
-from loadcast.operators.scaling import repeatable_divisor
+from loadcast.operators.scaling import divisor, repeatable
 from loadcast.storage.paths import SharedPath
 from loadcast.storage.workspace import materialize, write_table
 
@@ -104,7 +104,7 @@ def _summarize_keys(rows: DataFrame, key: str, features: Sequence[str], least: i
         "count(*) AS train_rows",
         "count(*) + 1 AS largest_split",
         f"{array_of(f'avg({value})' for value in values)} AS means",
-        f"{array_of(map(repeatable_divisor, values))} AS divisors",
+        f"{array_of(repeatable(divisor(value)) for value in values)} AS divisors",
     )
     return materialize(summaries.where(f"train_rows >= {least}"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loadcast.operators.grouping import aggregate
 from loadcast.operators.skew import ORIGIN, with_origin
+from loadcast.session import shuffle_partitions
 from loadcast.storage.sizes import is_small
 from loadcast.storage.workspace import materialize
 
@@ -82,7 +83,7 @@ def sort_rows(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     After an `orderBy`, Spark would merge those that hold copies, which compress to almost nothing.
     """
     keys = [F.expr(expression) for expression in order_by]
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     return rows.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
 
 

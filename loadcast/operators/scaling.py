@@ -69,7 +69,7 @@ class Scaling:
 
 @dataclass(frozen=True)
 class FeatureSummary:
-    """What one pass over some rows found. Means and minima are null if there were no rows."""
+    """What one pass over some rows found. Without rows, only the divisors mean anything."""
 
     inputs: tuple[str, ...]
     n_rows: int
@@ -94,21 +94,20 @@ def divisor(feature: str) -> str:
     return f"if({deviation(feature)} > 0, stddev_pop({feature}), 1D)"
 
 
-def repeatable_divisor(feature: str) -> str:
-    """`divisor` to twelve digits. The last few depend on the order in which rows were added."""
-    return f"double(format_string('%.11e', {divisor(feature)}))"
+def repeatable(measure: str) -> str:
+    """An aggregate to twelve digits. The last few depend on the order in which rows were added."""
+    return f"double(format_string('%.11e', coalesce({measure}, 0D)))"
 
 
-def summarize(rows: DataFrame, features: Sequence[str], repeatable: bool = False) -> FeatureSummary:
-    """Measure all features in one aggregation."""
+def summarize(rows: DataFrame, features: Sequence[str], rounded: bool = False) -> FeatureSummary:
+    """Measure all features in one aggregation; if `rounded`, the sums are `repeatable`."""
     values = [f"double({feature})" for feature in features]
-    n_rows, *measures = rows.selectExpr(
-        "count(*)",
-        array_of(f"avg({value})" for value in values),
-        array_of(f"min({value})" for value in values),
-        array_of(map(repeatable_divisor if repeatable else divisor, values)),
-    ).first()
-    return FeatureSummary(tuple(features), n_rows, *map(tuple, measures))
+    means, divisors = [f"avg({value})" for value in values], map(divisor, values)
+    if rounded:
+        means, divisors = map(repeatable, means), map(repeatable, divisors)
+    minima = (f"min({value})" for value in values)
+    n_rows, *found = rows.selectExpr("count(*)", *map(array_of, (means, minima, divisors))).first()
+    return FeatureSummary(tuple(features), n_rows, *map(tuple, found))
 
 
 def moments(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from loadcast.functions.values import array_of
 from loadcast.operators.grouping import aggregate, union_all
+from loadcast.session import shuffle_partitions
 from loadcast.storage.sizes import is_small
 
 # The hashes of hot keys.
@@ -98,7 +99,7 @@ def _hash(keys: Sequence[str]) -> str:
 def _salted(
     dealt: DataFrame, copied: DataFrame, hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    tasks = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(dealt.sparkSession)
     salts = f"if(_hash IN ({', '.join(f'{key}L' for key in sorted(hot))}), {tasks}, 1)"
     origin = ORIGIN if ORIGIN in dealt.columns else "spark_partition_id()"
     return (

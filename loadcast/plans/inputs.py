@@ -7,7 +7,7 @@ from collections.abc import Collection, Iterator, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from loadcast.learning.model import Model, load_models
 from loadcast.operators import cleaning, features, joins, ordering
@@ -71,15 +71,15 @@ class Inputs:
         if self.sources.use_saved_responses:
             points = _decode(self.parsed_responses, measurement)
         else:
-            points = self.export(measurement.table)
+            points = self._exported_points(measurement, time_range)
         points = cleaning.within(points, time_range)
         return cleaning.wanted(points, measurement) if only_wanted else points
 
     def executions(self) -> DataFrame:
-        """The job history: one row per execution of a job."""
+        """The job history: one row per execution of a job. A database is read only once."""
         if database := self.sources.job_database:
             stored = [field for field in TABLE_SCHEMAS["jobs_history"] if field != RECEIVED_AT]
-            return database.read(self.spark, StructType(stored))
+            return materialize(database.read(self.spark, StructType(stored)))
         return self.export("jobs_history").drop(RECEIVED_AT.name)
 
     def jobs(self) -> DataFrame:
@@ -179,6 +179,14 @@ class Inputs:
         cpu, mem = self.host_cpu(time_range), self.host_mem(time_range)
         return StoredPartners(cpu, mem, self.jobs(), time_range)
 
+    def _exported_points(self, measurement: Measurement, time_range: TimeRange | None) -> DataFrame:
+        date = self.sources.date_partition
+        if date is None or time_range is None:
+            return self.export(measurement.table)
+        path = self.sources.export_path(measurement.table)
+        points = read_export(self.spark, path, measurement.schema.add(date, DateType()))
+        return points.where(time_range.touches(date)).drop(date)
+
     def _lines(self, table: str) -> DataFrame:
         if self.sources.csv_path is None:
             return self.export(table)

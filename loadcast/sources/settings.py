@@ -23,6 +23,8 @@ class Sources:
         feed_dir: A folder in which files for the streaming jobs arrive, below `<table>`. Without
             one, those jobs replay the exports.
         feed_batch_bytes: How much of each feed a streaming job takes in at once.
+        date_partition: The column, if any, that partitions the exported measurements by the UTC
+            date of their `time`. Days outside a job's range are then not even opened.
     """
 
     data_dir: str | None = None
@@ -33,6 +35,7 @@ class Sources:
     models_path: str | None = None
     feed_dir: str | None = None
     feed_batch_bytes: int = 32 * 2**30
+    date_partition: str | None = None
 
     @classmethod
     def of(cls, source: Sources | str | os.PathLike) -> Sources:

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loadcast.session import SHUFFLE_PARTITIONS, changed_settings, shuffle_partitions
 from loadcast.storage.paths import SharedPath
 
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-_starting = threading.Lock()
-
 
 def each_batch(
     stream: DataFrame,
@@ -34,9 +31,14 @@ def to_parquet(stream: DataFrame, checkpoint: SharedPath, path: SharedPath) -> D
 
 def drain(spark: SparkSession, *writers: DataStreamWriter) -> list[StreamingQuery]:
     """Run the writers side by side until no input remains. If one fails, all are stopped."""
+    settings = {
+        SHUFFLE_PARTITIONS: str(shuffle_partitions(spark)),
+        # No result here waits for a watermark, so expired state can go with the next delivery.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
     with ExitStack() as running:
         queries = []
-        with _starting, _without_empty_batches(spark):
+        with changed_settings(spark, settings):
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())
                 running.callback(queries[-1].stop)
@@ -57,17 +59,3 @@ def computed(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch
     finally:
         batch.unpersist()
-
-
-@contextmanager
-def _without_empty_batches(spark: SparkSession) -> Iterator[None]:
-    """No result here waits for a watermark, so expired state can go with the next delivery."""
-    before = spark.conf.get(_EMPTY_BATCHES, None)
-    spark.conf.set(_EMPTY_BATCHES, "false")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(_EMPTY_BATCHES)
-        else:
-            spark.conf.set(_EMPTY_BATCHES, before)

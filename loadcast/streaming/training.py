@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from loadcast.learning.averaging import Progress, Schedule, train
 from loadcast.learning.descent import fresh_state
 from loadcast.learning.model import Model, save_models
-from loadcast.learning.shards import deal
+from loadcast.learning.shards import Sharding, deal
 from loadcast.operators.features import in_random_order
 from loadcast.storage.journal import Journal
 from loadcast.storage.paths import SharedPath
@@ -33,13 +33,18 @@ class ContinualLearner:
         return replace(self._start, parameters=self._progress.parameters)
 
     def learn(self, examples: DataFrame, delivery: str) -> None:
-        """Update the model from rows with a `label`, unless this delivery was the last learned."""
+        """Update the model from rows with a `label`, unless this delivery was the last learned.
+
+        A delivery with less than a batch is one short batch, so that a quiet feed still teaches.
+        """
         if self._journal.latest and self._journal.latest["delivery"] == delivery:
             return
         scaling, schedule = self._start.scaling, self._schedule
         mixed = in_random_order(examples, scaling.inputs, schedule.seed)
         if not mixed.size:
             return
+        if mixed.size < schedule.sharding.batch_size:
+            schedule = replace(schedule, sharding=Sharding(batch_size=mixed.size))
         values = [*scaling.expressions(), "label"]
         shards = deal(mixed.whole(), values, mixed.size, schedule.sharding)
         progress = train(shards, self._start.network, schedule, self._progress)

@@ -42,6 +42,11 @@ class TimeRange:
         """A condition on a column of epoch seconds, simple enough to be pushed into a scan."""
         return f"({seconds} >= {self.first_second} AND {seconds} <= {self.last_second})"
 
+    def touches(self, date: str) -> str:
+        """A condition on a column of UTC dates, by which Spark can skip whole partitions."""
+        first, last = self.first_second // DAY, self.last_second // DAY
+        return f"({date} >= date_from_unix_date({first}) AND {date} <= date_from_unix_date({last}))"
+
     def widened(self, seconds: int) -> TimeRange:
         """The range with both bounds moved outwards."""
         return TimeRange(self.start_ns - seconds * NANOS, self.end_ns + seconds * NANOS)
