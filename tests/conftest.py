@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from loadcast import build_session
+from loadcast.session import build_session, changed_settings
 from loadcast.storage.paths import SharedPath
-from tests import odd_rows
+from tests import learnable_rows, odd_rows
 from tests.tables import write_tables
 
 
@@ -44,10 +45,16 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """Enough rows to learn from."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def built_dir(tmp_path_factory, small_dir) -> str:
+    """Tables built here, with enough rows to learn from and with edge cases."""
+    folder = tmp_path_factory.mktemp("built")
+    return write_tables(folder, small_dir, keep_rows=False, **learnable_rows.tables())
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory, small_dir) -> str:
     """The small tables, with hand-made edge cases added."""
@@ -83,16 +90,5 @@ def folder(spark, tmp_path) -> SharedPath:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in reversed(before.items()):
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))

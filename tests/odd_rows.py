@@ -98,6 +98,8 @@ ODD_SOURCES = (
 ODD_HOSTNAMES = (None, "", HOST, f"Hostname=Hostname={HOST}", "HostHostname=name=x", f"{HOST} ")
 ODD_APPS = (None, "", f"{APP} ", "application_1500000000000_10007", "application_0_0999", "1000")
 
+ABSURD_SAMPLE = sample(T0 + 60, hostname="huge.test", nm_m44=1e9, cpu_avg_pct=1.0)
+
 TABLES = {
     "nodemanager": [
         *(sample(time) for time in BORDER_TIMES),
@@ -109,7 +111,7 @@ TABLES = {
         sample(FIRST, hostname="edge.test"),
         sample(delay=2 * DAY, **dict.fromkeys(CONTAINER_METRICS)),
         sample(T0 + 60, source="container_1_2_3", **dict.fromkeys(CONTAINER_METRICS)),
-        sample(T0 + 60, hostname="huge.test", nm_m44=1e9, cpu_avg_pct=1.0),
+        ABSURD_SAMPLE,
     ],
     "host_cpu": [
         *(cpu(time) for time in BORDER_TIMES),

@@ -69,14 +69,14 @@ def test_page_is_a_slice_of_the_order_at_any_depth(spark, monkeypatch, offset, s
     assert [row.id for row in result.collect()] == list(range(120_000))[offset : offset + 5]
 
 
-def test_shuffle_is_a_mixing_permutation_fixed_by_the_seed(spark, medium_dir, configure):
-    result = shuffle_rows(spark, medium_dir).toArrow().sort_by("line_id")
-    assert_same_rows(result.drop_columns("ordinal"), expected(medium_dir, "features_notebook"))
+def test_shuffle_is_a_mixing_permutation_fixed_by_the_seed(spark, built_dir, configure):
+    result = shuffle_rows(spark, built_dir).toArrow().sort_by("line_id")
+    assert_same_rows(result.drop_columns("ordinal"), expected(built_dir, "features_notebook"))
     ordinals, n = result["ordinal"].to_numpy(), len(result)
     assert sorted(ordinals) == list(range(n))
     assert abs(np.corrcoef(ordinals, np.arange(n))[0, 1]) < 5 / n**0.5
     assert abs(np.corrcoef(ordinals[:-1], ordinals[1:])[0, 1]) < 5 / n**0.5
 
     configure({**MANY_PARTITIONS, "spark.sql.shuffle.partitions": "5"})
-    assert rows_of(shuffle_rows(spark, medium_dir)) == rows_of(result)
-    assert rows_of(shuffle_rows(spark, medium_dir, seed=4)) != rows_of(result)
+    assert rows_of(shuffle_rows(spark, built_dir)) == rows_of(result)
+    assert rows_of(shuffle_rows(spark, built_dir, seed=4)) != rows_of(result)

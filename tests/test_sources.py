@@ -19,7 +19,7 @@ from loadcast.schemas import HOST_MEM, SPARK_JVM
 from loadcast.sources.csv_files import csv_export
 from loadcast.sources.exports import MissingColumnsError
 from loadcast.sources.metric_store import MetricStoreError, points_query
-from loadcast.time_range import NANOS
+from loadcast.time_range import DAY, NANOS
 from tests import odd_rows
 from tests.comparison import assert_same_rows, expected, rows_of
 from tests.tables import (
@@ -59,6 +59,17 @@ def test_export_may_be_partitioned_and_lie_under_an_awkward_path(spark, tmp_path
     assert rows_of(scan_metrics(spark, home)) == [(T0, HOST, 60.0, 65536.0)]
 
 
+def test_days_outside_the_range_are_not_opened(spark, tmp_path):
+    rows = [mem(T0, day="2017-08-04"), mem(T0 + DAY - 1, day="2017-08-04")]
+    pq.write_to_dataset(pa.Table.from_pylist(rows), tmp_path / "host_mem.parquet", ["day"])
+    (tmp_path / "host_mem.parquet" / "day=2017-08-05").mkdir()
+    next_day = pa.Table.from_pylist([mem(T0, host="misfiled, so that reading it would show")])
+    pq.write_table(next_day, tmp_path / "host_mem.parquet" / "day=2017-08-05" / "0.parquet")
+    one_day = TimeRange.between_seconds(T0 - 1, T0 + DAY)
+    result = scan_metrics(spark, Sources(str(tmp_path), date_partition="day"), one_day)
+    assert rows_of(result) == [(T0, HOST, 60.0, 65536.0), (T0 + DAY - 1, HOST, 60.0, 65536.0)]
+
+
 def test_empty_folder_and_empty_range_give_typed_results(spark, tmp_path, small_dir):
     (tmp_path / "host_mem.parquet").mkdir()
     for result in (scan_metrics(spark, tmp_path), scan_metrics(spark, small_dir, TimeRange(9, 2))):
@@ -129,7 +140,8 @@ def test_job_database_read_in_ranges_equals_the_export(spark, small_dir):
     upper_case.write.jdbc(f"{url};create=true", "jobs_history", properties={"user": USER})
     database = JobDatabase(url, USER, PASSWORD, connections=3)
     result = scan_jobs_history(spark, Sources(job_database=database))
-    assert result.selectExpr("spark_partition_id()").distinct().count() == 3
+    in_ranges = database.read(spark, exported.schema)
+    assert in_ranges.selectExpr("spark_partition_id()").distinct().count() == 3
     assert_same_rows(result, exported.toArrow())
 
 

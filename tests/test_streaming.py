@@ -110,19 +110,22 @@ def test_learner_takes_each_delivery_once_and_continues_from_its_stored_state(
     [start] = load_models(spark, f"{small_dir}/saved_models.parquet", ["cpu_start"])
     examples = spark.range(40).selectExpr(*(f"double(id) AS {f}" for f in (*FEATURES, "label")))
     unbroken = ContinualLearner(folder / "unbroken", start)
-    for delivery in ("first", "second"):
-        unbroken.learn(examples, delivery)
-    for delivery, size in (("first", 40), ("first", 40), ("empty", 0), ("second", 40)):
-        ContinualLearner(folder / "restarted", start).learn(examples.limit(size), delivery)
+    unbroken.learn(examples, "first")
+    after_first = unbroken.model.parameters
+    unbroken.learn(examples.where("label < 7"), "short")
+    assert not np.array_equal(unbroken.model.parameters, after_first)
+    for delivery, size in (("first", 40), ("first", 40), ("empty", 0), ("short", 7)):
+        learner = ContinualLearner(folder / "restarted", start)
+        learner.learn(examples.where(f"label < {size}"), delivery)
     restarted = ContinualLearner(folder / "restarted", start).model
     assert np.array_equal(restarted.parameters, unbroken.model.parameters)
     assert not np.array_equal(restarted.parameters, start.parameters)
 
 
-def test_model_trained_on_the_stream_beats_the_mean_on_held_out_samples(spark, medium_dir):
-    wide = expected(medium_dir, "wide_table").to_pandas().query("cpu_avg_pct != -1")
+def test_model_trained_on_the_stream_beats_the_mean_on_held_out_samples(spark, built_dir):
+    wide = expected(built_dir, "wide_table").to_pandas().query("cpu_avg_pct != -1")
     train, test = wide[wide.time < DEFAULT_CUTOFF], wide[wide.time >= DEFAULT_CUTOFF]
-    result = stream_train_regressor(spark, medium_dir).toPandas()
+    result = stream_train_regressor(spark, built_dir).toPandas()
     assert sorted(zip(result.time, result.label)) == sorted(zip(test.time, test.cpu_avg_pct))
     error = ((result.prediction - result.label) ** 2).mean(skipna=False)
     assert error < 0.8 * ((result.label - train.cpu_avg_pct.mean()) ** 2).mean()

@@ -164,16 +164,16 @@ def test_full_batch_adam_follows_the_exact_gradient(spark, odd_dir, tmp_path):
     np.testing.assert_allclose(tuned.parameters, plain.flat(), rtol=1e-7, atol=1e-12)
 
 
-def test_sigmoid_descent_follows_the_exact_gradient(spark, medium_dir):
-    examples = exported_examples(medium_dir)
-    plain, divisors = saved_network(medium_dir, "cpu_start", sigmoid=True, l2=0.2)
+def test_sigmoid_descent_follows_the_exact_gradient(spark, built_dir):
+    examples = exported_examples(built_dir)
+    plain, divisors = saved_network(built_dir, "cpu_start", sigmoid=True, l2=0.2)
     inputs = examples[list(FEATURES)].to_numpy() / divisors
     labels, curve = examples.cpu_avg_pct.to_numpy() / examples.cpu_avg_pct.max(), []
     for step in range(51):
         losses = (plain.loss(inputs, labels), 0.1 * np.sum(plain.values[0] ** 2))
         curve.append(pytest.approx((step, *losses), rel=1e-9))
         plain.descent_step(inputs, labels, rate=0.5)
-    assert rows_of(descend_sigmoid_l2(spark, medium_dir)) == curve
+    assert rows_of(descend_sigmoid_l2(spark, built_dir)) == curve
 
 
 def sequential_checkpoints(data_dir: str, epochs: int, every: int) -> list:
@@ -192,19 +192,19 @@ def sequential_checkpoints(data_dir: str, epochs: int, every: int) -> list:
     return found
 
 
-def test_history_of_every_file_is_exact(spark, medium_dir):
-    wanted = sequential_checkpoints(medium_dir, epochs=50, every=5000)
-    assert rows_of(training_history(spark, medium_dir)) == wanted
+def test_history_of_every_file_is_exact(spark, built_dir):
+    wanted = sequential_checkpoints(built_dir, epochs=50, every=5000)
+    assert rows_of(training_history(spark, built_dir)) == wanted
 
 
-def test_files_too_long_for_one_task_are_relayed_exactly(spark, medium_dir):
-    inputs = Inputs(spark, medium_dir)
+def test_files_too_long_for_one_task_are_relayed_exactly(spark, built_dir):
+    inputs = Inputs(spark, built_dir)
     start = inputs.model("cpu_start")
     order, columns = ["file_name", "line_id"], ["file_name", *EXAMPLE_COLUMNS]
     examples = numbered_examples(inputs.feature_lines(), order, columns)
     run = SequentialRun(start, epochs=2, checkpoint_batches=20, checkpoints_per_leg=2)
     result = run.checkpoints(examples, "file_name", "cpu_avg_pct")
-    assert rows_of(result) == sequential_checkpoints(medium_dir, epochs=2, every=20)
+    assert rows_of(result) == sequential_checkpoints(built_dir, epochs=2, every=20)
 
 
 @pytest.mark.parametrize(

@@ -40,16 +40,16 @@ RUN_BY_DEFAULT = (
 
 
 @pytest.fixture(scope="module")
-def wide(medium_dir) -> pd.DataFrame:
-    return expected(medium_dir, "wide_table").to_pandas()
+def wide(built_dir) -> pd.DataFrame:
+    return expected(built_dir, "wide_table").to_pandas()
 
 
 @pytest.fixture(scope="module")
-def default_run(spark, pool, tmp_path_factory, medium_dir):
+def default_run(spark, pool, tmp_path_factory, built_dir):
     """Gives the result and the output folder of a job that ran with its default arguments."""
 
     def run(name: str, folder: Path) -> tuple[pd.DataFrame, Path]:
-        return all_jobs()[name](spark, medium_dir, output_dir=str(folder)).toPandas(), folder
+        return all_jobs()[name](spark, built_dir, output_dir=str(folder)).toPandas(), folder
 
     runs = {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in RUN_BY_DEFAULT}
     return lambda name: runs[name].result()
@@ -87,25 +87,29 @@ def assert_history_ends_at(result: pd.DataFrame, folder) -> None:
         assert curve.loss.iloc[-1] == pytest.approx(final_loss)
 
 
-def test_from_metrics(spark, medium_dir, wide, default_run):
+def test_from_metrics(spark, built_dir, wide, default_run):
     result, output = default_run("train_from_metrics")
     assert same_rows(result, labelled(wide, whole=True), [*ORDER, "split"])
     assert_beats_the_mean(result)
     assert_history_ends_at(result, output)
 
     counts = dict(pd.read_parquet(output / "row_counts").values)
-    stages = dict(rows_of(expected(medium_dir, "row_counts")))
+    stages = dict(rows_of(expected(built_dir, "row_counts")))
     assert counts.pop("samples") == stages["containers"]
     assert counts == {stage: stages[stage] for stage in ("cpu", "mem", "jobs", "train", "test")}
 
     [model] = load_models(spark, str(output / "model"), ["cpu_from_metrics"])
-    again = model.transform(features_from_metrics(spark, medium_dir)).toPandas()
+    again = model.transform(features_from_metrics(spark, built_dir)).toPandas()
     assert same_rows(again, result, [*ORDER, "prediction"])
-    with_new_model = Sources(medium_dir, models_path=str(output / "model"))
+    with_new_model = Sources(built_dir, models_path=str(output / "model"))
     [row] = scoring.compare_saved_models(spark, with_new_model).collect()
     assert row.model_name == "cpu_from_metrics" and row.loss < 0.8 * row.baseline_loss
 
 
+def test_from_metrics_on_realistic_telemetry(spark, medium_dir):
+    assert_beats_the_mean(training.train_from_metrics(spark, medium_dir).toPandas())
+
+
 def test_regressor_hands_out_parameters_that_others_can_use(wide, default_run):
     result, _ = default_run("train_regressor")
     layers = list(result.sort_values("layer").itertuples(index=False))
@@ -126,9 +130,9 @@ def test_memory_regressor(wide, default_run):
     assert_history_ends_at(result, output)
 
 
-def test_from_csv(medium_dir, default_run):
+def test_from_csv(built_dir, default_run):
     result, output = default_run("train_from_csv")
-    lines = expected(medium_dir, "feature_line_outcomes").to_pandas().eval("label = cpu_avg_pct")
+    lines = expected(built_dir, "feature_line_outcomes").to_pandas().eval("label = cpu_avg_pct")
     assert same_rows(result, lines[lines.outcome == "usable"], ["line_id", "label"])
     assert len(pd.read_parquet(output / "quarantine")) == len(lines) - len(result)
     assert abs(result.line_id.corr(result.split == "train")) < 0.1
@@ -136,9 +140,9 @@ def test_from_csv(medium_dir, default_run):
     assert_history_ends_at(result, output)
 
 
-def test_from_legacy_csv(medium_dir, default_run):
+def test_from_legacy_csv(built_dir, default_run):
     result, output = default_run("train_from_legacy_csv")
-    examples = expected(medium_dir, "features_with_ids").to_pandas()
+    examples = expected(built_dir, "features_with_ids").to_pandas()
     assert same_rows(result, examples[examples.label != -1], ["line_id", "label"])
     assert error_ratio(result.prediction, result.label, result.label.mean()) < 0.8
     assert_history_ends_at(result.assign(split="train"), output)
@@ -146,9 +150,9 @@ def test_from_legacy_csv(medium_dir, default_run):
     assert (reasons == "unlabelled").sum() == (examples.label == -1).sum()
 
 
-def test_classifier(medium_dir, default_run):
+def test_classifier(built_dir, default_run):
     result, output = default_run("train_classifier")
-    samples = expected(medium_dir, "all_samples").to_pandas().query("cpu_avg_pct != -1")
+    samples = expected(built_dir, "all_samples").to_pandas().query("cpu_avg_pct != -1")
     samples = samples.assign(label=np.digitize(samples.cpu_avg_pct, [25, 100]))
     assert same_rows(result, samples, ["time", "label"])
     train, test = result[result.split == "train"], result[result.split == "test"]
@@ -186,10 +190,10 @@ def test_per_host(wide, default_run):
     assert sorted(pd.read_parquet(output / "model").model_name) == sorted(trained)
 
 
-def test_per_page_with_a_last_page_too_short_to_train(spark, medium_dir, wide, tmp_path):
+def test_per_page_with_a_last_page_too_short_to_train(spark, built_dir, wide, tmp_path):
     rows = labelled(wide, whole=True)
     size = (len(rows) - 5) // 3
-    pages = grouped.train_per_page(spark, medium_dir, output_dir=str(tmp_path), page_size=size)
+    pages = grouped.train_per_page(spark, built_dir, output_dir=str(tmp_path), page_size=size)
     *full, last = pages.orderBy("page").collect()
     for number, page in enumerate(full):
         own = rows[number * size : (number + 1) * size]
@@ -202,10 +206,10 @@ def test_per_page_with_a_last_page_too_short_to_train(spark, medium_dir, wide, t
     assert len(pd.read_parquet(tmp_path / "history")) == 3 * 50 * 2
 
 
-def test_variants(spark, medium_dir):
+def test_variants(spark, built_dir):
     unstable = experiments.Variant(FeedForward(10, l2=100.0), Optimizer("gradient_descent", 0.5))
     variants = experiments.VARIANTS | {"unstable": unstable}
-    result = experiments.train_variants(spark, medium_dir, variants).toPandas().set_index("variant")
+    result = experiments.train_variants(spark, built_dir, variants).toPandas().set_index("variant")
     ratios = result.test_loss / result.mean_guess_loss
     assert (ratios[["baseline", "no_dropout", "l2"]] < 0.8).all() and ratios["sigmoid"] > 1
     assert np.isnan(ratios["unstable"])
