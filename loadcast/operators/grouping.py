@@ -1,4 +1,4 @@
-"""Bringing rows together: appending, aggregating, and collecting series into arrays."""
+"""Bringing rows together: appending and aggregating."""
 
 from __future__ import annotations
 
@@ -8,11 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.functions.times import period_start
-from loadcast.functions.values import array_of
-from loadcast.schemas import CONTAINER_METRICS, CPU_LABEL, HOST_KEY, MEM_LABEL
-from loadcast.time_range import DAY
-
 
 def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
     """`groupBy` and `agg` with SQL text, as `selectExpr` is to `select`."""
@@ -22,34 +17,3 @@ def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, keeping repeats; a column that one lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-
-
-def daily_series(points: DataFrame, tags: Sequence[str]) -> DataFrame:
-    """One row per tag combination and day, with its CPU and memory use in order of time.
-
-    The day is part of the key so that a series does not grow with the time range.
-    """
-    grouped = aggregate(
-        points,
-        [*tags, f"{period_start('time', DAY)} AS day_start"],
-        f"sort_array(collect_list(struct(time, {CPU_LABEL}, {MEM_LABEL}))) AS points",
-    )
-    return grouped.selectExpr(
-        *tags,
-        "day_start",
-        "points.time AS times",
-        f"points.{CPU_LABEL} AS cpu_values",
-        f"points.{MEM_LABEL} AS mem_values",
-    )
-
-
-def concatenate_samples(samples: DataFrame) -> DataFrame:
-    """One row per host and second, listing its containers and their metrics one after another.
-
-    A row is as long as the number of containers that one host can run at once.
-    """
-    sample = f"struct(container_id, {array_of(CONTAINER_METRICS)} AS metrics)"
-    grouped = aggregate(samples, HOST_KEY, f"sort_array(collect_list({sample})) AS samples")
-    return grouped.selectExpr(
-        *HOST_KEY, "samples.container_id AS container_ids", "flatten(samples.metrics) AS metrics"
-    )

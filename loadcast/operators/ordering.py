@@ -53,16 +53,19 @@ class Numbered:
         """Cut all rows into batches; see `complete_batches`."""
         return complete_batches(self.whole(), batch_size)
 
-    def halves_per_group(self, key: str) -> DataFrame:
-        """Split every group on its own. The rows are sorted first by `key`, which is never null.
+    def per_group(self, key: str) -> DataFrame:
+        """Restart the `ordinal` in each group, and add the group's size as `group_rows`.
 
-        The `ordinal` restarts in each group, and `group_rows` is the group's size.
+        The rows are sorted first by `key`, which is never null.
         """
         groups = aggregate(self.rows, [key], "min(ordinal) AS _first", "count(*) AS group_rows")
         groups = materialize(groups)
         joined = join_per_group(self.rows, groups, key, "ordinal", "_first", "group_rows")
-        restarted = joined.selectExpr("* EXCEPT (ordinal, _first)", "ordinal - _first AS ordinal")
-        return split_in_half(restarted, "ordinal", "group_rows")
+        return joined.selectExpr("* EXCEPT (ordinal, _first)", "ordinal - _first AS ordinal")
+
+    def halves_per_group(self, key: str) -> DataFrame:
+        """Split every group on its own; see `per_group`."""
+        return split_in_half(self.per_group(key), "ordinal", "group_rows")
 
     def halves_per_page(self, page_size: int = PAGE_SIZE) -> DataFrame:
         """Add each row's `page`, and split every page on its own."""

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.functions.values import NOT_MEASURED, filled_columns
-from loadcast.operators import features, grouping
+from loadcast.operators import collecting, features
 from loadcast.plans.inputs import Inputs, Source
 from loadcast.schemas import HOST_CPU, NODE_MANAGER
 from loadcast.time_range import DEFAULT_RANGE, TimeRange
@@ -88,10 +88,14 @@ def encode_category(
 
 
 def merge_by_key(
-    spark: SparkSession, source: Source, time_range: TimeRange = DEFAULT_RANGE
+    spark: SparkSession,
+    source: Source,
+    time_range: TimeRange = DEFAULT_RANGE,
+    max_length: int = collecting.MAX_LENGTH,
 ) -> DataFrame:
     """Merge the samples of one host and second into one row, a snapshot of all it was running.
 
-    `metrics` holds the six metrics of each of the `container_ids` in turn; nothing is summed.
+    `metrics` holds the six metrics of each of the `container_ids` in turn; nothing is summed. More
+    than `max_length` samples continue in further rows.
     """
-    return grouping.concatenate_samples(Inputs(spark, source).samples(time_range))
+    return collecting.concatenate_samples(Inputs(spark, source).samples(time_range), max_length)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcast.operators import grouping, ordering
+from loadcast.operators import collecting, ordering
 from loadcast.plans.inputs import Inputs, Source
 from loadcast.schemas import (
     HOST_CPU,
@@ -95,12 +95,16 @@ def page_rows(
 
 
 def group_series(
-    spark: SparkSession, source: Source, time_range: TimeRange = DEFAULT_RANGE
+    spark: SparkSession,
+    source: Source,
+    time_range: TimeRange = DEFAULT_RANGE,
+    max_length: int = collecting.MAX_LENGTH,
 ) -> DataFrame:
     """Split node-manager points into one time-ordered series per hostname, source and day.
 
     Times, CPU use and memory use are three arrays of equal length, ready to plot. Tags are taken as
-    they are, and nulls and repeated points stay.
+    they are, and nulls and repeated points stay. A series of more than `max_length` points
+    continues in further rows.
     """
     points = Inputs(spark, source).points(NODE_MANAGER, time_range, only_wanted=False)
-    return grouping.daily_series(points, NODE_MANAGER.tags)
+    return collecting.daily_series(points, NODE_MANAGER.tags, max_length)
