@@ -28,6 +28,7 @@ from loadcast.schemas import (
     WIDE_SCHEMA,
     fields,
 )
+from loadcast.storage.journal import keep_settings
 from loadcast.storage.versioned import VersionedTable
 from loadcast.storage.workspace import output_folder
 from loadcast.streaming import joins, sinks
@@ -96,6 +97,7 @@ def stream_train_regressor(
     """
     inputs, folder = Inputs(spark, source), output_folder(spark, output_dir)
     start = inputs.model(model_name)
+    keep_settings(folder, model_name=model_name, cutoff=cutoff)
     learner = ContinualLearner(folder, start, schedule)
     partners = inputs.stored_partners(time_range)
     schema = _wide_schema([*SAMPLE_KEY, *start.scaling.inputs], "label")
@@ -118,14 +120,15 @@ def stream_join_host_containers(
     output_dir: str | None = None,
     deliveries: int | None = None,
     max_delay: int = joins.MAX_DELAY,
-    salts: int = 1,
+    salts: int = joins.SALTS,
 ) -> DataFrame:
     """Join the live feeds of containers, host CPU and host memory, whichever arrives first.
 
     Writes `host_containers`, and `unpunctual` with the points that arrived more than `max_delay`
-    seconds from their own time.
+    seconds from their own time. A run resumes only with the `max_delay` and `salts` it began with.
     """
     inputs, folder = Inputs(spark, source), output_folder(spark, output_dir)
+    keep_settings(folder, max_delay=max_delay, salts=salts)
     tables = [NODE_MANAGER.table, HOST_CPU.table, HOST_MEM.table]
     for streams in inputs.each_delivery(tables, folder, deliveries):
         feeds = {table: within(points, time_range) for table, points in zip(tables, streams)}

@@ -31,3 +31,14 @@ class Journal:
         draft.move_to(self._folder / f"{self._number + 1:010d}.json")
         self._number += 1
         self.latest = entry
+
+
+def keep_settings(folder: SharedPath, **settings: int | str) -> None:
+    """Note the settings that a job's stored state depends on, and fail if it began with others."""
+    journal = Journal(folder / "_settings")
+    if journal.latest is None:
+        journal.record(settings)
+    elif journal.latest != settings:
+        raise ValueError(
+            f"the run in {folder} began with {journal.latest} and cannot resume with {settings}"
+        )

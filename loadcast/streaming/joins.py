@@ -13,7 +13,6 @@ from loadcast.operators.grouping import union_all
 from loadcast.schemas import (
     CONTAINER_METRICS,
     HOST_CPU,
-    HOST_KEY,
     HOST_MEM,
     HOST_SAMPLE_COLUMNS,
     NODE_MANAGER,
@@ -24,6 +23,8 @@ from loadcast.time_range import HOUR, TimeRange
 
 # How long before or after its own time a point may arrive and still count as punctual.
 MAX_DELAY = HOUR
+# A host runs several containers at once, so its copies still take less room than their samples.
+SALTS = 4
 
 
 def container_samples(points: DataFrame, *kept: str) -> DataFrame:
@@ -78,24 +79,31 @@ def join_live_feeds(
     cpu: DataFrame,
     mem: DataFrame,
     max_delay: int = MAX_DELAY,
-    salts: int = 1,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Join the punctual points of three streams on time and host, whichever comes first.
 
     The event time is part of the key, so a waiting row is forgotten once no partner can arrive,
     and even the busiest host is spread by time. Only a collector that floods its feed with copies
-    of one sample makes a hot key; more `salts` spread that too, but multiply the host states held.
+    of one sample makes a hot key. Samples are therefore dealt over `salts` tasks, each with a copy
+    of the host state; that number must stay the same for as long as the stream's checkpoint lives.
     """
-    key = ["event_time", *HOST_KEY]
+    if salts < 1:
+        raise ValueError("the join takes at least one salt")
+    key = ["event_time", "host"]
     samples = container_samples(punctual(containers, max_delay), "event_time")
     cpu = cleaning.host_cpu(cleaning.wanted(punctual(cpu, max_delay), HOST_CPU), "event_time")
     mem = cleaning.host_mem(cleaning.wanted(punctual(mem, max_delay), HOST_MEM), "event_time")
-    states = cpu.join(mem, key)
-    if salts > 1:
-        states = states.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
-        samples = samples.selectExpr("*", f"spark_partition_id() % {salts} AS salt")
-        key.append("salt")
-    return states.join(samples, key).selectExpr(*HOST_SAMPLE_COLUMNS)
+    # Whether `time` counts as nullable depends on which feeds are idle in a batch. Kept in the
+    # state, it would change the state's schema, and Spark would then refuse to resume.
+    samples, cpu, mem = (points.drop("time") for points in (samples, cpu, mem))
+    states = cpu.join(mem, key).selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
+    samples = samples.selectExpr("*", f"spark_partition_id() % {salts} AS salt")
+    return (
+        states.join(samples, [*key, "salt"])
+        .selectExpr("*", "unix_seconds(event_time) AS time")
+        .selectExpr(*HOST_SAMPLE_COLUMNS)
+    )
 
 
 def unpunctual(feeds: dict[str, DataFrame], max_delay: int = MAX_DELAY) -> DataFrame:

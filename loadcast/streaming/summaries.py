@@ -10,6 +10,7 @@ from loadcast.operators.scaling import moments
 from loadcast.operators.upkeep import daily_table, keep_greatest
 from loadcast.operators.usage import USES
 from loadcast.schemas import CONTAINER_METRICS
+from loadcast.storage.journal import keep_settings
 from loadcast.storage.paths import SharedPath
 from loadcast.storage.versioned import VersionedTable
 from loadcast.streaming.joins import MAX_DELAY, container_samples, punctual
@@ -30,6 +31,7 @@ class HostWindows:
     def __init__(
         self, folder: SharedPath, seconds: int = WINDOW_SECONDS, max_delay: int = MAX_DELAY
     ) -> None:
+        keep_settings(folder, seconds=seconds, max_delay=max_delay)
         self._folder, self._seconds, self._max_delay = folder, seconds, max_delay
         schema = StructType.fromDDL(self.LAYOUT)
         self.table = daily_table(folder / "host_windows", schema, "window_start")

@@ -85,6 +85,30 @@ def test_rows_wait_for_their_partners_and_unpunctual_ones_are_set_aside(spark, t
     assert rows_of(aside.select("feed", "time", "mem_m3")) == [("host_mem", T0, 60.0)]
 
 
+@pytest.mark.parametrize("first", FEEDS)
+def test_join_resumes_after_a_run_in_which_other_feeds_were_idle(spark, tmp_path, first):
+    waiting = dict(zip(FEEDS, ([sample()], [cpu()], [mem()])))
+    for delivery in ({first: waiting.pop(first)}, waiting):
+        feeds = deliver(tmp_path / "feeds", **delivery)
+        result = stream_join_host_containers(spark, feeds, output_dir=str(tmp_path))
+    assert rows_of(result.select("time", "host")) == [(T0, HOST)]
+
+
+@pytest.mark.parametrize(
+    ("job", "changed"),
+    [
+        (stream_join_host_containers, {"salts": 2 * joins.SALTS}),
+        (stream_host_windows, {"max_delay": DAY}),
+        (stream_train_regressor, {"model_name": "cpu_old"}),
+    ],
+)
+def test_stream_does_not_resume_with_other_settings(spark, small_dir, tmp_path, job, changed):
+    idle = Sources(small_dir, feed_dir=str(tmp_path / "feeds"))
+    job(spark, idle, output_dir=str(tmp_path))
+    with pytest.raises(ValueError, match="cannot resume"):
+        job(spark, idle, output_dir=str(tmp_path), **changed)
+
+
 def test_waiting_rows_are_forgotten_once_no_partner_can_arrive(spark, tmp_path, folder):
     joined = joins.join_live_feeds(*(read_feed(folder / "feeds", table) for table in FEEDS))
     waiting = []
