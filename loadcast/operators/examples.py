@@ -18,7 +18,7 @@ from loadcast.operators.ordering import Numbered, number_sorted, sort_rows
 from loadcast.schemas import CPU_LABEL, FEATURE_CSV_CELLS, FEATURES, LABELS, LEGACY_CSV_CELLS
 from loadcast.sources.csv_files import split_cells
 from loadcast.storage.paths import SharedPath
-from loadcast.storage.workspace import write_table
+from loadcast.storage.workspace import materialize, write_table
 
 EXAMPLE_COLUMNS = (*FEATURES, *LABELS)
 CPU_EXAMPLE_COLUMNS = (*FEATURES, f"{CPU_LABEL} AS label")
@@ -74,10 +74,15 @@ def usable(checked: DataFrame, *columns: str) -> DataFrame:
 
 
 def set_aside(checked: DataFrame, quarantine: SharedPath, *columns: str) -> DataFrame:
-    """Write the lines that did not pass, with where they stand and why; return the `usable`."""
-    rejected = checked.where("reason IS NOT NULL")
+    """Write the lines that did not pass, with where they stand and why; return the `usable`.
+
+    Both come from a stored copy of the outcome, so no line is parsed twice.
+    """
+    kept = dict.fromkeys(["file_name", "line_id", "reason", *columns])
+    stored = materialize(checked.selectExpr(*kept, "if(reason IS NULL, NULL, line) AS line"))
+    rejected = stored.where("reason IS NOT NULL")
     write_table(rejected.selectExpr("file_name", "line_id", "reason", "line"), quarantine)
-    return usable(checked, *columns)
+    return usable(stored, *columns)
 
 
 def numbered_examples(
