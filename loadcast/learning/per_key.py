@@ -73,11 +73,12 @@ def fit_per_key(
     schedule: Schedule = Schedule(),
     history_path: SharedPath | None = None,
 ) -> KeyedModels:
-    """Train on examples split in half within each key. A key needs one full batch for a model."""
+    """Train on examples that are split within each key. A key needs one full batch for a model."""
     network = network or FeedForward(len(features))
     summaries = _summarize_keys(rows, key, features, schedule.sharding.batch_size)
     total, largest = summaries.selectExpr("sum(train_rows)", "max(train_rows)").first()
-    raw = deal(rows, [*features, "label"], total or 0, schedule.sharding, [key], largest)
+    dealt = rows if history_path else rows.where("split = 'train'")
+    raw = deal(dealt, [*features, "label"], total or 0, schedule.sharding, [key], largest)
     if raw.per_model == 1:
         schedule = replace(schedule, epochs_per_sync=schedule.epochs)
 
@@ -97,12 +98,12 @@ def fit_per_key(
 
 
 def _summarize_keys(rows: DataFrame, key: str, features: Sequence[str], least: int) -> DataFrame:
-    values = [f"double({feature})" for feature in features]
+    values = [f"if(split = 'train', double({feature}), NULL)" for feature in features]
     summaries = aggregate(
-        rows.where("split = 'train'"),
+        rows,
         [key],
-        "count(*) AS train_rows",
-        "count(*) + 1 AS largest_split",
+        "count_if(split = 'train') AS train_rows",
+        "max(split_rows) AS largest_split",
         f"{array_of(f'avg({value})' for value in values)} AS means",
         f"{array_of(repeatable(divisor(value)) for value in values)} AS divisors",
     )

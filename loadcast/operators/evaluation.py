@@ -40,6 +40,12 @@ def application_errors(predicted: DataFrame) -> DataFrame:
     return prediction_errors(per_target, ["app_id", "target"])
 
 
+def losses(rows: DataFrame, keys: Sequence[str], predictions: Sequence[str]) -> DataFrame:
+    """Per group: the half mean squared error of each column of predictions, as `<column>_loss`."""
+    errors = (f"avg(pow({column} - label, 2)) / 2 AS {column}_loss" for column in predictions)
+    return aggregate(rows, keys, *errors)
+
+
 def mean_guess(rows: DataFrame, keys: Sequence[str] = (), *measures: str) -> DataFrame:
     """Per group: the size of both splits, and the test loss of guessing the mean train label."""
     train, test = (f"if(split = '{split}', label, NULL)" for split in ("train", "test"))

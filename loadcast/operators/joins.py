@@ -14,13 +14,24 @@ from pyspark.sql import DataFrame
 from loadcast.functions.hints import evaluated_once
 from loadcast.functions.values import filled_columns
 from loadcast.operators.cleaning import Telemetry
-from loadcast.operators.grouping import union_all
-from loadcast.operators.skew import HotKeys, hot_keys, skew_safe_join, unmatched, with_origin
+from loadcast.operators.grouping import aggregate, union_all
+from loadcast.operators.skew import (
+    NO_HOT_KEYS,
+    HotKeys,
+    hot_keys,
+    skew_safe_join,
+    unmatched,
+    with_origin,
+)
 from loadcast.schemas import CLUSTER_METRICS, HOST_KEY, JVM_METRICS, WIDE_COLUMNS
+from loadcast.storage.workspace import materialize
 
 JOB_KEY = ("app_id",)
 JVM_KEY = ("time", "app_id")
 
+# How many seconds the clocks of two collectors on one host may differ.
+CLOCK_TOLERANCE = 2
+
 
 def host_states(cpu: DataFrame, mem: DataFrame, how: str = "inner") -> DataFrame:
     """Pair each host's CPU and memory points of the same second."""
@@ -96,6 +107,43 @@ def wide_rows_of_all_sources(telemetry: Telemetry, cluster: DataFrame, jvm: Data
     return joined.selectExpr(*WIDE_COLUMNS, *CLUSTER_METRICS, *JVM_METRICS)
 
 
+def wide_rows_with_nearest_state(telemetry: Telemetry, tolerance: int) -> DataFrame:
+    """The training table with each sample's nearest host state, and its `clock_offset` from that.
+
+    The host points are moved to the seconds of the samples that they serve. The far more numerous
+    samples thus go through the same two joins on equal keys as in `wide_rows`.
+    """
+    sampled = telemetry.samples.selectExpr(*HOST_KEY).distinct()
+    offsets = clock_offsets(telemetry.cpu, telemetry.mem, tolerance).join(sampled, list(HOST_KEY))
+    moves = materialize(offsets.selectExpr("time - clock_offset AS time", "host", "clock_offset"))
+
+    def moved(points: DataFrame) -> DataFrame:
+        copies = skew_safe_join(points, moves, HOST_KEY, hot_right=NO_HOT_KEYS)
+        return materialize(copies.selectExpr("* EXCEPT (time)", "time + clock_offset AS time"))
+
+    cpu, mem = moved(telemetry.cpu), moved(telemetry.mem).drop("clock_offset")
+    return wide_rows(telemetry._replace(cpu=cpu, mem=mem), "clock_offset")
+
+
+def clock_offsets(cpu: DataFrame, mem: DataFrame, tolerance: int) -> DataFrame:
+    """Each host's seconds within `tolerance` of a state, and how far after the nearest they lie.
+
+    That is their `clock_offset`. Of two states that are equally near, the earlier counts.
+    """
+    if tolerance < 0:
+        raise ValueError("the tolerance cannot be negative")
+    reports = union_all(
+        [cpu.selectExpr(*HOST_KEY, "true AS in_cpu"), mem.selectExpr(*HOST_KEY, "true AS in_mem")]
+    )
+    states = aggregate(reports, HOST_KEY, "any(in_cpu) AND any(in_mem) AS complete")
+    shifts = f"explode(sequence(-{tolerance}, {tolerance})) AS shift"
+    return aggregate(
+        states.where("complete").selectExpr("*", shifts),
+        ["time + shift AS time", "host"],
+        "min_by(shift, 2 * abs(shift) - int(shift > 0)) AS clock_offset",
+    )
+
+
 def _join_all(telemetry: Telemetry, how: str, hot: HotKeys) -> DataFrame:
     samples, cpu, mem, jobs = telemetry
     hot_jobs = hot_keys(jobs.where("app_id IS NOT NULL"), JOB_KEY)

@@ -67,6 +67,14 @@ class Numbered:
         """Split every group on its own; see `per_group`."""
         return split_in_half(self.per_group(key), "ordinal", "group_rows")
 
+    def rolling_splits(self, key: str, step: int) -> DataFrame:
+        """Make every group a test split, and also the train split of the `key` one `step` later."""
+        rows = self.per_group(key).withColumnsRenamed(
+            {"ordinal": "position", "group_rows": "split_rows"}
+        )
+        roles = f"stack(2, 'test', {key}, 'train', {key} + {step}) AS (split, {key})"
+        return rows.selectExpr(f"* EXCEPT ({key})", roles)
+
     def halves_per_page(self, page_size: int = PAGE_SIZE) -> DataFrame:
         """Add each row's `page`, and split every page on its own."""
         paged = self.rows.selectExpr("*", f"ordinal div {page_size} AS page")

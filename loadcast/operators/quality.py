@@ -11,16 +11,13 @@ from loadcast.functions.times import period_start
 from loadcast.functions.values import array_of, is_measured, measured, text_literal
 from loadcast.operators.cleaning import Telemetry
 from loadcast.operators.grouping import aggregate, union_all
-from loadcast.operators.joins import JOB_KEY
+from loadcast.operators.joins import CLOCK_TOLERANCE, JOB_KEY, clock_offsets
 from loadcast.operators.scaling import deviation
 from loadcast.operators.skew import NO_HOT_KEYS, skew_safe_join
 from loadcast.schemas import CPU_LABEL, HOST_KEY
 from loadcast.storage.workspace import small_table
 from loadcast.time_range import DAY
 
-# How many seconds two collectors' clocks may differ for a miss to count as a clock offset.
-CLOCK_TOLERANCE = 2
-
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table, as `stage` and `n_rows`."""
@@ -95,31 +92,43 @@ def join_outcomes(telemetry: Telemetry, tolerance: int = CLOCK_TOLERANCE) -> Dat
     )"""
     outcome = """CASE
         WHEN host IS NULL THEN 'no_host'
-        WHEN job_outcome = 'bad_id' OR on_time THEN job_outcome
-        WHEN on_time IS NULL THEN 'no_host_state'
+        WHEN job_outcome = 'bad_id' OR clock_offset = 0 THEN job_outcome
+        WHEN clock_offset IS NULL THEN 'no_host_state'
         ELSE 'clock_offset'
     END"""
     explained = (
         aggregate(samples, HOST_KEY, f"{by_job} AS by_job")
-        .join(_seconds_near_a_state(telemetry, tolerance), list(HOST_KEY), "left")
-        .selectExpr("host", "on_time", "explode(by_job) AS (job_outcome, n_samples)")
+        .join(clock_offsets(telemetry.cpu, telemetry.mem, tolerance), list(HOST_KEY), "left")
+        .selectExpr("host", "clock_offset", "explode(by_job) AS (job_outcome, n_samples)")
         .where("n_samples > 0")
     )
     return aggregate(explained, ["host", f"{outcome} AS outcome"], "sum(n_samples) AS n_samples")
 
 
-def _seconds_near_a_state(telemetry: Telemetry, tolerance: int) -> DataFrame:
-    """Each host's seconds within `tolerance` of a state; `on_time` marks the state's own."""
+def silences(feeds: Mapping[str, DataFrame], max_silence: int, until: int) -> DataFrame:
+    """One row per feed, host and report after which none came for over `max_silence` seconds.
+
+    No such gap fits inside a period of that length. So only each period's first and last time are
+    shuffled and compared, however many points a host sends. The last silence lasts `until` a time.
+    """
+    if max_silence < 1:
+        raise ValueError("max_silence is at least one second")
     reports = union_all(
-        [
-            telemetry.cpu.selectExpr(*HOST_KEY, "true AS from_cpu"),
-            telemetry.mem.selectExpr(*HOST_KEY, "true AS from_mem"),
-        ]
+        points.where("host IS NOT NULL").selectExpr(f"{text_literal(feed)} AS feed", *HOST_KEY)
+        for feed, points in feeds.items()
+    )
+    periods = aggregate(
+        reports,
+        ["feed", "host", period_start("time", max_silence)],
+        "min(time) AS first_time",
+        "max(time) AS last_time",
+    )
+    following = "lead(first_time) OVER (PARTITION BY feed, host ORDER BY first_time)"
+    return (
+        periods.selectExpr("feed", "host", "last_time", f"{following} AS next_time")
+        .selectExpr("*", f"coalesce(next_time, {until}) - last_time AS silent_seconds")
+        .where(f"silent_seconds > {max_silence}")
     )
-    states = aggregate(reports, HOST_KEY, "any(from_cpu) AND any(from_mem) AS complete")
-    shifts = f"explode(sequence(-{tolerance}, {tolerance})) AS shift"
-    shifted = states.where("complete").selectExpr("*", shifts)
-    return aggregate(shifted, ["time + shift AS time", "host"], "any(shift = 0) AS on_time")
 
 
 def missing_values(points: DataFrame, metrics: Sequence[str]) -> DataFrame:

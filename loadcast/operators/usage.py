@@ -11,11 +11,12 @@ from loadcast.functions.times import period_start
 from loadcast.functions.values import array_of, measured
 from loadcast.operators.grouping import aggregate
 from loadcast.operators.joins import with_jobs
-from loadcast.schemas import CPU_LABEL, JOB_COLUMNS, LABELS, MEM_LABEL
+from loadcast.schemas import CPU_LABEL, GRANT_COLUMNS, JOB_COLUMNS, LABELS, MEM_LABEL
 from loadcast.time_range import HOUR
 
 # The short name that each kind of use has in result columns, and its measured value.
 USES = {"cpu_pct": measured(CPU_LABEL), "mem_mb": measured(MEM_LABEL)}
+PCT_PER_CORE = 100
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
@@ -99,6 +100,39 @@ def job_usage_quantiles(samples: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
+def fitting_grants(
+    samples: DataFrame, jobs: DataFrame, headroom_pct: int, mem_step_mb: int
+) -> DataFrame:
+    """One row per job and size of grant: its containers' peak use, and the least grant above it.
+
+    Samples are reduced to one row per application and grant before they meet the job history.
+    """
+    if headroom_pct < 0 or mem_step_mb < 1:
+        raise ValueError("headroom_pct is at least 0 and mem_step_mb at least 1")
+
+    def steps(peak: str, step: int) -> str:
+        needed = f"ceil({peak} * {100 + headroom_pct} / {100 * step})"
+        return f"if({peak} IS NULL, NULL, greatest(1, {needed}))"
+
+    per_application = aggregate(
+        samples,
+        ["app_id", *GRANT_COLUMNS],
+        "count(DISTINCT container_id) AS n_containers",
+        *(f"max({value}) AS peak_{use}" for use, value in USES.items()),
+    )
+    per_job = aggregate(
+        per_application.join(jobs.select("app_id", "job_id").distinct(), "app_id"),
+        ["job_id", *GRANT_COLUMNS],
+        "sum(n_containers) AS n_containers",
+        *(f"max(peak_{use}) AS peak_{use}" for use in USES),
+    )
+    return per_job.selectExpr(
+        "*",
+        f"{steps('peak_cpu_pct', PCT_PER_CORE)} AS recommended_vcores",
+        f"try_multiply({steps('peak_mem_mb', mem_step_mb)}, {mem_step_mb}) AS recommended_mem_mb",
+    )
+
+
 def hourly_activity(samples: DataFrame) -> DataFrame:
     """One row per hour, with the estimated numbers of distinct containers, applications and hosts.
 

@@ -109,6 +109,13 @@ class Inputs:
             self.jobs(),
         )
 
+    def telemetry_around(self, time_range: TimeRange, seconds: int) -> cleaning.Telemetry:
+        """Like `telemetry`, with the host points up to so many seconds outside the range too."""
+        around = time_range.widened(seconds)
+        return cleaning.Telemetry(
+            self.samples(time_range), self.host_cpu(around), self.host_mem(around), self.jobs()
+        )
+
     def arrivals(self, time_range: TimeRange | None) -> cleaning.Telemetry:
         """Like `telemetry`, with the time at which each row was received."""
         if self.sources.metric_store or self.sources.job_database:

@@ -1,23 +1,28 @@
-"""Training many independent CPU models at once: per page, per host and per exported file."""
+"""Training many independent CPU models at once: per page, host, day and exported file."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadcast.functions.times import period_start
 from loadcast.learning.averaging import Schedule
+from loadcast.learning.network import FeedForward
 from loadcast.learning.per_key import fit_per_key
 from loadcast.learning.sequential import SequentialRun
 from loadcast.learning.shards import Sharding
 from loadcast.operators import evaluation, examples, features
 from loadcast.operators.ordering import PAGE_SIZE
-from loadcast.plans.inputs import UNTRAINED_CPU_MODEL, Inputs, Source
-from loadcast.schemas import CPU_LABEL, FEATURES
+from loadcast.plans.inputs import LIVE_CPU_MODEL, UNTRAINED_CPU_MODEL, Inputs, Source
+from loadcast.schemas import CPU_LABEL, FEATURES, SAMPLE_KEY
 from loadcast.storage.workspace import model_folder, output_folder, write_table
-from loadcast.time_range import DEFAULT_RANGE, TimeRange
+from loadcast.time_range import DAY, DEFAULT_RANGE, TimeRange
 
 # The train half of a page is one shard, so its model is trained without any averaging.
 PAGE_SCHEDULE = Schedule(sharding=Sharding(shard_rows=PAGE_SIZE // 2))
 
+# Dropout pulls so narrow a network toward zero, which would be held against retraining.
+NIGHTLY_NETWORK = FeedForward(len(FEATURES), dropout=())
+
 
 def train_per_page(
     spark: SparkSession,
@@ -69,6 +74,33 @@ def train_per_group(
     return scored.selectExpr(*keys, "group_rows div 2 AS train_rows", "label", "prediction")
 
 
+def backtest_daily_retraining(
+    spark: SparkSession,
+    source: Source,
+    time_range: TimeRange = DEFAULT_RANGE,
+    schedule: Schedule = Schedule(),
+    network: FeedForward = NIGHTLY_NETWORK,
+    model_name: str = LIVE_CPU_MODEL,
+) -> DataFrame:
+    """Judge on each day a model trained on the day before, to see whether nightly retraining pays.
+
+    One row per day with labelled samples. `retrained_loss` stands beside the `saved_loss` of a
+    saved model, whose target is the label, and the loss of guessing the mean of the day before. It
+    is null if that day had less than a batch of rows. The models of all days train side by side.
+    """
+    inputs, day = Inputs(spark, source), "day_start"
+    saved = inputs.model(model_name)
+    needed = [*FEATURES, *saved.scaling.inputs]
+    rows = features.labelled(inputs.wide_rows(time_range, needed), saved.target)
+    dated = rows.selectExpr("*", f"{period_start('time', DAY)} AS {day}")
+    numbered = features.in_time_order(dated, needed, [day, *SAMPLE_KEY])
+    splits = numbered.rolling_splits(day, DAY).where(f"{day} <= {time_range.last_second}")
+    nightly = fit_per_key(splits, day, FEATURES, network, schedule)
+    scored = nightly.transform(splits.where("split = 'test'"), "retrained")
+    losses = evaluation.losses(saved.transform(scored, "saved"), [day], ["saved", "retrained"])
+    return evaluation.mean_guess(splits, [day]).join(losses, day)
+
+
 def training_history(
     spark: SparkSession, source: Source, model_name: str = UNTRAINED_CPU_MODEL, epochs: int = 50
 ) -> DataFrame:

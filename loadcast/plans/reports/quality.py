@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.operators import quality
-from loadcast.operators.cleaning import within
 from loadcast.operators.grouping import union_all
+from loadcast.operators.joins import CLOCK_TOLERANCE
 from loadcast.plans.inputs import Inputs, Source
 from loadcast.schemas import (
     CONTAINER_METRICS,
@@ -50,9 +50,24 @@ def join_loss_by_host(
     `bad_id`, `clock_offset` (its host has a state within two seconds, but not at its time),
     `no_host_state`, `no_history` and `joined`.
     """
-    # A host state just outside the range can still be near a sample inside it.
-    around = Inputs(spark, source).telemetry(time_range.widened(quality.CLOCK_TOLERANCE))
-    return quality.join_outcomes(around._replace(samples=within(around.samples, time_range)))
+    telemetry = Inputs(spark, source).telemetry_around(time_range, CLOCK_TOLERANCE)
+    return quality.join_outcomes(telemetry)
+
+
+def collection_gaps(
+    spark: SparkSession,
+    source: Source,
+    time_range: TimeRange = DEFAULT_RANGE,
+    max_silence: int = 300,
+) -> DataFrame:
+    """Find when a host's CPU or memory collector fell silent, which costs its samples their state.
+
+    One row per `feed`, host and silence of more than `max_silence` seconds, from the report at
+    `last_time` to that at `next_time`. The latter is null if the range ends first.
+    """
+    inputs = Inputs(spark, source)
+    feeds = {feed.table: inputs.points(feed, time_range) for feed in (HOST_CPU, HOST_MEM)}
+    return quality.silences(feeds, max_silence, until=time_range.last_second)
 
 
 def missing_metric_profile(

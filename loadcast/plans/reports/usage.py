@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.operators import usage
 from loadcast.plans.inputs import Inputs, Source
+from loadcast.schemas import GRANT_COLUMNS
 from loadcast.time_range import DEFAULT_RANGE, TimeRange
 
 
@@ -46,6 +47,24 @@ def approx_usage_quantiles(
     return usage.job_usage_quantiles(inputs.samples(time_range), inputs.jobs())
 
 
+def recommend_container_sizes(
+    spark: SparkSession,
+    source: Source,
+    time_range: TimeRange = DEFAULT_RANGE,
+    headroom_pct: int = 10,
+    mem_step_mb: int = 512,
+) -> DataFrame:
+    """Recommend for every job the cores and memory that would have held its busiest container.
+
+    One row per job and size that its containers were granted. The recommendation is their measured
+    peak plus `headroom_pct` percent, rounded up to whole cores and to steps of `mem_step_mb`, and
+    null where nothing was measured. Below the grant it frees room; above, the job ran short.
+    """
+    inputs = Inputs(spark, source)
+    samples = inputs.samples(time_range, *GRANT_COLUMNS)
+    return usage.fitting_grants(samples, inputs.jobs(), headroom_pct, mem_step_mb)
+
+
 def approx_active_containers(
     spark: SparkSession, source: Source, time_range: TimeRange | None = None
 ) -> DataFrame:

@@ -40,6 +40,24 @@ def wide_table_keep_unmatched(
     return joins.wide_rows_with_gaps(Inputs(spark, source).telemetry(time_range))
 
 
+def wide_table_nearest_state(
+    spark: SparkSession,
+    source: Source,
+    time_range: TimeRange = DEFAULT_RANGE,
+    output_dir: str | None = None,
+    tolerance: int = joins.CLOCK_TOLERANCE,
+) -> DataFrame:
+    """Build the training table without losing the samples whose clock is slightly off their host's.
+
+    A sample gets its host's nearest state within `tolerance` seconds, the earlier of two that are
+    equally near. `clock_offset` is the sample's time less the state's, and the rows in which it is
+    0 are those of `wide_table`. Writes `wide_table_nearest_state`.
+    """
+    telemetry = Inputs(spark, source).telemetry_around(time_range, tolerance)
+    rows = joins.wide_rows_with_nearest_state(telemetry, tolerance)
+    return write_table(rows, output_folder(spark, output_dir) / "wide_table_nearest_state")
+
+
 def wide_table_all_sources(
     spark: SparkSession,
     source: Source,

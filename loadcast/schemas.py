@@ -25,6 +25,8 @@ CPU_METRICS = ("cpu_m7", "cpu_m8", "cpu_m13", "cpu_m14")
 MEM_METRICS = ("mem_m3",)
 # A container's heap in use, milli-cores, CPU use, CPU spread, memory use and memory spread.
 CONTAINER_METRICS = ("nm_m39", "nm_m44", "cpu_avg_pct", "nm_m57", "mem_avg_mb", "nm_m64")
+# The cores and the memory that a container was granted.
+GRANT_COLUMNS = ("vcore_limit", "mem_limit_mb")
 # The scheduler's launch delay and its number of active hosts.
 CLUSTER_METRICS = ("rm_m32", "rm_m42")
 # Memory and garbage-collection gauges of a Spark application's JVM.
@@ -107,7 +109,7 @@ NODE_MANAGER = Measurement(
     series="nodemanager",
     database="graphite",
     tags=("hostname", "source"),
-    metrics=(*CONTAINER_METRICS, "vcore_limit", "mem_limit_mb"),
+    metrics=(*CONTAINER_METRICS, *GRANT_COLUMNS),
     wanted={"source": "container"},
 )
 RESOURCE_MANAGER = Measurement(

@@ -9,11 +9,15 @@ from pyspark.errors import PySparkException
 from loadcast.operators import evaluation, features, quality, scaling
 from loadcast.plans.examples.features import features_from_metrics
 from loadcast.plans.examples.scaling import scale_by_stddev
+from loadcast.plans.reports.quality import collection_gaps
+from loadcast.plans.reports.usage import recommend_container_sizes
 from loadcast.plans.tables.joins import join_cpu_mem, join_left
+from loadcast.plans.tables.wide import wide_table_nearest_state
 from loadcast.schemas import LABELS
 from loadcast.storage.workspace import small_table
+from loadcast.time_range import TimeRange
 from tests.comparison import rows_of
-from tests.tables import T0, cpu, csv_file, csv_line, mem
+from tests.tables import T0, cpu, csv_file, csv_line, job, mem, sample
 
 
 def test_repeated_keys_multiply_and_null_keys_match_nothing(spark, make_tables):
@@ -25,6 +29,38 @@ def test_repeated_keys_multiply_and_null_keys_match_nothing(spark, make_tables):
     assert join_left(spark, tables).where("mem_m3 IS NULL").count() == 2
 
 
+def test_sample_gets_the_nearest_complete_state_and_the_earlier_of_two(spark, make_tables):
+    states = (T0, T0 + 4)
+    tables = make_tables(
+        nodemanager=[sample(T0 + second) for second in range(8)],
+        host_cpu=[*map(cpu, states), cpu(T0 + 1)],
+        host_mem=[mem(time, mem_m3=float(time - T0)) for time in states],
+        jobs_history=[job(1)],
+    )
+    rows = wide_table_nearest_state(spark, tables, TimeRange.between_seconds(T0, T0 + 60))
+    found = rows_of(rows.selectExpr(f"time - {T0}", "mem_m3", "clock_offset"))
+    assert found == [(1, 0, 1), (2, 0, 2), (3, 4, -1), (4, 4, 0), (5, 4, 1), (6, 4, 2)]
+
+
+def test_only_a_silence_beyond_the_limit_is_a_gap_and_the_last_one_is_open(spark, make_tables):
+    tables = make_tables(host_mem=[mem(T0 + second) for second in (1, 1, 299, 599, 900, 901)])
+    gaps = collection_gaps(spark, tables, TimeRange.between_seconds(T0, T0 + 2001))
+    found = rows_of(gaps.select("last_time", "next_time", "silent_seconds"))
+    assert found == [(T0 + 599, T0 + 900, 301), (T0 + 901, None, 1099)]
+
+
+def test_recommended_size_covers_the_peak_and_is_null_without_one(spark, make_tables):
+    uses = [(4096.0, 95.0, 900.0), (4096.0, 20.0, 940.0), (512.0, 0.0, -1.0), (None, None, 0.0)]
+    tables = make_tables(
+        nodemanager=[sample(mem_limit_mb=g, cpu_avg_pct=c, mem_avg_mb=m) for g, c, m in uses],
+        jobs_history=[job(1), job(2)],
+    )
+    sizes = recommend_container_sizes(spark, tables).select(
+        "mem_limit_mb", "n_containers", "recommended_vcores", "recommended_mem_mb"
+    )
+    assert rows_of(sizes) == [(None, 1, None, 512), (512, 1, 1, None), (4096, 1, 2, 1536)]
+
+
 def test_unknown_names_get_a_code_of_their_own_or_fail_on_request(spark):
     rows = small_table(spark, [("known",), ("Known",), (None,)], "user_name string")
     assert rows_of(features.encode(rows, {"known": 1})) == [(None, -1), ("Known", -1), ("known", 1)]

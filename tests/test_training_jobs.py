@@ -9,18 +9,19 @@ import pytest
 from loadcast import Sources
 from loadcast.learning.averaging import Schedule
 from loadcast.learning.descent import Optimizer
-from loadcast.learning.fitting import NoExamplesError
+from loadcast.learning.fitting import NoExamplesError, training_set
 from loadcast.learning.forecaster import with_recent_points
 from loadcast.learning.model import load_models
 from loadcast.learning.network import FeedForward
 from loadcast.learning.resumable import stored_history
+from loadcast.operators.features import in_time_order
 from loadcast.plans import all_jobs
 from loadcast.plans.examples.features import features_from_metrics
 from loadcast.plans.models import experiments, grouped, scoring, training
 from loadcast.schemas import FEATURES, LABELS
 from loadcast.storage.paths import SharedPath
 from loadcast.storage.workspace import small_table
-from loadcast.time_range import DEFAULT_CUTOFF
+from loadcast.time_range import DAY, DEFAULT_CUTOFF
 from tests.comparison import expected, rows_of
 from tests.textbook import TextbookNetwork
 
@@ -175,6 +176,46 @@ def test_retrained_models_predict_later_applications(wide, default_run):
         assert error_ratio(weighted.mean_predicted, weighted.mean_actual, guess) < 0.8
 
 
+@pytest.fixture(scope="module")
+def backtest(spark, built_dir) -> dict:
+    result = grouped.backtest_daily_retraining(spark, built_dir)
+    return {row.day_start: row for row in result.collect()}
+
+
+def by_day(rows: pd.DataFrame) -> dict[int, pd.DataFrame]:
+    return dict(list(rows.groupby(rows.time // DAY * DAY)))
+
+
+def test_backtest_pairs_each_day_with_the_one_before(built_dir, backtest):
+    scored = expected(built_dir, "predict_utilization").to_pandas().query("cpu_avg_pct != -1")
+    days = by_day(scored)
+    assert backtest.keys() == days.keys()
+    for day, row in backtest.items():
+        test, train = days[day], days.get(day - DAY, scored[:0])
+        assert (row.train_rows, row.test_rows) == (len(train), len(test))
+        saved_error = np.mean((test.predicted_cpu_pct - test.cpu_avg_pct) ** 2)
+        assert row.saved_loss == pytest.approx(saved_error / 2)
+        assert (row.retrained_loss is None) == (len(train) < 10)
+
+
+def test_backtest_gives_the_loss_of_a_model_trained_on_one_day_alone(spark, wide, backtest):
+    days = by_day(labelled(wide))
+    train, test = days[DEFAULT_CUTOFF - DAY], days[DEFAULT_CUTOFF]
+    rows = in_time_order(spark.createDataFrame(train[[*ORDER, *FEATURES]]), FEATURES).whole()
+    with training_set(rows, FEATURES) as data:
+        model = data.fit("alone", "cpu_avg_pct", grouped.NIGHTLY_NETWORK)
+    inputs = test[list(FEATURES)].to_numpy(float) / model.scaling.divisors
+    loss = TextbookNetwork(model.layers).loss(inputs, test.label.to_numpy())
+    assert backtest[DEFAULT_CUTOFF].retrained_loss == pytest.approx(loss)
+
+
+def test_nightly_model_beats_the_mean_on_days_without_new_jobs(wide, backtest):
+    jobs = {day: set(rows.job_id) for day, rows in by_day(labelled(wide)).items()}
+    familiar = [row for day, row in backtest.items() if jobs[day] <= jobs.get(day - DAY, set())]
+    assert len(familiar) >= 2
+    assert all(row.retrained_loss < 0.8 * row.mean_guess_loss for row in familiar)
+
+
 def test_per_host(wide, default_run):
     result, output = default_run("train_per_group")
     trained, ratios = set(), []
