@@ -8,8 +8,8 @@ from collections.abc import Iterable
 # What a model sees in place of a metric that was not measured.
 NOT_MEASURED = -1.0
 
-# Spark's casts also take `NaN`, `1f` and hexadecimal, so text is matched against these first.
-DECIMAL_TEXT = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# Spark's casts also take `NaN`, `1f` and hexadecimal, so text is checked against these first.
+DECIMAL_CHARACTERS = "0123456789.+-eE "
 INTEGER_TEXT = r"\A *+[+-]?+[0-9]++ *+\z"
 
 # CPU use, in percent of one core, from which a container's load is medium and heavy.
@@ -60,7 +60,9 @@ def truncated(value: str) -> str:
 
 def parse_number(text: str) -> str:
     """The finite decimal that the text spells, spaces around it allowed; otherwise null."""
-    number = f"try_cast(regexp_extract({text}, r'{DECIMAL_TEXT}', 0) AS DOUBLE)"
+    # A cast that fails costs an exception in the JVM, so empty cells and names never reach it.
+    plausible = f"{text} != '' AND trim(LEADING '{DECIMAL_CHARACTERS}' FROM {text}) = ''"
+    number = f"try_cast(if({plausible}, {text}, NULL) AS DOUBLE)"
     # Zero times an exponent that overflowed to infinity is NaN, which `nanvl` turns into null.
     return f"nanvl({number} + 0 * {number}, NULL)"
 

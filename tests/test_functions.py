@@ -1,5 +1,7 @@
 import math
+import re
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -92,6 +94,13 @@ def test_numbers_are_finite_decimals_and_nothing_else(spark, configure, ansi):
     check(spark, values.parse_integer("x"), {" -7": -7, "7.0": None, "9" * 19: None})
 
 
+def test_every_short_text_of_number_characters_is_read_by_the_decimal_grammar(spark):
+    decimal = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
+    texts = ("".join(text) for size in range(6) for text in product("1.+-e ", repeat=size))
+    numbers = {text: float(text) if decimal.fullmatch(text) else None for text in texts}
+    check(spark, values.parse_number("x"), numbers)
+
+
 @few_examples
 @given(st.lists(st.floats(allow_nan=False), min_size=20), st.lists(st.text(), min_size=20))
 def test_literals_are_exact(spark, numbers, texts):

@@ -37,7 +37,9 @@ AS_ON_A_CLUSTER = {
 
 @pytest.fixture
 def plan_of(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    configure(
+        {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "1000"}
+    )
 
     def explain(rows) -> str:
         capsys.readouterr()
@@ -62,6 +64,9 @@ def test_scoring_stays_in_the_jvm_and_needs_no_shuffle(spark, small_dir, plan_of
     plan = plan_of(predict_targets(wide, models))
     assert "Python" not in plan
     assert plan.count("Exchange") == plan_of(wide).count("Exchange")
+    # No layer carries the star of a step that is fused into one long method with its neighbours.
+    steps = [line.split("Project")[0] for line in plan.splitlines() if "greatest" in line]
+    assert len(steps) == 6 and "*" not in "".join(steps)
 
 
 @pytest.mark.parametrize(
