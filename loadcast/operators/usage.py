@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from loadcast.functions.times import period_start
 from loadcast.functions.values import array_of, measured
 from loadcast.operators.grouping import aggregate
-from loadcast.operators.joins import with_jobs
 from loadcast.schemas import CPU_LABEL, GRANT_COLUMNS, JOB_COLUMNS, LABELS, MEM_LABEL
 from loadcast.time_range import HOUR
 
@@ -19,8 +18,8 @@ USES = {"cpu_pct": measured(CPU_LABEL), "mem_mb": measured(MEM_LABEL)}
 PCT_PER_CORE = 100
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 1000
+# A quantile is exact up to so many values; beyond, its rank is off by about 0.1 percent at most.
+QUANTILE_SKETCH_SIZE = 4000
 # A distinct count is exact up to 2 ** 14 values, and has a standard error of 0.8 percent beyond.
 SKETCH_BITS = 14
 
@@ -81,21 +80,24 @@ def hourly_host_load(samples: DataFrame, cpu: DataFrame, mem: DataFrame) -> Data
 
 
 def job_usage_quantiles(samples: DataFrame, jobs: DataFrame) -> DataFrame:
-    """One row per job and metric, with estimated quantiles over all the job's executions."""
-    shares = array_of(f"{share}D" for share in QUANTILES.values())
-    entries = array_of(
-        f"struct('{label}' AS metric, count({measured(label)}) AS n_values,"
-        f" percentile_approx({measured(label)}, {shares}, {QUANTILE_ACCURACY}) AS quantiles)"
-        for label in LABELS
+    """One row per job and metric, with estimated quantiles over all the job's executions.
+
+    Each application is sketched where its samples are read, and only sketches meet the history.
+    """
+    per_application = aggregate(
+        samples,
+        ["app_id"],
+        *(f"kll_sketch_agg_double({measured(x)}, {QUANTILE_SKETCH_SIZE}) AS {x}" for x in LABELS),
     )
-    of_jobs = with_jobs(samples, jobs.select("app_id", "job_id").distinct())
+    sketches = _with_job_ids(per_application, jobs).unpivot("job_id", LABELS, "metric", "sketch")
+    merged = f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch"
     return (
-        aggregate(of_jobs, ["job_id"], f"{entries} AS entries")
-        .selectExpr("job_id", "inline(entries)")
+        aggregate(sketches, ["job_id", "metric"], merged)
+        .selectExpr("*", "kll_sketch_get_n_double(sketch) AS n_values")
         .where("n_values > 0")
         .selectExpr(
-            "* EXCEPT (quantiles)",
-            *(f"quantiles[{index}] AS {name}" for index, name in enumerate(QUANTILES)),
+            "* EXCEPT (sketch)",
+            *(f"kll_sketch_get_quantile_double(sketch, {q}D) AS {p}" for p, q in QUANTILES.items()),
         )
     )
 
@@ -121,7 +123,7 @@ def fitting_grants(
         *(f"max({value}) AS peak_{use}" for use, value in USES.items()),
     )
     per_job = aggregate(
-        per_application.join(jobs.select("app_id", "job_id").distinct(), "app_id"),
+        _with_job_ids(per_application, jobs),
         ["job_id", *GRANT_COLUMNS],
         "sum(n_containers) AS n_containers",
         *(f"max(peak_{use}) AS peak_{use}" for use in USES),
@@ -145,3 +147,8 @@ def hourly_activity(samples: DataFrame) -> DataFrame:
         for name, column in counted.items()
     )
     return aggregate(samples, [_HOUR_START], "count(*) AS n_samples", *estimates)
+
+
+def _with_job_ids(per_application: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Give each row once to every job that the history lists for its application."""
+    return per_application.join(jobs.select("app_id", "job_id").distinct(), "app_id")

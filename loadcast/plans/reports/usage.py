@@ -40,8 +40,8 @@ def approx_usage_quantiles(
 ) -> DataFrame:
     """Estimate typical and high container CPU and memory use for every job, to size its grants.
 
-    One row per job and metric. `p50`, `p90` and `p99` are values that occurred, within 0.1 percent
-    of the exact rank.
+    One row per job and metric. `p50`, `p90` and `p99` are values that occurred, within about 0.1
+    percent of the exact rank.
     """
     inputs = Inputs(spark, source)
     return usage.job_usage_quantiles(inputs.samples(time_range), inputs.jobs())

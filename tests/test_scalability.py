@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcast.learning.model import load_models, predict_targets
-from loadcast.operators import features, joins, quality, skew, usage
+from loadcast.operators import features, joins, quality, skew
 from loadcast.operators.cleaning import Telemetry
 from loadcast.operators.grouping import aggregate, union_all
 from loadcast.plans import all_jobs
@@ -64,9 +64,15 @@ def test_scoring_stays_in_the_jvm_and_needs_no_shuffle(spark, small_dir, plan_of
     plan = plan_of(predict_targets(wide, models))
     assert "Python" not in plan
     assert plan.count("Exchange") == plan_of(wide).count("Exchange")
-    # No layer carries the star of a step that is fused into one long method with its neighbours.
-    steps = [line.split("Project")[0] for line in plan.splitlines() if "greatest" in line]
-    assert len(steps) == 6 and "*" not in "".join(steps)
+
+
+def test_layers_are_not_fused_into_one_long_method(spark, small_dir, configure, plan_of):
+    # Only without adaptive execution does a plan mark its fused steps, by a star, before it runs.
+    configure({"spark.sql.adaptive.enabled": "false"})
+    inputs = Inputs(spark, small_dir)
+    plan = plan_of(inputs.model("cpu_live").transform(inputs.wide_rows(DEFAULT_RANGE)))
+    marks = [line.split("Project")[0] for line in plan.splitlines() if "greatest" in line]
+    assert marks and "*(" in plan and "*(" not in "".join(marks)
 
 
 @pytest.mark.parametrize(
@@ -136,7 +142,6 @@ def with_all_sources(telemetry: Telemetry):
         (quality.join_outcomes, 1),
         (quality.count_join_stages, 1),
         (lambda tables: joins.wide_rows(tables).groupBy("app_id").sum(), 2),
-        (lambda tables: usage.job_usage_quantiles(tables.samples, tables.jobs), 1),
     ],
 )
 def test_every_join_on_a_hot_key_is_split(spark, configure, plan_of, build, skewed_joins):
@@ -146,6 +151,14 @@ def test_every_join_on_a_hot_key_is_split(spark, configure, plan_of, build, skew
     assert plan_of(result).count("skew=true") == skewed_joins
 
 
+@pytest.mark.parametrize("name", ["approx_usage_quantiles", "recommend_container_sizes"])
+def test_samples_are_aggregated_before_any_shuffle(spark, small_dir, configure, plan_of, name):
+    configure(AS_ON_A_CLUSTER)
+    above_scan = plan_of(all_jobs()[name](spark, small_dir)).split("nodemanager.parquet")[0]
+    first_stage = above_scan.split("Exchange")[-1]
+    assert "partial_" in first_stage and "Join" not in first_stage
+
+
 @pytest.mark.parametrize(
     ("build", "copies"),
     [
