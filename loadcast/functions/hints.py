@@ -13,10 +13,10 @@ def evaluated_once(expression: str) -> str:
 
 
 def compiled_separately(expression: str) -> str:
-    """Have the projection that holds this expression compiled on its own, into short methods.
+    """Have the projection that holds this double compiled on its own, into short methods.
 
     Fused with its neighbours, a long projection becomes one method of more than 8000 bytes, which
     the JVM only interprets, about ten times more slowly. Spark never fuses a lambda function, and
-    this one runs only where the value is null.
+    this one runs only where the value is NaN.
     """
-    return f"coalesce({expression}, transform(array({expression}), value -> value)[0])"
+    return f"nanvl({expression}, transform(array({expression}), value -> value)[0])"

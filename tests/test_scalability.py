@@ -72,7 +72,7 @@ def test_layers_are_not_fused_into_one_long_method(spark, small_dir, configure,
     inputs = Inputs(spark, small_dir)
     plan = plan_of(inputs.model("cpu_live").transform(inputs.wide_rows(DEFAULT_RANGE)))
     marks = [line.split("Project")[0] for line in plan.splitlines() if "greatest" in line]
-    assert marks and "*(" in plan and "*(" not in "".join(marks)
+    assert len(marks) == 3 and "*(" in plan and "*(" not in "".join(marks)
 
 
 @pytest.mark.parametrize(
