@@ -1,8 +1,7 @@
-"""Collecting the rows of a group into sorted arrays of bounded length.
+"""Collecting the rows of a group into sorted arrays, one row per group.
 
-A row lives in one task and cannot pass 2 GB, while a flood of copies can make a group of any size.
-So a group of more than `max_length` items is sorted across the cluster and continues in further
-rows, each with the next items in order. No item is lost, and all other groups are one row.
+A row of Spark cannot pass 2 GB. A group that would is reported by its key before it is collected,
+instead of exhausting an executor's memory; only a flood of many millions of copies gets that far.
 """
 
 from __future__ import annotations
@@ -14,21 +13,20 @@ from pyspark.sql import DataFrame
 from loadcast.functions.times import period_start
 from loadcast.functions.values import array_of
 from loadcast.operators.grouping import aggregate
-from loadcast.operators.ordering import number_rows
-from loadcast.operators.skew import NO_HOT_KEYS, skew_safe_join
 from loadcast.schemas import CONTAINER_METRICS, CPU_LABEL, HOST_KEY, MEM_LABEL
-from loadcast.storage.workspace import materialize
 from loadcast.time_range import DAY
 
-# So many container samples make a row of about 1 GB.
-MAX_LENGTH = 5_000_000
+MAX_ROW_BYTES = 2**31 - 1
 
+# What a point of a series, and a sample without its container id, take inside a row.
+_POINT_BYTES, _SAMPLE_BYTES = 41, 104
 
-def daily_series(points: DataFrame, tags: Sequence[str], max_length: int = MAX_LENGTH) -> DataFrame:
+
+def daily_series(points: DataFrame, tags: Sequence[str]) -> DataFrame:
     """One row per tag combination and day, with its CPU and memory use in order of time."""
     dated = points.selectExpr("*", f"{period_start('time', DAY)} AS day_start")
     point = f"struct(time, {CPU_LABEL}, {MEM_LABEL})"
-    return collect_sorted(dated, [*tags, "day_start"], point, max_length).selectExpr(
+    return collect_sorted(dated, [*tags, "day_start"], point, str(_POINT_BYTES)).selectExpr(
         *tags,
         "day_start",
         "items.time AS times",
@@ -37,32 +35,22 @@ def daily_series(points: DataFrame, tags: Sequence[str], max_length: int = MAX_L
     )
 
 
-def concatenate_samples(samples: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
+def concatenate_samples(samples: DataFrame) -> DataFrame:
     """One row per host and second, listing its containers and their metrics one after another."""
     sample = f"struct(container_id, {array_of(CONTAINER_METRICS)} AS metrics)"
-    return collect_sorted(samples, HOST_KEY, sample, max_length).selectExpr(
+    size = f"{_SAMPLE_BYTES} + octet_length(container_id)"
+    return collect_sorted(samples, HOST_KEY, sample, size).selectExpr(
         *HOST_KEY, "items.container_id AS container_ids", "flatten(items.metrics) AS metrics"
     )
 
 
-def collect_sorted(rows: DataFrame, keys: Sequence[str], item: str, max_length: int) -> DataFrame:
-    """The keys of each group, null being one like any other, and its ascending `items`."""
-    if max_length < 1:
-        raise ValueError("a row must have room for at least one item")
-    keyed = rows.selectExpr(f"struct({', '.join(keys)}) AS key", f"{item} AS item")
-    sizes = aggregate(keyed, ["key"], "count(*) AS long_size")
-    long_groups = materialize(sizes.where(f"long_size > {max_length}"))
-    if long_groups.isEmpty():
-        return _collect(keyed)
-
-    marked = skew_safe_join(keyed, long_groups, ["key"], "left", hot_right=NO_HOT_KEYS)
-    numbered = number_rows(marked.where("long_size IS NOT NULL"), ["key", "item"])
-    parts = numbered.per_group("key").selectExpr("*", f"ordinal div {max_length} AS part")
-    # Copies compress to almost nothing, so Spark would by itself merge all parts into one task.
-    spread = parts.repartition(numbered.size // MAX_LENGTH + 1, "key", "part")
-    return _collect(marked.where("long_size IS NULL")).unionByName(_collect(spread, "part"))
-
+def collect_sorted(rows: DataFrame, keys: Sequence[str], item: str, item_bytes: str) -> DataFrame:
+    """The keys of each group, null being one like any other, and its ascending `items`.
 
-def _collect(keyed: DataFrame, *within_key: str) -> DataFrame:
-    collected = aggregate(keyed, ["key", *within_key], "sort_array(collect_list(item)) AS items")
-    return collected.selectExpr("key.*", "items")
+    Measuring and collecting share one shuffle.
+    """
+    key = ", ".join(keys)
+    too_large = f"sum({item_bytes}) OVER (PARTITION BY {key}) > {MAX_ROW_BYTES}"
+    failure = f"raise_error('the group ' || to_json(struct({key})) || ' is too large for one row')"
+    checked = rows.selectExpr(*keys, f"if({too_large}, {failure}, {item}) AS item")
+    return aggregate(checked, keys, "sort_array(collect_list(item)) AS items")

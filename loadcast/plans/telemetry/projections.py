@@ -88,14 +88,11 @@ def encode_category(
 
 
 def merge_by_key(
-    spark: SparkSession,
-    source: Source,
-    time_range: TimeRange = DEFAULT_RANGE,
-    max_length: int = collecting.MAX_LENGTH,
+    spark: SparkSession, source: Source, time_range: TimeRange = DEFAULT_RANGE
 ) -> DataFrame:
     """Merge the samples of one host and second into one row, a snapshot of all it was running.
 
-    `metrics` holds the six metrics of each of the `container_ids` in turn; nothing is summed. More
-    than `max_length` samples continue in further rows.
+    `metrics` holds the six metrics of each of the `container_ids` in turn; nothing is summed. A
+    snapshot that no row can hold is an error.
     """
-    return collecting.concatenate_samples(Inputs(spark, source).samples(time_range), max_length)
+    return collecting.concatenate_samples(Inputs(spark, source).samples(time_range))

@@ -95,16 +95,12 @@ def page_rows(
 
 
 def group_series(
-    spark: SparkSession,
-    source: Source,
-    time_range: TimeRange = DEFAULT_RANGE,
-    max_length: int = collecting.MAX_LENGTH,
+    spark: SparkSession, source: Source, time_range: TimeRange = DEFAULT_RANGE
 ) -> DataFrame:
     """Split node-manager points into one time-ordered series per hostname, source and day.
 
     Times, CPU use and memory use are three arrays of equal length, ready to plot. Tags are taken as
-    they are, and nulls and repeated points stay. A series of more than `max_length` points
-    continues in further rows.
+    they are, and nulls and repeated points stay. A series that no row can hold is an error.
     """
     points = Inputs(spark, source).points(NODE_MANAGER, time_range, only_wanted=False)
-    return collecting.daily_series(points, NODE_MANAGER.tags, max_length)
+    return collecting.daily_series(points, NODE_MANAGER.tags)

@@ -1,12 +1,12 @@
-"""A group that is too long for one row continues in further rows, whole and in order."""
-
-from itertools import batched
+"""Every group is one row, and one that no row could hold is an error that names it."""
 
 import pytest
+from pyspark.errors import PySparkException
 
+from loadcast.operators import collecting
 from loadcast.plans.telemetry.projections import merge_by_key
 from loadcast.plans.telemetry.scans import group_series
-from tests.comparison import expected, rows_of
+from tests.comparison import assert_same_rows, expected
 from tests.tables import T0, sample
 
 
@@ -24,28 +24,17 @@ def flooded(make_tables) -> str:
     )
 
 
-@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
-@pytest.mark.parametrize(
-    ("job", "widths"),
-    [
-        (merge_by_key, {"container_ids": 1, "metrics": 6}),
-        (group_series, {"times": 1, "cpu_values": 1, "mem_values": 1}),
-    ],
-)
-def test_long_group_is_cut_into_consecutive_rows(
-    spark, configure, flooded, job, widths, broadcast_bytes
-):
-    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
-    whole = expected(flooded, job.__name__)
-    cut = [
-        row | dict(zip(widths, pieces))
-        for row in whole.to_pylist()
-        for pieces in zip(*(batched(row[name], 5 * width) for name, width in widths.items()))
-    ]
-    assert len(cut) == 5 + 2 + 1 + 1
-    assert rows_of(job(spark, flooded, max_length=5)) == rows_of(whole.from_pylist(cut))
-
-
-def test_a_row_needs_room_for_an_item(spark, flooded):
-    with pytest.raises(ValueError, match="at least one item"):
-        merge_by_key(spark, flooded, max_length=0)
+@pytest.mark.parametrize("job", [merge_by_key, group_series])
+def test_one_row_per_key_from_one_shuffle(spark, flooded, capsys, job):
+    result = job(spark, flooded)
+    result.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert result.count() == 4
+    assert_same_rows(result, expected(flooded, job.__name__))
+
+
+@pytest.mark.parametrize(("job", "row_bytes"), [(merge_by_key, 2000), (group_series, 500)])
+def test_group_beyond_the_size_of_a_row_fails_clearly(spark, flooded, monkeypatch, job, row_bytes):
+    monkeypatch.setattr(collecting, "MAX_ROW_BYTES", row_bytes)
+    with pytest.raises(PySparkException, match="alpha.test.* is too large for one row"):
+        job(spark, flooded).collect()
