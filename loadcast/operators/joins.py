@@ -9,6 +9,9 @@ joins in a row use the same key, since adaptive execution could then not split t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from loadcast.functions.hints import evaluated_once
@@ -18,12 +21,15 @@ from loadcast.operators.grouping import aggregate, union_all
 from loadcast.operators.skew import (
     NO_HOT_KEYS,
     HotKeys,
+    hot_after_join,
     hot_keys,
+    profile_keys,
     skew_safe_join,
     unmatched,
     with_origin,
 )
 from loadcast.schemas import CLUSTER_METRICS, HOST_KEY, JVM_METRICS, WIDE_COLUMNS
+from loadcast.storage.sizes import is_small
 from loadcast.storage.workspace import materialize
 
 JOB_KEY = ("app_id",)
@@ -33,6 +39,24 @@ JVM_KEY = ("time", "app_id")
 CLOCK_TOLERANCE = 2
 
 
+class HotTelemetry(NamedTuple):
+    """The hot keys of each table of a `Telemetry`."""
+
+    samples: HotKeys = NO_HOT_KEYS
+    cpu: HotKeys = NO_HOT_KEYS
+    mem: HotKeys = NO_HOT_KEYS
+    jobs: HotKeys = NO_HOT_KEYS
+
+
+def profile_telemetry(
+    telemetry: Telemetry, *further_sample_keys: Sequence[str]
+) -> tuple[dict[str, int], HotTelemetry]:
+    """The number of rows and the hot keys of all four tables, from one pass over their keys."""
+    keys = ([JOB_KEY, HOST_KEY, *further_sample_keys], [HOST_KEY], [HOST_KEY], [JOB_KEY])
+    counts, hot = zip(*profile_keys(*zip(telemetry, keys)))
+    return dict(zip(telemetry._fields, counts)), HotTelemetry(*hot)
+
+
 def host_states(cpu: DataFrame, mem: DataFrame, how: str = "inner") -> DataFrame:
     """Pair each host's CPU and memory points of the same second."""
     return skew_safe_join(cpu, mem, HOST_KEY, how)
@@ -43,14 +67,15 @@ def with_host_state(
     cpu: DataFrame,
     mem: DataFrame,
     how: str = "inner",
-    hot: HotKeys | None = None,
+    hot: HotTelemetry | None = None,
 ) -> DataFrame:
     """Add the state that its host was in to each sample; in a left join, also half of one."""
-    hot_cpu, hot_mem = hot_keys(cpu, HOST_KEY), hot_keys(mem, HOST_KEY)
-    states = skew_safe_join(cpu, mem, HOST_KEY, how, hot_cpu, hot_mem)
+    hot = hot or HotTelemetry(*(hot_keys(rows, HOST_KEY) for rows in (samples, cpu, mem)))
+    states = skew_safe_join(cpu, mem, HOST_KEY, how, hot.cpu, hot.mem)
     if how == "left":
-        states = union_all([states, unmatched(mem, cpu, HOST_KEY, hot_mem)])
-    return skew_safe_join(samples, states, HOST_KEY, how, hot, hot_cpu | hot_mem)
+        states = union_all([states, unmatched(mem, cpu, HOST_KEY, hot.mem)])
+    hot_states = hot_after_join(hot.cpu, hot.mem)
+    return skew_safe_join(samples, states, HOST_KEY, how, hot.samples, hot_states)
 
 
 def with_jobs(
@@ -81,10 +106,12 @@ def with_jvm_metrics(samples: DataFrame, jvm: DataFrame, hot: HotKeys | None = N
     return joined.selectExpr(*samples.columns, *filled_columns(JVM_METRICS, 0))
 
 
-def wide_rows(telemetry: Telemetry, *extra_columns: str) -> DataFrame:
+def wide_rows(
+    telemetry: Telemetry, *extra_columns: str, hot: HotTelemetry | None = None
+) -> DataFrame:
     """The training table: each sample that has both a host state and a job history."""
-    hot = hot_keys(telemetry.samples, JOB_KEY, HOST_KEY)
-    return _join_all(telemetry, "inner", hot).selectExpr(*WIDE_COLUMNS, *extra_columns)
+    joined = _join_all(telemetry, "inner", hot or _find_hot(telemetry))
+    return joined.selectExpr(*WIDE_COLUMNS, *extra_columns)
 
 
 def wide_rows_with_gaps(telemetry: Telemetry) -> DataFrame:
@@ -94,16 +121,15 @@ def wide_rows_with_gaps(telemetry: Telemetry) -> DataFrame:
     cpu, mem, jobs = (
         rows.selectExpr("*", f"true AS {flag}") for rows, flag in zip(partners, flags)
     )
-    hot = hot_keys(samples, JOB_KEY, HOST_KEY)
-    joined = _join_all(Telemetry(samples, cpu, mem, jobs), "left", hot)
+    joined = _join_all(Telemetry(samples, cpu, mem, jobs), "left", _find_hot(telemetry))
     return joined.selectExpr(*WIDE_COLUMNS, *(f"{flag} IS NOT NULL AS {flag}" for flag in flags))
 
 
 def wide_rows_of_all_sources(telemetry: Telemetry, cluster: DataFrame, jvm: DataFrame) -> DataFrame:
     """The training table with cluster and JVM metrics beside it; no row is lost."""
-    hot = hot_keys(telemetry.samples, JOB_KEY, HOST_KEY, JVM_KEY)
-    with_jvm = with_jvm_metrics(_join_all(telemetry, "inner", hot), jvm, hot)
-    joined = with_cluster_metrics(with_jvm, cluster, "left", hot)
+    hot = _find_hot(telemetry, JVM_KEY)
+    with_jvm = with_jvm_metrics(_join_all(telemetry, "inner", hot), jvm, hot.samples)
+    joined = with_cluster_metrics(with_jvm, cluster, "left", hot.samples)
     return joined.selectExpr(*WIDE_COLUMNS, *CLUSTER_METRICS, *JVM_METRICS)
 
 
@@ -144,9 +170,17 @@ def clock_offsets(cpu: DataFrame, mem: DataFrame, tolerance: int) -> DataFrame:
     )
 
 
-def _join_all(telemetry: Telemetry, how: str, hot: HotKeys) -> DataFrame:
+def _find_hot(telemetry: Telemetry, *further_sample_keys: Sequence[str]) -> HotTelemetry:
+    if all(map(is_small, telemetry)):
+        return HotTelemetry()
+    return profile_telemetry(telemetry, *further_sample_keys)[1]
+
+
+def _join_all(telemetry: Telemetry, how: str, hot: HotTelemetry) -> DataFrame:
     samples, cpu, mem, jobs = telemetry
-    hot_jobs = hot_keys(jobs.where("app_id IS NOT NULL"), JOB_KEY)
-    with_history = with_jobs(with_origin(samples) if hot else samples, jobs, how, hot, hot_jobs)
-    # A hot key in the history multiplies samples, which can make further keys hot.
-    return with_host_state(with_history, cpu, mem, how, None if hot_jobs else hot)
+    samples = with_origin(samples) if hot.samples else samples
+    with_history = with_jobs(samples, jobs, how, hot.samples, hot.jobs)
+    if hot.jobs:
+        # A hot key in the history multiplies samples, which can make further keys hot.
+        hot = hot._replace(samples=hot_keys(with_history, HOST_KEY))
+    return with_host_state(with_history, cpu, mem, how, hot)

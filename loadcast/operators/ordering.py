@@ -30,6 +30,8 @@ _ROW_BITS = 33
 _CHUNK_ROWS = 65536
 # A page that ends within so many values of its first sort key is found without sorting all rows.
 _HEAD_KEYS = 10000
+# A search for the middle id counts 2 ** _RANGE_BITS ranges in each pass.
+_RANGE_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,7 @@ class Numbered:
 def number_rows(rows: DataFrame, order_by: Sequence[str]) -> Numbered:
     """Number rows in ascending order of some expressions; ties take consecutive numbers."""
     # Without their origin to tell them apart, tied rows would all be sorted into one partition.
-    return number_sorted(sort_rows(with_origin(rows), [*order_by, ORIGIN]).drop(ORIGIN))
+    return number_sorted(sort_rows(with_origin(rows, order_by), [*order_by, ORIGIN]).drop(ORIGIN))
 
 
 def sort_rows(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
@@ -113,6 +115,24 @@ def number_sorted(rows: DataFrame) -> Numbered:
     )
 
 
+def halves_by_id(stored: DataFrame, row_id: str) -> DataFrame:
+    """Add the `split` that `Numbered.halves` would give in the order of a unique integer id.
+
+    Nothing is sorted: each pass counts the ids in ranges, and narrows down to the middle one.
+    """
+    size, low, high = stored.selectExpr("count(*)", f"min({row_id})", f"max({row_id})").first()
+    below = size // 2
+    while size and low < high:
+        shift = max((high - low).bit_length() - _RANGE_BITS, 0)
+        ids = stored.where(f"{row_id} BETWEEN {low}L AND {high}L")
+        spans = (f"min({row_id})", f"max({row_id})", "count(*)")
+        for _, low, high, count in sorted(aggregate(ids, [f"{row_id} >> {shift}"], *spans).collect()):
+            if below < count:
+                break
+            below -= count
+    return stored.selectExpr("*", f"if({row_id} < {low or 0}L, 'train', 'test') AS split")
+
+
 def join_per_group(
     rows: DataFrame, groups: DataFrame, key: str, number: str, first: str, count: str
 ) -> DataFrame:

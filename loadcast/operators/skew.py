@@ -8,45 +8,83 @@ changes only where the work is done, never the result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadcast.functions.values import array_of
 from loadcast.operators.grouping import aggregate, union_all
 from loadcast.session import shuffle_partitions
 from loadcast.storage.sizes import is_small
 
-# The hashes of hot keys.
-HotKeys = frozenset[int]
-NO_HOT_KEYS: HotKeys = frozenset()
+# The hashes of hot keys, each with its estimated number of rows.
+HotKeys = Mapping[int, int]
+NO_HOT_KEYS: HotKeys = MappingProxyType({})
 
 ORIGIN = "_origin"
 
 SAMPLE_FRACTION = 0.001
-# With so many rows, copying a key's partners to every task costs no more than joining them.
 HOT_KEY_ROWS = 100_000
-# Each further key holds a small share of the rows, and is left to adaptive execution.
+# A hot key is dealt over so many tasks for each `HOT_KEY_ROWS` that it has.
+SALTS_PER_HOT_KEY = 4
+# Per kind of key. Each further one holds a small share of the rows and is left to adaptive execution.
 MAX_HOT_KEYS = 256
 
 
-def with_origin(rows: DataFrame) -> DataFrame:
-    """Note each row's present partition, by which equal rows can be dealt out at any later step.
+class KeyProfile(NamedTuple):
+    """The exact size of a table and an estimate of its hot keys."""
 
-    Unlike a random salt, it stays the same when a task is run again.
+    n_rows: int
+    hot: HotKeys
+
+
+def with_origin(rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
+    """Give each row a number by which equal rows can be dealt out, also those of one file.
+
+    It is a hash of the row's place in its partition. Partitions are sorted first, by `order_by` and
+    then by all columns, so a task that is run again deals the same rows the same way even if its
+    input arrives in another order.
     """
-    return rows.selectExpr("*", f"spark_partition_id() AS {ORIGIN}")
+    ordered = rows.sortWithinPartitions(*map(F.expr, dict.fromkeys([*order_by, *rows.columns])))
+    return ordered.selectExpr("*", f"xxhash64(monotonically_increasing_id()) AS {ORIGIN}")
 
 
 def hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> HotKeys:
     """Estimate the hot values of several keys in one pass over their columns."""
-    if is_small(rows):
-        return NO_HOT_KEYS
-    hashes = array_of(map(_hash, key_sets))
-    seen = rows.sample(fraction=SAMPLE_FRACTION, seed=0).selectExpr(f"explode({hashes}) AS key")
-    counts = aggregate(seen, ["key"], f"count(*) / {SAMPLE_FRACTION}D AS n_rows")
-    hottest = counts.where(f"n_rows >= {HOT_KEY_ROWS}").orderBy("n_rows", ascending=False)
-    return frozenset(row.key for row in hottest.take(MAX_HOT_KEYS))
+    return NO_HOT_KEYS if is_small(rows) else profile_keys((rows, key_sets))[0].hot
+
+
+def profile_keys(*tables: tuple[DataFrame, Sequence[Sequence[str]]]) -> list[KeyProfile]:
+    """Count several tables and sample each one's sets of keys, all in a single pass."""
+    marked = union_all(
+        rows.selectExpr(
+            f"{number} AS table",
+            f"posexplode_outer(if(rand(0) < {SAMPLE_FRACTION}, {array_of(map(_hash, key_sets))},"
+            " NULL)) AS (key_set, key)",
+        )
+        for number, (rows, key_sets) in enumerate(tables)
+    )
+    counts = aggregate(marked, ["table", "key_set", "key"], "count(*) AS n")
+    hot_key = f"if(n >= {HOT_KEY_ROWS * SAMPLE_FRACTION}, key, NULL) AS key"
+    lumped = aggregate(counts, ["table", "key_set", hot_key], "sum(n) AS n").selectExpr(
+        "*",
+        "sum(if(key_set > 0, 0, n)) OVER (PARTITION BY table) AS n_rows",
+        "row_number() OVER (PARTITION BY table, key_set ORDER BY key IS NULL, n DESC) AS rank",
+    )
+    profiles = [KeyProfile(0, {}) for _ in tables]
+    for row in lumped.where(f"rank <= {MAX_HOT_KEYS}").collect():
+        found = {} if row.key is None else {row.key: round(row.n / SAMPLE_FRACTION)}
+        profiles[row.table] = KeyProfile(row.n_rows, profiles[row.table].hot | found)
+    return profiles
+
+
+def hot_after_join(left: HotKeys, right: HotKeys) -> HotKeys:
+    """The hot keys of the result of a join on those very keys, in which repeats multiply."""
+    return {key: left.get(key, 1) * right.get(key, 1) for key in left.keys() | right.keys()}
 
 
 def skew_safe_join(
@@ -80,7 +118,10 @@ def skew_safe_join(
         # One left row is about to become many, which its origin would no longer tell apart.
         right, left = _salted(right, left.drop(ORIGIN), hot_right, "_right_salt")
         helpers.append("_right_salt")
-    return left.join(right, [*helpers, *keys], how).drop(*helpers)
+    joined = left.join(right, [*helpers, *keys], how)
+    if hot_left or hot_right:
+        joined = _keep_partitions(joined, [*helpers, *keys])
+    return joined.drop(*helpers)
 
 
 def unmatched(
@@ -96,13 +137,27 @@ def _hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
+def _keep_partitions(joined: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stop adaptive execution from merging the salted partitions again, which look tiny in bytes.
+
+    The join already has this partitioning, so asking for it adds no shuffle.
+    """
+    return joined.repartition(shuffle_partitions(joined.sparkSession), *keys)
+
+
 def _salted(
     dealt: DataFrame, copied: DataFrame, hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     tasks = shuffle_partitions(dealt.sparkSession)
-    salts = f"if(_hash IN ({', '.join(f'{key}L' for key in sorted(hot))}), {tasks}, 1)"
-    origin = ORIGIN if ORIGIN in dealt.columns else "spark_partition_id()"
+    fan_outs = {
+        f"{key}L": min(math.ceil(SALTS_PER_HOT_KEY * n_rows / HOT_KEY_ROWS), tasks)
+        for key, n_rows in sorted(hot.items())
+    }
+    lookup = f"map({', '.join(f'{key}, {count}' for key, count in fan_outs.items())})[_hash]"
+    # `IN` is a hash lookup and a map is searched entry by entry, so only hot rows reach the map.
+    salts = f"if(_hash IN ({', '.join(fan_outs)}), {lookup}, 1)"
+    numbered = dealt if ORIGIN in dealt.columns else with_origin(dealt)
     return (
-        dealt.selectExpr("*", f"{origin} % {salts} AS {salt}"),
+        numbered.selectExpr(*dealt.columns, f"int(pmod({ORIGIN}, {salts})) AS {salt}"),
         copied.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS {salt}"),
     )

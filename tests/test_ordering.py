@@ -4,6 +4,7 @@ import pytest
 from loadcast.operators import ordering
 from loadcast.plans.examples.ordering import shuffle_rows
 from loadcast.storage import sizes
+from loadcast.storage.workspace import materialize
 from tests.comparison import assert_same_rows, expected, rows_of
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -22,9 +23,8 @@ def test_ordinals_follow_the_order_across_partitions(spark, configure):
     assert found == [(n, value) for n, (value,) in enumerate(rows_of(rows))]
 
 
-def test_copies_of_one_row_are_spread_over_the_partitions(spark, configure):
-    configure(MANY_PARTITIONS)
-    copies = spark.range(0, 8000, 1, 16).selectExpr("'same' AS value")
+def test_copies_in_one_file_are_spread_over_the_partitions(spark):
+    copies = materialize(spark.range(0, 8000, 1, 1).selectExpr("'same' AS value"))
     result = ordering.number_rows(copies, ["value"]).rows
     per_file = result.selectExpr("input_file_name() AS file").groupBy("file").count().collect()
     assert max(count for _, count in per_file) <= 1500
@@ -42,6 +42,13 @@ def test_odd_row_goes_to_the_test_half(spark):
     ]
 
 
+@pytest.mark.parametrize("size", [0, 1, 2, 9001])
+def test_halves_by_id_need_no_sort_however_uneven_the_ids(spark, size):
+    rows = spark.range(size).selectExpr("if(id % 9 = 0, xxhash64(id), id * id) AS id")
+    splits = [split for _, split in rows_of(ordering.halves_by_id(rows, "id"))]
+    assert splits == ["train"] * (size // 2) + ["test"] * (size - size // 2)
+
+
 def test_incomplete_last_batch_is_dropped(spark):
     batches = numbered(spark, 25).batches().select("id", "batch_id", "slot")
     assert rows_of(batches) == [(n, n // 10, n % 10) for n in range(20)]

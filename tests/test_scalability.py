@@ -1,6 +1,7 @@
 """The plans have the shape that keeps them fast on far more data than the tests use."""
 
 import re
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -22,6 +23,7 @@ from loadcast.schemas import (
 )
 from loadcast.sources.exports import spread
 from loadcast.storage import sizes
+from loadcast.storage.workspace import materialize
 from loadcast.time_range import DEFAULT_RANGE
 from tests.comparison import rows_of
 
@@ -171,16 +173,16 @@ def test_samples_are_aggregated_before_any_shuffle(spark, small_dir, configure,
         (with_all_sources, {"samples": 30000}),
     ],
 )
-def test_copies_of_one_row_are_salted_without_changing_the_result(
+def test_copies_in_one_file_are_salted_without_changing_the_result(
     spark, configure, monkeypatch, build, copies
 ):
-    configure({**AS_ON_A_CLUSTER, "spark.sql.adaptive.enabled": "false"})
+    configure({**AS_ON_A_CLUSTER, "spark.sql.adaptive.skewJoin.enabled": "false"})
     telemetry = skewed_telemetry(spark)
     key = {"time": "7L", "host": named("time"), "app_id": f"if(id % 4 = 0, NULL, {named('8')})"}
     for name, count in copies.items():
         table = getattr(telemetry, name)
         columns = [f"{key[column]} AS {column}" for column in key if column in table.columns]
-        added = spark.range(0, count, 1, 16).selectExpr(*columns)
+        added = materialize(spark.range(0, count, 1, 1).selectExpr(*columns))
         telemetry = telemetry._replace(**{name: union_all([table, added])})
 
     def rows_and_checksum_per_task() -> tuple[list[int], int]:
@@ -197,6 +199,27 @@ def test_copies_of_one_row_are_salted_without_changing_the_result(
     assert max(plain_sizes) > 20000 and max(salted_sizes) < 0.4 * max(plain_sizes)
 
 
+def test_hot_keys_get_salts_by_their_size_and_slots_by_their_kind(spark, configure, monkeypatch):
+    configure(AS_ON_A_CLUSTER)
+    for name, value in {"SAMPLE_FRACTION": 1, "HOT_KEY_ROWS": 100, "MAX_HOT_KEYS": 2}.items():
+        monkeypatch.setattr(skew, name, value)
+    key = "CASE WHEN id < 500 THEN -1 WHEN id < 600 THEN -2 ELSE id END AS key"
+    rows = materialize(spark.range(0, 3000, 1, 1).selectExpr("id % 3 AS app", key))
+    [profile] = skew.profile_keys((rows, [["app"], ["key"]]))
+    assert (profile.n_rows, sorted(profile.hot.values())) == (3000, [100, 500, 1000, 1000])
+
+    partners = rows.select("key").distinct()
+    joined = skew.skew_safe_join(rows, partners, ["key"], "inner", profile.hot, skew.NO_HOT_KEYS)
+    tasks = Counter(key for key, _ in set(joined.select("key", F.spark_partition_id()).collect()))
+    assert 10 < tasks[-1] <= 20 and 1 < tasks[-2] <= 4
+
+
+def test_salt_of_a_row_does_not_depend_on_the_order_of_its_input(spark):
+    rows = spark.range(0, 500, 1, 1).selectExpr("id % 7 AS value", "id")
+    forward, backward = (materialize(rows.sort("id", ascending=up).drop("id")) for up in (1, 0))
+    assert rows_of(skew.with_origin(forward)) == rows_of(skew.with_origin(backward))
+
+
 def test_large_dictionary_is_not_broadcast(spark, configure, monkeypatch, plan_of):
     configure(AS_ON_A_CLUSTER)
     names = spark.range(3).selectExpr("string(id) AS user_name")
