@@ -63,10 +63,13 @@ class Lanes:
     """Shards that are trained side by side, each by its own copy of the network.
 
     A shard is a matrix whose last column is the label. Shards may differ in length, and an
-    incomplete last batch is left out. No lane's result depends on the lanes beside it.
+    incomplete last batch is used only with `short_last_batch`. No lane's result depends on the
+    lanes beside it.
     """
 
-    def __init__(self, shards: Sequence[np.ndarray], batch_size: int) -> None:
+    def __init__(
+        self, shards: Sequence[np.ndarray], batch_size: int, short_last_batch: bool = False
+    ) -> None:
         self._batch_size = batch_size
         self._counts = np.array([len(shard) // batch_size for shard in shards])
         # From one shard's end to the next, the same lanes are busy.
@@ -74,6 +77,11 @@ class Lanes:
         self._spans = [(np.flatnonzero(self._counts >= b), a, b) for a, b in pairwise(ends)]
         self._inputs = self._stacked([shard[:, :-1] for shard in shards])
         self._labels = self._stacked([shard[:, -1:] for shard in shards])
+        self._short_batches = {
+            lane: Lanes([shard[-left_over:]], left_over)
+            for lane, shard in enumerate(shards)
+            if short_last_batch and (left_over := len(shard) % batch_size)
+        }
 
     def run_epoch(
         self,
@@ -93,6 +101,9 @@ class Lanes:
                     network.backpropagate(layers, gradients, inputs, labels, batch_masks)
                     optimizer.update(parts, gradient)
             states[lanes] = np.hstack(parts)
+        for lane, batch in self._short_batches.items():
+            seeds = [(*seed, 1) for seed in dropout_seeds[lane : lane + 1]]
+            batch.run_epoch(network, optimizer, states[lane : lane + 1], seeds)
         states[np.abs(states) < NEGLIGIBLE] = 0.0
 
     def _dropout_masks(

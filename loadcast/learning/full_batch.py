@@ -7,43 +7,47 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from loadcast.learning.descent import Optimizer, fresh_state, split_state
 from loadcast.learning.fitting import NoExamplesError
 from loadcast.learning.model import Model
 from loadcast.learning.network import Network
 from loadcast.learning.shards import Sharding, Shards, deal, sum_over_train_shards
-from loadcast.operators.ordering import Numbered
 
-# A gradient is one matrix product per shard, so larger shards than for mini-batches pay off.
-SHARDING = Sharding(shard_rows=8000)
+# A gradient is one matrix product per shard, and the same however the rows are cut.
+SHARDING = Sharding(shard_rows=8000, max_shard_rows=8000)
 
 
 @dataclass(frozen=True)
 class Step:
-    """The two parts of the loss after some number of updates."""
+    """The two parts of the loss on so many rows after some number of updates."""
 
     number: int
+    n_rows: int
     data_loss: float
     penalty: float
 
 
 def descend(
-    examples: Numbered, label: str, model: Model, optimizer: Optimizer, steps: int
+    examples: DataFrame, label: str, model: Model, optimizer: Optimizer, steps: int
 ) -> tuple[Model, list[Step]]:
     """Improve a model by `steps` updates, each one Spark job, on the expression `label`.
 
-    Gives the new model, and the loss before the first update and after each.
+    The examples are stored rows with a unique `line_id`, in no particular order. Gives the new
+    model, and the loss before the first update and after each.
     """
-    if not examples.size:
+    if not (size := examples.count()):
         raise NoExamplesError(f"there are no examples to continue training {model.name} on")
     state = split_state(fresh_state(model.parameters))
     parameters, curve = state[0], []
     values = [*model.scaling.expressions(), label]
-    with deal(examples.whole(), values, examples.size, SHARDING).cached() as shards:
+    layout = ("'train' AS split", "line_id AS position", f"{size}L AS split_rows")
+    rows = examples.selectExpr("*", *layout)
+    with deal(rows, values, size, SHARDING, together="line_id").cached() as shards:
         for number in range(steps + 1):
             loss, gradient = _loss_and_gradient(shards, model.network, parameters)
-            curve.append(Step(number, loss, model.network.penalty(parameters)))
+            curve.append(Step(number, size, loss, model.network.penalty(parameters)))
             if number < steps:
                 optimizer.update(state, gradient)
     return replace(model, parameters=parameters), curve

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,16 +15,17 @@ from loadcast.functions.hints import compiled_separately
 from loadcast.functions.values import array_of, double_literal, text_literal
 from loadcast.learning.network import FeedForward
 from loadcast.operators.grouping import union_all
-from loadcast.operators.scaling import Scaling
+from loadcast.operators.scaling import Scaling, offset_literal, over_batch_norm
 from loadcast.schemas import PREDICTED
 from loadcast.sources.exports import read_export, require_columns
 from loadcast.storage.paths import SharedPath
 from loadcast.storage.workspace import small_table, write_table
 
-# `weights[i][j]` leads from input i to unit j. Older tables lack the last two columns.
+# `weights[i][j]` leads from input i to unit j. Older tables lack the `_OPTIONAL` columns.
 MODEL_LAYOUT = """model_name string, target string, inputs array<string>, divisors array<double>,
     layers array<struct<weights: array<array<double>>, bias: double>>,
-    offsets array<double>, activation string"""
+    offsets array<double>, activation string, exact_offsets array<string>, normalized_batch int"""
+_OPTIONAL = ("offsets", "activation", "exact_offsets", "normalized_batch")
 
 # Loaded models become part of the query plan, so their number is bounded.
 MAX_LOADED_MODELS = 1000
@@ -53,10 +55,17 @@ class Model:
             raise ValueError(f"the inputs and target of {row.model_name} are not all column names")
         units = tuple(len(layer.weights[0]) for layer in row.layers)
         network = FeedForward(
-            len(row.inputs), units, row.activation or "relu", dropout=(), classifier=units[-1] > 1
+            len(row.inputs),
+            units,
+            row.activation or "relu",
+            dropout=(),
+            classifier=units[-1] > 1,
+            normalized_batch=row.normalized_batch,
         )
         parameters = np.concatenate([np.append(layer.weights, layer.bias) for layer in row.layers])
         offsets = row.offsets or [0.0] * len(row.inputs)
+        if row.exact_offsets:
+            offsets = [Decimal(text) if text else x for text, x in zip(row.exact_offsets, offsets)]
         scaling = Scaling(tuple(row.inputs), tuple(row.divisors), tuple(offsets))
         return cls(row.model_name, row.target, scaling, network, parameters)
 
@@ -69,7 +78,10 @@ class Model:
     def transform(
         self, rows: DataFrame, output: str = "prediction", depth: int | None = None
     ) -> DataFrame:
-        """Add the model's output, or that of its first `depth` layers."""
+        """Add the model's output, or that of its first `depth` layers.
+
+        For a network that normalizes over batches, the rows need a `batch_id`.
+        """
         require_columns(rows.columns, self.scaling.inputs, f"the input of model {self.name}")
         parameters = [double_literal(value) for value in self.parameters]
         inputs = self.scaling.expressions()
@@ -111,9 +123,10 @@ def _predict_with_alike(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     require_columns(rows.columns, names, f"the input of model {models[0].name}")
     labels = array_of(f"double({model.target})" for model in models)
     each = rows.selectExpr(*names, f"posexplode({labels}) AS (_model, label)")
-    offsets = own_numbers(model.scaling.offsets for model in models)
+    all_offsets = zip(*(model.scaling.offsets for model in models))
+    offsets = [own(map(offset_literal, values)) for values in all_offsets]
     divisors = own_numbers(model.scaling.divisors for model in models)
-    inputs = [f"({x} - {offset}) / {by}" for x, offset, by in zip(names, offsets, divisors)]
+    inputs = [f"double({x} - {offset}) / {by}" for x, offset, by in zip(names, offsets, divisors)]
     parameters = own_numbers(model.parameters for model in models)
     return forward_pass(each, inputs, network, parameters, "prediction").selectExpr(
         f"{own(text_literal(model.name) for model in models)} AS model_name",
@@ -149,6 +162,10 @@ def forward_pass(
         values = [" + ".join([*terms, bias.item()]) for terms in products]
         if number < len(layers) or not network.classifier:
             values = [_ACTIVATIONS[network.activation].format(total) for total in values]
+        if number == 1 and network.normalized_batch:
+            rows = rows.selectExpr(*kept, f"{array_of(values)} AS _plain")
+            values = [over_batch_norm(f"_plain[{unit}]") for unit in range(len(values))]
+            kept = ["* EXCEPT (_plain)"]
     result = values[0] if len(values) == 1 else array_of(values)
     return rows.selectExpr(*kept, f"{result} AS _result").selectExpr(
         "* EXCEPT (_unknown, _result)", f"if(_unknown, NULL, _result) AS {output}"
@@ -164,8 +181,10 @@ def save_models(models: Iterable[Model], path: SharedPath) -> list[Model]:
             model.scaling.inputs,
             model.scaling.divisors,
             model.layers,
-            model.scaling.offsets,
+            list(map(float, model.scaling.offsets)),
             model.network.activation,
+            [str(x) if isinstance(x, Decimal) else None for x in model.scaling.offsets],
+            model.network.normalized_batch,
         )
         for model in models
     ]
@@ -184,7 +203,7 @@ def load_models(spark: SparkSession, path: str, names: Sequence[str]) -> list[Mo
 def find_models(spark: SparkSession, path: str, column: str, values: Sequence[str]) -> list[Model]:
     """The models of a model table whose `column` is one of `values`."""
     layout = StructType.fromDDL(MODEL_LAYOUT)
-    table = read_export(spark, path, layout, optional=("offsets", "activation"))
+    table = read_export(spark, path, layout, optional=_OPTIONAL)
     chosen = table.where(f"{column} IN ({', '.join(map(text_literal, values))})")
     rows = chosen.take(MAX_LOADED_MODELS + 1)
     if len(rows) > MAX_LOADED_MODELS:

@@ -13,6 +13,8 @@ from itertools import chain, pairwise, repeat
 
 import numpy as np
 
+from loadcast.operators.scaling import L2_EPSILON
+
 ACTIVATIONS = ("relu", "sigmoid")
 
 # Deviation of the starting weights and the starting bias: three first layers, then all others.
@@ -81,6 +83,9 @@ class FeedForward(Network):
     `dropout` gives the share of units dropped in training, from the first layer on. `l2` weighs
     half the squared first-layer weights in the loss. A regressor minimises half the mean squared
     error; a classifier ends in logits and minimises the softmax cross-entropy.
+
+    With `normalized_batch`, rows come in complete batches of that size, and each first-layer unit's
+    outputs are divided by their L2 norm over the batch, before dropout.
     """
 
     n_inputs: int
@@ -89,6 +94,7 @@ class FeedForward(Network):
     dropout: tuple[float, ...] = (0.5, 0.5)
     l2: float = 0.0
     classifier: bool = False
+    normalized_batch: int | None = None
 
     def __post_init__(self) -> None:
         if self.activation not in ACTIVATIONS:
@@ -133,6 +139,9 @@ class FeedForward(Network):
     def predict(self, layers: Layers, inputs: np.ndarray) -> np.ndarray:
         for depth in range(len(layers)):
             inputs = self._layer_output(layers, depth, inputs)
+            if self.normalized_batch and not depth:
+                batches = inputs.reshape(len(inputs), -1, self.normalized_batch, self.units[0])
+                inputs = (batches / _batch_norms(batches)).reshape(inputs.shape)
         return inputs
 
     def backpropagate(
@@ -143,12 +152,14 @@ class FeedForward(Network):
         labels: np.ndarray,
         masks: Sequence[np.ndarray] = (),
     ) -> None:
-        signals, slopes = self._forward(layers, inputs, masks)
+        signals, slopes, unnormalized = self._forward(layers, inputs, masks)
         delta = self._output_error(signals[-1], labels)
         delta /= inputs.shape[1]
         for depth in reversed(range(len(layers))):
             weight_gradient, bias_gradient = gradients[depth]
             delta *= slopes[depth]
+            if self.normalized_batch and not depth:
+                delta = self._through_normalization(delta, unnormalized)
             np.matmul(signals[depth].mT, delta, out=weight_gradient)
             np.add.reduce(delta, axis=(1, 2), keepdims=True, out=bias_gradient)
             if depth:
@@ -158,21 +169,35 @@ class FeedForward(Network):
 
     def _forward(
         self, layers: Layers, inputs: np.ndarray, masks: Sequence[np.ndarray]
-    ) -> tuple[list[np.ndarray], list[np.ndarray | float]]:
-        """The inputs and every layer's output, and the slope of each output in its weighted sum."""
-        signals, slopes = [inputs], []
+    ) -> tuple[list[np.ndarray], list[np.ndarray | float], np.ndarray | None]:
+        """The inputs and every layer's output, and the slope of each output in its weighted sum.
+
+        The slope of a normalized layer covers only its dropout; its plain output is the third result.
+        """
+        signals, slopes, unnormalized = [inputs], [], None
         for depth in range(len(layers)):
             output = self._layer_output(layers, depth, signals[-1])
-            if self.classifier and depth == len(layers) - 1:
+            if self.normalized_batch and not depth:
+                unnormalized, output, slope = output, output / _batch_norms(output), 1.0
+            elif self.classifier and depth == len(layers) - 1:
                 slope = 1.0
             else:
-                slope = np.sign(output) if self.activation == "relu" else output * (1.0 - output)
+                slope = self._slope(output)
             if depth < len(masks):
                 output *= masks[depth]
                 slope *= masks[depth]
             signals.append(output)
             slopes.append(slope)
-        return signals, slopes
+        return signals, slopes, unnormalized
+
+    def _slope(self, output: np.ndarray) -> np.ndarray:
+        return np.sign(output) if self.activation == "relu" else output * (1.0 - output)
+
+    def _through_normalization(self, delta: np.ndarray, output: np.ndarray) -> np.ndarray:
+        """Carry the error from a layer's normalized outputs back to its weighted sums."""
+        norms = _batch_norms(output)
+        along = (delta * output).sum(axis=1, keepdims=True) / norms**2 * (norms > L2_EPSILON**0.5)
+        return (delta - output * along) / norms * self._slope(output)
 
     def _layer_output(self, layers: Layers, depth: int, inputs: np.ndarray) -> np.ndarray:
         weights, bias = layers[depth]
@@ -189,3 +214,7 @@ class FeedForward(Network):
             return outputs - labels
         odds = np.exp(outputs - outputs.max(axis=2, keepdims=True))
         return odds / odds.sum(axis=2, keepdims=True) - (labels == np.arange(self.units[-1]))
+
+
+def _batch_norms(outputs: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum((outputs * outputs).sum(axis=-2, keepdims=True), L2_EPSILON))

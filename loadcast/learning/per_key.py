@@ -79,13 +79,11 @@ def fit_per_key(
     total, largest = summaries.selectExpr("sum(train_rows)", "max(train_rows)").first()
     dealt = rows if history_path else rows.where("split = 'train'")
     raw = deal(dealt, [*features, "label"], total or 0, schedule.sharding, [key], largest)
-    if raw.per_model == 1:
-        schedule = replace(schedule, epochs_per_sync=schedule.epochs)
 
     states = _random_starts(summaries, key, network, schedule.seed)
     stretches, history = [], None
     with _scaled(raw, summaries).cached() as shards:
-        for epochs in schedule.stretches():
+        for epochs in schedule.on(shards).stretches():
             states = materialize(_train_stretch(shards, states, network, schedule, epochs))
             stretches.append(states.drop("state"))
         if history_path:

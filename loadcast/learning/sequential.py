@@ -2,15 +2,16 @@
 
 This is for curves that must be reproduced update by update. Groups train in parallel, but within
 one each update needs the one before. A group is therefore cut into *legs* of bounded length. One
-that fits a single leg runs all its epochs in one task; a longer one is run as a relay, in which a
-task trains on one leg and passes the state on through a stored table.
+that fits a single leg runs all its epochs in one task. A longer one takes a Spark job per epoch, in
+which a task streams through its legs, holding one at a time, and stores the state that it reaches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import product
+from functools import partial
+from itertools import groupby, product
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from loadcast.functions.values import array_of
 from loadcast.learning.descent import Lanes, Optimizer, fresh_state, split_state
 from loadcast.learning.model import Model
 from loadcast.operators.ordering import BATCH_SIZE, Numbered
-from loadcast.storage.workspace import materialize, scratch_folder, small_table, write_table
+from loadcast.storage.workspace import computed, scratch_folder, small_table, write_table
 
 # What a task gives for one leg: the state to go on from, and the checkpoints that it passed.
 _LEG_RESULT = """name string, state array<double>, checkpoints array<struct<
@@ -72,9 +73,8 @@ class SequentialRun:
         )
         if examples.size > 2 * leg_rows:
             long_groups = rows.where("NOT is_only_leg")
-            [last_leg] = long_groups.selectExpr("max(leg)").first()
-            if last_leg is not None:
-                results = results.unionByName(self._relay(long_groups, last_leg + 1, tasks))
+            if not long_groups.isEmpty():
+                results = results.unionByName(self._epoch_by_epoch(long_groups, tasks))
         return results.selectExpr(f"name AS {key}", "inline(checkpoints)")
 
     @property
@@ -98,26 +98,31 @@ class SequentialRun:
             f"train_batches <= {self._leg_batches} AS is_only_leg",
         )
 
-    def _relay(self, rows: DataFrame, n_legs: int, tasks: int) -> DataFrame:
-        """Run the same leg of all long groups in one Spark job, leg by leg and epoch by epoch."""
+    def _epoch_by_epoch(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """The examples are shuffled and sorted once; in each epoch only the states come to them."""
         spark = rows.sparkSession
-        legs, turns = materialize(rows, partition_by=["leg"]), scratch_folder(spark)
-        batons = small_table(spark, [], _LEG_RESULT)
-        for epoch, leg in product(range(self.epochs), range(n_legs)):
-            runners = legs.where(f"leg = {leg}").repartition(tasks, "name").groupBy("name")
-            with_batons = runners.cogroup(batons.groupBy("name"))
-            turn = with_batons.applyInPandas(self._turn(epoch), _LEG_RESULT)
-            batons = write_table(turn, turns / f"{epoch}-{leg}")
-        return spark.read.schema(_LEG_RESULT).parquet(str(turns), recursiveFileLookup=True)
-
-    def _turn(self, epoch: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-        def take_turn(leg: pd.DataFrame, baton: pd.DataFrame) -> pd.DataFrame:
-            if leg.empty:
-                return baton.assign(checkpoints=[[]])
-            reached = dict(zip(baton["name"], baton["state"]))
-            return self._train(leg, reached, range(epoch, epoch + 1))
-
-        return take_turn
+        folder, states = scratch_folder(spark), small_table(spark, [], _LEG_RESULT)
+        opens_group = F.expr("name = owner AND split = 'train' AND position = 0")
+        with computed(rows.repartition(tasks, "name").sortWithinPartitions("name", "leg")) as legs:
+            for epoch in range(self.epochs):
+                starts = states.selectExpr("name AS owner", "state").repartition(tasks, "owner")
+                joined = legs.join(starts.hint("shuffle_hash"), opens_group, "left")
+                ends = joined.sortWithinPartitions("name", "leg").mapInPandas(
+                    partial(self._stream_legs, epoch), _LEG_RESULT
+                )
+                states = write_table(ends, folder / str(epoch))
+        return spark.read.schema(_LEG_RESULT).parquet(str(folder), recursiveFileLookup=True)
+
+    def _stream_legs(self, epoch: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces = (piece for batch in batches for piece in batch.groupby(["name", "leg"], sort=False))
+        for name, of_group in groupby(pieces, lambda piece: piece[0][0]):
+            reached, passed = {}, []
+            for _, of_leg in groupby(of_group, lambda piece: piece[0]):
+                leg = pd.concat([rows for _, rows in of_leg], ignore_index=True)
+                reached |= {name: state for state in leg["state"].dropna()}
+                [(_, state, found)] = self._train(leg, reached, range(epoch, epoch + 1)).values
+                reached, passed = {name: state}, passed + found
+            yield pd.DataFrame({"name": [name], "state": [reached[name]], "checkpoints": [passed]})
 
     def _train(
         self, legs: pd.DataFrame, reached: Mapping[str, np.ndarray], epochs: range

@@ -33,20 +33,28 @@ MIN_TASK_ROWS, MAX_TASK_ROWS = 8000, 2_000_000
 
 @dataclass(frozen=True)
 class Sharding:
-    """A shard holds from `shard_rows` up to twice as many rows, or all of a smaller split."""
+    """How a split is cut into shards, each of which one copy of a model runs through in an epoch.
+
+    Averaging many copies does not make up for the updates that each of them misses. So more rows
+    give both more shards and longer ones: n rows make sqrt(n / `shard_rows`) shards, until those
+    reach `max_shard_rows`. An incomplete last batch is left out unless `short_last_batch` is set.
+    """
 
     shard_rows: int = 2000
     batch_size: int = BATCH_SIZE
+    max_shard_rows: int = 250_000
+    short_last_batch: bool = False
 
     def __post_init__(self) -> None:
-        if not 1 <= self.batch_size <= self.shard_rows:
-            raise ValueError("a shard must hold at least one batch of at least one row")
+        if not 1 <= self.batch_size <= self.shard_rows <= self.max_shard_rows:
+            raise ValueError("it must hold that 1 <= batch_size <= shard_rows <= max_shard_rows")
 
     def count(self, split_rows: int) -> int:
-        return max(1, split_rows // self.shard_rows)
+        return max(1, math.isqrt(split_rows // self.shard_rows), split_rows // self.max_shard_rows)
 
     def count_expression(self, split_rows: str) -> str:
-        return f"greatest(1, {split_rows} div {self.shard_rows})"
+        by_root = f"bigint(sqrt({split_rows} div {self.shard_rows}))"
+        return f"greatest(1, {by_root}, {split_rows} div {self.max_shard_rows})"
 
 
 @dataclass(frozen=True)
@@ -95,17 +103,24 @@ def deal(
     sharding: Sharding = Sharding(),
     keys: Sequence[str] = (),
     largest_model_rows: int | None = None,
+    together: str | None = None,
 ) -> Shards:
-    """Pack `values`, the inputs and then the label of each example, into shards."""
+    """Pack `values`, the inputs and then the label of each example, into shards.
+
+    With `together`, rows are dealt by a hash of that column instead of by batches. Those that share
+    a value then lie one after another in one shard, and positions need only give their order.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, train_rows // MIN_TASK_ROWS), math.ceil(train_rows / MAX_TASK_ROWS), 2)
-    shard = f"(position div {sharding.batch_size}) % {sharding.count_expression('split_rows')}"
+    per_model = sharding.count(largest_model_rows or train_rows)
+    worthwhile = min(cores if keys else per_model, cores, train_rows // MIN_TASK_ROWS)
+    tasks = max(worthwhile, math.ceil(train_rows / MAX_TASK_ROWS), 2)
+    card = f"xxhash64({together})" if together else f"position div {sharding.batch_size}"
     dealt = rows.selectExpr(
         *keys,
         "split",
-        f"{shard} AS shard",
+        f"pmod({card}, {sharding.count_expression('split_rows')}) AS shard",
         "split_rows",
-        "position",
+        f"struct({card}, {together}, position) AS position" if together else "position",
         f"{array_of(f'double({value})' for value in values)} AS example",
     )
     table = aggregate(
@@ -114,7 +129,6 @@ def deal(
         "count(*) / max(split_rows) AS share",
         "flatten(sort_array(collect_list(struct(position, example))).example) AS examples",
     )
-    per_model = sharding.count(largest_model_rows or train_rows)
     return Shards(table, tuple(keys), len(values), sharding, per_model, tasks)
 
 

@@ -85,6 +85,11 @@ def set_aside(checked: DataFrame, quarantine: SharedPath, *columns: str) -> Data
     return usable(stored, *columns)
 
 
+def stored_examples(marked_lines: DataFrame, columns: Sequence[str] = EXAMPLE_COLUMNS) -> DataFrame:
+    """The examples of feature exports, parsed once for work that takes several passes."""
+    return materialize(usable(check_examples(marked_lines), *columns))
+
+
 def numbered_examples(
     marked_lines: DataFrame,
     order_by: Sequence[str] = ("line_id",),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
@@ -40,11 +41,14 @@ NORMALIZATION_PRESETS = {
 
 @dataclass(frozen=True)
 class Scaling:
-    """What to subtract from each input and what to divide it by."""
+    """What to subtract from each input and what to divide it by.
+
+    A `Decimal` offset is subtracted exactly, so ids of many digits keep their last ones.
+    """
 
     inputs: tuple[str, ...]
     divisors: tuple[float, ...]
-    offsets: tuple[float, ...]
+    offsets: tuple[float | Decimal, ...]
 
     @classmethod
     def dividing(cls, inputs: Sequence[str], divisors: Sequence[float]) -> Scaling:
@@ -54,7 +58,7 @@ class Scaling:
     def expressions(self) -> list[str]:
         """The scaled inputs, as doubles."""
         return [
-            f"(double({name}) - {double_literal(offset)}) / {double_literal(by)}"
+            f"double({name} - {offset_literal(offset)}) / {double_literal(by)}"
             for name, by, offset in zip(self.inputs, self.divisors, self.offsets, strict=True)
         ]
 
@@ -62,9 +66,19 @@ class Scaling:
         """Select-list entries that scale each input and keep its name."""
         return [f"{scaled} AS {name}" for scaled, name in zip(self.expressions(), self.inputs)]
 
-    def of(self, values: Iterable[float]) -> list[float]:
+    def of(self, values: Iterable[float | Decimal]) -> list[float]:
         """One example, scaled."""
-        return [(x - offset) / by for x, by, offset in zip(values, self.divisors, self.offsets)]
+        shifted = (float(Decimal(x) - Decimal(offset)) for x, offset in zip(values, self.offsets))
+        return [x / by for x, by in zip(shifted, self.divisors)]
+
+    def followed_by(self, fixed: FixedNormalization) -> Scaling:
+        """The single scaling that equals this one and then a fixed normalization."""
+        if not fixed.scale or fixed.variance + fixed.epsilon <= 0:
+            raise ValueError("a normalization needs a scale and a positive variance plus epsilon")
+        shrink = math.sqrt(fixed.variance + fixed.epsilon) / fixed.scale
+        centre = fixed.mean - fixed.offset * shrink
+        offsets = (float(offset) + by * centre for offset, by in zip(self.offsets, self.divisors))
+        return Scaling(self.inputs, tuple(by * shrink for by in self.divisors), tuple(offsets))
 
 
 @dataclass(frozen=True)
@@ -73,16 +87,22 @@ class FeatureSummary:
 
     inputs: tuple[str, ...]
     n_rows: int
-    means: tuple[float, ...]
-    minima: tuple[float, ...]
+    means: tuple[float | Decimal, ...]
+    minima: tuple[float | Decimal, ...]
     divisors: tuple[float, ...]
 
-    def scaling(self, offsets: Mapping[str, float] | None = None) -> Scaling:
+    def scaling(self, offsets: Mapping[str, float | Decimal] | None = None) -> Scaling:
         """Division by the deviations, after subtracting `offsets` from the inputs they name."""
-        shifts = tuple(float((offsets or {}).get(name, 0.0)) for name in self.inputs)
+        given = ((offsets or {}).get(name, 0.0) for name in self.inputs)
+        shifts = tuple(shift if isinstance(shift, Decimal) else float(shift) for shift in given)
         return Scaling(self.inputs, self.divisors, shifts)
 
 
+def offset_literal(offset: float | Decimal) -> str:
+    """A literal that is exactly this offset."""
+    return f"{offset:f}BD" if isinstance(offset, Decimal) else double_literal(offset)
+
+
 def deviation(feature: str) -> str:
     """An aggregate: the population standard deviation, exactly 0 for a constant feature."""
     # Merging partial results leaves rounding noise in the deviation of a constant.
@@ -100,14 +120,27 @@ def repeatable(measure: str) -> str:
 
 
 def summarize(rows: DataFrame, features: Sequence[str], rounded: bool = False) -> FeatureSummary:
-    """Measure all features in one aggregation; if `rounded`, the sums are `repeatable`."""
-    values = [f"double({feature})" for feature in features]
+    """Measure all features in one aggregation; if `rounded`, the sums are `repeatable`.
+
+    A decimal may have more digits than a double. It is measured from its minimum, found beforehand.
+    """
+    exact = [name for name, kind in rows.dtypes if name in features and kind.startswith("decimal")]
+    origins = dict(zip(exact, rows.selectExpr(*map("min({})".format, exact)).first() if exact else ()))
+    origins = [origins.get(feature) or 0.0 for feature in features]
+    values = [f"double({x} - {offset_literal(origin)})" for x, origin in zip(features, origins)]
     means, divisors = [f"avg({value})" for value in values], map(divisor, values)
     if rounded:
         means, divisors = map(repeatable, means), map(repeatable, divisors)
     minima = (f"min({value})" for value in values)
-    n_rows, *found = rows.selectExpr("count(*)", *map(array_of, (means, minima, divisors))).first()
-    return FeatureSummary(tuple(features), n_rows, *map(tuple, found))
+    measures = map(array_of, (means, minima, divisors))
+    n_rows, means, minima, divisors = rows.selectExpr("count(*)", *measures).first()
+
+    def from_zero(found: list[float]) -> tuple[float | Decimal, ...]:
+        return tuple(Decimal(int(at) + round(x)) if at else x for at, x in zip(origins, found))
+
+    return FeatureSummary(
+        tuple(features), n_rows, from_zero(means), from_zero(minima), tuple(divisors)
+    )
 
 
 def moments(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -144,9 +177,11 @@ def normalize_with_presets(
 
 def normalize_down_batches(rows: DataFrame, vector: str, length: int, output: str) -> DataFrame:
     """Add `output`: each element of `vector` over that element's L2 norm in the row's batch."""
-    elements = [f"{vector}[{index}]" for index in range(length)]
-    normalized = array_of(
-        f"{x} / sqrt(greatest(sum({x} * {x}) OVER (PARTITION BY batch_id), {L2_EPSILON}))"
-        for x in elements
-    )
+    normalized = array_of(over_batch_norm(f"{vector}[{index}]") for index in range(length))
     return rows.selectExpr("*", f"{normalized} AS {output}")
+
+
+def over_batch_norm(value: str) -> str:
+    """The value divided by its L2 norm over the rows of the same `batch_id`."""
+    squares = f"sum({value} * {value}) OVER (PARTITION BY batch_id)"
+    return f"{value} / sqrt(greatest({squares}, {L2_EPSILON}))"

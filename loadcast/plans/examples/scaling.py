@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.operators import examples, scaling
+from loadcast.operators.ordering import halves_by_id
 from loadcast.plans.inputs import Inputs, Source
 from loadcast.schemas import FEATURES
 from loadcast.storage.workspace import output_folder, small_table, write_table
@@ -54,5 +55,5 @@ def normalize_fixed(spark: SparkSession, source: Source) -> DataFrame:
 
 def _halves(spark: SparkSession, source: Source) -> DataFrame:
     lines = Inputs(spark, source).feature_lines()
-    halves = examples.numbered_examples(lines, columns=examples.CPU_EXAMPLE_COLUMNS).halves()
+    halves = halves_by_id(examples.stored_examples(lines, examples.CPU_EXAMPLE_COLUMNS), "line_id")
     return halves.selectExpr("line_id", "split", *FEATURES, "label")

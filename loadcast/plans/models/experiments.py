@@ -9,17 +9,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcast.functions.values import double_literal
+from loadcast.functions.values import double_literal, text_literal
 from loadcast.learning.averaging import Progress, Schedule, train
 from loadcast.learning.descent import Optimizer
-from loadcast.learning.fitting import TrainingSet, training_set
+from loadcast.learning.fitting import TrainingSet, train_further, training_set
 from loadcast.learning.full_batch import descend
 from loadcast.learning.history import loss_history
 from loadcast.learning.model import Model, save_models
 from loadcast.learning.network import FeedForward
 from loadcast.learning.resumable import train_with_checkpoints
 from loadcast.operators import evaluation
-from loadcast.operators.examples import CPU_EXAMPLE_COLUMNS, numbered_examples
+from loadcast.operators.examples import CPU_EXAMPLE_COLUMNS, numbered_examples, stored_examples
+from loadcast.operators.grouping import union_all
+from loadcast.operators.ordering import complete_batches
+from loadcast.operators.scaling import NORMALIZATION_PRESETS, FixedNormalization
 from loadcast.plans.inputs import OUTDATED_CPU_MODEL, UNTRAINED_CPU_MODEL, Inputs, Source
 from loadcast.schemas import CPU_LABEL, FEATURES
 from loadcast.session import run_concurrently
@@ -72,6 +75,42 @@ def train_variants(
     return small_table(spark, rows, _VARIANT_LAYOUT)
 
 
+def train_normalized(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    schedule: Schedule = Schedule(),
+    normalization: FixedNormalization = NORMALIZATION_PRESETS["notebook"],
+    model_name: str = UNTRAINED_CPU_MODEL,
+) -> DataFrame:
+    """Train a saved start with normalized inputs, and again with its first layer normalized too.
+
+    'fixed' applies the constants of `normalization` to the scaled inputs; 'fixed_l2' also divides
+    each first-layer unit by its L2 norm over the batch. Returns the predictions of both, before and
+    after training, for the complete batches of the test half. Writes `model` with both networks,
+    and `history`/<name>.
+    """
+    inputs, folder = Inputs(spark, source), model_folder(spark, output_dir)
+    stored = inputs.model(model_name)
+    network = replace(stored.network, dropout=STANDARD_NETWORK.dropout)
+    columns = (*FEATURES, f"{stored.target} AS label")
+    examples = numbered_examples(inputs.feature_lines(), columns=columns)
+    tested = complete_batches(examples.halves(), schedule.sharding.batch_size).where("split = 'test'")
+
+    def fit(name: str) -> tuple[Model, Model]:
+        start, history = replace(stored, name=name, network=network), folder / "history" / name
+        return train_further(start, examples, schedule, normalization, name == "fixed_l2", history)
+
+    starts, trained = zip(*run_concurrently(spark, fit, ["fixed", "fixed_l2"]))
+    kept = ("line_id", "label", "start_prediction", "prediction")
+    return union_all(
+        model.transform(start.transform(tested, "start_prediction")).selectExpr(
+            f"{text_literal(model.name)} AS normalization", *kept
+        )
+        for start, model in zip(starts, save_models(trained, folder / "model"))
+    )
+
+
 def resume_training(
     spark: SparkSession,
     source: Source,
@@ -114,10 +153,10 @@ def fine_tune_adam(
     """
     inputs, folder = Inputs(spark, source), model_folder(spark, output_dir)
     start = inputs.model(model_name)
-    examples = numbered_examples(inputs.feature_lines())
+    examples = stored_examples(inputs.feature_lines())
     tuned, curve = descend(examples, start.target, start, Optimizer(), steps)
     save_models([replace(tuned, name=f"{model_name}_tuned")], folder / "model")
-    rows = [(step.number, examples.size, step.data_loss) for step in curve]
+    rows = [(step.number, step.n_rows, step.data_loss) for step in curve]
     return small_table(spark, rows, "step int, n_rows bigint, loss double")
 
 
@@ -132,8 +171,8 @@ def descend_sigmoid_l2(
     inputs = Inputs(spark, source)
     stored = inputs.model(model_name)
     start = replace(stored, network=replace(stored.network, activation="sigmoid", l2=L2_WEIGHT))
-    examples = numbered_examples(inputs.feature_lines())
-    [largest] = examples.rows.selectExpr(f"greatest(1D, max({start.target}))").first()
+    examples = stored_examples(inputs.feature_lines())
+    [largest] = examples.selectExpr(f"greatest(1D, max({start.target}))").first()
     label = f"{start.target} / {double_literal(largest)}"
     _, curve = descend(examples, label, start, PLAIN_DESCENT, steps)
     rows = [(step.number, step.data_loss, step.penalty) for step in curve]

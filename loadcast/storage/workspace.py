@@ -86,6 +86,20 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession), partition_by)
 
 
+@contextmanager
+def computed(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch once for several uses in a block, after which Spark also knows its size.
+
+    It is computed even if it then goes unused, as Spark commits streaming state only that way.
+    """
+    batch.persist()
+    try:
+        batch.write.save(format="noop", mode="append")
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A one-partition DataFrame of a few computed values, such as a model or a loss curve."""
     schema = StructType.fromDDL(ddl)

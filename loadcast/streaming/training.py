@@ -16,8 +16,8 @@ from loadcast.operators.features import in_random_order
 from loadcast.storage.journal import Journal
 from loadcast.storage.paths import SharedPath
 
-# All passes over a delivery run in one Spark job.
-PER_DELIVERY = Schedule(epochs=20, epochs_per_sync=20)
+# A delivery is never read again, so the rows of its incomplete last batch must teach too.
+PER_DELIVERY = Schedule(epochs=20, sharding=Sharding(short_last_batch=True))
 
 
 class ContinualLearner:
@@ -33,21 +33,16 @@ class ContinualLearner:
         return replace(self._start, parameters=self._progress.parameters)
 
     def learn(self, examples: DataFrame, delivery: str) -> None:
-        """Update the model from rows with a `label`, unless this delivery was the last learned.
-
-        A delivery with less than a batch is one short batch, so that a quiet feed still teaches.
-        """
+        """Update the model from rows with a `label`, unless this delivery was the last learned."""
         if self._journal.latest and self._journal.latest["delivery"] == delivery:
             return
         scaling, schedule = self._start.scaling, self._schedule
         mixed = in_random_order(examples, scaling.inputs, schedule.seed)
         if not mixed.size:
             return
-        if mixed.size < schedule.sharding.batch_size:
-            schedule = replace(schedule, sharding=Sharding(batch_size=mixed.size))
         values = [*scaling.expressions(), "label"]
-        shards = deal(mixed.whole(), values, mixed.size, schedule.sharding)
-        progress = train(shards, self._start.network, schedule, self._progress)
+        with deal(mixed.whole(), values, mixed.size, schedule.sharding).cached() as shards:
+            progress = train(shards, self._start.network, schedule, self._progress)
         path = self._folder / "models" / f"{delivery}-{uuid.uuid4().hex}"
         save_models([replace(self._start, parameters=progress.parameters)], path)
         self._journal.record(

@@ -5,13 +5,14 @@ import pytest
 
 from loadcast.learning.descent import Lanes, Optimizer, fresh_state
 from loadcast.learning.network import FeedForward
-from loadcast.learning.recurrent import Recurrent
+from loadcast.learning.recurrent import Recurrent, SequenceLanes
 
 NETWORKS = [
     FeedForward(4),
     FeedForward(4, activation="sigmoid", l2=0.2),
     FeedForward(4, (6, 3) + (1,) * 8, dropout=(0.5, 0.5, 0.0, 0.3)),
     FeedForward(4, (10, 20, 10, 3), dropout=(), classifier=True),
+    FeedForward(4, normalized_batch=7),
     Recurrent(n_signals=2, steps=3, hidden=4, output_scale=3.0),
 ]
 
@@ -29,7 +30,7 @@ def test_gradient_matches_finite_differences(network):
     rng = np.random.default_rng(0)
     inputs = rng.uniform(0, 2, (1, 7, network.n_inputs))
     if isinstance(network, Recurrent):
-        inputs[0, :, 2::3] = np.arange(3) >= np.arange(7)[:, None] % 4
+        inputs[0, :, -1] = [0, 1, 1, 1, 0, 1, 0]
     labels = rng.integers(0, 3, (1, 7, 1)).astype(float)
     masks = [rng.uniform(0.5, 2, (1, 1, s[1])) for s in network.shapes[: len(network.dropout)]]
     parameters = rng.normal(0.3, 0.5, network.n_parameters)
@@ -85,6 +86,38 @@ def test_lane_is_not_affected_by_the_lanes_beside_it():
     assert np.array_equal(together, np.vstack([trained([lane]) for lane in range(4)]))
 
 
+def test_each_row_of_a_short_last_batch_teaches():
+    network, shard = FeedForward(3, dropout=()), np.random.default_rng(2).uniform(1, 5, (19, 4))
+
+    def trained(rows: np.ndarray) -> np.ndarray:
+        states = fresh_state(network.start(3, np.ones(3)))[None]
+        Lanes([rows], 10, short_last_batch=True).run_epoch(network, Optimizer(), states)
+        return states
+
+    assert not any(np.array_equal(trained(shard + row[:, None]), trained(shard)) for row in np.eye(19))
+
+
+def test_recurrent_state_runs_through_a_whole_sequence_and_no_further():
+    network, rng = Recurrent(n_signals=2, steps=3, hidden=4), np.random.default_rng(3)
+    layers = network.unpack(rng.normal(size=(1, network.n_parameters)))
+    inputs = np.column_stack([rng.normal(size=(30, 2)), np.arange(30) % 20 != 0])[None]
+    before = network.predict(layers, inputs)
+    inputs[0, 1, 0] += 1
+    assert np.flatnonzero(network.predict(layers, inputs) != before).tolist() == list(range(1, 20))
+
+
+def test_training_carries_the_state_from_window_to_window():
+    network, rng = Recurrent(n_signals=2, steps=3, hidden=4), np.random.default_rng(4)
+    parameters = rng.normal(size=network.n_parameters)
+    inputs = np.column_stack([rng.normal(size=(50, 2)), np.arange(50) % 11 != 0])
+    # With its own forecasts as labels, the network has no error unless a window loses the state.
+    shard = np.column_stack([inputs, network.predict(network.unpack(parameters[None]), inputs[None])[0]])
+    states = fresh_state(parameters)[None]
+    SequenceLanes([shard], streams=2).run_epoch(network, Optimizer("gradient_descent"), states)
+    assert states[0, -1] == 11
+    np.testing.assert_allclose(states[0, : len(parameters)], parameters, rtol=1e-12)
+
+
 @pytest.mark.parametrize(
     "build",
     [

@@ -27,7 +27,7 @@ from loadcast.operators.examples import EXAMPLE_COLUMNS, numbered_examples
 from loadcast.operators.ordering import number_rows, split_in_half
 from loadcast.operators.scaling import Scaling
 from loadcast.plans.inputs import Inputs
-from loadcast.plans.models.experiments import descend_sigmoid_l2, fine_tune_adam
+from loadcast.plans.models.experiments import descend_sigmoid_l2, fine_tune_adam, train_normalized
 from loadcast.plans.models.grouped import training_history
 from loadcast.schemas import FEATURES
 from loadcast.sources.exports import MissingColumnsError
@@ -36,7 +36,7 @@ from tests.comparison import expected, rows_of
 from tests.textbook import TextbookNetwork, saved_network
 
 INPUTS = ["a", "b"]
-SHORT = Schedule(epochs=4, epochs_per_sync=2, sharding=Sharding(shard_rows=100))
+SHORT = Schedule(epochs=4, epochs_per_sync=2, sharding=Sharding(100, max_shard_rows=100))
 
 
 def line(spark, size: int, partitions: int = 3):
@@ -107,6 +107,44 @@ def test_shards_are_bounded_even_and_complete(spark):
     assert sorted(value for row in dealt for value in row.examples) == list(range(2070))
 
 
+def test_more_rows_give_every_copy_more_updates(spark):
+    sizes, sharding = [0, 7999, 8000, 60_000, 10**6, 10**12], Sharding()
+    assert list(map(sharding.count, sizes)) == [1, 1, 2, 5, 22, 4 * 10**6]
+    in_sql = spark.range(1).selectExpr(*(sharding.count_expression(f"{n}L") for n in sizes))
+    assert list(in_sql.first()) == list(map(sharding.count, sizes))
+    assert len(Schedule().stretches()) == Schedule().epochs
+
+
+def test_ids_beyond_double_precision_keep_their_last_digits(spark, folder):
+    rows = halves(spark.range(40).selectExpr(f"{10**25 + 7}BD + id % 2 * 4 AS a", "id", "1D AS label"))
+    with training_set(rows, ["a"], count_from="minimum") as data:
+        passing_on = FeedForward(1, (1,), dropout=())
+        model = Model("ids", "label", data.scaling, passing_on, np.array([1.0, 0.0]))
+    [model] = save_models([model], folder / "model")
+    for scored in (model.transform(rows), predict_with_each(rows, [model])):
+        assert rows_of(scored.select("prediction").distinct()) == [(0.0,), (2.0,)]
+
+
+def test_normalizations_apply_in_scoring_as_in_training(spark, built_dir, tmp_path):
+    examples, (plain, divisors) = exported_examples(built_dir), saved_network(built_dir, "cpu_start")
+    test = examples[len(examples) // 2 :]
+    test = test[: len(test) // 10 * 10]
+    inputs = 2 * (test[list(FEATURES)].to_numpy() / divisors - 0.5) / np.sqrt(0.6) + 0.5
+    first = plain.activations(inputs)[1].reshape(-1, 10, 6)
+    first = first / np.sqrt(np.maximum((first**2).sum(axis=1, keepdims=True), 1e-12))
+    rest = TextbookNetwork(zip(plain.values[2::2], plain.values[3::2]))
+    wanted = {"fixed": plain.predict(inputs), "fixed_l2": rest.predict(first.reshape(-1, 6))}
+
+    result = train_normalized(spark, built_dir, str(tmp_path), Schedule(epochs=3)).toPandas()
+    for name, start_predictions in wanted.items():
+        rows = result[result.normalization == name].sort_values("line_id")
+        assert rows.line_id.tolist() == test.line_id.tolist()
+        np.testing.assert_allclose(rows.start_prediction, start_predictions, rtol=1e-10)
+        history = spark.read.parquet(str(tmp_path / "history" / name))
+        last = history.where("split = 'test' AND epoch = 2").first()
+        assert last.loss == pytest.approx(np.mean((rows.prediction - rows.label) ** 2) / 2)
+
+
 def test_each_key_gets_the_model_that_it_would_get_alone(spark, folder, monkeypatch):
     monkeypatch.setattr(shards, "FAN_IN", 3)
     sizes = {"hot": 1599, "small": 60, "tiny": 19}
@@ -197,7 +235,8 @@ def test_history_of_every_file_is_exact(spark, built_dir):
     assert rows_of(training_history(spark, built_dir)) == wanted
 
 
-def test_files_too_long_for_one_task_are_relayed_exactly(spark, built_dir):
+def test_long_files_are_streamed_leg_by_leg_exactly(spark, built_dir, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "150"})
     inputs = Inputs(spark, built_dir)
     start = inputs.model("cpu_start")
     order, columns = ["file_name", "line_id"], ["file_name", *EXAMPLE_COLUMNS]

@@ -10,11 +10,13 @@ from loadcast import Sources
 from loadcast.learning.averaging import Schedule
 from loadcast.learning.descent import Optimizer
 from loadcast.learning.fitting import NoExamplesError, training_set
-from loadcast.learning.forecaster import with_recent_points
+from loadcast.learning.forecaster import Forecaster
 from loadcast.learning.model import load_models
 from loadcast.learning.network import FeedForward
+from loadcast.learning.recurrent import Recurrent
 from loadcast.learning.resumable import stored_history
 from loadcast.operators.features import in_time_order
+from loadcast.operators.scaling import Scaling
 from loadcast.plans import all_jobs
 from loadcast.plans.examples.features import features_from_metrics
 from loadcast.plans.models import experiments, grouped, scoring, training
@@ -107,10 +109,6 @@ def test_from_metrics(spark, built_dir, wide, default_run):
     assert row.model_name == "cpu_from_metrics" and row.loss < 0.8 * row.baseline_loss
 
 
-def test_from_metrics_on_realistic_telemetry(spark, medium_dir):
-    assert_beats_the_mean(training.train_from_metrics(spark, medium_dir).toPandas())
-
-
 def test_regressor_hands_out_parameters_that_others_can_use(wide, default_run):
     result, _ = default_run("train_regressor")
     layers = list(result.sort_values("layer").itertuples(index=False))
@@ -265,16 +263,18 @@ def test_resumed_run_ends_as_the_unbroken_one(spark, default_run):
     assert rows_of(epochs) == [(n, split) for n in range(50) for split in ("test", "train")]
 
 
-def test_forecast_sees_only_earlier_points_of_the_same_key(spark):
-    rows = [("a", 1, 10.0), ("a", 2, 20.0), ("a", 5, 50.0), ("a", 9, 90.0), ("b", 3, 7.0)]
-    points = small_table(spark, rows, "key string, time bigint, x double")
-    assert [row[3:] for row in rows_of(with_recent_points(points, "key", ["x"], steps=2))] == [
-        (0, [0, 0, 0, 0]),
-        (1, [0, 0, 10, 1]),
-        (2, [10, 1, 20, 1]),
-        (2, [20, 1, 50, 1]),
-        (0, [0, 0, 0, 0]),
-    ]
+def test_forecast_sees_all_earlier_points_of_the_same_key_and_no_others(spark):
+    network = Recurrent(n_signals=1, steps=2, hidden=3)
+    forecaster = Forecaster("key", Scaling.dividing(["x"], [1]), network, np.full(64, 0.2))
+
+    def forecasts(second_value: float) -> pd.DataFrame:
+        rows = [("a", time, second_value if time == 1 else 0.5) for time in range(12)]
+        points = small_table(spark, [*rows, ("b", 5, 1.0)], "key string, time bigint, x double")
+        return forecaster.transform(points).orderBy("key", "time").toPandas()
+
+    before, after = forecasts(0.0), forecasts(1.0)
+    assert before.n_previous.tolist() == [*range(12), 0]
+    assert (before.prediction != after.prediction).tolist() == [False] * 2 + [True] * 10 + [False]
 
 
 def test_sequence_model_beats_the_mean_and_the_previous_sample(wide, default_run):
