@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -14,16 +14,25 @@ from loadcast.functions.times import MICROS, arrived_between, day_number, period
 from loadcast.operators import joins
 from loadcast.operators.cleaning import Telemetry
 from loadcast.operators.grouping import aggregate, union_all
-from loadcast.schemas import WIDE_SCHEMA
+from loadcast.operators.narrowing import flag_matches, to_partners_of_samples
+from loadcast.schemas import HOST_KEY, WIDE_SCHEMA
 from loadcast.session import run_concurrently
 from loadcast.storage.paths import SharedPath
 from loadcast.storage.versioned import VersionedTable
+from loadcast.storage.workspace import materialize
 from loadcast.time_range import DAY, TimeRange
 
+_ARRIVAL_DAY = "arrival_day"
 
-def daily_table(path: SharedPath, schema: StructType, seconds: str = "time") -> VersionedTable:
+
+def daily_table(
+    path: SharedPath,
+    schema: StructType,
+    seconds: str = "time",
+    combine: Callable[[DataFrame], DataFrame] | None = None,
+) -> VersionedTable:
     """A stored table with one partition per day."""
-    return VersionedTable(path, schema, partition_by=day_number(seconds))
+    return VersionedTable(path, schema, day_number(seconds), combine)
 
 
 class Delivery(NamedTuple):
@@ -37,8 +46,14 @@ class Delivery(NamedTuple):
         """Its last arrival, so that a day still under way counts as new once it has grown."""
         return str(self.last)
 
-    def of(self, rows: DataFrame) -> DataFrame:
-        return rows.where(arrived_between(self.first, self.last))
+    @property
+    def day(self) -> int:
+        return self.last // (DAY * MICROS)
+
+    def of(self, pending: DataFrame) -> DataFrame:
+        """Its rows among those that `sort_into_deliveries` gave, without reading the others."""
+        own = f"{_ARRIVAL_DAY} = {self.day} AND {arrived_between(self.first, self.last)}"
+        return pending.where(own).drop(_ARRIVAL_DAY)
 
     def not_yet_in(self, table: VersionedTable) -> Delivery:
         """The part that arrived after the last delivery applied to a table."""
@@ -47,11 +62,19 @@ class Delivery(NamedTuple):
         return self._replace(first=max(self.first, int(table.applied[-1]) + 1))
 
 
-def daily_deliveries(tables: Iterable[DataFrame]) -> list[Delivery]:
-    """One delivery for each day on which any of the tables received rows, in order."""
+def sort_into_deliveries(rows: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
+    """Store the rows of some deliveries by their day, so that each need not scan all rows."""
+    due = arrived_between(deliveries[0].first, deliveries[-1].last) if deliveries else "false"
+    day = f"{day_number('unix_seconds(received_at)')} AS {_ARRIVAL_DAY}"
+    return materialize(rows.where(due).selectExpr("*", day), [_ARRIVAL_DAY])
+
+
+def daily_deliveries(tables: Iterable[DataFrame], target: VersionedTable) -> list[Delivery]:
+    """One delivery per day on which the tables received rows, in order, unless `target` has it."""
     arrivals = union_all(rows.selectExpr("unix_micros(received_at) AS at") for rows in tables)
     days = aggregate(arrivals, [period_start("at", DAY * MICROS)], "min(at)", "max(at)")
-    return sorted(Delivery(first, last) for _, first, last in days.collect())
+    found = sorted(Delivery(first, last) for _, first, last in days.collect())
+    return [delivery for delivery in found if delivery.name not in target.applied]
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -82,8 +105,8 @@ def replace_range(
 class Backfill:
     """A training table that gains each row on the day when the last of its four parts arrives.
 
-    Everything received is kept, since a later repeat of any part forms new rows. A delivery joins
-    only the days of telemetry that it can affect, not the whole history.
+    Everything received is kept, since a later repeat of any part forms new rows. A delivery reads
+    only the days that it can affect, and joins only the samples that it touches.
     """
 
     SCHEMA = StructType([*WIDE_SCHEMA, StructField("added_day", DateType())])
@@ -91,40 +114,56 @@ class Backfill:
     def __init__(self, folder: SharedPath) -> None:
         self._folder = folder
         self.table = VersionedTable(folder / "wide_table", self.SCHEMA)
+        layout = StructType.fromDDL("app_id string, day bigint")
+        self._active_days = VersionedTable(folder / "active_days", layout, None, _distinct)
+
+    def catch_up(self, arrivals: Telemetry, deliveries: Sequence[Delivery]) -> None:
+        """Add the rows that each of some deliveries out of `arrivals` completes, in order."""
+        sort = partial(sort_into_deliveries, deliveries=deliveries)
+        pending = Telemetry(*run_concurrently(self._folder.spark, sort, arrivals))
+        for delivery in deliveries:
+            delivery = delivery.not_yet_in(self.table)
+            if delivery.first > delivery.last:
+                raise ValueError(f"the delivery {delivery.name} is older than one already applied")
+            self._apply(pending, delivery)
+
+    def _apply(self, pending: Telemetry, delivery: Delivery) -> None:
+        new, is_new = Telemetry(*map(delivery.of, pending)), arrived_between(*delivery)
+        known = self._keep(pending, delivery)
+        flagged = flag_matches(known.samples, union_all([new.cpu, new.mem]), HOST_KEY, "new_state")
+        flagged = flag_matches(flagged, new.jobs, joins.JOB_KEY, "new_job")
+        touched = flagged.where(f"{is_new} OR new_state OR new_job").select(known.samples.columns)
+        parts = to_partners_of_samples(known._replace(samples=materialize(touched)))
 
-    def apply(self, arrivals: Telemetry, delivery: Delivery) -> None:
-        """Add the rows that one delivery out of `arrivals` completes. Deliveries come in order."""
-        if delivery.name in self.table.applied:
-            return
-        delivery = delivery.not_yet_in(self.table)
-        if delivery.first > delivery.last:
-            raise ValueError(f"the delivery {delivery.name} is older than one already applied")
         times = [f"{feed}_received_at" for feed in Telemetry._fields]
-        known = zip(self._keep(arrivals, delivery), times)
-        parts = Telemetry(*(rows.withColumnRenamed("received_at", time) for rows, time in known))
-        rows = joins.wide_rows(parts, f"greatest({', '.join(times)}) AS received_at")
-        added_day = f"date_from_unix_date({delivery.last // (DAY * MICROS)}) AS added_day"
-        self.table.append(delivery.of(rows).selectExpr("*", added_day), delivery.name)
+        timed = (rows.withColumnRenamed("received_at", time) for rows, time in zip(parts, times))
+        rows = joins.wide_rows(Telemetry(*timed), f"greatest({', '.join(times)}) AS received_at")
+        added_day = f"date_from_unix_date({delivery.day}) AS added_day"
+        self.table.append(rows.where(is_new).selectExpr("*", added_day), delivery.name)
 
-    def _keep(self, arrivals: Telemetry, delivery: Delivery) -> Telemetry:
+    def _keep(self, pending: Telemetry, delivery: Delivery) -> Telemetry:
         """Store a delivery, and give all rows so far of the days that it affects."""
         stored, steps = [], []
-        for feed, rows in arrivals._asdict().items():
+        for feed, rows in pending._asdict().items():
             by = None if feed == "jobs" else day_number()
-            table = VersionedTable(self._folder / "received" / feed, rows.schema, by)
+            table = VersionedTable(self._folder / "received" / feed, delivery.of(rows).schema, by)
             stored.append(table)
             steps.append(partial(table.append, delivery.not_yet_in(table).of(rows), delivery.name))
-        samples, cpu, mem, jobs = stored
-        new = Telemetry(*map(delivery.of, arrivals))
-        steps.append(partial(_affected_days, new, samples.read()))
+        new = Telemetry(*map(delivery.of, pending))
+        active = new.samples.selectExpr("app_id", f"{day_number()} AS day")
+        steps.append(partial(self._active_days.append, active, delivery.name))
+        steps.append(partial(_affected_days, new, self._active_days.read()))
         *_, days = run_concurrently(self._folder.spark, operator.call, steps)
+        samples, cpu, mem, jobs = stored
         return Telemetry(samples.read(days), cpu.read(days), mem.read(days), jobs.read())
 
 
-def _affected_days(new: Telemetry, earlier_samples: DataFrame) -> list[int]:
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
+def _affected_days(new: Telemetry, active_days: DataFrame) -> list[int]:
     """The days on which there are new points, or earlier samples gain a job history."""
-    day = f"{day_number()} AS day"
-    active = earlier_samples.selectExpr("app_id", day).distinct()
-    with_new_history = active.join(new.jobs, "app_id", "left_semi").select("day")
-    with_new_points = [rows.selectExpr(day) for rows in (new.samples, new.cpu, new.mem)]
+    with_new_history = active_days.join(new.jobs, "app_id", "left_semi").select("day")
+    with_new_points = [rows.selectExpr(f"{day_number()} AS day") for rows in new[:3]]
     return [row.day for row in union_all([with_new_history, *with_new_points]).distinct().collect()]

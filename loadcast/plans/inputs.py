@@ -23,8 +23,9 @@ from loadcast.schemas import (
 )
 from loadcast.sources import csv_files
 from loadcast.sources.exports import read_export, spread
-from loadcast.sources.metric_store import fetch_responses
-from loadcast.sources.responses import parse_responses, series_of, typed_points
+from loadcast.sources.field_maps import FieldMap, select_fields
+from loadcast.sources.metric_store import fetch_responses, stored_names
+from loadcast.sources.responses import parse_responses, require_fields, series_of, typed_points
 from loadcast.sources.settings import Sources
 from loadcast.storage.paths import SharedPath
 from loadcast.storage.workspace import materialize
@@ -55,21 +56,24 @@ class Inputs:
 
     def export(self, table: str) -> DataFrame:
         """An exported table, by its declared schema."""
-        return read_export(self.spark, self.sources.export_path(table), TABLE_SCHEMAS[table])
+        return self._read(table, TABLE_SCHEMAS[table])
 
     def points(
         self, measurement: Measurement, time_range: TimeRange | None, only_wanted: bool = True
     ) -> DataFrame:
         """The unchanged points of a measurement; by default those that pass its tag filter."""
+        field_map = self.sources.fields.get(measurement.table, {})
         if store := self.sources.metric_store:
             if time_range is None:
                 raise ValueError("reading from the metric store takes a time range")
+            names = stored_names(store, measurement, time_range, field_map)
             # Stored at once, so that later passes neither ask again nor see other points. The store
             # compares nanoseconds, so its answer must not be cut again by whole seconds.
-            answers = fetch_responses(self.spark, store, measurement, time_range, only_wanted)
-            return materialize(_decode(parse_responses(answers), measurement))
+            answers = fetch_responses(self.spark, store, measurement, time_range, only_wanted, names)
+            return materialize(_decode(parse_responses(answers), measurement, names))
         if self.sources.use_saved_responses:
-            points = _decode(self.parsed_responses, measurement)
+            require_fields(series_of(self.parsed_responses), measurement, field_map)
+            points = _decode(self.parsed_responses, measurement, field_map)
         else:
             points = self._exported_points(measurement, time_range)
         points = cleaning.within(points, time_range)
@@ -79,7 +83,8 @@ class Inputs:
         """The job history: one row per execution of a job. A database is read only once."""
         if database := self.sources.job_database:
             stored = [field for field in TABLE_SCHEMAS["jobs_history"] if field != RECEIVED_AT]
-            return materialize(database.read(self.spark, StructType(stored)))
+            field_map = self.sources.fields.get("jobs_history")
+            return materialize(database.read(self.spark, StructType(stored), field_map))
         return self.export("jobs_history").drop(RECEIVED_AT.name)
 
     def jobs(self) -> DataFrame:
@@ -166,13 +171,15 @@ class Inputs:
         return self.models(name)[0]
 
     def each_delivery(
-        self, tables: Sequence[str], folder: SharedPath, deliveries: int | None
+        self, tables: Sequence[str], folder: SharedPath, deliveries: int
     ) -> Iterator[list[DataFrame]]:
         """Yield the streams of some tables whenever there is something new in them.
 
         That is once for live feeds, and once per delivery when exports are replayed in `folder`.
         """
         if self.sources.feed_dir:
+            if mapped := [table for table in tables if self.sources.fields.get(table)]:
+                raise ValueError(f"the live feed {mapped[0]} must use the declared column names")
             live = SharedPath(self.spark, self.sources.feed_dir)
             yield [read_feed(live, table, self.sources.feed_batch_bytes) for table in tables]
             return
@@ -186,12 +193,17 @@ class Inputs:
         cpu, mem = self.host_cpu(time_range), self.host_mem(time_range)
         return StoredPartners(cpu, mem, self.jobs(), time_range)
 
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        path = self.sources.export_path(table)
+        if field_map := self.sources.fields.get(table):
+            return select_fields(self.spark.read.parquet(path), schema, field_map, path)
+        return read_export(self.spark, path, schema)
+
     def _exported_points(self, measurement: Measurement, time_range: TimeRange | None) -> DataFrame:
         date = self.sources.date_partition
         if date is None or time_range is None:
             return self.export(measurement.table)
-        path = self.sources.export_path(measurement.table)
-        points = read_export(self.spark, path, measurement.schema.add(date, DateType()))
+        points = self._read(measurement.table, measurement.schema.add(date, DateType()))
         return points.where(time_range.touches(date)).drop(date)
 
     def _lines(self, table: str) -> DataFrame:
@@ -202,5 +214,5 @@ class Inputs:
         return numbered.rows.selectExpr("ordinal AS line_id", "file_name", "line")
 
 
-def _decode(parsed: DataFrame, measurement: Measurement) -> DataFrame:
-    return typed_points(series_of(parsed), measurement).drop("response_id")
+def _decode(parsed: DataFrame, measurement: Measurement, field_map: FieldMap) -> DataFrame:
+    return typed_points(series_of(parsed), measurement, field_map).drop("response_id")

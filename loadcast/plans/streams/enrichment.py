@@ -30,8 +30,9 @@ from loadcast.schemas import (
 )
 from loadcast.storage.journal import keep_settings
 from loadcast.storage.versioned import VersionedTable
-from loadcast.storage.workspace import output_folder
+from loadcast.storage.workspace import computed, output_folder
 from loadcast.streaming import joins, sinks
+from loadcast.streaming.feeds import DELIVERIES
 from loadcast.streaming.training import PER_DELIVERY, ContinualLearner
 from loadcast.time_range import DEFAULT_CUTOFF, DEFAULT_RANGE, TimeRange
 
@@ -41,7 +42,7 @@ def incremental_wide_table(
     source: Source,
     time_range: TimeRange = DEFAULT_RANGE,
     output_dir: str | None = None,
-    deliveries: int | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Append arriving container samples to the training table; their partners are stored already.
 
@@ -59,7 +60,7 @@ def stream_predict_utilization(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    deliveries: int | None = None,
+    deliveries: int = DELIVERIES,
     cpu_model: str = LIVE_CPU_MODEL,
     mem_model: str = LIVE_MEM_MODEL,
 ) -> DataFrame:
@@ -73,7 +74,7 @@ def stream_predict_utilization(
     schema = _wide_schema([*SAMPLE_KEY, "app_id"], *PREDICTED.values())
     table = VersionedTable(folder / "predictions", schema)
 
-    def score(wide: DataFrame, change: str) -> None:
+    def score(wide: DataFrame, change: int) -> None:
         table.append(predict_targets(inputs.with_features(wide, inputs_of(models)), models), change)
 
     for [points] in inputs.each_delivery([NODE_MANAGER.table], folder, deliveries):
@@ -86,7 +87,7 @@ def stream_train_regressor(
     source: Source,
     time_range: TimeRange = DEFAULT_RANGE,
     output_dir: str | None = None,
-    deliveries: int | None = None,
+    deliveries: int = DELIVERIES,
     schedule: Schedule = PER_DELIVERY,
     model_name: str = UNTRAINED_CPU_MODEL,
     cutoff: int = DEFAULT_CUTOFF,
@@ -103,10 +104,10 @@ def stream_train_regressor(
     schema = _wide_schema([*SAMPLE_KEY, *start.scaling.inputs], "label")
     held_out = VersionedTable(folder / "held_out", schema)
 
-    def learn(wide: DataFrame, change: str) -> None:
-        examples = labelled(wide, start.target)
-        held_out.append(examples.where(f"time >= {cutoff}"), change)
-        learner.learn(examples.where(f"time < {cutoff}"), change)
+    def learn(wide: DataFrame, change: int) -> None:
+        with computed(labelled(wide, start.target).select(schema.names)) as examples:
+            held_out.append(examples.where(f"time >= {cutoff}"), change)
+            learner.learn(examples.where(f"time < {cutoff}"), f"batch-{change}")
 
     for [points] in inputs.each_delivery([NODE_MANAGER.table], folder, deliveries):
         partners.catch_up(points, folder / "checkpoint", learn)
@@ -118,7 +119,7 @@ def stream_join_host_containers(
     source: Source,
     time_range: TimeRange = DEFAULT_RANGE,
     output_dir: str | None = None,
-    deliveries: int | None = None,
+    deliveries: int = DELIVERIES,
     max_delay: int = joins.MAX_DELAY,
     salts: int = joins.SALTS,
 ) -> DataFrame:

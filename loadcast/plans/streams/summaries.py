@@ -8,6 +8,7 @@ from loadcast.operators.quality import daily_coverage
 from loadcast.plans.inputs import Inputs, Source
 from loadcast.schemas import NODE_MANAGER
 from loadcast.storage.workspace import output_folder
+from loadcast.streaming.feeds import DELIVERIES
 from loadcast.streaming.ingest import ResponseIngest
 from loadcast.streaming.joins import MAX_DELAY
 from loadcast.streaming.summaries import WINDOW_SECONDS, ContainerStates, HostWindows, MetricMoments
@@ -17,14 +18,14 @@ def stream_ingest_responses(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    deliveries: int | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Decode arriving responses into one typed table per measurement, and describe those by day.
 
     Writes `cpu`, `mem`, `nodemanager` and `resourcemanager`, and `quarantine` for what is broken.
     """
     inputs, folder = Inputs(spark, source), output_folder(spark, output_dir)
-    ingest = ResponseIngest(folder)
+    ingest = ResponseIngest(folder, inputs.sources.fields)
     for [responses] in inputs.each_delivery(["metric_responses"], folder, deliveries):
         ingest.catch_up(responses)
     return daily_coverage(
@@ -38,7 +39,7 @@ def stream_host_windows(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    deliveries: int | None = None,
+    deliveries: int = DELIVERIES,
     window_seconds: int = WINDOW_SECONDS,
     max_delay: int = MAX_DELAY,
 ) -> DataFrame:
@@ -57,7 +58,7 @@ def stream_container_state(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    deliveries: int | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Track every container's latest and peak use, in whatever order its samples arrive.
 
@@ -74,7 +75,7 @@ def stream_feature_stddev(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    deliveries: int | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Keep the scaling statistics of the container metrics current without rereading history.
 

@@ -71,10 +71,13 @@ def upsert_container_points(
     """
     keys, precedence = ["time", *NODE_MANAGER.tags], ["received_at", *CONTAINER_METRICS]
     points = Inputs(spark, source).points(NODE_MANAGER, None).selectExpr(*keys, *precedence)
-    table = upkeep.daily_table(output_folder(spark, output_dir) / "container_points", points.schema)
     keep_current = partial(upkeep.keep_greatest, keys=keys, precedence=precedence)
-    for delivery in upkeep.daily_deliveries([points]):
-        table.merge(delivery.of(points), delivery.name, keep_current)
+    path = output_folder(spark, output_dir) / "container_points"
+    table = upkeep.daily_table(path, points.schema, combine=keep_current)
+    deliveries = upkeep.daily_deliveries([points], table)
+    pending = upkeep.sort_into_deliveries(points, deliveries)
+    for delivery in deliveries:
+        table.append(delivery.of(pending), delivery.name)
     return table.read().drop("received_at")
 
 
@@ -110,10 +113,9 @@ def backfill_late_arrivals(
 ) -> DataFrame:
     """Grow the training table day by day, adding a sample once its late partners have arrived.
 
-    Writes `wide_table`, with the day on which each row was added, and `received`.
+    Writes `wide_table`, with the day on which each row was added, `received` and `active_days`.
     """
     arrivals = Inputs(spark, source).arrivals(time_range)
     backfill = upkeep.Backfill(output_folder(spark, output_dir))
-    for delivery in upkeep.daily_deliveries(arrivals):
-        backfill.apply(arrivals, delivery)
+    backfill.catch_up(arrivals, upkeep.daily_deliveries(arrivals, backfill.table))
     return backfill.table.read()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadcast.operators import joins
 from loadcast.plans.inputs import Inputs, Source, Sources
 from loadcast.schemas import FEATURE_CSV_CELLS
-from loadcast.sources.csv_files import csv_export
+from loadcast.sources.csv_files import export_csv
 from loadcast.sources.responses import undecodable
 from loadcast.storage.workspace import output_folder, write_table
 from loadcast.time_range import DEFAULT_RANGE, TimeRange
@@ -101,10 +101,8 @@ def export_features_csv(
 ) -> DataFrame:
     """Export the training table as headerless CSV files, in the layout that the CSV jobs read.
 
-    Writes `features_csv`, in place of an earlier export, and returns what the files hold.
+    Writes the plain folder `features_csv` and returns what its files hold. An earlier export is
+    moved into `replaced`.
     """
-    wide = Inputs(spark, source).wide_rows(time_range)
-    rows = wide.selectExpr(*FEATURE_CSV_CELLS)
-    export = csv_export(output_folder(spark, output_dir) / "features_csv", rows.schema)
-    export.replace(rows)
-    return export.read()
+    rows = Inputs(spark, source).wide_rows(time_range).selectExpr(*FEATURE_CSV_CELLS)
+    return export_csv(rows, output_folder(spark, output_dir), "features_csv")

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from loadcast.functions.hints import evaluated_once
 from loadcast.storage.paths import SharedPath
-from loadcast.storage.versioned import VersionedTable
 
 # Sorted by these, lines stand as in their files, also if many tasks read one file.
 LINE_ORDER = ("file_name", "block", "read_order")
@@ -33,12 +32,8 @@ EXPORT_OPTIONS = {
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The `line`s of text files, with the columns of `LINE_ORDER`.
-
-    Of a folder written through `csv_export`, the current export is read.
-    """
-    current = csv_export(SharedPath(spark, path), StructType()).folders()
-    return spark.read.text(current or path).selectExpr(
+    """The `line`s of text files, with the columns of `LINE_ORDER`."""
+    return spark.read.text(path).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS read_order",
@@ -60,6 +55,16 @@ def split_cells(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
     )
 
 
-def csv_export(path: SharedPath, schema: StructType) -> VersionedTable:
-    """A folder of headerless CSV files that a later export replaces in one step."""
-    return VersionedTable(path, schema, file_format="csv", options=EXPORT_OPTIONS)
+def export_csv(rows: DataFrame, folder: SharedPath, name: str) -> DataFrame:
+    """Make `folder`/`name` a plain folder of headerless CSV files with these rows, and read it back.
+
+    The files are written beside it first, so a failed export leaves the earlier one in place. That
+    one is then kept as `replaced`/`name`-<id>, for its owner to remove once no reader needs it.
+    """
+    target, run = folder / name, f"{name}-{uuid.uuid4().hex}"
+    rows.write.options(**EXPORT_OPTIONS).csv(str(folder / f"unfinished-{run}"))
+    if target.exists():
+        (folder / "replaced").make_folder()
+        target.move_to(folder / "replaced" / run)
+    (folder / f"unfinished-{run}").move_to(target)
+    return rows.sparkSession.read.schema(rows.schema).options(**EXPORT_OPTIONS).csv(str(target))

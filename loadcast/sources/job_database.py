@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loadcast.sources.exports import require_columns
+from loadcast.sources.field_maps import FieldMap, select_fields
 
 
 @dataclass(frozen=True)
@@ -26,8 +27,10 @@ class JobDatabase:
     connections: int = 8
     fetch_size: int = 10000
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The whole table, with the columns and types of `schema`."""
+    def read(
+        self, spark: SparkSession, schema: StructType, field_map: FieldMap | None = None
+    ) -> DataFrame:
+        """The whole table, with the columns and types of `schema`. The case of names is ignored."""
         settings = {"user": self.user, "password": self.password, "fetchsize": self.fetch_size}
         properties = {name: str(value) for name, value in settings.items() if value is not None}
         # The outer ranges are open-ended, so no key that is added meanwhile falls outside them.
@@ -42,5 +45,10 @@ class JobDatabase:
             numPartitions=self.connections,
             properties=properties,
         )
-        require_columns(rows.columns, schema.names, f"database table {self.table}")
-        return rows.select([rows[f.name].cast(f.dataType).alias(f.name) for f in schema])
+        origin = f"database table {self.table}"
+        folded = {
+            column: theirs.lower() if isinstance(theirs, str) else theirs
+            for column, theirs in {"execution_id": self.key, **(field_map or {})}.items()
+        }
+        require_columns(rows.columns, set(schema.names) - folded.keys(), origin)
+        return select_fields(rows.toDF(*map(str.lower, rows.columns)), schema, folded, origin)

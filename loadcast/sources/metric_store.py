@@ -6,13 +6,15 @@ import base64
 import json
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcast.schemas import Measurement
+from loadcast.sources.exports import require_columns
+from loadcast.sources.field_maps import FieldMap, locate_fields
 from loadcast.storage.workspace import small_table
 from loadcast.time_range import TimeRange
 
@@ -66,13 +68,40 @@ class MetricStore:
             raise MetricStoreError(f"{query}: the answer ended before its last page")
 
 
-def points_query(measurement: Measurement, time_range: TimeRange, only_wanted: bool) -> str:
+def stored_names(
+    store: MetricStore, measurement: Measurement, time_range: TimeRange, field_map: FieldMap
+) -> dict[str, str]:
+    """The store's names for the mapped columns, from its answer for one point with all fields.
+
+    Asked for a field that it lacks, the store would answer with nulls; this way it is an error.
+    """
+    if not field_map:
+        return {}
+    query = f"SELECT * FROM {_quoted(measurement.series)} WHERE {_during(time_range)} LIMIT 1"
+    pages = map(json.loads, store.pages(measurement.database, query))
+    layouts = [series["columns"] for page in pages for series in page.get("series") or ()]
+    if not layouts:
+        return {}
+    origin = f"measurement {measurement.series}"
+    require_columns(layouts[0], measurement.wanted.keys() - field_map.keys(), origin)
+    positions = locate_fields(field_map, list(field_map), layouts[0], origin)
+    return {column: layouts[0][position] for column, position in positions.items()}
+
+
+def points_query(
+    measurement: Measurement,
+    time_range: TimeRange,
+    only_wanted: bool,
+    names: Mapping[str, str] | None = None,
+) -> str:
     """The query for the declared fields of a measurement, filtered inside the store."""
-    names = ", ".join(f'"{name}"' for name in (*measurement.tags, *measurement.metrics))
-    conditions = [f"time > {time_range.start_ns}", f"time < {time_range.end_ns}"]
+    columns = (*measurement.tags, *measurement.metrics)
+    fields = {column: _quoted((names or {}).get(column, column)) for column in columns}
+    conditions = [_during(time_range)]
     if only_wanted:
-        conditions += [f'"{tag}" =~ /{text}/' for tag, text in measurement.wanted.items()]
-    return f'SELECT {names} FROM "{measurement.series}" WHERE {" AND ".join(conditions)}'
+        conditions += [f"{fields[tag]} =~ /{text}/" for tag, text in measurement.wanted.items()]
+    selected = ", ".join(dict.fromkeys(fields.values()))
+    return f"SELECT {selected} FROM {_quoted(measurement.series)} WHERE {' AND '.join(conditions)}"
 
 
 def fetch_responses(
@@ -81,11 +110,12 @@ def fetch_responses(
     measurement: Measurement,
     time_range: TimeRange,
     only_wanted: bool = False,
+    names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """A table of the store's responses. The executors ask for them whenever it is computed."""
     database = measurement.database
     queries = [
-        (points_query(measurement, piece, only_wanted),)
+        (points_query(measurement, piece, only_wanted, names),)
         for piece in time_range.slices(store.slice_seconds)
     ]
 
@@ -101,3 +131,11 @@ def fetch_responses(
         .mapInArrow(fetch, "db string, body string")
         .selectExpr("monotonically_increasing_id() AS response_id", "*", "now() AS received_at")
     )
+
+
+def _during(time_range: TimeRange) -> str:
+    return f"time > {time_range.start_ns} AND time < {time_range.end_ns}"
+
+
+def _quoted(name: str) -> str:
+    return json.dumps(name, ensure_ascii=False)

@@ -15,6 +15,8 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 from loadcast.functions.hints import evaluated_once
 from loadcast.functions.values import parse_integer, parse_number, text_literal
 from loadcast.schemas import Measurement, fields
+from loadcast.sources.exports import MissingColumnsError
+from loadcast.sources.field_maps import FieldMap
 
 IS_UNUSABLE = "status IN ('missing', 'malformed', 'error')"
 
@@ -95,13 +97,28 @@ def point_time(columns: str, cells: str) -> str:
     return f"if(size({cells}) = size({columns}), {time}, NULL)"
 
 
-def typed_points(series: DataFrame, measurement: Measurement) -> DataFrame:
+def require_fields(series: DataFrame, measurement: Measurement, field_map: FieldMap) -> None:
+    """Fail if the measurement has series, and none of them has one of the mapped fields."""
+    if not field_map:
+        return
+    own = series.where(f"name = {text_literal(measurement.series)}")
+    found = (f"any(get(columns, {_index_of(f, 'columns')}) IS NOT NULL)" for f in field_map.values())
+    for (column, field), occurs in zip(field_map.items(), own.selectExpr(*found).first()):
+        if occurs is False:
+            raise MissingColumnsError(
+                f"series {measurement.series} lacks the field {field!r}, mapped to {column}"
+            )
+
+
+def typed_points(
+    series: DataFrame, measurement: Measurement, field_map: FieldMap | None = None
+) -> DataFrame:
     """The points of one measurement in its declared schema, after their `response_id`.
 
     An absent field is null, and so is a metric that is no number.
     """
-    names = (*measurement.tags, *measurement.metrics)
-    indexes = [f"{_index_of(name, 'columns')} AS {name}_at" for name in names]
+    mapped = {name: name for name in (*measurement.tags, *measurement.metrics)} | dict(field_map or {})
+    indexes = [f"{_index_of(field, 'columns')} AS {name}_at" for name, field in mapped.items()]
     rows = _value_rows(series.where(f"name = {text_literal(measurement.series)}"), indexes)
     return rows.where("time IS NOT NULL").selectExpr(
         "response_id",
@@ -155,8 +172,10 @@ def undecodable(parsed: DataFrame) -> DataFrame:
     return bodies.unionByName(rows)
 
 
-def _index_of(name: str, columns: str) -> str:
-    return f"int(array_position({columns}, {text_literal(name)}) - 1)"
+def _index_of(field: str | int, columns: str) -> str:
+    if isinstance(field, int):
+        return str(field)
+    return f"int(array_position({columns}, {text_literal(field)}) - 1)"
 
 
 def _value_rows(series: DataFrame, per_series: Sequence[str] = ()) -> DataFrame:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
+from loadcast.schemas import TABLE_SCHEMAS
+from loadcast.sources.field_maps import FieldMap
 from loadcast.sources.job_database import JobDatabase
 from loadcast.sources.metric_store import MetricStore
 
@@ -25,6 +28,8 @@ class Sources:
         feed_batch_bytes: How much of each feed a streaming job takes in at once.
         date_partition: The column, if any, that partitions the exported measurements by the UTC
             date of their `time`. Days outside a job's range are then not even opened.
+        fields: For each table whose source has names of its own, the field of each of our columns,
+            by name or position. The maps serve exports, the metric store and the job database.
     """
 
     data_dir: str | None = None
@@ -36,6 +41,13 @@ class Sources:
     feed_dir: str | None = None
     feed_batch_bytes: int = 32 * 2**30
     date_partition: str | None = None
+    fields: Mapping[str, FieldMap] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        for table, field_map in self.fields.items():
+            known = TABLE_SCHEMAS[table].names if table in TABLE_SCHEMAS else []
+            if unknown := [column for column in field_map if column not in known]:
+                raise ValueError(f"there is no column {table}.{unknown[0]} to map a field to")
 
     @classmethod
     def of(cls, source: Sources | str | os.PathLike) -> Sources:

@@ -13,7 +13,8 @@ class Journal:
     """Numbered JSON entries in a folder, of which the latest counts.
 
     An entry is written under a draft name and then renamed, so a stop never leaves half of one.
-    One run writes at a time; a second writer fails on the number that the first has taken.
+    One run writes at a time. A second writer fails on the number that the first has taken, but only
+    a file system with an atomic rename makes that certain; see `SharedPath.move_to`.
     """
 
     def __init__(self, folder: SharedPath) -> None:

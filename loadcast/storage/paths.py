@@ -50,7 +50,11 @@ class SharedPath:
             stream.write(text.encode())
 
     def move_to(self, target: SharedPath) -> None:
-        """Rename to a path that must not exist yet."""
+        """Rename to a path that must not exist yet.
+
+        That is one atomic step on HDFS. Elsewhere the check and the rename are two, so two runs may
+        both succeed, and on a flat object store a folder is moved by copying its files.
+        """
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self} to {target}; is another run writing there?")
 

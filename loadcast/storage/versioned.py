@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -11,16 +12,23 @@ from pyspark.sql.types import StructType
 from loadcast.storage.journal import Journal
 from loadcast.storage.paths import SharedPath
 
+# A change has a name, or the number of a stream's batch. Those rise, so only the last is noted.
+Change = str | int
+
+# A partition that has gathered so many folders of partial results is compacted into one.
+COMPACT_AT = 32
+
 
 class VersionedTable:
-    """Folders written by Spark, and a journal that says which of them are current.
+    """Parquet folders written by Spark, and a journal that says which of them are current.
 
     Overwriting a partition in place loses its rows if the job stops halfway. Here a change is
     written to a new folder and takes effect, together with the note that it was applied, in one
-    journal entry. Repeating a named change does nothing, and nothing is ever deleted.
+    journal entry. Repeating a change does nothing, and nothing is ever deleted.
 
     `partition_by` is an expression that gives each row a whole number with few distinct values,
-    such as its day. A change reads and rewrites only the partitions that it touches.
+    such as its day. `combine` reduces rows to one per key, in any order and grouping: with it, a
+    change stores only its own partial results, and reading combines them.
     """
 
     def __init__(
@@ -28,18 +36,17 @@ class VersionedTable:
         path: SharedPath,
         schema: StructType,
         partition_by: str | None = None,
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self._path = path
         self._schema = schema
         self._partition_by = partition_by
-        self._options = {"format": file_format, **(options or {})}
+        self._combine = combine
         self._journal = Journal(path / "_journal")
 
     @property
-    def applied(self) -> list[str]:
-        """The names of the changes made so far, oldest first."""
+    def applied(self) -> list[Change]:
+        """The changes made so far, oldest first; of a stream's batches only the last."""
         return self._journal.latest["applied"] if self._journal.latest else []
 
     @property
@@ -62,34 +69,30 @@ class VersionedTable:
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows of all or some partitions; later changes do not affect the result."""
-        reader = self._path.spark.read.schema(self._schema)
-        return reader.load(self.folders(partitions), **self._options)
-
-    def append(self, rows: DataFrame, change: str) -> None:
-        """Add rows."""
+        rows = self._path.spark.read.schema(self._schema).parquet(*self.folders(partitions))
+        return self._combine(rows) if self._combine else rows
+
+    def append(self, rows: DataFrame, change: Change) -> None:
+        """Add rows, at a cost that does not depend on what the table holds."""
+        if self._combine:
+            counts = Counter(partition for partition, _ in self._contents)
+            if crowded := [partition for partition, count in counts.items() if count >= COMPACT_AT]:
+                self.replace(self.read(crowded), partitions=crowded)
+            rows = self._combine(rows)
         self.replace(rows, change, partitions=())
 
     def replace(
-        self, rows: DataFrame, change: str | None = None, partitions: Iterable[int] | None = None
+        self, rows: DataFrame, change: Change | None = None, partitions: Iterable[int] | None = None
     ) -> None:
         """Put rows in the place of some partitions, or of the whole table."""
         if change in self.applied:
             return
         replaced = set(self.partitions if partitions is None else partitions)
         kept = [entry for entry in self._contents if entry[0] not in replaced]
-        applied = self.applied if change is None else [*self.applied, change]
+        earlier = [] if isinstance(change, int) else self.applied
+        applied = earlier if change is None else [*earlier, change]
         self._journal.record({"contents": kept + self._write(rows), "applied": applied})
 
-    def merge(
-        self, rows: DataFrame, change: str, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Rewrite the partitions that the rows fall into as `combine` of stored and new rows."""
-        if change in self.applied:
-            return
-        partitions = rows.selectExpr(self._partition_by or "0").distinct()
-        touched = [row[0] for row in partitions.collect()]
-        self.replace(combine(self.read(touched).unionByName(rows)), change, touched)
-
     @property
     def _contents(self) -> list[tuple[int, str]]:
         return self._journal.latest["contents"] if self._journal.latest else []
@@ -98,10 +101,10 @@ class VersionedTable:
         version = f"version-{uuid.uuid4().hex}"
         folder = self._path / version
         if self._partition_by is None:
-            rows.selectExpr(*self._schema.names).write.save(str(folder), **self._options)
+            rows.selectExpr(*self._schema.names).write.parquet(str(folder))
             return [(0, version)]
         labelled = rows.selectExpr(*self._schema.names, f"{self._partition_by} AS part")
-        labelled.write.save(str(folder), partitionBy="part", **self._options)
+        labelled.write.parquet(str(folder), partitionBy="part")
         return self._partitions_in(version)
 
     def _partitions_in(self, version: str) -> list[tuple[int, str]]:

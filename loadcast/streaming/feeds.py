@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Iterator, Mapping
 
@@ -15,8 +14,7 @@ from loadcast.sources.exports import spread
 from loadcast.storage.journal import Journal
 from loadcast.storage.paths import SharedPath
 
-MIN_DELIVERIES = 3
-ROWS_PER_DELIVERY = 1_000_000_000
+DELIVERIES = 3
 ROWS_PER_TASK = 40_000
 
 
@@ -33,13 +31,15 @@ def read_feed(folder: SharedPath, table: str, batch_bytes: int | None = None) ->
 
 
 def replay(
-    tables: Mapping[str, DataFrame], folder: SharedPath, deliveries: int | None = None
+    tables: Mapping[str, DataFrame], folder: SharedPath, deliveries: int = DELIVERIES
 ) -> Iterator[int]:
     """Let Parquet tables arrive in feeds, in order of `received_at`; yields after each delivery.
 
     The rows are unchanged. A delivery is the same span of arrival time in every table, so no feed
     runs ahead of another. A replay that was stopped goes on with its last delivery.
     """
+    if deliveries < 1:
+        raise ValueError("a replay has at least one delivery")
     journal = Journal(folder / "_replay")
     if journal.latest is None:
         journal.record(_cut_into_deliveries(tables, folder, deliveries))
@@ -54,14 +54,11 @@ def replay(
 
 
 def _cut_into_deliveries(
-    tables: Mapping[str, DataFrame], folder: SharedPath, deliveries: int | None
+    tables: Mapping[str, DataFrame], folder: SharedPath, deliveries: int
 ) -> dict:
     arrival = "unix_seconds(received_at)"
     arrivals = union_all(rows.select("received_at") for rows in tables.values())
-    first, last, n_rows = arrivals.selectExpr(
-        f"coalesce(min({arrival}), 0)", f"coalesce(max({arrival}), 0)", "count(*)"
-    ).first()
-    deliveries = deliveries or max(MIN_DELIVERIES, math.ceil(n_rows / ROWS_PER_DELIVERY))
+    first, last = arrivals.selectExpr(f"nvl(min({arrival}), 0)", f"nvl(max({arrival}), 0)").first()
     delivery = f"({arrival} - {first}) * {deliveries} div {last - first + 1} AS delivery"
     waiting = f"_waiting-{uuid.uuid4().hex}"
 

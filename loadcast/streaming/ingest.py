@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
 from loadcast.schemas import HOST_CPU, HOST_MEM, NODE_MANAGER, RESOURCE_MANAGER
 from loadcast.session import run_concurrently
 from loadcast.sources import responses
+from loadcast.sources.field_maps import FieldMap
 from loadcast.storage.paths import SharedPath
 from loadcast.storage.versioned import VersionedTable
-from loadcast.streaming.sinks import computed, drain, each_batch
+from loadcast.storage.workspace import computed
+from loadcast.streaming.sinks import drain, each_batch
 
 INGESTED = (HOST_CPU, HOST_MEM, NODE_MANAGER, RESOURCE_MANAGER)
 
@@ -18,8 +22,8 @@ INGESTED = (HOST_CPU, HOST_MEM, NODE_MANAGER, RESOURCE_MANAGER)
 class ResponseIngest:
     """One typed table of points per measurement, and a quarantine for what cannot be decoded."""
 
-    def __init__(self, folder: SharedPath) -> None:
-        self._folder = folder
+    def __init__(self, folder: SharedPath, fields: Mapping[str, FieldMap] | None = None) -> None:
+        self._folder, self._fields = folder, fields or {}
         self.quarantine = VersionedTable(folder / "quarantine", responses.QUARANTINE_SCHEMA)
         self.tables = {
             measurement.series: VersionedTable(
@@ -34,11 +38,14 @@ class ResponseIngest:
         parsed = responses.parse_responses(stream)
         drain(stream.sparkSession, each_batch(parsed, self._folder / "checkpoint", self._store))
 
-    def _store(self, batch: DataFrame, change: str) -> None:
+    def _store(self, batch: DataFrame, change: int) -> None:
         # Every table notes the batch for itself, so one that comes again fills only the gaps.
         with computed(batch) as parsed:
             series = responses.series_of(parsed)
-            new_rows = {self.tables[m.series]: responses.typed_points(series, m) for m in INGESTED}
+            new_rows = {
+                self.tables[m.series]: responses.typed_points(series, m, self._fields.get(m.table))
+                for m in INGESTED
+            }
             new_rows[self.quarantine] = responses.undecodable(parsed)
             run_concurrently(
                 batch.sparkSession, lambda table: table.append(new_rows[table], change), new_rows

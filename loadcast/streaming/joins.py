@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from loadcast.functions.times import arrived_within
 from loadcast.operators import cleaning, joins
 from loadcast.operators.grouping import union_all
+from loadcast.operators.narrowing import to_partners_of_samples
 from loadcast.schemas import (
     CONTAINER_METRICS,
     HOST_CPU,
@@ -18,6 +19,7 @@ from loadcast.schemas import (
     NODE_MANAGER,
 )
 from loadcast.storage.paths import SharedPath
+from loadcast.storage.workspace import computed
 from loadcast.streaming.sinks import drain, each_batch
 from loadcast.time_range import HOUR, TimeRange
 
@@ -48,7 +50,7 @@ class StoredPartners:
     """Host metrics and job history that are complete before the samples arrive.
 
     This join keeps no state. It runs batch by batch, so that host metrics are read only for the
-    time that a batch spans and not, as in a plain stream-static join, for all of history.
+    times that a batch has and not, as in a plain stream-static join, for all of history.
     """
 
     cpu: DataFrame
@@ -57,17 +59,14 @@ class StoredPartners:
     time_range: TimeRange | None = None
 
     def catch_up(
-        self, points: DataFrame, checkpoint: SharedPath, handle: Callable[[DataFrame, str], None]
+        self, points: DataFrame, checkpoint: SharedPath, handle: Callable[[DataFrame, int], None]
     ) -> None:
         """Hand over the training rows of each new batch in a stream of node-manager points."""
 
-        def enrich(batch: DataFrame, change: str) -> None:
-            first, last = batch.selectExpr("min(time)", "max(time)").first()
-            if first is not None:
-                span = TimeRange.between_seconds(first - 1, last + 1)
-                cpu, mem = cleaning.within(self.cpu, span), cleaning.within(self.mem, span)
-                telemetry = cleaning.Telemetry(cleaning.samples(batch), cpu, mem, self.jobs)
-                handle(joins.wide_rows(telemetry), change)
+        def enrich(batch: DataFrame, number: int) -> None:
+            with computed(cleaning.samples(batch)) as samples:
+                telemetry = cleaning.Telemetry(samples, self.cpu, self.mem, self.jobs)
+                handle(joins.wide_rows(to_partners_of_samples(telemetry)), number)
 
         containers = cleaning.wanted(cleaning.within(points, self.time_range), NODE_MANAGER)
         needed = containers.selectExpr("time", *NODE_MANAGER.tags, *CONTAINER_METRICS)
@@ -85,20 +84,22 @@ def join_live_feeds(
 
     The event time is part of the key, so a waiting row is forgotten once no partner can arrive,
     and even the busiest host is spread by time. Only a collector that floods its feed with copies
-    of one sample makes a hot key. Samples are therefore dealt over `salts` tasks, each with a copy
-    of the host state; that number must stay the same for as long as the stream's checkpoint lives.
+    of one sample makes a hot key. Samples are therefore dealt, by their place in their file, over
+    `salts` tasks that each have a copy of the host state. That number must stay the same for as
+    long as the stream's checkpoint lives.
     """
     if salts < 1:
         raise ValueError("the join takes at least one salt")
     key = ["event_time", "host"]
-    samples = container_samples(punctual(containers, max_delay), "event_time")
+    salt = f"int(pmod(xxhash64(_metadata.file_name, _metadata.row_index), {salts})) AS salt"
+    salted = containers.selectExpr("*", salt)
+    samples = container_samples(punctual(salted, max_delay), "event_time", "salt")
     cpu = cleaning.host_cpu(cleaning.wanted(punctual(cpu, max_delay), HOST_CPU), "event_time")
     mem = cleaning.host_mem(cleaning.wanted(punctual(mem, max_delay), HOST_MEM), "event_time")
     # Whether `time` counts as nullable depends on which feeds are idle in a batch. Kept in the
     # state, it would change the state's schema, and Spark would then refuse to resume.
     samples, cpu, mem = (points.drop("time") for points in (samples, cpu, mem))
     states = cpu.join(mem, key).selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
-    samples = samples.selectExpr("*", f"spark_partition_id() % {salts} AS salt")
     return (
         states.join(samples, [*key, "salt"])
         .selectExpr("*", "unix_seconds(event_time) AS time")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,12 +15,12 @@ from loadcast.storage.paths import SharedPath
 def each_batch(
     stream: DataFrame,
     checkpoint: SharedPath,
-    handle: Callable[[DataFrame, str], None],
+    handle: Callable[[DataFrame, int], None],
     mode: str = "append",
 ) -> DataStreamWriter:
-    """A writer that hands over each batch with a name, which is the same if it comes again."""
+    """A writer that hands over each batch with its number, which is the same if it comes again."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", str(checkpoint))
-    return writer.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+    return writer.foreachBatch(handle)
 
 
 def to_parquet(stream: DataFrame, checkpoint: SharedPath, path: SharedPath) -> DataStreamWriter:
@@ -45,17 +45,3 @@ def drain(spark: SparkSession, *writers: DataStreamWriter) -> list[StreamingQuer
         for query in queries:
             query.awaitTermination()
     return queries
-
-
-@contextmanager
-def computed(batch: DataFrame) -> Iterator[DataFrame]:
-    """Compute a batch once for several uses.
-
-    It is computed even if it then goes unused, as Spark commits streaming state only that way.
-    """
-    batch.persist()
-    try:
-        batch.write.save(format="noop", mode="append")
-        yield batch
-    finally:
-        batch.unpersist()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -13,8 +15,9 @@ from loadcast.schemas import CONTAINER_METRICS
 from loadcast.storage.journal import keep_settings
 from loadcast.storage.paths import SharedPath
 from loadcast.storage.versioned import VersionedTable
+from loadcast.storage.workspace import computed
 from loadcast.streaming.joins import MAX_DELAY, container_samples, punctual
-from loadcast.streaming.sinks import computed, drain, each_batch
+from loadcast.streaming.sinks import drain, each_batch
 
 WINDOW_SECONDS = 300
 
@@ -34,7 +37,8 @@ class HostWindows:
         keep_settings(folder, seconds=seconds, max_delay=max_delay)
         self._folder, self._seconds, self._max_delay = folder, seconds, max_delay
         schema = StructType.fromDDL(self.LAYOUT)
-        self.table = daily_table(folder / "host_windows", schema, "window_start")
+        fullest = partial(keep_greatest, keys=["host", "window_start"], precedence=["n_samples"])
+        self.table = daily_table(folder / "host_windows", schema, "window_start", fullest)
 
     def catch_up(self, points: DataFrame) -> None:
         """Take in the new part of a stream of node-manager points."""
@@ -47,19 +51,16 @@ class HostWindows:
         writer = each_batch(windows, self._folder / "checkpoint", self._store, "update")
         drain(points.sparkSession, writer)
 
-    def _store(self, batch: DataFrame, change: str) -> None:
-        def fullest(versions: DataFrame) -> DataFrame:
-            return keep_greatest(versions, ["host", "window_start"], ["n_samples"])
-
+    def _store(self, batch: DataFrame, change: int) -> None:
         with computed(batch) as changed:
-            self.table.merge(changed, change, fullest)
+            self.table.append(changed, change)
 
 
 class ContainerStates:
     """Each container's latest and peak use.
 
-    A sample counts however late it is, so nothing may expire. Summaries that can be combined in
-    any order are therefore merged into the table itself, not held in ever-growing stream state.
+    A sample counts however late it is, so nothing may expire. Instead of ever-growing stream state,
+    each batch adds summaries of its own containers to the table, which combines them when read.
     """
 
     LAYOUT = """container_id string, app_id string, n_samples bigint,
@@ -67,13 +68,13 @@ class ContainerStates:
         latest_cpu_pct struct<time: bigint, value: double>, peak_cpu_pct double,
         latest_mem_mb struct<time: bigint, value: double>, peak_mem_mb double"""
 
-    # Applications are numbered as they start, so a delivery touches few of these partitions.
+    # Applications are numbered as they start, so only few of these partitions ever need compacting.
     PARTITION = "nvl(try_cast(substring_index(app_id, '_', -1) AS BIGINT) div 10000 % 4096, -1)"
 
     def __init__(self, folder: SharedPath) -> None:
         self._folder = folder
-        schema = StructType.fromDDL(self.LAYOUT)
-        self.table = VersionedTable(folder / "container_states", schema, self.PARTITION)
+        path, schema = folder / "container_states", StructType.fromDDL(self.LAYOUT)
+        self.table = VersionedTable(path, schema, self.PARTITION, self._combine)
 
     def catch_up(self, points: DataFrame) -> None:
         """Take in the new part of a stream of node-manager points."""
@@ -86,7 +87,7 @@ class ContainerStates:
             *(f"nvl2({x}, (time, {x} AS value), NULL) AS latest_{use}" for use, x in USES.items()),
             *(f"{x} AS peak_{use}" for use, x in USES.items()),
         )
-        writer = each_batch(of_one_sample, self._folder / "checkpoint", self._store)
+        writer = each_batch(of_one_sample, self._folder / "checkpoint", self.table.append)
         drain(points.sparkSession, writer)
 
     def read(self) -> DataFrame:
@@ -96,9 +97,6 @@ class ContainerStates:
             *(f"{c}.value AS {c}" if c.startswith("latest_") else c for c in stored.columns)
         )
 
-    def _store(self, batch: DataFrame, change: str) -> None:
-        self.table.merge(batch, change, self._combine)
-
     @staticmethod
     def _combine(summaries: DataFrame) -> DataFrame:
         greatest = ["last_time", *(f"{kind}_{use}" for use in USES for kind in ("latest", "peak"))]
@@ -126,5 +124,5 @@ class MetricMoments:
         writer = each_batch(current, self._folder / "checkpoint", self._store, "complete")
         drain(points.sparkSession, writer)
 
-    def _store(self, batch: DataFrame, _change: str) -> None:
+    def _store(self, batch: DataFrame, _change: int) -> None:
         self.table.replace(batch.withColumnRenamed("feature", "metric"))

@@ -1,4 +1,5 @@
 import base64
+import csv
 import io
 import json
 import re
@@ -16,7 +17,6 @@ from loadcast.plans.tables.wide import export_features_csv, wide_table, wide_tab
 from loadcast.plans.telemetry.responses import validate_responses
 from loadcast.plans.telemetry.scans import scan_jobs_history, scan_metrics
 from loadcast.schemas import HOST_MEM, SPARK_JVM
-from loadcast.sources.csv_files import csv_export
 from loadcast.sources.exports import MissingColumnsError
 from loadcast.sources.metric_store import MetricStoreError, points_query
 from loadcast.time_range import DAY, NANOS
@@ -198,9 +198,11 @@ def test_second_export_replaces_the_first_and_the_csv_jobs_read_it(spark, make_t
 
     export(9)
     second = export(5)
-    [current] = csv_export(folder / "features_csv", second.schema).folders()
-    lines = [line for path in Path(current).glob("*.csv") for line in path.read_text().splitlines()]
-    assert second.count() == len(lines) == 5
+    home = str(folder / "features_csv")
+    lines = [line for path in Path(home).rglob("*.csv") for line in path.read_text().splitlines()]
+    assert second.count() == spark.read.csv(home).count() == 5
+    assert [record[5] for record in csv.reader(lines)] == [' a,"b"'] * 5
+    assert spark.read.csv(str(folder / "replaced" / "*")).count() == 9
     assert lines[0].startswith(f'{T0},80.0,1.0,4.0,15.0," a,""b""",60.0,')
     assert lines[0].endswith(",700,,1,60000")
     cells = scan_csv(spark, Sources(csv_path=str(folder / "features_csv"))).collect()

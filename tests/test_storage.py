@@ -5,13 +5,14 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
+from loadcast.storage import versioned
 from loadcast.storage.journal import Journal
 from loadcast.storage.versioned import VersionedTable
 from loadcast.storage.workspace import materialize, shared_folder, temporary_scratch, write_table
 
 
-def open_table(folder) -> VersionedTable:
-    return VersionedTable(folder / "table", StructType.fromDDL("id bigint"), "id div 10")
+def open_table(folder, combine=None) -> VersionedTable:
+    return VersionedTable(folder / "table", StructType.fromDDL("id bigint"), "id div 10", combine)
 
 
 def ids(rows) -> list[int]:
@@ -26,15 +27,26 @@ def test_named_change_is_applied_once_also_after_reopening(spark, folder):
     assert open_table(folder).applied == ["first", "second"]
 
 
-def test_merge_rewrites_only_the_partitions_that_it_touches(spark, folder):
-    table = open_table(folder)
+def test_only_the_last_batch_of_a_stream_is_noted(spark, folder):
+    for batch in (0, 1, 1, 2):
+        open_table(folder).append(spark.range(batch, batch + 1), batch)
+    assert (ids(open_table(folder).read()), open_table(folder).applied) == ([0, 1, 2], [2])
+
+
+def test_partial_results_are_combined_and_only_crowded_partitions_compacted(
+    spark, folder, monkeypatch
+):
+    monkeypatch.setattr(versioned, "COMPACT_AT", 2)
+    table = open_table(folder, lambda rows: rows.distinct())
     table.append(spark.range(0, 30, 5), "start")
-    untouched, touched, before = table.folders([0, 2]), table.folders([1]), table.read()
-    table.merge(spark.range(10, 12), "change", lambda rows: rows.distinct())
-    assert ids(table.read()) == [0, 5, 10, 11, 15, 20, 25]
+    table.append(spark.range(10, 12), "second")
+    untouched, crowded, before = table.folders([0, 2]), table.folders([1]), table.read()
+    assert table.unused_folders() == []
+    table.append(spark.range(11, 13), "third")
+    assert ids(table.read()) == [0, 5, 10, 11, 12, 15, 20, 25]
     assert table.folders([0, 2]) == untouched
-    assert table.unused_folders() == touched
-    assert ids(before) == [0, 5, 10, 15, 20, 25]
+    assert sorted(table.unused_folders()) == sorted(crowded)
+    assert ids(before) == [0, 5, 10, 11, 15, 20, 25]
 
 
 def test_failed_write_leaves_the_table_as_it_was(spark, folder):

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from loadcast import Sources
 from loadcast.learning.model import load_models
+from loadcast.operators.features import in_random_order
 from loadcast.plans.streams.enrichment import stream_join_host_containers, stream_train_regressor
 from loadcast.plans.streams.summaries import (
     stream_container_state,
@@ -20,10 +21,11 @@ from loadcast.streaming import joins, sinks
 from loadcast.streaming.feeds import read_feed
 from loadcast.streaming.ingest import ResponseIngest
 from loadcast.streaming.summaries import ContainerStates
-from loadcast.streaming.training import ContinualLearner
+from loadcast.streaming.training import PER_DELIVERY, ContinualLearner
 from loadcast.time_range import DAY, DEFAULT_CUTOFF, HOUR
 from tests.comparison import assert_same_rows, expected, rows_of
 from tests.tables import HOST, T0, cpu, mem, responses, sample, three_days_of_telemetry
+from tests.textbook import TextbookNetwork
 
 FEEDS = ("nodemanager", "host_cpu", "host_mem")
 
@@ -60,7 +62,7 @@ def test_backlog_of_a_live_feed_is_taken_in_batches(spark, tmp_path, folder):
         feeds = deliver(tmp_path / "feeds", nodemanager=[sample(T0 + second)])
     result = stream_container_state(spark, replace(feeds, feed_batch_bytes=1), str(folder))
     assert rows_of(result.select("n_samples", "last_time")) == [(3, T0 + 2)]
-    assert len(ContainerStates(folder).table.applied) == 3
+    assert ContainerStates(folder).table.applied == [2]
 
 
 def test_latest_punctual_sample_counts_after_the_earliest_has_moved_the_watermark(spark, tmp_path):
@@ -85,6 +87,14 @@ def test_rows_wait_for_their_partners_and_unpunctual_ones_are_set_aside(spark, t
     assert rows_of(aside.select("feed", "time", "mem_m3")) == [("host_mem", T0, 60.0)]
 
 
+def test_copies_in_one_file_of_a_live_feed_reach_several_tasks(spark, tmp_path):
+    flood = dict(zip(FEEDS, ([sample()] * 1000, [cpu()], [mem()])))
+    feeds = deliver(tmp_path / "feeds", **flood)
+    result = stream_join_host_containers(spark, feeds, output_dir=str(tmp_path), salts=64)
+    per_task = result.groupBy("_metadata.file_name").count().toPandas()["count"]
+    assert per_task.sum() == 1000 and per_task.max() < 400
+
+
 @pytest.mark.parametrize("first", FEEDS)
 def test_join_resumes_after_a_run_in_which_other_feeds_were_idle(spark, tmp_path, first):
     waiting = dict(zip(FEEDS, ([sample()], [cpu()], [mem()])))
@@ -146,6 +156,19 @@ def test_learner_takes_each_delivery_once_and_continues_from_its_stored_state(
     assert not np.array_equal(restarted.parameters, start.parameters)
 
 
+def test_learner_trains_the_short_last_batch_of_a_delivery(spark, small_dir, folder):
+    [start] = load_models(spark, f"{small_dir}/saved_models.parquet", ["cpu_start"])
+    examples = spark.range(19).selectExpr(*(f"double(id) AS {f}" for f in (*FEATURES, "label")))
+    learner = ContinualLearner(folder, start)
+    learner.learn(examples, "first")
+
+    mixed = in_random_order(examples, FEATURES, PER_DELIVERY.seed).rows.sort("ordinal").toPandas()
+    inputs, plain = mixed[list(FEATURES)] / start.scaling.divisors, TextbookNetwork(start.layers)
+    for batch in [slice(10), slice(10, 19)] * PER_DELIVERY.epochs:
+        plain.adam_step(inputs[batch].to_numpy(), mixed.label[batch].to_numpy())
+    np.testing.assert_allclose(learner.model.parameters, plain.flat(), rtol=1e-8)
+
+
 def test_model_trained_on_the_stream_beats_the_mean_on_held_out_samples(spark, built_dir):
     wide = expected(built_dir, "wide_table").to_pandas().query("cpu_avg_pct != -1")
     train, test = wide[wide.time < DEFAULT_CUTOFF], wide[wide.time >= DEFAULT_CUTOFF]

@@ -1,18 +1,21 @@
 """Stored tables stay right when deliveries repeat, overlap, grow or come out of order."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from loadcast import TimeRange
-from loadcast.operators import upkeep
+from loadcast.operators import joins, narrowing, upkeep
 from loadcast.plans import all_jobs
 from loadcast.plans.inputs import Inputs
+from loadcast.plans.streams.enrichment import incremental_wide_table
 from loadcast.plans.tables.upkeep import (
     DEFAULT_BUILDS,
+    backfill_late_arrivals,
     extract_metric_range,
     upsert_container_points,
     upsert_wide_table_range,
 )
-from loadcast.time_range import DAY
+from loadcast.time_range import DAY, HOUR
 from tests.comparison import assert_same_rows, expected, rows_of
 from tests.tables import T0, cpu, job, mem, sample
 
@@ -58,6 +61,56 @@ def test_day_that_was_still_under_way_is_continued(spark, make_tables, tmp_path,
 
 def test_backfill_refuses_a_delivery_out_of_order(spark, make_tables, folder):
     arrivals = Inputs(spark, make_tables()).arrivals(None)
-    upkeep.Backfill(folder).apply(arrivals, upkeep.Delivery(20, 29))
+    upkeep.Backfill(folder).catch_up(arrivals, [upkeep.Delivery(20, 29)])
     with pytest.raises(ValueError, match="older than one already applied"):
-        upkeep.Backfill(folder).apply(arrivals, upkeep.Delivery(10, 19))
+        upkeep.Backfill(folder).catch_up(arrivals, [upkeep.Delivery(10, 19)])
+
+
+def test_time_spans_leave_out_the_longest_gaps(spark):
+    times = spark.range(1).selectExpr(f"explode(array(5, 9, {2 * HOUR}, {DAY}, NULL)) AS time")
+    spans = [(span.first_second, span.last_second) for span in narrowing.time_spans(times, 2)]
+    assert spans == [(5, 2 * HOUR), (DAY, DAY)]
+
+
+@pytest.mark.parametrize("build", [incremental_wide_table, backfill_late_arrivals])
+def test_a_late_sample_brings_only_its_own_partners_into_the_join(
+    spark, make_tables, monkeypatch, build
+):
+    times = [*range(T0, T0 + 2 * DAY, HOUR), T0 + 3 * DAY]
+    tables = make_tables(
+        nodemanager=[*map(sample, times), sample(T0 + DAY, delay=2 * DAY)],
+        host_cpu=[*map(cpu, times), *(cpu(time, host="idle") for time in times)],
+        host_mem=list(map(mem, times)),
+        jobs_history=[job(1), job(2, app_id="application_1_1")],
+    )
+    joined_sizes, wide_rows = [], joins.wide_rows
+
+    def measuring(telemetry, *columns):
+        joined_sizes.append([rows.count() for rows in telemetry])
+        return wide_rows(telemetry, *columns)
+
+    monkeypatch.setattr(joins, "wide_rows", measuring)
+    assert_same_rows(build(spark, tables), expected(tables, build.__name__))
+    assert joined_sizes[-1] == [2, 2, 2, 1]
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "options"),
+    [
+        ("stream_container_state", "container_states", {"deliveries": 20}),
+        ("stream_host_windows", "host_windows", {"deliveries": 10}),
+        ("upsert_container_points", "container_points", {}),
+    ],
+)
+def test_a_delivery_writes_only_the_rows_that_it_touches(
+    spark, make_tables, tmp_path, name, table, options
+):
+    samples = [
+        sample(T0 + n * HOUR, source=f"container_1_1_01_{n}", delay=DAY * (n % 10 == 0))
+        for n in range(60)
+    ]
+    tables = make_tables(nodemanager=samples * 2)
+    result = all_jobs()[name](spark, tables, str(tmp_path), **options)
+    assert_same_rows(result, expected(tables, name))
+    written = sum(pq.read_metadata(file).num_rows for file in (tmp_path / table).rglob("*.parquet"))
+    assert written == result.count()
