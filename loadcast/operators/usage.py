@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from loadcast.functions.times import period_start
 from loadcast.functions.values import array_of, measured
-from loadcast.operators.grouping import aggregate
+from loadcast.operators.grouping import aggregate, union_all
+from loadcast.operators.skew import NO_HOT_KEYS, skew_safe_join
 from loadcast.schemas import CPU_LABEL, GRANT_COLUMNS, JOB_COLUMNS, LABELS, MEM_LABEL
 from loadcast.time_range import HOUR
 
@@ -58,6 +59,33 @@ def application_usage(samples: DataFrame, executions: DataFrame) -> DataFrame:
     return per_application.join(jobs, "app_id", "left")
 
 
+def expected_from_earlier_runs(runs: DataFrame) -> DataFrame:
+    """Add to stored rows of `application_usage` what the runs of their job that ended before used.
+
+    That is `n_earlier`, and the mean of those runs' means. Runs are summed per second first, so the
+    running total of even the busiest job has no more rows than the time range has seconds.
+    """
+    key = ["job_id", "first_time"]
+    means = [f"mean_{use}" for use in USES]
+    ended = runs.selectExpr("job_id", "last_time + 1 AS first_time", "1 AS ended", *means)
+    per_second = aggregate(
+        union_all([ended, runs.select(key)]),
+        key,
+        "count(ended) AS ended",
+        *(f"{of}(mean_{use}) AS {of}_{use}" for use in USES for of in ("sum", "count")),
+    )
+    so_far = "sum({}) OVER (PARTITION BY job_id ORDER BY first_time)".format
+    totals = per_second.selectExpr(
+        *key,
+        f"{so_far('ended')} AS n_earlier",
+        *(
+            f"try_divide({so_far(f'sum_{use}')}, {so_far(f'count_{use}')}) AS predicted_{use}"
+            for use in USES
+        ),
+    )
+    return skew_safe_join(runs, totals, key, hot_right=NO_HOT_KEYS)
+
+
 def hourly_host_load(samples: DataFrame, cpu: DataFrame, mem: DataFrame) -> DataFrame:
     """One row per host and hour: what the host reports beside what its containers report."""
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadcast.operators import usage
 from loadcast.plans.inputs import Inputs, Source
 from loadcast.schemas import GRANT_COLUMNS
+from loadcast.storage.workspace import materialize
 from loadcast.time_range import DEFAULT_RANGE, TimeRange
 
 
@@ -22,6 +23,20 @@ def app_utilization(
     return usage.application_usage(inputs.samples(time_range), inputs.executions())
 
 
+def predict_from_earlier_runs(
+    spark: SparkSession, source: Source, time_range: TimeRange = DEFAULT_RANGE
+) -> DataFrame:
+    """Predict each application's use before it starts, from the finished runs of the same job.
+
+    One row per application with a job, beside what it then used. Every earlier run weighs the same,
+    and one that was still going does not count. The prediction is null until something was measured.
+    """
+    runs = materialize(app_utilization(spark, source, time_range).where("job_id IS NOT NULL"))
+    uses = [f"{kind}_{use}" for kind in ("predicted", "mean") for use in usage.USES]
+    predicted = usage.expected_from_earlier_runs(runs)
+    return predicted.select("app_id", "job_id", "first_time", "n_earlier", *uses)
+
+
 def host_hourly_load(
     spark: SparkSession, source: Source, time_range: TimeRange = DEFAULT_RANGE
 ) -> DataFrame:
