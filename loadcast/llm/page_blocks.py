@@ -64,6 +64,7 @@ class Block:
     text: str
     link_share: float
     element: Element
+    repeats_title: bool
 
 
 def leaf_blocks(page: str) -> tuple[list[Block], list[Element]]:
@@ -83,6 +84,8 @@ def leaf_blocks(page: str) -> tuple[list[Block], list[Element]]:
             reader.start(tag, attributes)
         elif not attributes.endswith("/"):
             position = _END_OF_RAW_TEXT[tag].search(page, position).start()
+            if tag == "title" and not reader.title:
+                reader.title = " ".join(_decoded(page[markup.end() : position]).split())
     reader.text(page[position:])
     reader.end_block()
     return reader.blocks, reader.elements
@@ -94,14 +97,13 @@ class _Reader:
     def __init__(self) -> None:
         root = Element("html", "", None, 0)
         root.block = root
-        self.blocks, self.elements = [], [root]
+        self.blocks, self.elements, self.title = [], [root], ""
         self._stack, self._open = [root], defaultdict(list)
         self._parts, self._linked, self._in_link = [], 0, False
 
     def text(self, text: str) -> None:
         if self._stack[-1].is_shown:
-            if "&" in text:
-                text = html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
+            text = _decoded(text)
             self._parts.append(text)
             self._linked += self._in_link and len(text.strip())
 
@@ -135,7 +137,8 @@ class _Reader:
 
     def end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            self.blocks.append(Block(text, min(self._linked / len(text), 1), self._stack[-1].block))
+            link_share, element = min(self._linked / len(text), 1), self._stack[-1].block
+            self.blocks.append(Block(text, link_share, element, self.title.startswith(text)))
         self._parts, self._linked = [], 0
 
     def _innermost(self) -> Element:
@@ -152,6 +155,10 @@ class _Reader:
             self._in_link &= tag != "a"
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _describe(attributes: str) -> tuple[str, bool]:
     """An element's names, and whether it is hidden."""
     if not _MAY_DESCRIBE.search(attributes):

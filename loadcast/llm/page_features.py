@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -42,6 +42,9 @@ PATH_WIDTH, WORD_WIDTH = 128, 32
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _LINK_LIST_SHARE = 0.8
+# In the search for the article, text counts less for the container above its own, and more for one
+# that also holds the headline, above all if the page's title confirms that headline.
+_GRANDPARENT_WEIGHT, _HEADLINE_BONUS, _TITLE_BONUS = 0.6, 2, 10
 
 
 class Layout(NamedTuple):
@@ -51,7 +54,7 @@ class Layout(NamedTuple):
     in_article: bool
     beside_article: bool
     in_densest: bool
-    is_title: bool
+    is_headline: bool
     is_paragraph: bool
     link_share: float
     log_length: float
@@ -59,7 +62,7 @@ class Layout(NamedTuple):
     @property
     def is_content(self) -> bool:
         """The label that the markup suggests."""
-        is_placed = self.in_article or not self.beside_article and (self.in_densest or self.is_title)
+        is_placed = self.in_article or not self.beside_article and (self.in_densest or self.is_headline)
         is_link_list = self.link_share > _LINK_LIST_SHARE and not self.is_paragraph
         return is_placed and not self.in_furniture and not is_link_list
 
@@ -81,7 +84,7 @@ def describe_page(blocks: list[Block], elements: list[Element]) -> Page:
     furniture = _furniture(blocks, elements, words)
     prose = [block for block in blocks if block.element not in furniture]
     article = _inside(elements, _articles(prose, elements, words))
-    densest = _inside(elements, _densest(prose))
+    densest = _inside(elements, _densest(prose, elements))
 
     paths = {None: 0}
     for element in elements:
@@ -97,7 +100,7 @@ def describe_page(blocks: list[Block], elements: list[Element]) -> Page:
                 element in article and element not in furniture,
                 bool(article) and element not in article,
                 element in densest and element not in furniture,
-                tag == "h1",
+                _is_headline(block),
                 tag == "p" or tag in HEADINGS,
                 block.link_share,
                 math.log(len(block.text)) / 8,
@@ -144,6 +147,10 @@ def _bits(words: Sequence[str]) -> int:
     return bits
 
 
+def _is_headline(block: Block) -> bool:
+    return block.element.tag == "h1" or block.repeats_title and not block.link_share
+
+
 def _prose_length(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 
@@ -165,28 +172,33 @@ def _inside(elements: list[Element], roots: set[Element]) -> set[Element]:
     return found
 
 
-def _around(elements: list[Element], *tags: str) -> set[Element]:
-    found = set()
+def _around(elements: list[Element], leaves: set[Element]) -> set[Element]:
+    found = set(leaves)
     for element in reversed(elements):
-        if element.tag in tags or element in found:
-            found.update((element, element.parent))
+        if element in found:
+            found.add(element.parent)
     return found
 
 
 def _furniture(
     blocks: list[Block], elements: list[Element], words: dict[Element, tuple[str, ...]]
 ) -> set[Element]:
-    """A name does not count on what wraps most of the page with its title, nor on that title."""
-    lengths, holds_title = _prose_within(blocks, elements), _around(elements, "h1", "main")
+    """A name does not count on what wraps most of the page, nor on the article's own header."""
+    lengths = _prose_within(blocks, elements)
+    holds_main = _around(elements, {each for each in elements if each.tag in ("h1", "main")})
     in_landmark = _inside(elements, {each for each in elements if each.tag in ("article", "main")})
+    headings = (block for block in blocks if block.element.tag == "h1")
+    holds_headline = _around(
+        elements, {b.element for b in headings if b.repeats_title or b.element in in_landmark}
+    )
 
     def is_marked(element: Element) -> bool:
         if element.tag in FURNITURE_TAGS:
             return True
         if element.tag in ("html", "body") or FURNITURE_WORDS.isdisjoint(words[element]):
             return False
-        is_central = element in in_landmark or 2 * lengths[element] > lengths[None]
-        return not (element in holds_title and is_central)
+        wraps_page = element in holds_main and 2 * lengths[element] > lengths[None]
+        return not (wraps_page or element in holds_headline)
 
     return _inside(elements, set(filter(is_marked, elements)))
 
@@ -203,15 +215,22 @@ def _articles(
     return {element for element in marked if 4 * lengths[element] >= longest}
 
 
-def _densest(prose: list[Block]) -> set[Element]:
-    """The container with the most running text right in it, or in its children."""
-    scores, container = defaultdict(float), {}
+def _densest(prose: list[Block], elements: list[Element]) -> set[Element]:
+    """The container with the most running text. A `div` with one bare block is just a paragraph."""
+    n_blocks = Counter(block.element for block in prose)
+    parents, container = {element.parent for element in elements}, {}
+    for element in elements:
+        is_text = element.tag in PROSE_TAGS or n_blocks[element] == 1 and element not in parents
+        container[element] = container.get(element.parent, element) if is_text else element
+    scores = defaultdict(float)
     for block in prose:
-        trail = [block.element]
-        while trail[-1].tag in PROSE_TAGS and trail[-1] not in container:
-            trail.append(trail[-1].parent)
-        holder = container.get(trail[-1], trail[-1])
-        container.update(dict.fromkeys(trail, holder))
+        holder = container[block.element]
         scores[holder] += _prose_length(block)
-        scores[holder.parent or holder] += 0.6 * _prose_length(block)
+        scores[holder.parent or holder] += _GRANDPARENT_WEIGHT * _prose_length(block)
+    headlines = [block for block in prose if _is_headline(block)]
+    if headline := max(headlines, key=lambda block: block.repeats_title, default=None):
+        holder = container[headline.element]
+        beside = (block for block in prose if container[block.element] is holder)
+        extra = sum(_prose_length(block) for block in beside if block is not headline)
+        scores[holder] += (_TITLE_BONUS if headline.repeats_title else _HEADLINE_BONUS) * extra
     return {max(scores, key=scores.get)} if scores else set()

@@ -11,6 +11,7 @@ from loadcast.llm import jobs
 from loadcast.llm.block_labeller import BlockLabeller
 from loadcast.llm.html_extraction import extract_main_text, train_labeller
 from loadcast.llm.page_blocks import leaf_blocks
+from loadcast.llm.page_features import describe_page
 from tests.llm.corpus import bag, prose, table
 
 PAGES = "page_id long, html string"
@@ -53,6 +54,23 @@ def test_blocks(page, texts):
     assert [block.text for block in leaf_blocks(page)[0]] == texts
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h2>Big news</h2><p>{text}</div><div><div><p>{other}<p>{other}</div></div>",
+        "<div>{other}</div><div><div>Big news</div><div>{text}</div></div><div>{other}</div>",
+        "<header><h1>Daily</h1></header><div><div class=post-header><h1>Big news</div><p>{text}</div>",
+        "<article><header><h1>Big news</header><p>{text}<ul><li><a href=/>Next</a></ul></article>",
+    ],
+)
+def test_hints_find_a_short_article_by_its_headline(layout):
+    text = "a short article, made up like the rest of this page"
+    source = "<title>Big news - Daily</title>" + layout.format(text=text, other="a comment " * 12)
+    page = describe_page(*leaf_blocks(source))
+    labelled = [block for block, place in zip(page.texts, page.layouts) if place.is_content]
+    assert labelled == ["Big news", text]
+
+
 def test_gradient_matches_finite_differences_and_sequences_are_independent():
     rng = np.random.default_rng(0)
     shapes = [part.shape for part in BlockLabeller.untrained(3, 2, rng)]
