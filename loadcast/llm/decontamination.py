@@ -26,7 +26,8 @@ from loadcast.storage.workspace import materialize
 
 WINDOW_WORDS = 10
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java tests listed characters against one bit set, but ranges one by one, several times more slowly.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{_SEPARATORS}]+"
 
 # Texts are scanned in overlapping segments, so the work per window does not grow with the text.
