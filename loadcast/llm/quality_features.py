@@ -29,6 +29,7 @@ FEATURES = (
     "log_word_length",
     "one_letter_words",
     "very_long_words",
+    "doubled_words",
     *(f"{kind}_share" for kind in CHARACTER_KINDS),
     *(f"repeated_{size}_grams" for size in SHINGLE_SIZES),
 )
@@ -49,13 +50,18 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     def mean_per_word(values: np.ndarray) -> np.ndarray:
         return arrays.sums(values, words.offsets) / np.maximum(n_words, 1)
 
+    is_doubled = np.zeros(len(words.hashes) + 1, bool)
+    is_doubled[1:-1] = words.hashes[1:] == words.hashes[:-1]
+    is_doubled[words.offsets] = False
     return np.column_stack(
         [
             np.log1p(n_words),
             np.log1p(mean_per_word(words.lengths)),
             mean_per_word(words.lengths == 1),
             mean_per_word(words.lengths >= _VERY_LONG_WORD_BYTES),
-            _character_shares(data, offsets),
+            mean_per_word(is_doubled[:-1]),
+            # The root gives rare and common kinds of characters the same variance.
+            np.sqrt(_character_shares(data, offsets)),
             *(_repeated_share(words, size) for size in SHINGLE_SIZES),
         ]
     )
