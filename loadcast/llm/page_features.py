@@ -208,9 +208,12 @@ def _articles(
 ) -> set[Element]:
     """The `article` elements that are no mere teasers, or else the page's `main` part."""
     lengths = _prose_within(prose, elements)
-    marked = [each for each in elements if each.tag == "article" and lengths[each]] or [
-        each for each in elements if "main" in words[each] and 2 * lengths[each] > lengths[None]
-    ]
+    filled = [each for each in elements if lengths[each]]
+    marked = (
+        [each for each in filled if each.tag == "article"]
+        or [each for each in filled if each.tag == "main"]
+        or [each for each in filled if "main" in words[each] and 2 * lengths[each] > lengths[None]]
+    )
     longest = max(map(lengths.get, marked), default=0)
     return {element for element in marked if 4 * lengths[element] >= longest}
 
