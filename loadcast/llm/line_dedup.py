@@ -6,7 +6,8 @@
    A line needs just one earlier match, so only its nearest candidate is verified on the real words.
    A token with a long list is cut into blocks, in which a flood of near copies settles itself.
 4. A line whose candidate failed, or that saw only a block of some list, then meets all of its lists,
-   and every candidate is verified. So no match is missed, and no list is held by one task.
+   and is verified together with all its candidates, block by block. So no match is missed, no list
+   is held by one task, and no table has more than a row per line and prefix token.
 """
 
 from __future__ import annotations
@@ -108,16 +109,21 @@ def _matched_lines(
     listed_blocks = blocks(list_lengths)
     n_buckets = max(int(list_lengths.sum()) // _POSTINGS_PER_BUCKET, 8 * shuffle_partitions(spark))
 
-    def candidates(rows: DataFrame, n_asking: np.ndarray, find: Callable) -> DataFrame:
+    def meet(rows: DataFrame, n_asking: np.ndarray, find: Callable, schema: str) -> DataFrame:
         pack = partial(postings.pack_postings, listed_blocks, blocks(n_asking), n_buckets)
         packed = rows.mapInArrow(pack, postings.POSTINGS)
-        return map_groups(packed, ["bucket"], partial(find, threshold), postings.CANDIDATES)
+        return map_groups(packed, ["bucket"], partial(find, threshold), schema)
 
     everyone = lines.withColumn("role", F.lit(postings.LISTED | postings.ASKS))
-    nearest = candidates(everyone, np.ones_like(list_lengths), postings.nearest_candidates)
+    one_block = np.ones_like(list_lengths)
+    nearest = meet(everyone, one_block, postings.nearest_candidates, postings.CANDIDATES)
     nearest = nearest.groupBy(*_LINE).agg(F.min(F.struct("distance", *_MATCH)).alias("best"))
     nearest = materialize(nearest.select(*_LINE, "best.*"))
-    matched = _verify(nearest, texts, threshold)
+    pairs = nearest.where(F.struct(*_LINE) != F.struct(*_MATCH)).selectExpr(
+        "xxhash64(doc_id, place) AS cell",
+        "stack(2, doc_id, place, true, match_doc_id, match_place, false) AS (doc_id, place, asks)",
+    )
+    matched = _verify(pairs, texts, threshold)
 
     undecided = broadcast_if_small(materialize(nearest.select(*_LINE).join(matched, _LINE, "anti")))
     asking = materialize(lines.join(undecided, _LINE, "semi"))
@@ -125,14 +131,12 @@ def _matched_lines(
         asking.withColumn("role", F.lit(postings.ASKS))
     )
     n_asking = _count_slots(asking.select("prefix"), postings.prefix_slots)
-    rest = materialize(candidates(roles, n_asking, postings.all_candidates).distinct())
+    rest = materialize(meet(roles, n_asking, postings.contested_cells, postings.CELLS).distinct())
     return broadcast_if_small(matched.union(_verify(rest, texts, threshold)))
 
 
-def _verify(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The lines whose real words are similar enough to those of one of their candidates."""
-    pairs = candidates.where(F.struct(*_LINE) != F.struct(*_MATCH))
-    wanted = _by_document(pairs.select(*_LINE).union(pairs.select(*_MATCH)))
+def _verify(cells: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """Fetch the lines of some `CELLS` from their texts, and give those that really match."""
     place = F.shiftleft(F.col("text_key").cast("long"), postings.LINE_BITS)
 
     def pick(lines: Column) -> Column:
@@ -140,20 +144,12 @@ def _verify(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> Dat
             "numbers", lambda at: F.struct((place + at).alias("place"), lines[at].alias("line"))
         )
 
-    picked = texts.join(wanted, ["doc_id", "text_key"]).select(
+    picked = texts.join(_by_document(cells), ["doc_id", "text_key"]).select(
         "doc_id", F.inline(let(F.split("text", "\n"), pick))
     )
-    words = F.array_join(F.array_distinct(words_of(F.col("line"))), " ")
-    sets = materialize(picked.select(*_LINE, words.alias("words")))
-
-    both = skew_safe_join(
-        pairs.join(sets, _LINE), sets.toDF(*_MATCH, "match_words"), _MATCH, hot_right=NO_HOT_KEYS
-    )
-    left, right = F.split("words", " "), F.split("match_words", " ")
-    shared = F.size(F.array_intersect(left, right)).cast("long")
-    sizes = (F.size(left) + F.size(right)).cast("long")
-    similar = both.where(reaches(shared, sizes, threshold / (1 + threshold)))
-    return materialize(similar.select(*_LINE).distinct())
+    spelled = skew_safe_join(cells, picked.distinct(), _LINE, hot_right=NO_HOT_KEYS)
+    verify = partial(postings.verify_cells, threshold)
+    return materialize(map_groups(spelled, ["cell"], verify, "doc_id long, place long").distinct())
 
 
 def _by_document(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The filters of the line join, on the batches of one task.
+"""The filters and the verification of the line join, on the batches of one task.
 
 With the tokens of every line in one global order, rarest first, two lines of sizes x <= y can reach
 a Jaccard similarity t only if they pass all of these (Xiao et al., "Efficient Similarity Joins for
@@ -21,6 +21,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 
 from loadcast.llm.support import arrays
@@ -51,6 +52,8 @@ _FIELDS = {
 }
 POSTINGS = "bucket long, " + ", ".join(f"{name} binary" for name in _FIELDS)
 CANDIDATES = "doc_id long, place long, distance long, match_doc_id long, match_place long"
+# The lines of a cell are verified together: each one that asks against all that are earlier.
+CELLS = "cell long, doc_id long, place long, asks boolean"
 
 # A token's sort key is its line, its rarity and the low bits of its hash.
 _HASH_BITS, _RARITY_BITS, _LINES_AT_ONCE = 43, 8, 2**13
@@ -149,14 +152,13 @@ def pack_postings(
         tokens, offsets = arrays.from_binary(batch["prefix"], np.uint32)
         bitmaps, bitmap_offsets = arrays.from_binary(batch["bitmap"], np.uint64)
         lines = {name: batch[name].to_numpy() for name in ("size", "role", "doc_id", "place")}
-        line_hash = arrays.mix(arrays.mix(lines["doc_id"]) ^ arrays.mix(lines["place"])) >> 1
-        line_of = arrays.owners(np.diff(offsets))
+        line_hash, line_of = _line_hashes(lines), arrays.owners(np.diff(offsets))
         rows, columns = (table.value[tokens & SLOTS - 1] for table in (listed_blocks, asking_blocks))
         role = lines["role"][line_of]
         copies = np.select([role == LISTED, role == ASKS], [columns, rows], 1)
         for part in arrays.portions(arrays.offsets_of(copies), _POSTINGS_AT_ONCE):
             at, nth = part.start + arrays.owners(copies[part]), arrays.ranges(0, copies[part])
-            own = line_hash.view(np.int64)[line_of[at]]
+            own = line_hash[line_of[at]]
             row = np.where(role[at] & LISTED, own % rows[at], nth)
             column = np.where(role[at] & ASKS, own % columns[at], nth)
             cell = arrays.mix(arrays.mix(row << 32 | column) ^ tokens[at])
@@ -190,16 +192,62 @@ def nearest_candidates(
         for later, distance, earlier in _passing_pairs(postings, threshold):
             np.minimum.at(best, later, distance << 32 | earlier)
         later = np.flatnonzero((best >> 32 < _NO_CANDIDATE) | (postings["role"] & _IS_SPLIT > 0))
-        yield _candidates(postings, later, *np.divmod(best[later], 2**32))
+        distance, earlier = np.divmod(best[later], 2**32)
+        line = ("doc_id", "place")
+        yield pa.record_batch(
+            {name: postings[name][later] for name in line}
+            | {"distance": distance}
+            | {f"match_{name}": postings[name][earlier] for name in line}
+        )
 
 
-def all_candidates(
+def contested_cells(
     threshold: Fraction, buckets: pa.RecordBatch, offsets: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """For each posting that asks, every earlier line that passes all filters."""
+    """For each token, the lines that are in any pair that passes all filters, as `CELLS`.
+
+    That is one row per line where pairs would be quadratic. A cell is named after its lines, so
+    tokens that bring the same lines together give the same rows.
+    """
     for postings in _unpack(buckets, offsets):
-        for pairs in _passing_pairs(postings, threshold):
-            yield _candidates(postings, *pairs)
+        is_involved = np.zeros(len(postings["token"]), bool)
+        for later, _, earlier in _passing_pairs(postings, threshold):
+            is_involved[later] = is_involved[earlier] = True
+        lines = {name: postings[name][is_involved] for name in ("doc_id", "place")}
+        tokens, cell = np.unique(postings["token"][is_involved], return_inverse=True)
+        names = np.zeros(len(tokens), np.int64)
+        np.add.at(names, cell, _line_hashes(lines))
+        asks = postings["role"][is_involved] & ASKS > 0
+        yield pa.record_batch({"cell": names[cell], **lines, "asks": asks})
+
+
+def verify_cells(
+    threshold: Fraction, cells: pa.RecordBatch, offsets: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Of `CELLS` with their `line`, those that ask and whose real words match an earlier one's."""
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(cells["line"])))
+    coded = words.flatten().dictionary_encode()
+    keys = np.sort(words.value_parent_indices().to_numpy() << 32 | coded.indices.to_numpy())
+    line_of, tokens = np.divmod(keys[arrays.run_starts(keys)], 2**32)
+    sizes = np.bincount(line_of)
+    bounds = arrays.offsets_of(sizes)
+    rank = np.lexsort([cells[name].to_numpy() for name in ("place", "doc_id")]).argsort()
+
+    is_own, is_matched = np.zeros(len(coded.dictionary), np.int64), np.zeros(len(cells), bool)
+    asking = np.flatnonzero(cells["asks"])
+    for line, cell in zip(asking, np.searchsorted(offsets, asking, "right")):
+        start, stop, own = offsets[cell - 1], offsets[cell], tokens[bounds[line] : bounds[line + 1]]
+        is_own[own] = 1
+        found = is_own[tokens[bounds[start] : bounds[stop]]]
+        is_own[own] = 0
+        shared = np.add.reduceat(found, bounds[start:stop] - bounds[start])
+        similar = reaches(shared, sizes[start:stop] + len(own) - shared, threshold)
+        is_matched[line] = (rank[start:stop][similar] < rank[line]).any()
+    yield cells.select(["doc_id", "place"]).filter(is_matched)
+
+
+def _line_hashes(lines: dict[str, np.ndarray]) -> np.ndarray:
+    return arrays.mix(arrays.mix(lines["doc_id"]) + lines["place"].astype(np.uint64)).view(np.int64)
 
 
 def _unpack(buckets: pa.RecordBatch, offsets: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
@@ -257,14 +305,3 @@ def _bitmap_distance(
 def _precedes(postings: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
     doc_id, place = postings["doc_id"], postings["place"]
     return np.where(doc_id[a] == doc_id[b], place[a] < place[b], doc_id[a] < doc_id[b])
-
-
-def _candidates(
-    postings: dict[str, np.ndarray], later: np.ndarray, distance: np.ndarray, earlier: np.ndarray
-) -> pa.RecordBatch:
-    line = ("doc_id", "place")
-    return pa.record_batch(
-        {name: postings[name][later] for name in line}
-        | {"distance": distance}
-        | {f"match_{name}": postings[name][earlier] for name in line}
-    )
