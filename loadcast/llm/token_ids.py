@@ -1,7 +1,7 @@
 """Encoding batches of texts with the `tokenizers` library.
 
 A byte-level BPE never merges across the end of a word, and most words repeat. So texts are cut at
-such ends, and a task asks the library only about fragments that it has not met yet. The ids are
+such ends, and the library is asked only about fragments that have not occurred yet. The ids are
 exactly those of the whole texts. Any other kind of tokenizer is given the whole texts.
 """
 

@@ -12,14 +12,14 @@ last: a folder without one is unfinished.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -27,6 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from loadcast.llm.planes import BIT_PLANES, BYTE_PLANES, compress_planes, decompress_planes
 from loadcast.llm.support import arrays
 from loadcast.llm.support.words import small_batches
+from loadcast.llm.support.workers import once_per_worker
 from loadcast.llm.token_ids import TextEncoder
 from loadcast.llm.tokenizer_files import read_tokenizer
 from loadcast.operators.ordering import sort_rows
@@ -80,11 +81,11 @@ def write_token_store(
     hold a store yet.
     """
     spark, target = docs.sparkSession, SharedPath(docs.sparkSession, folder)
-    definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    get_encoder = once_per_worker(spark, TextEncoder, definition=read_tokenizer(tokenizer_path))
     texts = with_origin(docs.select(F.col("doc_id").cast("long"), "text"))
     ordered = sort_rows(texts, ["doc_id IS NULL", "doc_id", "xxhash64(text)", ORIGIN])
     chunks = ordered.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(
-        partial(_encode_part, definition, end_id, chunk_format), from_arrow_schema(_CHUNKS)
+        partial(_encode_part, get_encoder, end_id, chunk_format), from_arrow_schema(_CHUNKS)
     )
     writer = chunks.write.option("parquet.block.size", _ROW_GROUP_BYTES)
     writer.parquet(str(target / "chunks"), compression="none")
@@ -127,9 +128,12 @@ def _read_chunks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _encode_part(
-    definition: Broadcast, end_id: int, form: ChunkFormat, batches: Iterator[pa.RecordBatch]
+    get_encoder: Callable[[], TextEncoder],
+    end_id: int,
+    form: ChunkFormat,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    encoder = TextEncoder(definition.value)
+    encoder = get_encoder()
     waiting_ids, waiting_docs, n_encoded = np.empty(0, encoder.id_type), deque(), 0
     chunk_offsets = count(0, form.ids_per_chunk)
     for batch in small_batches(batches, _TEXT_BYTES_AT_ONCE):
