@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -23,10 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.llm import line_postings as postings
+from loadcast.llm.support import arrays
 from loadcast.llm.support.groups import map_groups
-from loadcast.llm.support.similarity import exact_threshold, reaches
+from loadcast.llm.support.similarity import exact_threshold
 from loadcast.llm.support.tables import broadcast_if_small, let, look_up, named, unused_name
-from loadcast.llm.support.words import WORD, words_of
+from loadcast.llm.support.words import WORD
 from loadcast.operators.skew import NO_HOT_KEYS, skew_safe_join
 from loadcast.session import shuffle_partitions
 from loadcast.storage.workspace import materialize
@@ -37,6 +38,8 @@ BLOCK_LINES = 2048
 _LINE = ["doc_id", "place"]
 _MATCH = ["match_doc_id", "match_place"]
 _POSTINGS_PER_BUCKET = 200_000
+_SLOTS_PER_SHELF = 2**12
+_SHELVES = "shelf int, slots binary, counts binary"
 
 
 def remove_similar_lines(
@@ -72,20 +75,33 @@ def _document_key() -> dict[str, Column]:
 def _count_slots(
     rows: DataFrame, slots_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]]
 ) -> np.ndarray:
-    """How often each slot occurs in all rows."""
+    """How often each slot occurs in all rows. Tasks exchange their counts packed, shelf by shelf."""
+
+    def packed(counts: np.ndarray) -> pa.RecordBatch:
+        seen = np.flatnonzero(counts).astype(np.int32)
+        shelves, starts = np.unique(seen // _SLOTS_PER_SHELF, return_index=True)
+        columns = (arrays.to_binary(x, np.append(starts, len(seen))) for x in (seen, counts[seen]))
+        return pa.record_batch([shelves, *columns], ["shelf", "slots", "counts"])
+
+    def added(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        counts = np.zeros(postings.SLOTS, np.int64)
+        for batch in batches:
+            slots, _ = arrays.from_binary(batch["slots"], np.int32)
+            np.add.at(counts, slots, arrays.from_binary(batch["counts"], np.int64)[0])
+        return counts
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(postings.SLOTS, np.int64)
         for batch in batches:
             for slots in slots_of(batch):
                 np.add.at(counts, slots, 1)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"slot": seen, "n": counts[seen]})
+        yield packed(counts)
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield packed(added(batches))
 
-    totals = rows.mapInArrow(count, "slot long, n long").groupBy("slot").sum("n").toArrow()
-    counts = np.zeros(postings.SLOTS, np.int64)
-    counts[totals[0].to_numpy()] = totals[1].to_numpy()
-    return counts
+    shelves = rows.mapInArrow(count, _SHELVES).repartition("shelf").mapInArrow(total, _SHELVES)
+    return added(shelves.toArrow().to_batches())
 
 
 def _distinct_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
