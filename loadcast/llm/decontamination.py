@@ -113,7 +113,7 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int) -> D
     """The key, `spans` and `item_ids` of the documents that have a hit."""
     windows = materialize(benchmark_windows(benchmark, window_words))
     lengths = windows.agg(F.collect_set(F.size("words"))).first()[0] or [window_words]
-    hashes = broadcast_if_small(windows.select(F.xxhash64("words").alias("hash")))
+    hashes = broadcast_if_small(windows.select(F.xxhash64(_word_codes()).alias("hash")))
     spelled_bytes = F.octet_length(F.array_join("words", "")) + 16 * F.size("words")
 
     hits = _document_windows(docs, sorted(lengths)).join(hashes, "hash", "semi")
@@ -137,14 +137,20 @@ def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
     reach = _SEGMENT_WORDS + max(lengths) - 1
     segments = F.transform(starts, lambda start: F.slice("words", start + 1, reach))
     rows = texts.select(*document_key(), F.posexplode(segments).alias("segment", "words"))
+    rows = rows.withColumn("codes", _word_codes())
 
     rows = rows.withColumn("length", F.explode(F.lit(lengths))).where("size(words) >= length")
     last = F.least(F.size("words") - F.col("length"), F.lit(_SEGMENT_WORDS - 1))
     rows = rows.withColumn("at", F.explode(F.sequence(F.lit(0), last)))
-    # Hashing the words one by one equals hashing their array, and builds none.
-    words = [F.get("words", F.col("at") + step) for step in range(max(lengths))]
-    by_length = (F.when(F.col("length") == n, F.xxhash64(*words[:n])) for n in lengths[:-1])
-    return rows.withColumn("hash", F.coalesce(*by_length, F.xxhash64(*words)))
+    # Hashing the codes one by one equals hashing their array, and builds none.
+    codes = [F.get("codes", F.col("at") + step) for step in range(max(lengths))]
+    by_length = (F.when(F.col("length") == n, F.xxhash64(*codes[:n])) for n in lengths[:-1])
+    return rows.withColumn("hash", F.coalesce(*by_length, F.xxhash64(*codes)))
+
+
+def _word_codes() -> Column:
+    """A number for each of the `words`, so that a word's bytes are read once and not per window."""
+    return F.transform("words", lambda word: F.xxhash64(word))
 
 
 def _merged(occurrences: Column) -> Column:
