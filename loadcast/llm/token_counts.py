@@ -1,7 +1,7 @@
 """Exact token counts without producing tokens, by the finite-state form of a tokenizer.
 
-The tokenizer's merges are broadcast, each task compiles the `transducers` as far as its texts lead,
-and nothing is shuffled.
+The tokenizer's merges are broadcast, each worker compiles the `transducers` as far as its texts
+lead, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.llm.support import arrays
+from loadcast.llm.support.workers import once_per_worker
 from loadcast.llm.tokenizer_files import is_plain_byte_bpe, read_tokenizer
 from loadcast.llm.transducers import BREAK, Merger, Splitter
 
@@ -31,12 +32,12 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> Dat
     string inside a text is one token, and invalid UTF-8 counts as replacement characters. The
     tokenizer must be a byte-level BPE; see `tokenizer_files` for the default.
     """
-    rules = docs.sparkSession.sparkContext.broadcast(merge_rules(read_tokenizer(tokenizer_path)))
+    rules = merge_rules(read_tokenizer(tokenizer_path))
+    get_counter = once_per_worker(docs.sparkSession, TokenCounter, **rules)
 
     @F.arrow_udf("long")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(**rules.value)
-        return (pa.array(counter.count(texts)) for texts in batches)
+        return (pa.array(get_counter().count(texts)) for texts in batches)
 
     text = F.coalesce("text", F.lit(""))
     n_bytes = F.octet_length(text).cast("long")

@@ -181,26 +181,32 @@ class Merger:
         """Each chunk's state map and emitted counts, over the states in which it can be entered.
 
         Such a state is the bytes just before the chunk, and so is told by their number. At the start
-        of a piece there are none; inside one, every number that some chunk leaves pending is tried.
+        of a piece there are none. Inside a long piece, every chunk is tried with every number that
+        any chunk of that piece leaves pending, until no new one turns up.
         """
         starts, lengths = chunks[:-1], np.diff(chunks)
-        ends_piece = np.append(starts_piece[1:], True)
-        inside_piece = np.flatnonzero(~starts_piece[starts])
-        carried, exits, emitted = [0], [], []
-        for n_pending in carried:
-            lanes = inside_piece[starts[inside_piece] >= n_pending] if n_pending else slice(None)
-            states = np.zeros_like(starts[lanes])
-            if n_pending:
-                states[:] = [self._state(bytes(data[at - n_pending : at])) for at in starts[lanes]]
-            left, counts = np.zeros_like(starts), np.zeros_like(starts)
-            states, counts[lanes] = self._run(data, ends_piece, starts[lanes], lengths[lanes], states)
-            left[lanes] = [len(self._pending[state]) for state in states.tolist()]
-            carried += np.setdiff1d(left, carried).tolist()
-            exits.append(left)
-            emitted.append(counts)
-        column_of = np.zeros(max(carried) + 1, np.intp)
-        column_of[carried] = np.arange(len(carried))
-        return column_of[np.column_stack(exits)], np.column_stack(emitted)
+        ends_piece, opens = np.append(starts_piece[1:], True), starts_piece[starts]
+        piece, first_inside = np.cumsum(opens) - 1, np.flatnonzero(opens) + 1
+        n_inside = np.bincount(piece) - 1
+
+        lanes, entered, tried, runs = np.arange(len(starts)), np.zeros_like(starts), piece << 32, []
+        while lanes.size:
+            before = zip(starts[lanes].tolist(), entered.tolist())
+            states = np.array([n and self._state(bytes(data[at - n : at])) for at, n in before])
+            states, counts = self._run(data, ends_piece, starts[lanes], lengths[lanes], states)
+            left = np.array([len(self._pending[state]) for state in states.tolist()])
+            runs.append((lanes, entered, left, counts))
+            new = np.setdiff1d(piece[lanes] << 32 | left, tried)
+            tried, (pieces, numbers) = np.append(tried, new), np.divmod(new, 2**32)
+            lanes = arrays.ranges(first_inside[pieces], n_inside[pieces])
+            entered = np.repeat(numbers, n_inside[pieces])
+
+        lanes, entered, left, counts = map(np.concatenate, zip(*runs))
+        numbers = np.union1d(entered, left)
+        maps, emitted = np.zeros((2, len(starts), len(numbers)), np.intp)
+        cells = lanes, np.searchsorted(numbers, entered)
+        maps[cells], emitted[cells] = np.searchsorted(numbers, left), counts
+        return maps, emitted
 
     def _run(
         self,
