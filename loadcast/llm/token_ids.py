@@ -8,7 +8,6 @@ exactly those of the whole texts. Any other kind of tokenizer is given the whole
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterable
 from itertools import chain
 
@@ -22,7 +21,7 @@ from loadcast.llm.support.words import is_space, text_portions
 from loadcast.llm.tokenizer_files import is_plain_byte_bpe
 
 _MAX_REMEMBERED_BYTES = 24 * 2**20
-_BYTES_PER_CALL = 4096
+_FRAGMENTS_PER_STRING, _BYTES_PER_CALL = 64, 2048
 
 
 class TextEncoder:
@@ -67,9 +66,11 @@ class TextEncoder:
         not_space[1:] |= data[:-1] - np.uint8(0xC3) <= 0xDF - 0xC3
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = not_space[:-1] & space[1:] | letter[:-1] & is_ascii[1:] & ~letter[1:]
+        raw = data.tobytes()
         for content in self._added:
-            for found in re.finditer(b"(?=%s)" % re.escape(content), data):
-                is_cut[found.start() + 1 : found.start() + len(content)] = False
+            at = -1
+            while (at := raw.find(content, at + 1)) >= 0:
+                is_cut[at + 1 : at + len(content)] = False
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
@@ -90,13 +91,17 @@ class TextEncoder:
         return numbers
 
     def _encode_fragments(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        texts = fragments.cast(pa.string())
+        """The library is faster on longer strings, so fragments stay joined where it will cut."""
+        data, offsets = arrays.from_binary(fragments)
+        is_apart = ~np.isin(offsets, self._fragment_offsets(data, offsets[:0]))
+        is_apart[::_FRAGMENTS_PER_STRING] = True
+        texts = arrays.to_binary(data, offsets[is_apart]).cast(pa.string())
         ids = self._joined(
             self._ask_library(texts[part].to_pylist())
             for part in text_portions(texts, _BYTES_PER_CALL)
         )
         token_offsets = arrays.offsets_of(self._token_bytes[ids])
-        return ids, np.diff(np.searchsorted(token_offsets, arrays.from_binary(fragments)[1]))
+        return ids, np.diff(np.searchsorted(token_offsets, offsets))
 
     def _ask_library(self, text: str | list[str]) -> list[int]:
         """Encode a text, or several fragments each on its own."""

@@ -31,7 +31,7 @@ from loadcast.llm.support.workers import once_per_worker
 from loadcast.llm.token_ids import TextEncoder
 from loadcast.llm.tokenizer_files import read_tokenizer
 from loadcast.operators.ordering import sort_rows
-from loadcast.operators.skew import ORIGIN, with_origin
+from loadcast.operators.skew import ORIGIN, hot_keys, with_origin
 from loadcast.storage.paths import SharedPath
 from loadcast.storage.workspace import write_table
 
@@ -82,8 +82,7 @@ def write_token_store(
     """
     spark, target = docs.sparkSession, SharedPath(docs.sparkSession, folder)
     get_encoder = once_per_worker(spark, TextEncoder, definition=read_tokenizer(tokenizer_path))
-    texts = with_origin(docs.select(F.col("doc_id").cast("long"), "text"))
-    ordered = sort_rows(texts, ["doc_id IS NULL", "doc_id", "xxhash64(text)", ORIGIN])
+    ordered = _in_order(docs.select(F.col("doc_id").cast("long"), "text"))
     chunks = ordered.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(
         partial(_encode_part, get_encoder, end_id, chunk_format), from_arrow_schema(_CHUNKS)
     )
@@ -122,6 +121,14 @@ def read_token_store(spark: SparkSession, folder: str, span: range | None = None
     return documents.where(f"start >= {span.start} AND start < {span.stop}")
 
 
+def _in_order(texts: DataFrame) -> DataFrame:
+    order = ["doc_id IS NULL", "doc_id", "xxhash64(text)"]
+    # Without their origin to tell them apart, the repeats of one row would all be in one part.
+    if hot_keys(texts, ["doc_id"]):
+        return sort_rows(with_origin(texts), [*order, ORIGIN])
+    return sort_rows(texts, order)
+
+
 def _read_chunks(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.schema(from_arrow_schema(_CHUNKS))
     return reader.parquet(str(SharedPath(spark, folder) / "chunks"))
