@@ -1,7 +1,7 @@
 """Preparing a text corpus for training a language model.
 
-Documents are rows with an integer `doc_id` and a `text`. Every operator follows these rules, and its
-docstring adds what is particular to it:
+Documents are rows with an integer `doc_id` and a `text`. Every operator follows these rules, and
+its docstring adds what is particular to it:
 
 - A null text counts as an empty one. Texts are always read whole, however long they are.
 - An empty table gives an empty result with the usual columns.

@@ -42,7 +42,7 @@ class BlockLabeller(NamedTuple):
     def losses_and_gradient(
         self, inputs: np.ndarray, offsets: np.ndarray, labels: np.ndarray
     ) -> tuple[np.ndarray, BlockLabeller]:
-        """Each row's cross-entropy, and the gradient of their mean by backpropagation through time."""
+        """Each row's cross-entropy, and the gradient of their mean through all steps."""
         tape = []
         states = self._states(inputs, offsets, tape)
         logits = self._read_out(states)
@@ -56,11 +56,17 @@ class BlockLabeller(NamedTuple):
             admit, retain, expose = _thirds(gates)
             d_output = d_state[:, :running] + d_states[_DIRECTION, rows]
             d_total = d_cell[:, :running] + d_output * expose * (1 - squashed**2)
-            d_opened = np.concatenate([d_total * new, d_total * cell_before, d_output * squashed], 2)
-            d_sums = np.concatenate([d_opened * gates * (1 - gates), d_total * admit * (1 - new**2)], 2)
+            d_opened = np.concatenate(
+                [d_total * new, d_total * cell_before, d_output * squashed], 2
+            )
+            d_sums = np.concatenate(
+                [d_opened * gates * (1 - gates), d_total * admit * (1 - new**2)], 2
+            )
             d_gates[_DIRECTION, rows] = d_sums
             d_from_state += state_before.mT @ d_sums
-            d_state[:, :running], d_cell[:, :running] = d_sums @ self.from_state.mT, d_total * retain
+            d_state[:, :running], d_cell[
+                :, :running
+            ] = d_sums @ self.from_state.mT, d_total * retain
         gradient = BlockLabeller(
             inputs.T @ d_gates,
             d_from_state,

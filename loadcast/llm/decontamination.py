@@ -1,8 +1,8 @@
 """Finding and removing benchmark text in a training corpus, in DataFrame operations alone.
 
-The benchmark's n-grams become a set of 64-bit hashes, which is broadcast if it measures small enough
-and else joined by a shuffle. Every window of every document is hashed and looked up, and only the
-hits are spelled out and compared word for word. Only those hits are ever shuffled.
+The benchmark's n-grams become a set of 64-bit hashes, which is broadcast if it measures small
+enough and else joined by a shuffle. Every window of every document is hashed and looked up, and
+only the hits are spelled out and compared word for word. Only those hits are ever shuffled.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z folded to lower case, so
 changes of case, spacing and punctuation do not hide a passage.
@@ -26,7 +26,8 @@ from loadcast.storage.workspace import materialize
 
 WINDOW_WORDS = 10
 
-# Java tests listed characters against one bit set, but ranges one by one, several times more slowly.
+# Java tests listed characters against one bit set, but ranges one by one, several times more
+# slowly.
 _SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{_SEPARATORS}]+"
 
@@ -126,12 +127,14 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int) -> D
         F.collect_set(occurrence).alias("occurrences"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
-    merged = materialize(found.withColumn("spans", _merged(F.col("occurrences"))).drop("occurrences"))
+    merged = materialize(
+        found.withColumn("spans", _merged(F.col("occurrences"))).drop("occurrences")
+    )
     return broadcast_if_small(merged, 32 * F.size("spans") + 16 * F.size("item_ids"))
 
 
 def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
-    """A row for each position `at` in a `segment` of `words`, and each `length`, with its `hash`."""
+    """The `hash` of the window of each `length` at each position `at` in a `segment`."""
     texts = _with_words(docs.select(*named(document_key()), "text"))
     starts = F.sequence(F.lit(0), F.size("words"), F.lit(_SEGMENT_WORDS))
     reach = _SEGMENT_WORDS + max(lengths) - 1

@@ -3,8 +3,8 @@
     labeller = train_labeller(pages)
     articles = extract_main_text(pages, labeller)
 
-The network is fitted to a bounded sample of pages, as `page_features` describes. It then reads every
-block of every page, in the tasks that scan them; nothing is shuffled.
+The network is fitted to a bounded sample of pages, as `page_features` describes. It then reads
+every block of every page, in the tasks that scan them; nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -73,7 +73,9 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
 
     @F.arrow_udf("string")
     def main_text(sources: pa.Array) -> pa.Array:
-        parts = (_main_texts(sources[part].to_pylist(), labeller) for part in text_portions(sources))
+        parts = (
+            _main_texts(sources[part].to_pylist(), labeller) for part in text_portions(sources)
+        )
         return pa.array([text for texts in parts for text in texts], pa.string())
 
     return pages.withColumn("text", main_text(F.make_valid_utf8(F.coalesce("html", F.lit("")))))
@@ -131,7 +133,7 @@ def _fit(
 
 
 def _with_noisy_paths(inputs: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Scramble the tag paths of some blocks, as the unknown tags and classes of other sites would."""
+    """Scramble the tag paths of some blocks, as the unknown markup of other sites would."""
     paths = inputs[:, : page_features.PATH_WIDTH]
     scrambled = random.random(len(inputs)) < 0.3
     paths[scrambled] = random.permuted(paths[scrambled], axis=1)

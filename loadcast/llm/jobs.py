@@ -77,7 +77,9 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document from 0 for junk to 1 for good prose, by its text alone."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     judged = judge_quality(docs, labels, "doc_id")
-    return judged.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "strength")
+    return judged.select(
+        "doc_id", is_held_out().alias("held_out"), "score", "predicted", "strength"
+    )
 
 
 def link_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +121,9 @@ def shard_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
     return sharding.write_shards(placed, str(output_folder(spark, output_dir) / "shards"))
 
 
-def count_tokens(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+def count_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
     """Count the bytes and tokens of every document, and flag those that overflow the context."""
     docs = _read_spread(spark, data_dir, "documents", "doc_id", "text")
     return token_counts.with_token_counts(docs, tokenizer_path).selectExpr(
@@ -143,7 +147,9 @@ def report_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier line of the corpus."""
     cleaned = line_dedup.remove_similar_lines(read_table(spark, data_dir, "documents"))
-    return cleaned.selectExpr("doc_id", "text", "n_lines", "bigint(size(removed_lines)) AS n_removed")
+    return cleaned.selectExpr(
+        "doc_id", "text", "n_lines", "bigint(size(removed_lines)) AS n_removed"
+    )
 
 
 def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@
 3. Lines meet on their prefix tokens, and the filters of `line_postings` leave a few candidates.
    A line needs just one earlier match, so only its nearest candidate is verified on the real words.
    A token with a long list is cut into blocks, in which a flood of near copies settles itself.
-4. A line whose candidate failed, or that saw only a block of some list, then meets all of its lists,
-   and is verified together with all its candidates, block by block. So no match is missed, no list
-   is held by one task, and no table has more than a row per line and prefix token.
+4. A line whose candidate failed, or that saw only a block of some list, then meets all of its
+   lists, and is verified together with all its candidates, block by block. So no match is missed,
+   no list is held by one task, and no table has more than a row per line and prefix token.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ def _document_key() -> dict[str, Column]:
 def _count_slots(
     rows: DataFrame, slots_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]]
 ) -> np.ndarray:
-    """How often each slot occurs in all rows. Tasks exchange their counts packed, shelf by shelf."""
+    """How often each slot occurs in all rows. Counts travel packed, a shelf of slots per row."""
 
     def packed(counts: np.ndarray) -> pa.RecordBatch:
         seen = np.flatnonzero(counts).astype(np.int32)

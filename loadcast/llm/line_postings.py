@@ -10,8 +10,8 @@ Near Duplicate Detection", 2008; Sandes et al., "Bitmap Filter", 2020):
     bitmap     their bitmaps, in which each token flips one bit, differ in no more places than
                the lines may differ in tokens
 
-A posting is one prefix token of one line. There are about ten per line, so they travel packed: a row
-holds a column of bytes per field, for all postings that a batch sends to one bucket.
+A posting is one prefix token of one line. There are about ten per line, so they travel packed: a
+row holds a column of bytes per field, for all postings that a batch sends to one bucket.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ from loadcast.llm.support.similarity import reaches
 from loadcast.llm.support.words import small_batches, split_words
 
 # Tokens are counted in a table of so many slots, which bounds every broadcast. Tokens that share a
-# slot share a count: that can make the join slower but not wrong, since any order of tokens will do.
+# slot share a count: that can make the join slower but not wrong, since any order of tokens will
+# do.
 SLOTS = 2**21
 
 # A line is told by its `doc_id` and `place`: a hash of the text above, the line's number below.
@@ -144,16 +145,18 @@ def pack_postings(
 ) -> Iterator[pa.RecordBatch]:
     """Turn `LINES` with a `role` into `POSTINGS`.
 
-    The postings of a token form a grid of as many blocks as the two tables give for its slot. A line
-    that is only listed goes to a whole row of the grid, one that only asks to a whole column, and
-    one that does both to a single cell.
+    The postings of a token form a grid of as many blocks as the two tables give for its slot. A
+    line that is only listed goes to a whole row of the grid, one that only asks to a whole column,
+    and one that does both to a single cell.
     """
     for batch in batches:
         tokens, offsets = arrays.from_binary(batch["prefix"], np.uint32)
         bitmaps, bitmap_offsets = arrays.from_binary(batch["bitmap"], np.uint64)
         lines = {name: batch[name].to_numpy() for name in ("size", "role", "doc_id", "place")}
         line_hash, line_of = _line_hashes(lines), arrays.owners(np.diff(offsets))
-        rows, columns = (table.value[tokens & SLOTS - 1] for table in (listed_blocks, asking_blocks))
+        rows, columns = (
+            table.value[tokens & SLOTS - 1] for table in (listed_blocks, asking_blocks)
+        )
         role = lines["role"][line_of]
         copies = np.select([role == LISTED, role == ASKS], [columns, rows], 1)
         for part in arrays.portions(arrays.offsets_of(copies), _POSTINGS_AT_ONCE):

@@ -215,7 +215,7 @@ def _shared_buckets(distinct: DataFrame, settings: MinHash) -> DataFrame:
 
 
 def _central_stars(members: DataFrame) -> DataFrame:
-    """The edges from each bucket's centre, in `_STARS` form; an edge of many buckets occurs once."""
+    """The distinct edges from each bucket's centre, in `_STARS` form."""
     cell = F.xxhash64("bucket", F.pmod("text_key", "n_blocks"))
     edges = (
         members.where("text_key != centre.text_key")

@@ -199,7 +199,9 @@ def _dual_sums(classes: DataFrame, tilts: Mapping[Source, float], max_copies: in
     """For each tilted source its expected tokens, and their derivative by the tilt."""
     tokens = F.col("n_rows") * F.col("size") * F.col("rate")
     slope = F.when(F.col("rate") < max_copies, tokens * F.col("size")).otherwise(0.0)
-    sums = _with_rates(classes, tilts, max_copies).groupBy("source").agg(F.sum(tokens), F.sum(slope))
+    sums = _with_rates(classes, tilts, max_copies).groupBy("source").agg(
+        F.sum(tokens), F.sum(slope)
+    )
     by_source = {source: values for source, *values in sums.collect()}
     return np.array([by_source[source] for source in tilts]).T
 
@@ -207,8 +209,8 @@ def _dual_sums(classes: DataFrame, tilts: Mapping[Source, float], max_copies: in
 def _round_classes(classes: pa.Table) -> pa.Table:
     """Give each class of a source its `quota` of rows that are rounded up.
 
-    What rounding gains or loses in tokens is carried on to ever shorter documents, which can make up
-    for it ever more finely. A source of n tokens has at most sqrt(2n) classes.
+    What rounding gains or loses in tokens is carried on to ever shorter documents, which can make
+    up for it ever more finely. A source of n tokens has at most sqrt(2n) classes.
     """
     classes = classes.sort_by([("size", "descending")])
     quotas, owed = [], 0.0
@@ -220,13 +222,18 @@ def _round_classes(classes: pa.Table) -> pa.Table:
 
 
 def _last_winners(tickets: DataFrame, quotas: DataFrame) -> DataFrame:
-    """Per class its `rate`, the highest `ticket` within its quota, and the `share` of its rows that is."""
+    """Per class its `rate`, and the highest `ticket` within its quota.
+
+    `share` is the part of the rows with that very ticket for which the quota still has room.
+    """
 
     def rows_before(*partition: str, order: str) -> Column:
         return F.sum("n_rows").over(Window.partitionBy(*partition).orderBy(order)) - F.col("n_rows")
 
     # As one struct, a class with a null source can be joined like any other.
-    key, holds_last = F.struct(*_CLASS).alias("class"), "before < quota AND quota <= before + n_rows"
+    key, holds_last = F.struct(*_CLASS).alias(
+        "class"
+    ), "before < quota AND quota <= before + n_rows"
     quotas = quotas.select(key, "rate", "quota")
     sliced = tickets.select(
         key, "ticket", "n_rows", F.shiftright("ticket", 64 - _SLICE_BITS).alias("slice")

@@ -142,7 +142,7 @@ class _Reader:
         self._parts, self._linked = [], 0
 
     def _innermost(self) -> Element:
-        """The open element that a start tag may end: a block, or one that would be if it were shown."""
+        """The open element that a start tag may end: the current block, or a hidden element."""
         top = self._stack[-1]
         return top.block if top.is_shown else top
 

@@ -3,8 +3,8 @@
 A block's vector has its hashed tag path, its hashed words, and a few numbers on its layout.
 
 Nobody labels pages by hand here. Many pages say in their markup which part is the article and which
-is furniture, and those hints become labels. Each training page is shown a second time with the hints
-erased, so the network also learns to judge by text, links and neighbouring blocks alone.
+is furniture, and those hints become labels. Each training page is shown a second time with the
+hints erased, so the network also learns to judge by text, links and neighbouring blocks alone.
 """
 
 from __future__ import annotations
@@ -62,7 +62,9 @@ class Layout(NamedTuple):
     @property
     def is_content(self) -> bool:
         """The label that the markup suggests."""
-        is_placed = self.in_article or not self.beside_article and (self.in_densest or self.is_headline)
+        is_placed = self.in_article or not self.beside_article and (
+            self.in_densest or self.is_headline
+        )
         is_link_list = self.link_share > _LINK_LIST_SHARE and not self.is_paragraph
         return is_placed and not self.in_furniture and not is_link_list
 

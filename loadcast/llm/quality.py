@@ -172,7 +172,7 @@ def _feature_column() -> Column:
 
 
 def _features_of(docs: DataFrame, *id_lists: np.ndarray) -> list[np.ndarray]:
-    """A feature matrix for each bounded list of ids. Of texts that share an id, one stands for it."""
+    """A feature matrix for each bounded list of ids. Of texts that share an id, one counts."""
     wanted = pa.table({"doc_id": np.unique(np.concatenate(id_lists)).astype(np.int64)})
     sample = docs.join(F.broadcast(docs.sparkSession.createDataFrame(wanted)), "doc_id", "semi")
     described = sample.select("doc_id", _feature_column().alias("features"))

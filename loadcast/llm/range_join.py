@@ -118,7 +118,9 @@ def reachable_cells(
     nearest = squared.min(axis=1, keepdims=True)
     reach = 2 * radius + _SLACK
     by_triangle = np.sqrt(squared) <= np.sqrt(nearest) + reach
-    by_plane = squared - nearest <= reach * np.sqrt(_squared_distances(pivots[home], pivots)) + _SLACK
+    by_plane = squared - nearest <= reach * np.sqrt(
+        _squared_distances(pivots[home], pivots)
+    ) + _SLACK
     return home, by_triangle & by_plane
 
 
@@ -164,7 +166,9 @@ def _place_in_cells(distinct: DataFrame, settings: RangeJoin) -> DataFrame:
     return visits.withColumn("is_home", F.col("nth") == 0).drop("cells", "nth")
 
 
-def _cells(embeddings: pa.Array, n_pivots: np.ndarray, sample: Broadcast, radius: float) -> pa.Array:
+def _cells(
+    embeddings: pa.Array, n_pivots: np.ndarray, sample: Broadcast, radius: float
+) -> pa.Array:
     """For each vector its own cell, followed by the cells that it visits."""
     widths = embeddings.value_lengths().to_numpy()
     n_pivots = np.minimum(n_pivots, len(sample.value))

@@ -29,7 +29,9 @@ MAX_TABLE_SIZE = 2**21
 def lookup_table(shards: Iterable[int], size: int = TABLE_SIZE) -> list[int]:
     """The shard of each slot. `size` is a prime, and must stay the same when shards change."""
     shards = sorted(set(shards))
-    if not 2 <= size <= MAX_TABLE_SIZE or any(size % k == 0 for k in range(2, math.isqrt(size) + 1)):
+    if not 2 <= size <= MAX_TABLE_SIZE or any(
+        size % k == 0 for k in range(2, math.isqrt(size) + 1)
+    ):
         raise ValueError(f"the table size must be a prime up to {MAX_TABLE_SIZE}, not {size}")
     if not 1 <= len(shards) <= size:
         raise ValueError(f"a table of {size} slots serves 1 to {size} shards, not {len(shards)}")
@@ -53,7 +55,8 @@ def assign_shards(
     """Add each row's `shard`, without a shuffle.
 
     It depends on `doc_id` alone, so rows that share an id stay together, and a document keeps its
-    shard when its text or the rest of the corpus changes. Rows without an id are placed by their text.
+    shard when its text or the rest of the corpus changes. Rows without an id are placed by their
+    text.
     """
     # Given as text, the table is one node of the plan, and no Python worker is needed to read it.
     listed = F.split(F.lit(",".join(map(str, lookup_table(shards, table_size)))), ",")

@@ -1,8 +1,9 @@
 """Connected components of a graph whose edges are a table.
 
 Each task first contracts the edges that it holds. What remains is merged by the large-star and
-small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which need
-about log n repetitions even on a chain. Every repetition is stored, so a lost executor costs little.
+small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which
+need about log n repetitions even on a chain. Every repetition is stored, so a lost executor costs
+little.
 """
 
 from __future__ import annotations

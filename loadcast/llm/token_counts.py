@@ -77,7 +77,9 @@ class TokenCounter:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The token count of each text, which is valid UTF-8 and not null."""
-        per_text = [list(self._passages(text)) for text in texts.cast(pa.large_binary()).to_pylist()]
+        per_text = [
+            list(self._passages(text)) for text in texts.cast(pa.large_binary()).to_pylist()
+        ]
         passages = [passage for passages in per_text for passage in passages]
         offsets = arrays.offsets_of([len(passage) + 1 for passage in passages])
         counts = np.zeros(len(passages), np.int64)

@@ -74,7 +74,7 @@ def write_token_store(
     tokenizer_path: str | None = None,
     chunk_format: ChunkFormat = ChunkFormat(),
 ) -> DataFrame:
-    """Encode every text, append `end_id`, and store the ids in order of `doc_id`. Returns the index.
+    """Encode every text, append `end_id`, store the ids in order of `doc_id`; gives the index.
 
     Every row is stored, also a repeated one; a null or empty text is the end id alone. Rows that
     share an id are ordered by a hash of their text, and null ids come last. The folder must not
@@ -108,7 +108,9 @@ def read_token_store(spark: SparkSession, folder: str, span: range | None = None
     )
     chunks = _read_chunks(spark, folder)
     if span is not None:
-        chunks = chunks.where(F.col("part").between(*parts.agg(F.min("part"), F.max("part")).first()))
+        chunks = chunks.where(
+            F.col("part").between(*parts.agg(F.min("part"), F.max("part")).first())
+        )
     chunks = chunks.join(F.broadcast(parts), "part").where("offset BETWEEN first AND last")
 
     # Only the few documents that cross the end of a chunk are shuffled.
@@ -196,7 +198,7 @@ def _build_index(chunks: DataFrame) -> DataFrame:
 
 
 def _decode(whole: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut chunks into their documents, keeping those that are `whole` in them or else the others."""
+    """Cut chunks into their documents, keeping those that are `whole` or else the others."""
     for batch in batches:
         for row, documents in enumerate(batch["documents"]):
             (chunk,) = batch.drop_columns("documents").slice(row, 1).to_pylist()

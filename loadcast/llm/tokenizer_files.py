@@ -22,7 +22,7 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 def is_plain_byte_bpe(definition: dict) -> bool:
-    """Whether unchanged text is split by the usual byte-level pattern, and each piece merged alone."""
+    """Whether unchanged text is split by the usual byte-level pattern and merged by piece."""
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     added_options = ("single_word", "lstrip", "rstrip")

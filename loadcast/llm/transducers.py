@@ -68,14 +68,16 @@ def entry_states(maps: np.ndarray) -> np.ndarray:
 
 
 class Splitter:
-    """The split pattern as a transducer of nine states, which decides at most one character late."""
+    """The split pattern as a transducer of nine states, which lags by one character at most."""
 
     def __init__(self) -> None:
         table = np.array([[_split_rule(place, kind) for place in Place] for kind in Kind], np.uint8)
         self._next, self._cuts = table.reshape(-1, 2).T.copy()
         self._kind_of = np.full(0x110000, Kind.UNKNOWN, np.uint8)
         self._kind_of_byte = np.full(256, Kind.UNKNOWN, np.uint8)
-        self._kind_of_byte[:128], self._kind_of_byte[BREAK] = self._kinds(np.arange(128)), Kind.BREAK
+        self._kind_of_byte[:128], self._kind_of_byte[BREAK] = self._kinds(
+            np.arange(128)
+        ), Kind.BREAK
 
     def piece_starts(self, data: np.ndarray) -> np.ndarray:
         """For each byte of UTF-8 text with `BREAK`s, whether a piece starts there."""
@@ -102,7 +104,7 @@ class Splitter:
         return starts
 
     def _kinds(self, code_points: np.ndarray) -> np.ndarray:
-        """Classify by the tokenizer's own regex engine, whose Unicode version may not be Python's."""
+        """Classify by the tokenizer's own regex engine, which has its own Unicode version."""
         new = np.unique(code_points[self._kind_of[code_points] == Kind.UNKNOWN])
         if new.size:
             self._kind_of[new] = Kind.SYMBOL
@@ -180,9 +182,9 @@ class Merger:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each chunk's state map and emitted counts, over the states in which it can be entered.
 
-        Such a state is the bytes just before the chunk, and so is told by their number. At the start
-        of a piece there are none. Inside a long piece, every chunk is tried with every number that
-        any chunk of that piece leaves pending, until no new one turns up.
+        Such a state is the bytes just before the chunk, and so is told by their number. At the
+        start of a piece there are none. Inside a long piece, every chunk is tried with every number
+        that any chunk of that piece leaves pending, until no new one turns up.
         """
         starts, lengths = chunks[:-1], np.diff(chunks)
         ends_piece, opens = np.append(starts_piece[1:], True), starts_piece[starts]

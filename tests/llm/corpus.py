@@ -1,4 +1,4 @@
-"""Documents that are made up for the tests, and plain-Python forms of what the operators compute."""
+"""Documents made up for the tests, and plain-Python forms of what the operators compute."""
 
 from __future__ import annotations
 

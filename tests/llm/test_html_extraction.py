@@ -33,7 +33,9 @@ def made_up_page(rng, layout):
     blocks = [prose(rng, 5), *(prose(rng, rng.randint(25, 90)) for _ in range(rng.randint(2, 7)))]
     menu = "".join(f"<li><a href='/{n}'>{prose(rng, 1)}</a>" for n in range(rng.randint(3, 8)))
     article = f"<h1>{blocks[0]}</h1>" + "".join(f"<p>{block}</p>" for block in blocks[1:])
-    page = layout.format(menu=f"<ul>{menu}</ul>", article=article, short=prose(rng, 7), long=prose(rng, 60))
+    page = layout.format(
+        menu=f"<ul>{menu}</ul>", article=article, short=prose(rng, 7), long=prose(rng, 60)
+    )
     return page, "\n".join(blocks)
 
 
@@ -59,7 +61,7 @@ def test_blocks(page, texts):
     [
         "<div><h2>Big news</h2><p>{text}</div><div><div><p>{other}<p>{other}</div></div>",
         "<div>{other}</div><div><div>Big news</div><div>{text}</div></div><div>{other}</div>",
-        "<header><h1>Daily</h1></header><div><div class=post-header><h1>Big news</div><p>{text}</div>",
+        "<header><h1>Daily</h1></header><div><div class=post-header><h1>Big news</div><p>{text}",
         "<article><header><h1>Big news</header><p>{text}<ul><li><a href=/>Next</a></ul></article>",
     ],
 )
@@ -75,7 +77,9 @@ def test_gradient_matches_finite_differences_and_sequences_are_independent():
     rng = np.random.default_rng(0)
     shapes = [part.shape for part in BlockLabeller.untrained(3, 2, rng)]
     labeller = BlockLabeller(*(rng.normal(size=shape) for shape in shapes))
-    inputs, offsets, labels = rng.normal(size=(8, 3)), np.array([0, 3, 3, 8]), rng.integers(2, size=8)
+    inputs, offsets, labels = rng.normal(size=(8, 3)), np.array(
+        [0, 3, 3, 8]
+    ), rng.integers(2, size=8)
     losses, gradient = labeller.losses_and_gradient(inputs, offsets, labels)
     for weights, slopes in zip(labeller, gradient):
         for at in np.ndindex(weights.shape):
@@ -104,7 +108,9 @@ def test_odd_pages(spark):
     cases = [(1, None, ""), (2, "", ""), (3, "<nav><a href=/>only a menu</a></nav>", "")]
     cases += [(None, "plain text", "plain text"), *[(4, "<p>twice", "twice")] * 2]
     cases += [(5, long_page, "\n".join(lines)), (6, "<script>a", "")]
-    pages = table(spark, [case[:2] for case in cases], PAGES).selectExpr("*", "1 AS text", "2 AS key")
+    pages = table(spark, [case[:2] for case in cases], PAGES).selectExpr(
+        "*", "1 AS text", "2 AS key"
+    )
     found = extract_main_text(pages, train_labeller(pages))
     assert bag(found.drop("key").collect()) == bag(cases)
 

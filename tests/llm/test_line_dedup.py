@@ -54,7 +54,9 @@ def test_odd_rows_without_broadcasts(spark, monkeypatch):
         (7, f"{long_line}\n{long_line} more", long_line, 2, [1]),
         (8, f"{many_lines}\n17", many_lines, 30_001, [30_000]),
     ]
-    docs = table(spark, [case[:2] for case in cases]).selectExpr("*", "'x' AS n_lines", "1 AS numbers")
+    docs = table(spark, [case[:2] for case in cases]).selectExpr(
+        "*", "'x' AS n_lines", "1 AS numbers"
+    )
     found = remove_similar_lines(docs).drop("numbers")
     assert bag(found.collect()) == bag((case[0], *case[2:]) for case in cases)
 

@@ -19,7 +19,9 @@ def shingles(text, size):
 def all_pairs(rows, size):
     sets = [(doc_id, shingles(text, size)) for doc_id, text in rows]
     links = [
-        (a, b) for (a, x), (b, y) in combinations(sets, 2) if None not in (a, b) and is_similar(x, y)
+        (a, b) for (a, x), (b, y) in combinations(sets, 2) if None not in (a, b) and is_similar(
+            x, y
+        )
     ]
     smallest = smallest_reachable([doc_id for doc_id, _ in rows], links)
     return [(n, len(found), smallest[n], smallest[n] == n) for n, found in sets]
@@ -58,7 +60,9 @@ def test_odd_rows_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(tables, "BROADCAST_BYTES", -1)
     rng = random.Random(9)
     long_text, other_end = prose(rng, 100_000), prose(rng, 50_000)
-    rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "Word"), (6, "word\t"), (7, "É"), (8, "é")]
+    rows = [
+        (1, None), (2, None), (3, ""), (4, " \n"), (5, "Word"), (6, "word\t"), (7, "É"), (8, "é")
+    ]
     rows += [(10, "a b c d e"), (11, "a b c d e f"), (12, "a b c d"), (None, "a b c d e")]
     rows += [(20, "same row"), (20, "same row"), (21, "same row"), (21, "word")]
     rows += [(30, long_text), (31, edited(rng, long_text, 99)), (32, f"{long_text} {other_end}")]

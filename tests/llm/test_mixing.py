@@ -42,7 +42,9 @@ def test_rates_are_tilted_meet_the_targets_and_round_well(spark):
         assert row.rate == pytest.approx(math.exp(min(tilts[row.source] * row.size, math.log(2))))
 
     again = mixing.plan_mix(mixing.take_census(table(spark, rows[::-1], SOURCED, 5)), targets)
-    assert bag(again.select("doc_id", "copies").collect()) == bag((r.doc_id, r.copies) for r in plan)
+    assert bag(again.select("doc_id", "copies").collect()) == bag(
+        (r.doc_id, r.copies) for r in plan
+    )
 
 
 def test_odd_rows_and_floods_of_copies(spark):
@@ -74,5 +76,7 @@ def test_job_weighs_sources_in_order_of_their_names(spark, folder):
         .groupBy(F.col("doc_id") % 4, "source_size", "target")
         .sum("taken")
     )
-    expected = [(0, 100, 200, 200), (1, 100, 200 / 3, 70), (2, 100, 400 / 3, 130), (3, 100, 200, 200)]
+    expected = [
+        (0, 100, 200, 200), (1, 100, 200 / 3, 70), (2, 100, 400 / 3, 130), (3, 100, 200, 200)
+    ]
     assert sorted(totals.collect()) == [pytest.approx(row) for row in expected]

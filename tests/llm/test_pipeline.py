@@ -15,7 +15,9 @@ def write_inputs(spark, folder, docs, labels, items):
     documents = table(spark, docs, DOCUMENTS).selectExpr("*", *(f"'x' AS {n}" for n in CLASHING))
     documents.write.parquet(str(folder / "documents.parquet"))
     table(spark, labels, "doc_id long, quality int").write.parquet(str(folder / "labels.parquet"))
-    table(spark, items, "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    table(spark, items, "item_id long, text string").write.parquet(
+        str(folder / "benchmark.parquet")
+    )
     return documents.columns
 
 

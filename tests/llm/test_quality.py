@@ -39,7 +39,9 @@ def test_held_out_accuracy_on_the_supplied_documents(spark, medium_dir):
 def test_odd_rows_get_scores_and_held_out_labels_are_not_used(spark, corpus):
     long_text = prose(random.Random(4), 200_000)
     odd = [(300, None), (301, ""), (None, corpus[1][1]), corpus[0], (302, long_text)]
-    docs = table(spark, [(*row, "x") for row in corpus + odd], "doc_id long, text string, score string")
+    docs = table(
+        spark, [(*row, "x") for row in corpus + odd], "doc_id long, text string, score string"
+    )
     # Held-out labels are inverted: learning from them would spoil the result.
     labels = [(n, int((n % 4 > 0) != (zlib.crc32(b"%d" % n) % 3 == 1))) for n in range(240)]
     labels += [(None, 1), (300, None), (999, 0), labels[0]]

@@ -19,7 +19,9 @@ def all_pairs(rows, min_cosine):
 
     links = [(a[0], b[0]) for a, b in combinations(rows, 2) if is_linked(a, b)]
     smallest = smallest_reachable([row[0] for row in rows], links)
-    return [(n, sum(n in link for link in links), smallest[n], smallest[n] == n) for n, _, _ in rows]
+    return [
+        (n, sum(n in link for link in links), smallest[n], smallest[n] == n) for n, _, _ in rows
+    ]
 
 
 @pytest.mark.parametrize("settings", [RangeJoin(), RangeJoin(cell_size=8, block_size=7)])
@@ -27,7 +29,9 @@ def test_links_do_not_depend_on_cells_and_tiles(spark, settings):
     rng = np.random.default_rng(1)
     scattered, crowd = rng.normal(size=(240, 4)), 1 + 0.12 * rng.normal(size=(80, 4))
     points = [*scattered, *crowd, *[crowd[0]] * 60]
-    rows = [(int(n), point.tolist(), int(n % 5 == 0)) for n, point in zip(rng.permutation(380), points)]
+    rows = [
+        (int(n), point.tolist(), int(n % 5 == 0)) for n, point in zip(rng.permutation(380), points)
+    ]
     found = near_duplicate_vectors(table(spark, rows, VECTORS), ["label"], settings)
     assert bag(found.collect()) == bag(all_pairs(rows, 0.98))
 
@@ -40,9 +44,13 @@ def test_odd_vectors(spark):
     # The cosine of the first two is exactly 0.6; the third is just below.
     rows += [(40, [1.0, 0.0], 2), (41, [3.0, 4.0], 2), (42, [3.0, -4.000000001], 2)]
     rows += [(50, [1.0] * 5000, 3)] * 2
-    vectors = table(spark, rows, VECTORS).selectExpr("*", "'x' AS n_links", "1 AS salt", "2 AS node")
+    vectors = table(spark, rows, VECTORS).selectExpr(
+        "*", "'x' AS n_links", "1 AS salt", "2 AS node"
+    )
     found = near_duplicate_vectors(vectors, ["label"], RangeJoin(0.6, cell_size=1))
-    expected = [(n, 0, n, True) for n in (*range(12), 20, 21, None, 32, 42)] + [(50, 1, 50, True)] * 2
+    expected = [(n, 0, n, True) for n in (*range(12), 20, 21, None, 32, 42)] + [
+        (50, 1, 50, True)
+    ] * 2
     expected += [(30, 1, 30, True), (31, 1, 30, False), (40, 1, 40, True), (41, 1, 40, False)]
     assert bag(found.collect()) == bag(expected)
 

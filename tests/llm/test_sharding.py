@@ -37,7 +37,9 @@ def test_placement_follows_the_table_in_one_broadcast_join(spark):
     rows = placed.select("shard", F.pmod(F.xxhash64("doc_id"), 101)).collect()
     assert len(rows) == 1000 and all(shard == slots[slot] for shard, slot in rows)
     assert "BroadcastHashJoin" in plan_of(placed)
-    assert not any(node in plan_of(placed) for node in ("hashpartitioning", "Python", "Arrow", "RDD"))
+    assert not any(
+        node in plan_of(placed) for node in ("hashpartitioning", "Python", "Arrow", "RDD")
+    )
 
 
 def test_odd_rows_round_trip_through_shard_folders(spark, folder):

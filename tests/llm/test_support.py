@@ -62,11 +62,15 @@ def test_a_group_with_most_rows_is_spread_over_all_tasks(spark, configure):
 
 
 def test_tiles_hold_each_pair_with_an_inner_row_once(spark):
-    dealt = groups.deal_into_tiles(spark.range(20), F.col("id") < 9, F.lit(3), F.lit(2), F.col("id"))
+    dealt = groups.deal_into_tiles(
+        spark.range(20), F.col("id") < 9, F.lit(3), F.lit(2), F.col("id")
+    )
     met = Counter(
         frozenset((a.id, b.id))
         for a, b in combinations(dealt.collect(), 2)
-        if [a.left_block, a.right_block] == [b.left_block, b.right_block] == sorted([a.block, b.block])
+        if [a.left_block, a.right_block] == [b.left_block, b.right_block] == sorted(
+            [a.block, b.block]
+        )
     )
     assert met == {frozenset(pair): 1 for pair in combinations(range(20), 2) if min(pair) < 9}
 
