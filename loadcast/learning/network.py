@@ -172,7 +172,8 @@ class FeedForward(Network):
     ) -> tuple[list[np.ndarray], list[np.ndarray | float], np.ndarray | None]:
         """The inputs and every layer's output, and the slope of each output in its weighted sum.
 
-        The slope of a normalized layer covers only its dropout; its plain output is the third result.
+        The slope of a normalized layer covers only its dropout; its plain output is the third
+        result.
         """
         signals, slopes, unnormalized = [inputs], [], None
         for depth in range(len(layers)):

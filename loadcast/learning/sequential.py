@@ -114,7 +114,9 @@ class SequentialRun:
         return spark.read.schema(_LEG_RESULT).parquet(str(folder), recursiveFileLookup=True)
 
     def _stream_legs(self, epoch: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = (piece for batch in batches for piece in batch.groupby(["name", "leg"], sort=False))
+        pieces = (
+            piece for batch in batches for piece in batch.groupby(["name", "leg"], sort=False)
+        )
         for name, of_group in groupby(pieces, lambda piece: piece[0][0]):
             reached, passed = {}, []
             for _, of_leg in groupby(of_group, lambda piece: piece[0]):

@@ -22,7 +22,7 @@ MAX_SPANS = 32
 
 
 def time_spans(points: DataFrame, max_spans: int = MAX_SPANS) -> list[TimeRange]:
-    """A few ranges that hold the times of all points and leave out the longest gaps between them."""
+    """A few ranges that hold the times of all points and leave out the longest gaps."""
     hours = aggregate(points, [period_start("time", HOUR)], "min(time)", "max(time)").dropna()
     busy = sorted((first, last) for _, first, last in hours.collect())
     if not busy:
@@ -44,9 +44,9 @@ def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag:
 def to_partners_of_samples(telemetry: Telemetry) -> Telemetry:
     """Leave out partners that no sample can meet. The samples are cached or stored.
 
-    The samples' times reach the scans as a filter, so that a late sample adds its own second and not
-    all hours since. Where their keys are few enough to broadcast, those filter the rest as it is
-    read; with more keys, that would cost as much as the join that follows.
+    The samples' times reach the scans as a filter, so that a late sample adds its own second and
+    not all hours since. Where their keys are few enough to broadcast, those filter the rest as it
+    is read; with more keys, that would cost as much as the join that follows.
     """
     samples, cpu, mem, jobs = telemetry
     in_time = " OR ".join(span.holds() for span in time_spans(samples)) or "false"

@@ -126,7 +126,9 @@ def halves_by_id(stored: DataFrame, row_id: str) -> DataFrame:
         shift = max((high - low).bit_length() - _RANGE_BITS, 0)
         ids = stored.where(f"{row_id} BETWEEN {low}L AND {high}L")
         spans = (f"min({row_id})", f"max({row_id})", "count(*)")
-        for _, low, high, count in sorted(aggregate(ids, [f"{row_id} >> {shift}"], *spans).collect()):
+        for _, low, high, count in sorted(
+            aggregate(ids, [f"{row_id} >> {shift}"], *spans).collect()
+        ):
             if below < count:
                 break
             below -= count

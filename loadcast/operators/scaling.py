@@ -125,7 +125,9 @@ def summarize(rows: DataFrame, features: Sequence[str], rounded: bool = False) -
     A decimal may have more digits than a double. It is measured from its minimum, found beforehand.
     """
     exact = [name for name, kind in rows.dtypes if name in features and kind.startswith("decimal")]
-    origins = dict(zip(exact, rows.selectExpr(*map("min({})".format, exact)).first() if exact else ()))
+    origins = dict(
+        zip(exact, rows.selectExpr(*map("min({})".format, exact)).first() if exact else ())
+    )
     origins = [origins.get(feature) or 0.0 for feature in features]
     values = [f"double({x} - {offset_literal(origin)})" for x, origin in zip(features, origins)]
     means, divisors = [f"avg({value})" for value in values], map(divisor, values)

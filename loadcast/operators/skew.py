@@ -31,7 +31,8 @@ SAMPLE_FRACTION = 0.001
 HOT_KEY_ROWS = 100_000
 # A hot key is dealt over so many tasks for each `HOT_KEY_ROWS` that it has.
 SALTS_PER_HOT_KEY = 4
-# Per kind of key. Each further one holds a small share of the rows and is left to adaptive execution.
+# Per kind of key. Each further one holds a small share of the rows and is left to adaptive
+# execution.
 MAX_HOT_KEYS = 256
 
 

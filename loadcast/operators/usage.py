@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from loadcast.functions.times import period_start
-from loadcast.functions.values import array_of, measured
+from loadcast.functions.values import measured
 from loadcast.operators.grouping import aggregate, union_all
 from loadcast.operators.skew import NO_HOT_KEYS, skew_safe_join
 from loadcast.schemas import CPU_LABEL, GRANT_COLUMNS, JOB_COLUMNS, LABELS, MEM_LABEL

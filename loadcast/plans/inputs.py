@@ -69,7 +69,9 @@ class Inputs:
             names = stored_names(store, measurement, time_range, field_map)
             # Stored at once, so that later passes neither ask again nor see other points. The store
             # compares nanoseconds, so its answer must not be cut again by whole seconds.
-            answers = fetch_responses(self.spark, store, measurement, time_range, only_wanted, names)
+            answers = fetch_responses(
+                self.spark, store, measurement, time_range, only_wanted, names
+            )
             return materialize(_decode(parse_responses(answers), measurement, names))
         if self.sources.use_saved_responses:
             require_fields(series_of(self.parsed_responses), measurement, field_map)

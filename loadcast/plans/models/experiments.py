@@ -95,7 +95,9 @@ def train_normalized(
     network = replace(stored.network, dropout=STANDARD_NETWORK.dropout)
     columns = (*FEATURES, f"{stored.target} AS label")
     examples = numbered_examples(inputs.feature_lines(), columns=columns)
-    tested = complete_batches(examples.halves(), schedule.sharding.batch_size).where("split = 'test'")
+    tested = complete_batches(examples.halves(), schedule.sharding.batch_size).where(
+        "split = 'test'"
+    )
 
     def fit(name: str) -> tuple[Model, Model]:
         start, history = replace(stored, name=name, network=network), folder / "history" / name

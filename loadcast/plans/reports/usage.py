@@ -29,7 +29,8 @@ def predict_from_earlier_runs(
     """Predict each application's use before it starts, from the finished runs of the same job.
 
     One row per application with a job, beside what it then used. Every earlier run weighs the same,
-    and one that was still going does not count. The prediction is null until something was measured.
+    and one that was still going does not count. The prediction is null until something was
+    measured.
     """
     runs = materialize(app_utilization(spark, source, time_range).where("job_id IS NOT NULL"))
     uses = [f"{kind}_{use}" for kind in ("predicted", "mean") for use in usage.USES]

@@ -56,7 +56,7 @@ def split_cells(lines: DataFrame, layout: Sequence[str]) -> DataFrame:
 
 
 def export_csv(rows: DataFrame, folder: SharedPath, name: str) -> DataFrame:
-    """Make `folder`/`name` a plain folder of headerless CSV files with these rows, and read it back.
+    """Make `folder`/`name` a plain folder of these rows as headerless CSV, and read it back.
 
     The files are written beside it first, so a failed export leaves the earlier one in place. That
     one is then kept as `replaced`/`name`-<id>, for its owner to remove once no reader needs it.

@@ -1,7 +1,7 @@
 """Reading sources whose fields have names of their own.
 
-A field map gives, for some of our columns, the source's field by its name or by its position from 0.
-Any other column is looked for under our name, and may be absent as long as no job needs it.
+A field map gives, for some of our columns, the source's field by its name or by its position from
+0. Any other column is looked for under our name, and may be absent as long as no job needs it.
 """
 
 from __future__ import annotations

@@ -102,7 +102,9 @@ def require_fields(series: DataFrame, measurement: Measurement, field_map: Field
     if not field_map:
         return
     own = series.where(f"name = {text_literal(measurement.series)}")
-    found = (f"any(get(columns, {_index_of(f, 'columns')}) IS NOT NULL)" for f in field_map.values())
+    found = (
+        f"any(get(columns, {_index_of(f, 'columns')}) IS NOT NULL)" for f in field_map.values()
+    )
     for (column, field), occurs in zip(field_map.items(), own.selectExpr(*found).first()):
         if occurs is False:
             raise MissingColumnsError(
@@ -117,7 +119,9 @@ def typed_points(
 
     An absent field is null, and so is a metric that is no number.
     """
-    mapped = {name: name for name in (*measurement.tags, *measurement.metrics)} | dict(field_map or {})
+    mapped = {name: name for name in (*measurement.tags, *measurement.metrics)} | dict(
+        field_map or {}
+    )
     indexes = [f"{_index_of(field, 'columns')} AS {name}_at" for name, field in mapped.items()]
     rows = _value_rows(series.where(f"name = {text_literal(measurement.series)}"), indexes)
     return rows.where("time IS NOT NULL").selectExpr(

@@ -108,7 +108,9 @@ def test_metric_store_and_job_database(spark, tmp_path, fields, wanted):
 
 
 @pytest.mark.parametrize("field", ["no_such_field", 99])
-@pytest.mark.parametrize("kind", [{}, {"use_saved_responses": True}, {"metric_store": stand_in_store()}])
+@pytest.mark.parametrize(
+    "kind", [{}, {"use_saved_responses": True}, {"metric_store": stand_in_store()}]
+)
 def test_a_mapped_field_that_the_source_lacks_fails_clearly(spark, exports, field, kind):
     sources = Sources(exports, fields={"host_mem": {"host": 1, "mem_m3": field}}, **kind)
     with pytest.raises(MissingColumnsError, match=f"lacks the field {field!r}, mapped to mem_m3"):

@@ -94,7 +94,9 @@ def test_each_row_of_a_short_last_batch_teaches():
         Lanes([rows], 10, short_last_batch=True).run_epoch(network, Optimizer(), states)
         return states
 
-    assert not any(np.array_equal(trained(shard + row[:, None]), trained(shard)) for row in np.eye(19))
+    assert not any(
+        np.array_equal(trained(shard + row[:, None]), trained(shard)) for row in np.eye(19)
+    )
 
 
 def test_recurrent_state_runs_through_a_whole_sequence_and_no_further():
@@ -111,7 +113,9 @@ def test_training_carries_the_state_from_window_to_window():
     parameters = rng.normal(size=network.n_parameters)
     inputs = np.column_stack([rng.normal(size=(50, 2)), np.arange(50) % 11 != 0])
     # With its own forecasts as labels, the network has no error unless a window loses the state.
-    shard = np.column_stack([inputs, network.predict(network.unpack(parameters[None]), inputs[None])[0]])
+    shard = np.column_stack(
+        [inputs, network.predict(network.unpack(parameters[None]), inputs[None])[0]]
+    )
     states = fresh_state(parameters)[None]
     SequenceLanes([shard], streams=2).run_epoch(network, Optimizer("gradient_descent"), states)
     assert states[0, -1] == 11

@@ -116,7 +116,9 @@ def test_more_rows_give_every_copy_more_updates(spark):
 
 
 def test_ids_beyond_double_precision_keep_their_last_digits(spark, folder):
-    rows = halves(spark.range(40).selectExpr(f"{10**25 + 7}BD + id % 2 * 4 AS a", "id", "1D AS label"))
+    rows = halves(
+        spark.range(40).selectExpr(f"{10**25 + 7}BD + id % 2 * 4 AS a", "id", "1D AS label")
+    )
     with training_set(rows, ["a"], count_from="minimum") as data:
         passing_on = FeedForward(1, (1,), dropout=())
         model = Model("ids", "label", data.scaling, passing_on, np.array([1.0, 0.0]))
@@ -126,7 +128,9 @@ def test_ids_beyond_double_precision_keep_their_last_digits(spark, folder):
 
 
 def test_normalizations_apply_in_scoring_as_in_training(spark, built_dir, tmp_path):
-    examples, (plain, divisors) = exported_examples(built_dir), saved_network(built_dir, "cpu_start")
+    examples, (plain, divisors) = exported_examples(built_dir), saved_network(
+        built_dir, "cpu_start"
+    )
     test = examples[len(examples) // 2 :]
     test = test[: len(test) // 10 * 10]
     inputs = 2 * (test[list(FEATURES)].to_numpy() / divisors - 0.5) / np.sqrt(0.6) + 0.5
