@@ -133,7 +133,8 @@ def count_tokens(
 
 def report_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document how much benchmark text it holds, and a digest of which items."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs = _read_spread(spark, data_dir, "documents", "doc_id", "text")
+    benchmark = read_table(spark, data_dir, "benchmark")
     return decontamination.find_contamination(docs, benchmark).selectExpr(
         "doc_id",
         "n_words",
