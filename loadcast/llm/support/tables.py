@@ -13,13 +13,18 @@ BROADCAST_BYTES = 64 * 2**20
 ROW_BYTES = 96
 
 
-def broadcast_if_small(stored: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
-    """Hint a broadcast if a stored table measures below a fixed size; else Spark shuffles it.
+def fits_broadcast(stored: DataFrame, payload_bytes: Column | int = 0) -> bool:
+    """Whether a stored table measures below the fixed size that may be broadcast.
 
     `payload_bytes` is the size of a row's strings and arrays.
     """
     measured = stored.agg(F.sum(F.lit(ROW_BYTES) + payload_bytes)).first()[0]
-    return F.broadcast(stored) if (measured or 0) <= BROADCAST_BYTES else stored
+    return (measured or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(stored: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
+    """Hint a broadcast if a stored table `fits_broadcast`; else Spark shuffles it."""
+    return F.broadcast(stored) if fits_broadcast(stored, payload_bytes) else stored
 
 
 def document_key() -> dict[str, Column]:
@@ -53,9 +58,11 @@ def look_up(
 
     `keys` maps the columns that identify a row of `table` to expressions on `rows`; null matches
     null. `outputs` receives the partner as a struct, which is null where there is none.
+
+    Keys are computed before the join, so a text that is needed only for its hash is not shuffled.
     """
-    name = unused_name(rows, "partner")
-    partner = F.col(name)
-    matches = [key.eqNullSafe(partner[field]) for field, key in keys.items()]
-    joined = rows.join(table.select(F.struct("*").alias(name)), matches, "left")
-    return joined.withColumns(outputs(partner)).drop(name)
+    key, name = unused_name(rows, "key"), unused_name(rows, "partner")
+    keyed, partner = rows.withColumn(key, F.struct(*named(keys))), F.col(name)
+    matches = [F.col(key)[field].eqNullSafe(partner[field]) for field in keys]
+    joined = keyed.join(table.select(F.struct("*").alias(name)), matches, "left")
+    return joined.withColumns(outputs(partner)).drop(key, name)
