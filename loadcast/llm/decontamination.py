@@ -1,8 +1,8 @@
 """Finding and removing benchmark text in a training corpus, in DataFrame operations alone.
 
-The benchmark's n-grams become a set of 64-bit hashes, which is broadcast if it measures small
-enough and else joined by a shuffle. Every window of every document is hashed and looked up, and
-only the hits are spelled out and compared word for word. Only those hits are ever shuffled.
+The benchmark's n-grams become a set of 64-bit hashes, which is broadcast: as it is if it measures
+small enough, and else as a Bloom filter. Every window of every document is hashed and looked up.
+Only the hits are spelled out and compared word for word, and no other window is ever shuffled.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z folded to lower case, so
 changes of case, spacing and punctuation do not hide a passage.
@@ -13,21 +13,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadcast.llm.support.sparse_joins import likely_matches
 from loadcast.llm.support.tables import (
     broadcast_if_small,
     document_key,
+    fits_broadcast,
     let,
     look_up,
     named,
     unused_name,
 )
 from loadcast.llm.support.words import word_count, words_of
+from loadcast.operators.skew import NO_HOT_KEYS, skew_safe_join
 from loadcast.storage.workspace import materialize
 
 WINDOW_WORDS = 10
 
-# Java tests listed characters against one bit set, but ranges one by one, several times more
-# slowly.
+# Java tests listed characters against one bit set, which is several times faster than ranges.
 _SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{_SEPARATORS}]+"
 
@@ -46,16 +48,11 @@ def find_contamination(
     ascending ids of the items that occur; an item without an id gives spans but is not listed. Both
     arrays are empty for a clean, empty or null text. Rows are judged alone, whatever their id.
     """
-    found = _contaminated(docs, benchmark, window_words)
     return look_up(
-        docs,
-        found,
+        docs.withColumn("n_words", word_count(F.col("text"), WORD)),
+        _contaminated(docs, benchmark, window_words),
         document_key(),
-        lambda hit: {
-            "n_words": word_count(F.col("text"), WORD),
-            "spans": F.coalesce(hit.spans, F.array()),
-            "item_ids": F.coalesce(hit.item_ids, F.array()),
-        },
+        lambda hit: {name: F.coalesce(hit[name], F.array()) for name in ("spans", "item_ids")},
     )
 
 
@@ -114,15 +111,15 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int) -> D
     """The key, `spans` and `item_ids` of the documents that have a hit."""
     windows = materialize(benchmark_windows(benchmark, window_words))
     lengths = windows.agg(F.collect_set(F.size("words"))).first()[0] or [window_words]
-    hashes = broadcast_if_small(windows.select(F.xxhash64(_word_codes()).alias("hash")))
-    spelled_bytes = F.octet_length(F.array_join("words", "")) + 16 * F.size("words")
+    hashes = windows.select(F.xxhash64(_word_codes()).alias("hash"))
 
-    hits = _document_windows(docs, sorted(lengths)).join(hashes, "hash", "semi")
-    verified = hits.withColumn("words", F.slice("words", F.col("at") + 1, "length")).join(
-        broadcast_if_small(windows, spelled_bytes + 16 * F.size("item_ids")), "words"
+    hits = likely_matches(_document_windows(docs, sorted(lengths)), hashes, ["hash"]).select(
+        *document_key(),
+        (F.col("segment") * _SEGMENT_WORDS + F.col("at")).alias("start"),
+        F.slice("words", F.col("at") + 1, "length").alias("words"),
     )
-    start = F.col("segment") * _SEGMENT_WORDS + F.col("at")
-    occurrence = F.struct(start.alias("start"), (start + F.col("length")).alias("stop"))
+    verified = _with_items(hits, windows)
+    occurrence = F.struct("start", (F.col("start") + F.size("words")).alias("stop"))
     found = verified.groupBy(*document_key()).agg(
         F.collect_set(occurrence).alias("occurrences"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
@@ -133,6 +130,15 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int) -> D
     return broadcast_if_small(merged, 32 * F.size("spans") + 16 * F.size("item_ids"))
 
 
+def _with_items(hits: DataFrame, windows: DataFrame) -> DataFrame:
+    """The hits whose `words` really are a window, with its `item_ids`."""
+    spelled_bytes = F.octet_length(F.array_join("words", "")) + 16 * F.size("words")
+    if fits_broadcast(windows, spelled_bytes + 16 * F.size("item_ids")):
+        return hits.join(F.broadcast(windows), "words")
+    # A passage that a large share of the corpus quotes is a hot key.
+    return skew_safe_join(materialize(hits), windows, ["words"], hot_right=NO_HOT_KEYS)
+
+
 def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
     """The `hash` of the window of each `length` at each position `at` in a `segment`."""
     texts = _with_words(docs.select(*named(document_key()), "text"))

@@ -50,6 +50,13 @@ def test_odd_documents_and_items(spark, monkeypatch, broadcast_bytes):
     assert bag(described) == bag((doc_id, *search(text, items)) for doc_id, text in rows)
 
 
+def test_false_hits_of_the_hash_set_are_not_reported(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "likely_matches", lambda windows, *_: windows)
+    docs = table(spark, [(1, "a red fox runs"), (2, "a fox red hen")])
+    found = decontamination.find_contamination(docs, table(spark, [(7, "red fox")], ITEMS))
+    assert sorted(found.drop("text").collect()) == [(1, 4, [(1, 3)], [7]), (2, 4, [], [])]
+
+
 def test_removing_spans_or_documents(spark):
     items = table(spark, [(1, "red fox runs")], ITEMS)
     cleaned = {
