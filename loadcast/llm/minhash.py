@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from loadcast.llm.support import arrays, groups
 from loadcast.llm.support.components import EDGES, connected_components
 from loadcast.llm.support.similarity import exact_threshold, reaches
+from loadcast.llm.support.sparse_joins import join_sparse
 from loadcast.llm.support.tables import broadcast_if_small, document_key, look_up, named
 from loadcast.llm.support.words import shingle_sets, small_batches, split_words
 from loadcast.storage.workspace import materialize
@@ -148,8 +149,8 @@ def _sketch_and_link(docs: DataFrame, settings: MinHash) -> tuple[DataFrame, Dat
     distinct, copies = _collapse_copies(sketches)
     members = _shared_buckets(distinct, settings)
 
-    candidates = broadcast_if_small(materialize(members.select(*_KEY).distinct()))
-    texts = materialize(texts.join(candidates, _KEY, "semi").dropDuplicates(_KEY))
+    candidates = materialize(members.select(*_KEY).distinct())
+    texts = materialize(join_sparse(texts, candidates, _KEY, "semi").dropDuplicates(_KEY))
     linked = connected_components(_confirm(_central_stars(members), texts, settings))
     missed = _confirm(_stray_stars(members, linked, distinct, settings), texts, settings)
     return sketches, connected_components(linked.union(missed).union(copies))
