@@ -26,6 +26,7 @@ from loadcast.llm import line_postings as postings
 from loadcast.llm.support import arrays
 from loadcast.llm.support.groups import map_groups
 from loadcast.llm.support.similarity import exact_threshold
+from loadcast.llm.support.sparse_joins import join_sparse
 from loadcast.llm.support.tables import broadcast_if_small, let, look_up, named, unused_name
 from loadcast.llm.support.words import WORD
 from loadcast.operators.skew import NO_HOT_KEYS, skew_safe_join
@@ -61,9 +62,8 @@ def remove_similar_lines(
     kept = lines.join(_matched_lines(lines, texts, similarity, block_lines), _LINE, "anti")
 
     result = unused_name(docs, "cleaned")
-    cleaned = look_up(
-        docs, _by_document(kept), _document_key(), lambda found: {result: _keep(found.numbers)}
-    )
+    kept = broadcast_if_small(_by_document(kept), _numbers_bytes())
+    cleaned = look_up(docs, kept, _document_key(), lambda found: {result: _keep(found.numbers)})
     fields = ("text", "n_lines", "removed_lines")
     return cleaned.withColumns({name: F.col(result)[name] for name in fields}).drop(result)
 
@@ -160,9 +160,8 @@ def _verify(cells: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFram
             "numbers", lambda at: F.struct((place + at).alias("place"), lines[at].alias("line"))
         )
 
-    picked = texts.join(_by_document(cells), ["doc_id", "text_key"]).select(
-        "doc_id", F.inline(let(F.split("text", "\n"), pick))
-    )
+    wanted = join_sparse(texts, _by_document(cells), [*_document_key()], "inner", _numbers_bytes())
+    picked = wanted.select("doc_id", F.inline(let(F.split("text", "\n"), pick)))
     spelled = skew_safe_join(cells, picked.distinct(), _LINE, hot_right=NO_HOT_KEYS)
     verify = partial(postings.verify_cells, threshold)
     return materialize(map_groups(spelled, ["cell"], verify, "doc_id long, place long").distinct())
@@ -173,7 +172,11 @@ def _by_document(lines: DataFrame) -> DataFrame:
     text_key = F.shiftright("place", postings.LINE_BITS).cast("int").alias("text_key")
     number = F.pmod("place", 2**postings.LINE_BITS).cast("int")
     listed = lines.groupBy("doc_id", text_key).agg(F.collect_set(number).alias("numbers"))
-    return broadcast_if_small(materialize(listed), 4 * F.size("numbers"))
+    return materialize(listed)
+
+
+def _numbers_bytes() -> Column:
+    return 4 * F.size("numbers")
 
 
 def _keep(numbers: Column) -> Column:
