@@ -10,7 +10,8 @@ gradient and the Hessian, which is diagonal since a document has one source. Doc
 and size have one rate, so the iterations read a histogram and not the corpus.
 
 The tilt grows with the size, so long documents absorb most of a change and most short ones stay as
-they are. Rates are then rounded into whole copies. Texts are read twice and never shuffled.
+they are. Rates are then rounded into whole copies. Texts are read twice, and shuffled only if they
+are part of the result and the histogram is too large to broadcast.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcast.llm.support.tables import broadcast_if_small, look_up, unused_name
+from loadcast.llm.support.tables import fits_broadcast, look_up, unused_name
 from loadcast.llm.support.words import word_count
 from loadcast.storage.workspace import materialize, small_table
 
@@ -156,15 +157,7 @@ def plan_mix(
         {"source": _source()},
         lambda found: {"source_size": found.source_size, "target": found.target},
     )
-
-    def copies(draw: Column) -> dict[str, Column]:
-        turn = F.monotonically_increasing_id() % 2**31 * ((math.sqrt(5) - 1) / 2) % 1
-        wins = (_ticket() < draw.ticket) | (_ticket() == draw.ticket) & (turn < draw.share)
-        extra = F.coalesce(wins, F.lit(False)).cast("int")
-        return {"rate": draw.rate, "copies": F.floor(draw.rate).cast("int") + extra}
-
-    draws = broadcast_if_small(draws, F.coalesce(F.octet_length("source"), F.lit(0)))
-    return look_up(sized, draws, {"source": _source(), "size": F.col("size")}, copies)
+    return _with_copies(sized, draws, census.tickets)
 
 
 def mix(census: Census, targets: Mapping[Source, float], max_copies: int = MAX_COPIES) -> DataFrame:
@@ -183,6 +176,32 @@ def _ticket() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), "text")
 
 
+def _slice(ticket: str) -> Column:
+    return F.shiftright(ticket, 64 - _SLICE_BITS)
+
+
+def _with_copies(sized: DataFrame, draws: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Add `rate` and `copies` to documents with a `size`, given the `_last_winners`."""
+    ticket = unused_name(sized, "ticket")
+
+    def copies(draw: Column) -> dict[str, Column]:
+        turn = F.monotonically_increasing_id() % 2**31 * ((math.sqrt(5) - 1) / 2) % 1
+        wins = (F.col(ticket) < draw.ticket) | (F.col(ticket) == draw.ticket) & (turn < draw.share)
+        extra = F.coalesce(wins, F.lit(False)).cast("int")
+        return {"rate": draw.rate, "copies": F.floor(draw.rate).cast("int") + extra}
+
+    keys = {"source": _source(), "size": F.col("size")}
+    if fits_broadcast(draws, F.coalesce(F.octet_length("source"), F.lit(0))):
+        draws = F.broadcast(draws)
+    else:
+        # All copies of a text are in one class, so a class is joined slice by slice.
+        slices = tickets.select(*_CLASS, _slice("ticket").alias("slice")).distinct()
+        outcome = ("rate", "ticket", "share")
+        draws = look_up(slices, draws, keys, lambda draw: {name: draw[name] for name in outcome})
+        keys["slice"] = _slice(ticket)
+    return look_up(sized.withColumn(ticket, _ticket()), draws, keys, copies).drop(ticket)
+
+
 def _with_rates(classes: DataFrame, tilts: Mapping[Source, float], max_copies: int) -> DataFrame:
     """The classes of the sources that have a tilt, with their `rate`."""
     table = small_table(classes.sparkSession, tilts.items(), "source string, tilt double")
@@ -231,13 +250,10 @@ def _last_winners(tickets: DataFrame, quotas: DataFrame) -> DataFrame:
         return F.sum("n_rows").over(Window.partitionBy(*partition).orderBy(order)) - F.col("n_rows")
 
     # As one struct, a class with a null source can be joined like any other.
-    key, holds_last = F.struct(*_CLASS).alias(
-        "class"
-    ), "before < quota AND quota <= before + n_rows"
+    key = F.struct(*_CLASS).alias("class")
+    holds_last = "before < quota AND quota <= before + n_rows"
     quotas = quotas.select(key, "rate", "quota")
-    sliced = tickets.select(
-        key, "ticket", "n_rows", F.shiftright("ticket", 64 - _SLICE_BITS).alias("slice")
-    )
+    sliced = tickets.select(key, "ticket", "n_rows", _slice("ticket").alias("slice"))
     last_slices = (
         sliced.groupBy("class", "slice")
         .agg(F.sum("n_rows").alias("n_rows"))

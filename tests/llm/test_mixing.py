@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcast.llm import jobs, mixing
+from loadcast.llm.support import tables
 from tests.llm.corpus import bag, table
 
 SOURCED = "doc_id long, text string, source string"
@@ -47,7 +48,9 @@ def test_rates_are_tilted_meet_the_targets_and_round_well(spark):
     )
 
 
-def test_odd_rows_and_floods_of_copies(spark):
+@pytest.mark.parametrize("broadcast_bytes", [tables.BROADCAST_BYTES, -1])
+def test_odd_rows_and_floods_of_copies(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", broadcast_bytes)
     rows = [(n, "a b c", "copies") for n in range(600)] + [(700, "a b", "repeats")] * 400
     rows += [(None, None, "blank"), (801, "", "blank"), (802, "w " * 200_000, "long")]
     docs = table(spark, rows, SOURCED).selectExpr("*", "'x' AS size", "1 AS copies", "2 AS `a.b`")
