@@ -29,8 +29,7 @@ from loadcast.llm.support.similarity import reaches
 from loadcast.llm.support.words import small_batches, split_words
 
 # Tokens are counted in a table of so many slots, which bounds every broadcast. Tokens that share a
-# slot share a count: that can make the join slower but not wrong, since any order of tokens will
-# do.
+# slot share a count. Any order of tokens will do, so that can make the join slower but not wrong.
 SLOTS = 2**21
 
 # A line is told by its `doc_id` and `place`: a hash of the text above, the line's number below.

@@ -118,9 +118,8 @@ def reachable_cells(
     nearest = squared.min(axis=1, keepdims=True)
     reach = 2 * radius + _SLACK
     by_triangle = np.sqrt(squared) <= np.sqrt(nearest) + reach
-    by_plane = squared - nearest <= reach * np.sqrt(
-        _squared_distances(pivots[home], pivots)
-    ) + _SLACK
+    between_pivots = np.sqrt(_squared_distances(pivots[home], pivots))
+    by_plane = squared - nearest <= reach * between_pivots + _SLACK
     return home, by_triangle & by_plane
 
 
