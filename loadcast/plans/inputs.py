@@ -180,10 +180,9 @@ class Inputs:
         That is once for live feeds, and once per delivery when exports are replayed in `folder`.
         """
         if self.sources.feed_dir:
-            if mapped := [table for table in tables if self.sources.fields.get(table)]:
-                raise ValueError(f"the live feed {mapped[0]} must use the declared column names")
             live = SharedPath(self.spark, self.sources.feed_dir)
-            yield [read_feed(live, table, self.sources.feed_batch_bytes) for table in tables]
+            batch_bytes, fields = self.sources.feed_batch_bytes, self.sources.fields
+            yield [read_feed(live, table, batch_bytes, fields.get(table)) for table in tables]
             return
         feeds = folder / "feeds"
         streams = [read_feed(feeds, table) for table in tables]

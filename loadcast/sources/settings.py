@@ -29,7 +29,7 @@ class Sources:
         date_partition: The column, if any, that partitions the exported measurements by the UTC
             date of their `time`. Days outside a job's range are then not even opened.
         fields: For each table whose source has names of its own, the field of each of our columns,
-            by name or position. The maps serve exports, the metric store and the job database.
+            by name or position. The maps serve exports, feeds, the metric store and the database.
     """
 
     data_dir: str | None = None

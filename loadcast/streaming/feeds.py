@@ -11,6 +11,7 @@ from loadcast.operators.grouping import union_all
 from loadcast.schemas import TABLE_SCHEMAS
 from loadcast.session import run_concurrently
 from loadcast.sources.exports import spread
+from loadcast.sources.field_maps import FieldMap, select_fields
 from loadcast.storage.journal import Journal
 from loadcast.storage.paths import SharedPath
 
@@ -18,16 +19,26 @@ DELIVERIES = 3
 ROWS_PER_TASK = 40_000
 
 
-def read_feed(folder: SharedPath, table: str, batch_bytes: int | None = None) -> DataFrame:
+def read_feed(
+    folder: SharedPath,
+    table: str,
+    batch_bytes: int | None = None,
+    field_map: FieldMap | None = None,
+) -> DataFrame:
     """The stream of the files at any depth below `<folder>/<table>`, by the declared schema.
 
     With `batch_bytes`, a backlog is worked off in batches of that size, oldest files first.
+    A `field_map` is resolved against the files that have arrived, so there must be at least one.
     """
     (folder / table).make_folder()
-    reader = folder.spark.readStream.schema(TABLE_SCHEMAS[table])
+    path, declared = str(folder / table), TABLE_SCHEMAS[table]
+    reader = folder.spark.readStream.option("recursiveFileLookup", True)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(str(folder / table), recursiveFileLookup=True)
+    if not field_map:
+        return reader.schema(declared).parquet(path)
+    delivered = folder.spark.read.parquet(path, recursiveFileLookup=True).schema
+    return select_fields(reader.schema(delivered).parquet(path), declared, field_map, path)
 
 
 def replay(

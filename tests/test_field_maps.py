@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from loadcast import JobDatabase, MetricStore, Sources, TimeRange
+from loadcast.plans.streams.enrichment import incremental_wide_table
 from loadcast.plans.tables.wide import wide_table
 from loadcast.plans.telemetry.projections import project_host_mem
 from loadcast.plans.telemetry.scans import scan_metrics
@@ -107,6 +108,17 @@ def test_metric_store_and_job_database(spark, tmp_path, fields, wanted):
     assert_same_rows(wide_table(spark, sources, MINUTE), wanted)
 
 
+def test_live_feed(spark, tmp_path, exports, fields, wanted):
+    feed = tmp_path / "feeds" / "nodemanager"
+    feed.mkdir(parents=True)
+    sources = Sources(exports, feed_dir=str(feed.parent), fields=fields)
+    points = their_table("nodemanager")
+    for number, delivery in enumerate([points[:1], points[1:]]):
+        pq.write_table(delivery, feed / f"{number}.parquet")
+        result = incremental_wide_table(spark, sources, MINUTE, str(tmp_path / "out"))
+    assert_same_rows(result, wanted)
+
+
 @pytest.mark.parametrize("field", ["no_such_field", 99])
 @pytest.mark.parametrize(
     "kind", [{}, {"use_saved_responses": True}, {"metric_store": stand_in_store()}]
