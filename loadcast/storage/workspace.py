@@ -19,8 +19,9 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The scratch folders of the `temporary_scratch` blocks that are open, innermost last.
-_open_scratch: list[SharedPath] = []
+# The folder of the innermost `temporary_scratch` block. As a local property it belongs to one
+# thread, and is inherited by the streams and the concurrent jobs which that thread starts.
+_SCRATCH_PROPERTY = "loadcast.scratch"
 
 
 def shared_folder(spark: SparkSession) -> SharedPath:
@@ -53,7 +54,8 @@ def model_folder(spark: SparkSession, output_dir: str | None) -> SharedPath:
 
 def scratch_folder(spark: SparkSession) -> SharedPath:
     """A new folder for an intermediate table."""
-    parent = _open_scratch[-1] if _open_scratch else shared_folder(spark) / "loadcast-scratch"
+    opened = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
+    parent = SharedPath(spark, opened) if opened else shared_folder(spark) / "loadcast-scratch"
     return parent / uuid.uuid4().hex
 
 
@@ -61,14 +63,17 @@ def scratch_folder(spark: SparkSession) -> SharedPath:
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Keep the intermediate tables of a block in a new folder, and remove that folder afterwards.
 
-    A job's result may still read such tables, so store it before the block ends.
+    A job's result may still read such tables, so store it before the block ends. Jobs that other
+    threads run in the meantime keep their own tables.
     """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
     with shared_folder(spark).temporary_child("loadcast-scratch-") as folder:
-        _open_scratch.append(folder)
+        context.setLocalProperty(_SCRATCH_PROPERTY, str(folder))
         try:
             yield
         finally:
-            _open_scratch.remove(folder)
+            context.setLocalProperty(_SCRATCH_PROPERTY, outer)
 
 
 def write_table(rows: DataFrame, path: SharedPath, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -5,8 +5,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
+from loadcast.session import run_concurrently
 from loadcast.storage import versioned
 from loadcast.storage.journal import Journal
+from loadcast.storage.paths import SharedPath
 from loadcast.storage.versioned import VersionedTable
 from loadcast.storage.workspace import materialize, shared_folder, temporary_scratch, write_table
 
@@ -82,6 +84,14 @@ def test_scratch_lies_in_the_shared_folder_and_only_it_is_removed(spark, tmp_pat
     assert [path.name for path in tmp_path.iterdir()] == ["other"]
 
 
+def test_scratch_block_takes_its_own_concurrent_jobs_and_spares_other_threads(spark, pool):
+    with temporary_scratch(spark):
+        [own] = run_concurrently(spark, materialize, [spark.range(2)])
+        foreign = pool.submit(materialize, spark.range(3)).result()
+    assert not any(SharedPath(spark, name).exists() for name in own.inputFiles())
+    assert ids(foreign) == [0, 1, 2]
+
+
 def test_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
