@@ -26,6 +26,7 @@ from loadcast.operators.skew import (
     profile_keys,
     skew_safe_join,
     unmatched,
+    with_hash_as_origin,
     with_origin,
 )
 from loadcast.schemas import CLUSTER_METRICS, HOST_KEY, JVM_METRICS, WIDE_COLUMNS
@@ -40,12 +41,13 @@ CLOCK_TOLERANCE = 2
 
 
 class HotTelemetry(NamedTuple):
-    """The hot keys of each table of a `Telemetry`."""
+    """The hot keys of each table of a `Telemetry`, and whether a sample may have many copies."""
 
     samples: HotKeys = NO_HOT_KEYS
     cpu: HotKeys = NO_HOT_KEYS
     mem: HotKeys = NO_HOT_KEYS
     jobs: HotKeys = NO_HOT_KEYS
+    may_be_flooded: bool = True
 
 
 def profile_telemetry(
@@ -53,8 +55,8 @@ def profile_telemetry(
 ) -> tuple[dict[str, int], HotTelemetry]:
     """The number of rows and the hot keys of all four tables, from one pass over their keys."""
     keys = ([JOB_KEY, HOST_KEY, *further_sample_keys], [HOST_KEY], [HOST_KEY], [JOB_KEY])
-    counts, hot = zip(*profile_keys(*zip(telemetry, keys)))
-    return dict(zip(telemetry._fields, counts)), HotTelemetry(*hot)
+    counts, hot, (samples_flooded, *_) = zip(*profile_keys(*zip(telemetry, keys)))
+    return dict(zip(telemetry._fields, counts)), HotTelemetry(*hot, samples_flooded)
 
 
 def host_states(cpu: DataFrame, mem: DataFrame, how: str = "inner") -> DataFrame:
@@ -178,7 +180,8 @@ def _find_hot(telemetry: Telemetry, *further_sample_keys: Sequence[str]) -> HotT
 
 def _join_all(telemetry: Telemetry, how: str, hot: HotTelemetry) -> DataFrame:
     samples, cpu, mem, jobs = telemetry
-    samples = with_origin(samples) if hot.samples else samples
+    if hot.samples:
+        samples = with_origin(samples) if hot.may_be_flooded else with_hash_as_origin(samples)
     with_history = with_jobs(samples, jobs, how, hot.samples, hot.jobs)
     if hot.jobs:
         # A hot key in the history multiplies samples, which can make further keys hot.

@@ -37,10 +37,14 @@ MAX_HOT_KEYS = 256
 
 
 class KeyProfile(NamedTuple):
-    """The exact size of a table and an estimate of its hot keys."""
+    """The exact size of a table and an estimate of its hot keys.
+
+    A flood of copies of one row makes a key of every kind hot, so only then `may_be_flooded`.
+    """
 
     n_rows: int
     hot: HotKeys
+    may_be_flooded: bool
 
 
 def with_origin(rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
@@ -54,6 +58,11 @@ def with_origin(rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
     return ordered.selectExpr("*", f"xxhash64(monotonically_increasing_id()) AS {ORIGIN}")
 
 
+def with_hash_as_origin(rows: DataFrame) -> DataFrame:
+    """Like `with_origin` but without a sort, for rows among which is no flood of copies."""
+    return rows.selectExpr("*", f"xxhash64(*) AS {ORIGIN}")
+
+
 def hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> HotKeys:
     """Estimate the hot values of several keys in one pass over their columns."""
     return NO_HOT_KEYS if is_small(rows) else profile_keys((rows, key_sets))[0].hot
@@ -76,10 +85,13 @@ def profile_keys(*tables: tuple[DataFrame, Sequence[Sequence[str]]]) -> list[Key
         "sum(if(key_set > 0, 0, n)) OVER (PARTITION BY table) AS n_rows",
         "row_number() OVER (PARTITION BY table, key_set ORDER BY key IS NULL, n DESC) AS rank",
     )
-    profiles = [KeyProfile(0, {}) for _ in tables]
-    for row in lumped.where(f"rank <= {MAX_HOT_KEYS}").collect():
-        found = {} if row.key is None else {row.key: round(row.n / SAMPLE_FRACTION)}
-        profiles[row.table] = KeyProfile(row.n_rows, profiles[row.table].hot | found)
+    found = lumped.where(f"rank <= {MAX_HOT_KEYS}").collect()
+    n_rows, profiles = {row.table: row.n_rows for row in found}, []
+    for number, (_, key_sets) in enumerate(tables):
+        hot = [row for row in found if row.table == number and row.key is not None]
+        sizes = {row.key: round(row.n / SAMPLE_FRACTION) for row in hot}
+        every_kind = len({row.key_set for row in hot}) == len(key_sets)
+        profiles.append(KeyProfile(n_rows.get(number, 0), sizes, every_kind))
     return profiles
 
 

@@ -199,6 +199,24 @@ def test_copies_in_one_file_are_salted_without_changing_the_result(
     assert max(plain_sizes) > 20000 and max(salted_sizes) < 0.4 * max(plain_sizes)
 
 
+def test_large_application_is_salted_without_sorting_the_samples(
+    spark, configure, monkeypatch, plan_of
+):
+    configure({**AS_ON_A_CLUSTER, "spark.sql.adaptive.skewJoin.enabled": "false"})
+    monkeypatch.setattr(sizes, "SMALL_BYTES", 0)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.05)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1000)
+    monkeypatch.setattr(joins, "with_host_state", lambda with_history, *_: with_history)
+    monkeypatch.setattr(joins, "WIDE_COLUMNS", ())
+    telemetry = skewed_telemetry(spark)
+    telemetry = telemetry._replace(samples=telemetry.samples.where("time > 0"))
+
+    with_history = joins.wide_rows(telemetry, "spark_partition_id() AS task")
+    assert "monotonically_increasing_id" not in plan_of(with_history)
+    _, per_task = zip(*aggregate(with_history, ["task"], "count(*)").collect())
+    assert sum(per_task) == telemetry.samples.count() and max(per_task) < 5000
+
+
 def test_hot_keys_get_salts_by_their_size_and_slots_by_their_kind(spark, configure, monkeypatch):
     configure(AS_ON_A_CLUSTER)
     for name, value in {"SAMPLE_FRACTION": 1, "HOT_KEY_ROWS": 100, "MAX_HOT_KEYS": 2}.items():
