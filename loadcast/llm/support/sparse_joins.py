@@ -8,18 +8,21 @@ all of them. That changes the size of the shuffle, never the result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.llm.support.tables import fits_broadcast
+from loadcast.llm.support.tables import fits_broadcast, named, unused_name
+from loadcast.storage.workspace import materialize
 
 # The filter is a table of 2 ** _ROW_BITS rows, each with 2 ** _BLOCK_BITS blocks of 64 bits.
 _ROW_BITS, _BLOCK_BITS = 16, 6
 # A key sets four bits of one block. Each is chosen by the six bits of its hash from here on.
 _BIT_CHOICES = (32, 38, 44, 50)
+# With so many keys the filter lets half of all other rows through.
+_SATURATING_KEYS = 120_000_000
 
 
 def join_sparse(
@@ -34,17 +37,36 @@ def join_sparse(
         raise ValueError(f"a sparse join is 'inner' or 'semi', not {how!r}")
     if fits_broadcast(stored, payload_bytes):
         return rows.join(F.broadcast(stored), list(keys), how)
-    return _through_bloom_filter(rows, stored, keys).join(stored, list(keys), how)
+    return _probe(rows, _bloom_filter(stored, keys), keys).join(stored, list(keys), how)
 
 
 def likely_matches(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows that have a partner in a stored table, and perhaps others. None is shuffled."""
     if fits_broadcast(stored):
         return rows.join(F.broadcast(stored.select(*keys)), list(keys), "semi")
-    return _through_bloom_filter(rows, stored, keys)
+    return _probe(rows, _bloom_filter(stored, keys), keys)
 
 
-def _through_bloom_filter(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without_matches(rows: DataFrame, stored: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+    """The rows that have no partner in a stored table, with their columns unchanged.
+
+    `keys` maps columns of that table to expressions on `rows`; null matches null. With the filter,
+    rows are read twice: once for those that it clears, and once for the suspects, which alone are
+    shuffled. A table that would saturate the filter is not worth the second read.
+    """
+    key = unused_name(rows, "key")
+    keyed = rows.withColumn(key, F.struct(*named(keys)))
+    unwanted = stored.select(F.struct(*keys).alias(key))
+    if fits_broadcast(stored):
+        return keyed.join(F.broadcast(unwanted), key, "anti").drop(key)
+    if stored.count() > _SATURATING_KEYS:
+        return keyed.join(unwanted, key, "anti").drop(key)
+    bloom = materialize(_bloom_filter(unwanted, [key]))
+    cleared, suspects = (_probe(keyed, bloom, [key], how) for how in ("anti", "semi"))
+    return cleared.drop(key).union(suspects.join(unwanted, key, "anti").drop(key))
+
+
+def _bloom_filter(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     row, block, mask = _place_in_filter(keys)
     blocks = stored.groupBy(row.alias("filter_row"), block.alias("block")).agg(
         F.bit_or(mask).alias("bits")
@@ -54,10 +76,14 @@ def _through_bloom_filter(rows: DataFrame, stored: DataFrame, keys: Sequence[str
     )
     every_block = F.sequence(F.lit(0), F.lit(2**_BLOCK_BITS - 1))
     dense = F.transform(every_block, lambda at: F.coalesce(F.col("filled")[at], F.lit(0)))
-    bloom = filled.select("filter_row", dense.alias("filter_blocks"))
+    return filled.select("filter_row", dense.alias("filter_blocks"))
+
 
-    has_all_bits = F.get("filter_blocks", block).bitwiseAND(mask) == mask
-    return rows.join(F.broadcast(bloom), (row == F.col("filter_row")) & has_all_bits, "semi")
+def _probe(rows: DataFrame, bloom: DataFrame, keys: Sequence[str], how: str = "semi") -> DataFrame:
+    """The rows that the filter lets through, or with "anti" those that it stops."""
+    row, block, mask = _place_in_filter(keys)
+    has_all_bits = F.get(bloom["filter_blocks"], block).bitwiseAND(mask) == mask
+    return rows.join(F.broadcast(bloom), (row == bloom["filter_row"]) & has_all_bits, how)
 
 
 def _place_in_filter(keys: Sequence[str]) -> tuple[Column, Column, Column]:

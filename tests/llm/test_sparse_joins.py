@@ -1,6 +1,7 @@
 """Joins with a table too large to broadcast lose no match, and shuffle little else."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadcast.llm.support import sparse_joins, tables
 
@@ -29,6 +30,29 @@ def test_a_crowded_filter_keeps_every_match_and_few_other_rows(rows, monkeypatch
     assert sorted(row.id for row in joined.collect()) == sorted(matches)
 
 
+@pytest.mark.parametrize(
+    ("module", "limit", "value"),
+    [
+        (tables, "BROADCAST_BYTES", 2**20),
+        (sparse_joins, "_ROW_BITS", 4),
+        (sparse_joins, "_SATURATING_KEYS", 0),
+    ],
+)
+def test_exactly_the_matches_are_dropped_at_every_size(rows, monkeypatch, module, limit, value):
+    monkeypatch.setattr(module, limit, value)
+    wide = rows.selectExpr("'x' AS filter_row", "*", "1 AS filter_blocks", "2 AS _key0")
+    keys = {name: F.col(name) for name in KEYS}
+    kept = sparse_joins.without_matches(wide, rows.where("id % 16 = 0"), keys)
+    assert kept.columns == wide.columns
+    assert sorted(kept.toArrow()["id"].to_pylist()) == [n for n in range(-50_000, 50_000) if n % 16]
+
+
+def test_rows_that_the_filter_clears_stay_in_their_partitions(rows):
+    placed = rows.withColumn("home", F.spark_partition_id())
+    kept = sparse_joins.without_matches(placed, rows.where("id % 16 = 0"), {"id": F.col("id")})
+    assert kept.withColumn("now", F.spark_partition_id()).where("now != home").count() < 100
+
+
 def test_an_empty_table_lets_nothing_through(rows):
     assert sparse_joins.likely_matches(rows, rows.limit(0), KEYS).isEmpty()
 
