@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from loadcast.llm.support import arrays, groups
 from loadcast.llm.support.components import EDGES, connected_components
 from loadcast.llm.support.similarity import exact_threshold, reaches
-from loadcast.llm.support.sparse_joins import join_sparse
+from loadcast.llm.support.sparse_joins import join_sparse, without_matches
 from loadcast.llm.support.tables import broadcast_if_small, document_key, look_up, named
 from loadcast.llm.support.words import shingle_sets, small_batches, split_words
 from loadcast.storage.workspace import materialize
@@ -102,8 +102,7 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
     Of rows that have the same id and the same text, one stays.
     """
     sketches, components = _sketch_and_link(docs, settings)
-    dropped = broadcast_if_small(components.selectExpr("node AS doc_id"))
-    kept = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "anti")
+    kept = without_matches(docs, components, {"node": F.col("doc_id").cast("long")})
 
     repeated = materialize(sketches.groupBy("doc_id").count().where("count > 1"))
     if repeated.isEmpty():

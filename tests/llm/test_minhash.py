@@ -18,11 +18,8 @@ def shingles(text, size):
 
 def all_pairs(rows, size):
     sets = [(doc_id, shingles(text, size)) for doc_id, text in rows]
-    links = [
-        (a, b) for (a, x), (b, y) in combinations(sets, 2) if None not in (a, b) and is_similar(
-            x, y
-        )
-    ]
+    pairs = combinations(sets, 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if None not in (a, b) and is_similar(x, y)]
     smallest = smallest_reachable([doc_id for doc_id, _ in rows], links)
     return [(n, len(found), smallest[n], smallest[n] == n) for n, found in sets]
 
@@ -71,7 +68,9 @@ def test_odd_rows_without_broadcasts(spark, monkeypatch):
     assert bag(found.collect()) == bag(all_pairs(rows, 2))
 
 
-def test_dropping_keeps_one_of_each_group_and_all_columns(spark):
+@pytest.mark.parametrize("broadcast_bytes", [tables.BROADCAST_BYTES, -1])
+def test_dropping_keeps_one_of_each_group_and_all_columns(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", broadcast_bytes)
     rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (3, None), (4, None), (None, "c"), (None, "d")]
     docs = table(spark, rows).selectExpr("*", "7 AS count", "8 AS `a.b`")
     kept = minhash.drop_near_duplicates(docs)
