@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.llm.support.sparse_joins import likely_matches
+from loadcast.llm.support.sparse_joins import likely_matches, without_matches
 from loadcast.llm.support.tables import (
     broadcast_if_small,
     document_key,
@@ -21,7 +21,6 @@ from loadcast.llm.support.tables import (
     let,
     look_up,
     named,
-    unused_name,
 )
 from loadcast.llm.support.words import word_count, words_of
 from loadcast.operators.skew import NO_HOT_KEYS, skew_safe_join
@@ -60,9 +59,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
     """The rows in which `find_contamination` finds nothing, with their columns unchanged."""
-    found, is_clean = _contaminated(docs, benchmark, window_words), unused_name(docs, "is_clean")
-    marked = look_up(docs, found, document_key(), lambda hit: {is_clean: hit.isNull()})
-    return marked.where(is_clean).drop(is_clean)
+    quoting = _occurrences(docs, benchmark, window_words).select(*document_key()).distinct()
+    return without_matches(docs, materialize(quoting), document_key())
 
 
 def remove_contaminated_spans(
@@ -107,8 +105,8 @@ def _with_words(texts: DataFrame) -> DataFrame:
     return texts.withColumn("words", F.explode(F.array(words_of(F.col("text"), WORD)))).drop("text")
 
 
-def _contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    """The key, `spans` and `item_ids` of the documents that have a hit."""
+def _occurrences(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Each verified hit: the key of its document, its `start`, `words` and `item_ids`."""
     windows = materialize(benchmark_windows(benchmark, window_words))
     lengths = windows.agg(F.collect_set(F.size("words"))).first()[0] or [window_words]
     hashes = windows.select(F.xxhash64(_word_codes()).alias("hash"))
@@ -118,7 +116,12 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int) -> D
         (F.col("segment") * _SEGMENT_WORDS + F.col("at")).alias("start"),
         F.slice("words", F.col("at") + 1, "length").alias("words"),
     )
-    verified = _with_items(hits, windows)
+    return _with_items(hits, windows)
+
+
+def _contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+    """The key, `spans` and `item_ids` of the documents that have a hit."""
+    verified = _occurrences(docs, benchmark, window_words)
     occurrence = F.struct("start", (F.col("start") + F.size("words")).alias("stop"))
     found = verified.groupBy(*document_key()).agg(
         F.collect_set(occurrence).alias("occurrences"),

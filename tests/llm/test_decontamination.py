@@ -47,7 +47,11 @@ def test_odd_documents_and_items(spark, monkeypatch, broadcast_bytes):
         (row.doc_id, row.n_words, [at for span in row.spans for at in range(*span)], row.item_ids)
         for row in found
     ]
-    assert bag(described) == bag((doc_id, *search(text, items)) for doc_id, text in rows)
+    expected = [(doc_id, *search(text, items)) for doc_id, text in rows]
+    assert bag(described) == bag(expected)
+
+    kept = decontamination.drop_contaminated(docs, table(spark, items, ITEMS)).collect()
+    assert bag(kept) == bag((*row, 1, 2, 3) for row, (*_, hit, _) in zip(rows, expected) if not hit)
 
 
 def test_false_hits_of_the_hash_set_are_not_reported(spark, monkeypatch):
