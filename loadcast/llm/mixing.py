@@ -176,17 +176,25 @@ def _ticket() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), "text")
 
 
+def _turn() -> Column:
+    """A number below 1, evenly spread over adjacent rows and over one place in many partitions."""
+    place = F.monotonically_increasing_id() % 2**31
+    return (place * ((math.sqrt(5) - 1) / 2) + F.spark_partition_id() * math.sqrt(2)) % 1
+
+
 def _slice(ticket: str) -> Column:
     return F.shiftright(ticket, 64 - _SLICE_BITS)
 
 
 def _with_copies(sized: DataFrame, draws: DataFrame, tickets: DataFrame) -> DataFrame:
     """Add `rate` and `copies` to documents with a `size`, given the `_last_winners`."""
-    ticket = unused_name(sized, "ticket")
+    ticket, turn = unused_name(sized, "ticket"), unused_name(sized, "turn")
+    # Turns are given out before the join, whose shuffle orders rows differently on every run.
+    entered = sized.withColumns({ticket: _ticket(), turn: _turn()})
 
     def copies(draw: Column) -> dict[str, Column]:
-        turn = F.monotonically_increasing_id() % 2**31 * ((math.sqrt(5) - 1) / 2) % 1
-        wins = (F.col(ticket) < draw.ticket) | (F.col(ticket) == draw.ticket) & (turn < draw.share)
+        wins_tie = (F.col(ticket) == draw.ticket) & (F.col(turn) < draw.share)
+        wins = (F.col(ticket) < draw.ticket) | wins_tie
         extra = F.coalesce(wins, F.lit(False)).cast("int")
         return {"rate": draw.rate, "copies": F.floor(draw.rate).cast("int") + extra}
 
@@ -199,7 +207,7 @@ def _with_copies(sized: DataFrame, draws: DataFrame, tickets: DataFrame) -> Data
         outcome = ("rate", "ticket", "share")
         draws = look_up(slices, draws, keys, lambda draw: {name: draw[name] for name in outcome})
         keys["slice"] = _slice(ticket)
-    return look_up(sized.withColumn(ticket, _ticket()), draws, keys, copies).drop(ticket)
+    return look_up(entered, draws, keys, copies).drop(ticket, turn)
 
 
 def _with_rates(classes: DataFrame, tilts: Mapping[Source, float], max_copies: int) -> DataFrame:

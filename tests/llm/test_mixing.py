@@ -61,6 +61,11 @@ def test_odd_rows_and_floods_of_copies(spark, monkeypatch, broadcast_bytes):
     assert counts == {("copies", "x"): 800, ("blank", "x"): 2, ("long", "x"): 2}
 
 
+def test_repeats_take_turns_also_with_one_in_each_partition(spark):
+    docs = spark.range(0, 40, 1, 40).selectExpr("7L AS doc_id", "'a b' AS text", "'s' AS source")
+    assert mixing.mix(mixing.take_census(docs), {"s": 120}).count() == pytest.approx(60, abs=2)
+
+
 def test_sizes_may_come_from_a_column(spark):
     docs = table(spark, [(1, "", "a"), (None, "", "a"), (-4, "", "b"), (5, "", "a")], SOURCED)
     assert mixing.take_census(docs, F.col("doc_id")).source_sizes == {"a": 6, "b": 0}
