@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadcast.llm import decontamination, minhash, mixing, sharding
 from loadcast.llm.jobs import judge_quality, read_table, source_targets
-from loadcast.storage.workspace import output_folder, write_table
+from loadcast.storage.workspace import output_folder, temporary_scratch, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +57,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to `sf_dir`/documents.parquet, and return the last one's rows.
 
-    Each stage is written to `output_dir`/<its name>, the last with one subfolder per shard.
+    Each stage is written to `output_dir`/<its name>, the last with one subfolder per shard. The
+    tables that a stage makes along the way, such as a scored copy of the corpus, go when it ends.
     """
     folder, docs = output_folder(spark, output_dir), read_table(spark, sf_dir, "documents")
     *earlier, (last_name, last_stage) = STAGES
     for name, stage in earlier:
-        docs = write_table(stage(spark, docs, sf_dir), folder / name)
+        with temporary_scratch(spark):
+            docs = write_table(stage(spark, docs, sf_dir), folder / name)
     return sharding.write_shards(last_stage(spark, docs, sf_dir), str(folder / last_name))

@@ -2,8 +2,10 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
+from loadcast.storage.workspace import shared_folder
 from tests.llm.corpus import bag, edited, prose, table, words
 
 DOCUMENTS = "doc_id long, text string, source string"
@@ -32,7 +34,10 @@ def test_planted_cases(spark, folder):
     labels = [(n, int(n < 100)) for n, _, _ in clean + junk]
     columns = write_inputs(spark, folder, clean + junk + copies + odd, labels, [(1, item)])
 
+    shared = Path(str(shared_folder(spark)))
+    scratch_before = set(shared.glob("*/*"))
     result = corpus_pipeline.run(spark, str(folder), str(folder / "out"))
+    assert set(shared.glob("*/*")) == scratch_before
     stages = [spark.read.parquet(str(folder / "out" / name)) for name, _ in corpus_pipeline.STAGES]
     assert [stage.columns for stage in stages] == [columns] * 4 + [[*columns, "shard"]]
     good, distinct, unquoted, mixed, _ = (
