@@ -149,7 +149,7 @@ def _place_in_cells(distinct: DataFrame, settings: RangeJoin) -> DataFrame:
     """One row per vector and cell, with `is_home` false for a visitor."""
     sample = distinct.orderBy(*_DIGEST).limit(settings.max_pivots).select("embedding").toArrow()
     pivots = [vector.values.to_numpy() for vector in sample["embedding"]]
-    sized = groups.with_group_totals(
+    sized = groups.with_stored_totals(
         groups.salted(distinct, *_DIGEST),
         ["group_high", "group_low"],
         F.ceil(F.count("*") / settings.cell_size).alias("n_pivots"),
@@ -191,7 +191,7 @@ def _cells(
 
 def _join_cells(visits: DataFrame, settings: RangeJoin) -> DataFrame:
     is_home = F.col("is_home")
-    sized = groups.with_group_totals(
+    sized = groups.with_stored_totals(
         groups.salted(visits, *_DIGEST),
         _CELL,
         F.ceil(F.count_if(is_home) / settings.block_size).alias("home_blocks"),

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.llm.support.arrays import run_starts
+from loadcast.llm.support.tables import fits_broadcast
 from loadcast.session import shuffle_partitions
+from loadcast.storage.workspace import materialize
 
 # A join with per-group values deals each group over so many tasks.
 SALTS = 1024
@@ -53,6 +55,16 @@ def with_group_totals(
     return join_groups(rows, totals.where(having), keys)
 
 
+def with_stored_totals(
+    rows: DataFrame, keys: Sequence[str], *measures: Column, having: str = "true"
+) -> DataFrame:
+    """`with_group_totals` for wide rows, which stay where they are if the totals measure small."""
+    totals = materialize(rows.groupBy(*keys).agg(*measures, salts_in_group()).where(having))
+    if fits_broadcast(totals):
+        return rows.drop(SALT).join(F.broadcast(totals.drop(SALT)), list(keys))
+    return join_groups(rows, totals, keys)
+
+
 def deal_into_tiles(
     rows: DataFrame, is_inner: Column, inner_blocks: Column, outer_blocks: Column, row_hash: Column
 ) -> DataFrame:

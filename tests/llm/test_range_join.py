@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from loadcast.llm.range_join import RangeJoin, near_duplicate_vectors, reachable_cells
+from loadcast.llm.support import tables
 from tests.llm.corpus import bag, smallest_reachable, table
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -24,8 +25,16 @@ def all_pairs(rows, min_cosine):
     ]
 
 
-@pytest.mark.parametrize("settings", [RangeJoin(), RangeJoin(cell_size=8, block_size=7)])
-def test_links_do_not_depend_on_cells_and_tiles(spark, settings):
+@pytest.mark.parametrize(
+    ("settings", "broadcast_bytes"),
+    [
+        (RangeJoin(), tables.BROADCAST_BYTES),
+        (RangeJoin(cell_size=8, block_size=7), tables.BROADCAST_BYTES),
+        (RangeJoin(cell_size=8, block_size=7), -1),
+    ],
+)
+def test_links_do_not_depend_on_cells_and_tiles(spark, monkeypatch, settings, broadcast_bytes):
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", broadcast_bytes)
     rng = np.random.default_rng(1)
     scattered, crowd = rng.normal(size=(240, 4)), 1 + 0.12 * rng.normal(size=(80, 4))
     points = [*scattered, *crowd, *[crowd[0]] * 60]
@@ -48,9 +57,8 @@ def test_odd_vectors(spark):
         "*", "'x' AS n_links", "1 AS salt", "2 AS node"
     )
     found = near_duplicate_vectors(vectors, ["label"], RangeJoin(0.6, cell_size=1))
-    expected = [(n, 0, n, True) for n in (*range(12), 20, 21, None, 32, 42)] + [
-        (50, 1, 50, True)
-    ] * 2
+    expected = [(n, 0, n, True) for n in (*range(12), 20, 21, None, 32, 42)]
+    expected += [(50, 1, 50, True)] * 2
     expected += [(30, 1, 30, True), (31, 1, 30, False), (40, 1, 40, True), (41, 1, 40, False)]
     assert bag(found.collect()) == bag(expected)
 
