@@ -99,7 +99,8 @@ def upsert_wide_table_range(
             telemetry = inputs.telemetry(build.time_range)
         else:
             seen = arrived_before(build.received_before)
-            telemetry = Telemetry(*(rows.where(seen) for rows in inputs.arrivals(build.time_range)))
+            arrivals = inputs.arrivals(build.time_range)
+            telemetry = Telemetry(*(rows.where(seen).drop("received_at") for rows in arrivals))
         rows = joins.wide_rows(telemetry, f"{build.run_no} AS run_no")
         upkeep.replace_range(table, rows, build.time_range)
     return table.read()

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from loadcast import TimeRange
-from loadcast.operators import joins, narrowing, upkeep
+from loadcast.operators import joins, narrowing, skew, upkeep
 from loadcast.plans import all_jobs
 from loadcast.plans.inputs import Inputs
 from loadcast.plans.streams.enrichment import incremental_wide_table
@@ -32,6 +32,18 @@ def test_repeating_the_last_build_changes_nothing(spark, odd_dir):
     assert_same_rows(result, expected(odd_dir, "upsert_wide_table_range"))
 
 
+def test_build_from_earlier_arrivals_copes_with_hot_keys(spark, make_tables, monkeypatch):
+    monkeypatch.setattr(joins, "is_small", lambda rows: False)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 10)
+    tables = make_tables(
+        nodemanager=[sample()] * 20, host_cpu=[cpu()], host_mem=[mem()], jobs_history=[job(1)]
+    )
+    result = upsert_wide_table_range(spark, tables)
+    assert result.count() == 20
+    assert_same_rows(result, expected(tables, "upsert_wide_table_range"))
+
+
 def test_range_is_emptied_by_a_build_without_rows_and_its_bounds_stay(spark, folder):
     times = spark.range(0, 3 * DAY, DAY // 2).toDF("time")
     table = upkeep.daily_table(folder, times.schema)
