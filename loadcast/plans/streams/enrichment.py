@@ -19,8 +19,6 @@ from loadcast.plans.inputs import (
     Source,
 )
 from loadcast.schemas import (
-    HOST_CPU,
-    HOST_MEM,
     HOST_SAMPLE_COLUMNS,
     NODE_MANAGER,
     PREDICTED,
@@ -125,25 +123,24 @@ def stream_join_host_containers(
 ) -> DataFrame:
     """Join the live feeds of containers, host CPU and host memory, whichever arrives first.
 
-    Writes `host_containers`, and `unpunctual` with the points that arrived more than `max_delay`
-    seconds from their own time. A run resumes only with the `max_delay` and `salts` it began with.
+    Writes `host_containers`, `waiting` with the points that may still find a partner, and
+    `unpunctual` with those that arrived more than `max_delay` seconds from their own time. A run
+    resumes only with the `max_delay` and `salts` it began with.
     """
     inputs, folder = Inputs(spark, source), output_folder(spark, output_dir)
-    keep_settings(folder, max_delay=max_delay, salts=salts)
-    tables = [NODE_MANAGER.table, HOST_CPU.table, HOST_MEM.table]
+    keep_settings(folder, max_delay=max_delay, salts=salts, state="waiting")
+    joined = VersionedTable(folder / "host_containers", _wide_schema(HOST_SAMPLE_COLUMNS))
+    live_join = joins.LiveJoin(joined, folder / "waiting", max_delay, salts)
+    tables, checkpoints = [feed.table for feed in joins.LIVE_FEEDS], folder / "checkpoint"
     for streams in inputs.each_delivery(tables, folder, deliveries):
-        feeds = {table: within(points, time_range) for table, points in zip(tables, streams)}
-        results = {
-            "host_containers": joins.join_live_feeds(*feeds.values(), max_delay, salts),
-            "unpunctual": joins.unpunctual(feeds, max_delay),
-        }
-        writers = [
-            sinks.to_parquet(rows, folder / "checkpoint" / name, folder / name)
-            for name, rows in results.items()
-        ]
-        sinks.drain(spark, *writers)
-    reader = spark.read.schema(_wide_schema(HOST_SAMPLE_COLUMNS))
-    return reader.parquet(str(folder / "host_containers"))
+        feeds = [within(points, time_range) for points in streams]
+        set_aside = joins.unpunctual(dict(zip(tables, feeds)), max_delay)
+        sinks.drain(
+            spark,
+            live_join.writer(feeds, checkpoints / "host_containers"),
+            sinks.to_parquet(set_aside, checkpoints / "unpunctual", folder / "unpunctual"),
+        )
+    return joined.read()
 
 
 def _wide_schema(columns: Sequence[str], *added_doubles: str) -> StructType:

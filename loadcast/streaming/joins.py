@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
-from loadcast.functions.times import arrived_within
+from loadcast.functions.times import arrived_within, period_start
 from loadcast.operators import cleaning, joins
-from loadcast.operators.grouping import union_all
+from loadcast.operators.grouping import aggregate, union_all
 from loadcast.operators.narrowing import to_partners_of_samples
 from loadcast.schemas import (
     CONTAINER_METRICS,
@@ -18,8 +20,10 @@ from loadcast.schemas import (
     HOST_SAMPLE_COLUMNS,
     NODE_MANAGER,
 )
+from loadcast.session import shuffle_partitions
 from loadcast.storage.paths import SharedPath
-from loadcast.storage.workspace import computed
+from loadcast.storage.versioned import VersionedTable
+from loadcast.storage.workspace import computed, materialize, temporary_scratch
 from loadcast.streaming.sinks import drain, each_batch
 from loadcast.time_range import HOUR, TimeRange
 
@@ -28,6 +32,8 @@ MAX_DELAY = HOUR
 # A host runs several containers at once, so its copies still take less room than their samples.
 SALTS = 4
 
+LIVE_FEEDS = (NODE_MANAGER, HOST_CPU, HOST_MEM)
+
 
 def container_samples(points: DataFrame, *kept: str) -> DataFrame:
     """The cleaned container samples among node-manager points."""
@@ -79,6 +85,7 @@ def join_live_feeds(
     mem: DataFrame,
     max_delay: int = MAX_DELAY,
     salts: int = SALTS,
+    is_new: str = "true",
 ) -> DataFrame:
     """Join the punctual points of three streams on time and host, whichever comes first.
 
@@ -87,29 +94,89 @@ def join_live_feeds(
     of one sample makes a hot key. Samples are therefore dealt, by their place in their file, over
     `salts` tasks that each have a copy of the host state. That number must stay the same for as
     long as the stream's checkpoint lives.
+
+    The feeds may also be stored batches. A row is then given only if the condition `is_new` holds
+    for at least one of its three points; see `LiveJoin`.
     """
-    if salts < 1:
-        raise ValueError("the join takes at least one salt")
+    _require_salts(salts)
     key = ["event_time", "host"]
     salt = f"int(pmod(xxhash64(_metadata.file_name, _metadata.row_index), {salts})) AS salt"
-    salted = containers.selectExpr("*", salt)
-    samples = container_samples(punctual(salted, max_delay), "event_time", "salt")
-    cpu = cleaning.host_cpu(cleaning.wanted(punctual(cpu, max_delay), HOST_CPU), "event_time")
-    mem = cleaning.host_mem(cleaning.wanted(punctual(mem, max_delay), HOST_MEM), "event_time")
+    flags = ("new_sample", "new_cpu", "new_mem")
+    salted, cpu, mem = (
+        punctual(points, max_delay).selectExpr("*", f"{is_new} AS {flag}")
+        for points, flag in zip((containers.selectExpr("*", salt), cpu, mem), flags)
+    )
+    samples = container_samples(salted, "event_time", "salt", "new_sample")
+    cpu = cleaning.host_cpu(cleaning.wanted(cpu, HOST_CPU), "event_time", "new_cpu")
+    mem = cleaning.host_mem(cleaning.wanted(mem, HOST_MEM), "event_time", "new_mem")
     # Whether `time` counts as nullable depends on which feeds are idle in a batch. Kept in the
     # state, it would change the state's schema, and Spark would then refuse to resume.
     samples, cpu, mem = (points.drop("time") for points in (samples, cpu, mem))
     states = cpu.join(mem, key).selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
+    # A flood of copies looks tiny in bytes, so Spark would broadcast it or merge its partitions.
+    dealt = samples.repartition(shuffle_partitions(samples.sparkSession), *key, "salt")
     return (
-        states.join(samples, [*key, "salt"])
+        states.join(dealt.hint("merge"), [*key, "salt"])
+        .where(" OR ".join(flags))
         .selectExpr("*", "unix_seconds(event_time) AS time")
         .selectExpr(*HOST_SAMPLE_COLUMNS)
     )
 
 
+@dataclass(frozen=True)
+class LiveJoin:
+    """Runs `join_live_feeds` batch by batch, and appends its rows to `table` exactly once.
+
+    Joined as streams, all points of a batch would enter Spark's state and stay until the next one,
+    however long a backlog it holds. Here a batch is joined as a table, together with the points
+    that still wait, and only those that can yet find a partner are kept in `waiting_path`.
+    """
+
+    table: VersionedTable
+    waiting_path: SharedPath
+    max_delay: int = MAX_DELAY
+    salts: int = SALTS
+
+    def __post_init__(self) -> None:
+        _require_salts(self.salts)
+
+    def writer(self, streams: Sequence[DataFrame], checkpoint: SharedPath) -> DataStreamWriter:
+        """The writer that joins the streams of the `LIVE_FEEDS`."""
+        arriving = union_all(
+            cleaning.wanted(points, feed).selectExpr(f"'{feed.table}' AS feed", "*")
+            for feed, points in zip(LIVE_FEEDS, streams, strict=True)
+        ).where(arrived_within(self.max_delay))
+        waiting = VersionedTable(self.waiting_path, arriving.schema, period_start("time", HOUR))
+        return each_batch(arriving, checkpoint, partial(self._add, waiting))
+
+    def _add(self, waiting: VersionedTable, batch: DataFrame, number: int) -> None:
+        new = batch.selectExpr("*", "true AS is_new")
+        earlier = waiting.read().selectExpr("*", "false AS is_new")
+        with temporary_scratch(batch.sparkSession):
+            known = materialize(union_all([new, earlier]), ["feed"])
+            feeds = (known.where(f"feed = '{feed.table}'") for feed in LIVE_FEEDS)
+            # The result comes first: a batch that is repeated must meet the same waiting points.
+            self.table.append(join_live_feeds(*feeds, self.max_delay, self.salts, "is_new"), number)
+            kept, expired = known.where("is_new"), []
+            if (earliest := self._earliest_to_come(known)) is not None:
+                kept = kept.where(f"time >= {earliest}")
+                expired = [hour for hour in waiting.partitions if hour + HOUR <= earliest]
+            waiting.replace(kept, number, expired)
+
+    def _earliest_to_come(self, known: DataFrame) -> int | None:
+        """The lowest time that a punctual point can still have; None until every feed has begun."""
+        latest = [time for _, time in aggregate(known, ["feed"], "max(time)").collect()]
+        return min(latest) - 2 * self.max_delay if len(latest) == len(LIVE_FEEDS) else None
+
+
 def unpunctual(feeds: dict[str, DataFrame], max_delay: int = MAX_DELAY) -> DataFrame:
     """The points that `punctual` leaves out, whole, with the name of their `feed`."""
     return union_all(
         points.where(f"NOT {arrived_within(max_delay)}").selectExpr(f"'{name}' AS feed", "*")
         for name, points in feeds.items()
     )
+
+
+def _require_salts(salts: int) -> None:
+    if salts < 1:
+        raise ValueError("the join takes at least one salt")

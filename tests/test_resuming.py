@@ -25,6 +25,8 @@ STOPS = [
     ("stream_container_state", "container_states", "after"),
     ("stream_feature_stddev", "metric_moments", "before"),
     ("stream_join_host_containers", "feeds", "before"),
+    ("stream_join_host_containers", "host_containers", "after"),
+    ("stream_join_host_containers", "waiting", "after"),
 ]
 
 

@@ -17,6 +17,7 @@ from loadcast.plans.streams.summaries import (
     stream_ingest_responses,
 )
 from loadcast.schemas import FEATURES
+from loadcast.storage.versioned import VersionedTable
 from loadcast.streaming import joins, sinks
 from loadcast.streaming.feeds import read_feed
 from loadcast.streaming.ingest import ResponseIngest
@@ -130,6 +131,17 @@ def test_waiting_rows_are_forgotten_once_no_partner_can_arrive(spark, tmp_path,
     assert 0 < waiting[-1] <= 2 * waiting[0]
 
 
+def test_only_the_end_of_a_backlog_waits_for_partners(spark, tmp_path, folder):
+    for day in range(2):
+        times = range(T0 + day * DAY, T0 + (day + 1) * DAY, HOUR)
+        points = (list(map(point, times)) for point in (sample, cpu, mem))
+        feeds = deliver(tmp_path / "feeds", **dict(zip(FEEDS, points)))
+        result = stream_join_host_containers(spark, feeds, output_dir=str(tmp_path))
+        waiting = VersionedTable(folder / "waiting", result.select("time").schema).read()
+        assert rows_of(waiting) == [(time,) for time in times[-3:] for _ in FEEDS]
+    assert rows_of(result.select("time")) == [(time,) for time in range(T0, T0 + 2 * DAY, HOUR)]
+
+
 def test_broken_body_is_quarantined_and_does_not_stop_the_stream(spark, make_tables, folder):
     usable = three_days_of_telemetry()["metric_responses"][0]["body"]
     tables = make_tables(metric_responses=responses(usable[:20], usable))
