@@ -106,7 +106,8 @@ class Backfill:
     """A training table that gains each row on the day when the last of its four parts arrives.
 
     Everything received is kept, since a later repeat of any part forms new rows. A delivery reads
-    only the days that it can affect, and joins only the samples that it touches.
+    only the days that it can affect, and shuffles only the samples that it may touch and their
+    partners. A sample that is joined needlessly adds nothing, as none of its rows has a new part.
     """
 
     SCHEMA = StructType([*WIDE_SCHEMA, StructField("added_day", DateType())])

@@ -5,6 +5,7 @@ import pytest
 
 from loadcast import TimeRange
 from loadcast.operators import joins, narrowing, skew, upkeep
+from loadcast.operators.cleaning import Telemetry
 from loadcast.plans import all_jobs
 from loadcast.plans.inputs import Inputs
 from loadcast.plans.streams.enrichment import incremental_wide_table
@@ -84,6 +85,24 @@ def test_time_spans_leave_out_the_longest_gaps(spark):
     assert spans == [(5, 2 * HOUR), (DAY, DAY)]
 
 
+def test_keys_too_many_to_broadcast_still_narrow_partners_in_place(spark, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(narrowing, "is_small", lambda rows: False)
+    keys = ("id % 10 AS time", "string(id div 10) AS host", "string(id) AS app_id")
+    points = spark.range(0, 1000, 1, 5).selectExpr(*keys, "spark_partition_id() AS read_in")
+    samples = points.where("int(host) % 20 = 0")
+    _, *partners = narrowing.to_partners_of_samples(Telemetry(samples, points, points, points))
+    for rows in partners:
+        placed = rows.selectExpr("time", "host", "app_id", "spark_partition_id()")
+        assert rows_of(placed) == rows_of(samples)
+
+
+def test_an_overfull_filter_still_flags_every_match(spark, monkeypatch):
+    monkeypatch.setattr(narrowing, "FILTER_WORDS", 4)
+    flagged = narrowing.flag_matches(spark.range(1000), spark.range(0, 1000, 10), ["id"], "found")
+    assert set(range(0, 1000, 10)) <= {row.id for row in flagged.where("found").collect()}
+
+
 @pytest.mark.parametrize("build", [incremental_wide_table, backfill_late_arrivals])
 def test_a_late_sample_brings_only_its_own_partners_into_the_join(
     spark, make_tables, monkeypatch, build
