@@ -7,7 +7,7 @@ single model, and small keys share a task. The models live in a table, never in
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -82,7 +82,7 @@ def fit_per_key(
 
     states = _random_starts(summaries, key, network, schedule.seed)
     stretches, history = [], None
-    with _scaled(raw, summaries).cached() as shards:
+    with raw.cached(summaries) as shards:
         for epochs in schedule.on(shards).stretches():
             states = materialize(_train_stretch(shards, states, network, schedule, epochs))
             stretches.append(states.drop("state"))
@@ -108,14 +108,6 @@ def _summarize_keys(rows: DataFrame, key: str, features: Sequence[str], least: i
     return materialize(summaries.where(f"train_rows >= {least}"))
 
 
-def _scaled(shards: Shards, summaries: DataFrame) -> Shards:
-    """Divide each input by its key's divisor; the label, which has none, stays."""
-    scaled = f"transform(examples, (x, at) -> x / coalesce(get(divisors, at % {shards.width}), 1D))"
-    others = [column for column in shards.table.columns if column != "examples"]
-    table = shards.join(summaries).selectExpr(*others, f"{scaled} AS examples")
-    return replace(shards, table=table)
-
-
 def _random_starts(summaries: DataFrame, key: str, network: FeedForward, seed: int) -> DataFrame:
     @F.arrow_udf("array<double>")
     def start(typical_inputs: pa.Array) -> pa.Array:

@@ -10,12 +10,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -23,12 +23,15 @@ from loadcast.functions.values import array_of
 from loadcast.operators.grouping import aggregate
 from loadcast.operators.ordering import BATCH_SIZE
 
-# The most shards that a task works on at once, and the most results that are added in one place.
-LANES = 64
+# The most shards, and the most bytes of them, that a task works on at once.
+LANES, LANE_BYTES = 256, 384 * 2**20
+# The most results that are added in one place.
 FAN_IN = 512
 
 # Fewer train rows than the first are not worth a task; more than the second are too many for one.
-MIN_TASK_ROWS, MAX_TASK_ROWS = 8000, 2_000_000
+MIN_TASK_ROWS, MAX_TASK_ROWS = 8000, 4_000_000
+# A shard is put together from pieces of so many rows, since loose rows take far more of the heap.
+PIECE_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -72,13 +75,23 @@ class Shards:
     tasks: int
 
     @contextmanager
-    def cached(self) -> Iterator[Shards]:
-        """Keep the shards on the executors; the part of one that is lost is simply dealt again."""
-        self.table.persist()
+    def cached(self, divisors: DataFrame | None = None) -> Iterator[Shards]:
+        """Keep the shards on the executors; the part of one that is lost is simply dealt again.
+
+        Their `examples` become bytes, which reach a task in one copy and not number by number. With
+        a table of each model's `divisors`, as `join` takes it, the inputs are divided by those.
+        """
+        rows = self.table if divisors is None else self.join(divisors)
+        packed = _packed("examples", "array()" if divisors is None else "divisors", self.width)
+        table = rows.withColumn("examples", packed).select(self.table.columns)
+        if self.keys:
+            # After a Python function Spark forgets where rows lie, and `join` would move them.
+            table = table.repartitionById(self.tasks, F.expr("task"))
+        table.persist()
         try:
-            yield self
+            yield replace(self, table=table)
         finally:
-            self.table.unpersist()
+            table.unpersist()
 
     @cached_property
     def train_table(self) -> DataFrame:
@@ -113,22 +126,35 @@ def deal(
     cores = rows.sparkSession.sparkContext.defaultParallelism
     per_model = sharding.count(largest_model_rows or train_rows)
     worthwhile = min(cores if keys else per_model, cores, train_rows // MIN_TASK_ROWS)
-    tasks = max(worthwhile, math.ceil(train_rows / MAX_TASK_ROWS), 2)
+    needed = math.ceil(train_rows / MAX_TASK_ROWS)
+    # A last wave of only a few tasks would leave the other cores idle in every epoch.
+    tasks = math.ceil(needed / cores) * cores if needed > cores else max(worthwhile, needed, 2)
     card = f"xxhash64({together})" if together else f"position div {sharding.batch_size}"
+    count = sharding.count_expression("split_rows")
+    piece = f"{card} >> 58" if together else f"position div ({count} * {PIECE_ROWS})"
     dealt = rows.selectExpr(
         *keys,
         "split",
-        f"pmod({card}, {sharding.count_expression('split_rows')}) AS shard",
+        f"pmod({card}, {count}) AS shard",
+        f"{piece} AS piece",
         "split_rows",
         f"struct({card}, {together}, position) AS position" if together else "position",
         f"{array_of(f'double({value})' for value in values)} AS example",
     )
-    table = aggregate(
+    shard = ["task", *keys, "split", "shard"]
+    pieces = aggregate(
         _placed(dealt, keys, tasks),
-        ["task", *keys, "split", "shard"],
-        "count(*) / max(split_rows) AS share",
+        ["piece", *shard],
+        "count(*) AS n_rows",
+        "max(split_rows) AS split_rows",
         "flatten(sort_array(collect_list(struct(position, example))).example) AS examples",
     )
+    table = aggregate(
+        pieces,
+        shard,
+        "sum(n_rows) / max(split_rows) AS share",
+        "flatten(sort_array(collect_list(struct(piece, examples))).examples) AS examples",
+    )
     return Shards(table, tuple(keys), len(values), sharding, per_model, tasks)
 
 
@@ -143,24 +169,57 @@ def vectors(column: pa.Array) -> list[np.ndarray]:
     return [cell.values.to_numpy(zero_copy_only=False) for cell in column]
 
 
+def _packed(examples: str, divisors: str, width: int) -> Column:
+    """The bytes of examples whose first columns are divided by `divisors`; a null becomes NaN."""
+
+    @F.arrow_udf("binary")
+    def pack(flat: pa.Array, leading: pa.Array) -> pa.Array:
+        full = (np.append(by, np.ones(width - len(by))) for by in vectors(leading))
+        scaled = (values.reshape(-1, width) / by for values, by in zip(vectors(flat), full))
+        return pa.array([matrix.tobytes() for matrix in scaled], pa.binary())
+
+    return pack(examples, F.expr(f"transform({divisors}, by -> coalesce(by, 1D))"))
+
+
+def _side_by_side(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup shards into as many at a time as a task may hold, without copying them.
+
+    An update costs nearly as much for one shard as for ten. Spark cuts its batches by bytes, and
+    would so hand over fewer shards at a time the longer they are.
+    """
+    held, size = [], 0
+    for batch in batches:
+        for index in range(len(batch)):
+            shard = batch.slice(index, 1)
+            if held and (len(held) == LANES or size + shard.nbytes > LANE_BYTES):
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+            held.append(shard)
+            size += shard.nbytes
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def map_shards(
     rows: DataFrame,
     width: int,
     kept: Sequence[str],
     work: Callable[[list[np.ndarray], pa.RecordBatch], Iterable[np.ndarray]],
 ) -> DataFrame:
-    """Compute one `vector` per shard, beside the `kept` columns.
+    """Compute one `vector` per cached shard, beside the `kept` columns.
 
     `work` gets a few shards at a time: as matrices of examples, and as the rows they came in.
     """
 
+    def compute(lanes: pa.Table) -> pa.RecordBatch:
+        cells = (np.frombuffer(cell.as_buffer()) for cell in lanes["examples"])
+        matrices = [flat.reshape(-1, width) for flat in cells]
+        [shard_rows] = lanes.drop_columns("examples").combine_chunks().to_batches()
+        results = pa.array(list(work(matrices, shard_rows)), pa.list_(pa.float64()))
+        return shard_rows.select(kept).append_column("vector", results)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), LANES):
-                lanes = batch.slice(start, LANES)
-                matrices = [flat.reshape(-1, width) for flat in vectors(lanes["examples"])]
-                results = pa.array(list(work(matrices, lanes)), pa.list_(pa.float64()))
-                yield lanes.select(kept).append_column("vector", results)
+        return map(compute, _side_by_side(batches))
 
     schema = [*(rows.schema[name] for name in kept), StructField("vector", ArrayType(DoubleType()))]
     return rows.mapInArrow(run, StructType(schema))

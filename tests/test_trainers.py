@@ -107,6 +107,30 @@ def test_shards_are_bounded_even_and_complete(spark):
     assert sorted(value for row in dealt for value in row.examples) == list(range(2070))
 
 
+def test_shards_put_together_from_pieces_keep_their_order(spark, monkeypatch):
+    monkeypatch.setattr(shards, "PIECE_ROWS", 3)
+    dealt = shards.deal(halves(line(spark, 2000)), ["id"], 1000, SHORT.sharding).train_table
+    wanted = {shard: [n for n in range(1000) if n // 10 % 10 == shard] for shard in range(10)}
+    assert {row.shard: row.examples for row in dealt.collect()} == wanted
+
+
+def test_a_task_trains_its_shards_together_however_spark_cuts_its_batches(spark, configure):
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "1000"})
+    with training_set(halves(line(spark, 2000)), INPUTS, SHORT.sharding) as data:
+        passes = shards.sum_over_train_shards(
+            data.shards, lambda matrices, _: np.eye(len(matrices), 1)
+        )
+    assert passes.tolist() == [data.shards.tasks]
+
+
+def test_cached_shards_stay_in_place_when_their_models_come(spark):
+    rows = halves(line(spark, 2000)).selectExpr("*", "'only' AS key")
+    models = small_table(spark, [("only", 1000)], "key string, largest_split bigint")
+    with shards.deal(rows, ["id"], 1000, SHORT.sharding, ["key"]).cached() as kept:
+        places = kept.join(models).selectExpr("task", "spark_partition_id()")
+        assert set(rows_of(places)) == {(task, task) for task in range(kept.tasks)}
+
+
 def test_more_rows_give_every_copy_more_updates(spark):
     sizes, sharding = [0, 7999, 8000, 60_000, 10**6, 10**12], Sharding()
     assert list(map(sharding.count, sizes)) == [1, 1, 2, 5, 22, 4 * 10**6]
