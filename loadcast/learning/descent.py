@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from loadcast.learning.network import Network
+from loadcast.learning.network import FeedForward
 
 OPTIMIZERS = ("adam", "gradient_descent")
 
@@ -22,6 +22,9 @@ BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
 # Moments of idle weights decay into subnormal numbers, which processors handle very slowly.
 NEGLIGIBLE = 1e-150
 
+# So many batches of each lane are laid out at a time, so that no shard is ever copied whole.
+SPAN_BATCHES = 128
+
 
 def fresh_state(parameters: np.ndarray) -> np.ndarray:
     """The state before the first update."""
@@ -47,16 +50,36 @@ class Optimizer:
 
     def update(self, state_parts: Sequence[np.ndarray], gradient: np.ndarray) -> None:
         """Apply one gradient, in place, to the parts that `split_state` gives."""
-        parameters, first, second, updates = state_parts
-        updates += 1.0
+        next(self.updates(state_parts, gradient, 1))
+
+    def updates(
+        self, state_parts: Sequence[np.ndarray], gradient: np.ndarray, count: int
+    ) -> Iterator[None]:
+        """Like `update`, in `count` steps that must all be taken, with `gradient` as it then is."""
+        parameters, first, second, made = state_parts
+        numbers = np.cumsum(np.concatenate([made[None], np.ones((count, *made.shape))]), axis=0)[1:]
+        made[...] = numbers[-1]
+        change, spread = np.empty_like(gradient), np.empty_like(gradient)
         if self.method == "gradient_descent":
-            parameters -= self.rate * gradient
+            for _ in range(count):
+                parameters -= np.multiply(gradient, self.rate, change)
+                yield
             return
-        first += (1 - BETA_1) * (gradient - first)
-        second += (1 - BETA_2) * (gradient * gradient - second)
-        spread = np.sqrt(second / (1.0 - BETA_2**updates))
-        spread += EPSILON
-        parameters -= self.rate / (1.0 - BETA_1**updates) * first / spread
+        first_share, second_share, epsilon = map(np.array, (1 - BETA_1, 1 - BETA_2, EPSILON))
+        for rate, correction in zip(self.rate / (1.0 - BETA_1**numbers), 1.0 - BETA_2**numbers):
+            np.subtract(gradient, first, change)
+            change *= first_share
+            first += change
+            np.multiply(gradient, gradient, change)
+            change -= second
+            change *= second_share
+            second += change
+            np.sqrt(np.divide(second, correction, spread), spread)
+            spread += epsilon
+            np.multiply(first, rate, change)
+            change /= spread
+            parameters -= change
+            yield
 
 
 class Lanes:
@@ -73,10 +96,10 @@ class Lanes:
         self._batch_size = batch_size
         self._counts = np.array([len(shard) // batch_size for shard in shards])
         # From one shard's end to the next, the same lanes are busy.
-        ends = np.unique([0, *self._counts])
+        ends = np.unique([0, *self._counts, *range(0, max(self._counts, default=0), SPAN_BATCHES)])
         self._spans = [(np.flatnonzero(self._counts >= b), a, b) for a, b in pairwise(ends)]
-        self._inputs = self._stacked([shard[:, :-1] for shard in shards])
-        self._labels = self._stacked([shard[:, -1:] for shard in shards])
+        self._inputs = [self._batched(shard[:, :-1]) for shard in shards]
+        self._labels = [self._batched(shard[:, -1:]) for shard in shards]
         self._short_batches = {
             lane: Lanes([shard[-left_over:]], left_over)
             for lane, shard in enumerate(shards)
@@ -85,47 +108,51 @@ class Lanes:
 
     def run_epoch(
         self,
-        network: Network,
+        network: FeedForward,
         optimizer: Optimizer,
         states: np.ndarray,
         dropout_seeds: Sequence[Sequence[int]] = (),
     ) -> None:
         """Update each lane's row of `states`, in place, once per batch of its shard."""
-        masks = self._dropout_masks(network, dropout_seeds)
-        for (lanes, _, _), *columns in zip(self._spans, self._inputs, self._labels, *masks):
+        kept = list(self._kept_units(network, dropout_seeds))
+        for span in self._spans:
+            lanes, start, end = span
+            # A mask is 0 for a dropped unit, and else the factor that makes up for those.
+            masks = [_stacked(units, *span) * factor for units, factor in kept]
+            batches = zip(_stacked(self._inputs, *span), _stacked(self._labels, *span), *masks)
             parts = [part.copy() for part in split_state(states[lanes])]
             gradient = np.empty_like(parts[0])
             layers, gradients = network.unpack(parts[0]), network.unpack(gradient)
+            backpropagate = network.backpropagation(layers, gradients, self._batch_size)
+            updates = optimizer.updates(parts, gradient, end - start)
             with np.errstate(over="ignore", invalid="ignore"):
-                for inputs, labels, *batch_masks in zip(*columns):
-                    network.backpropagate(layers, gradients, inputs, labels, batch_masks)
-                    optimizer.update(parts, gradient)
+                for inputs, labels, *batch_masks in batches:
+                    backpropagate(inputs, labels, batch_masks)
+                    next(updates)
             states[lanes] = np.hstack(parts)
         for lane, batch in self._short_batches.items():
             seeds = [(*seed, 1) for seed in dropout_seeds[lane : lane + 1]]
             batch.run_epoch(network, optimizer, states[lane : lane + 1], seeds)
         states[np.abs(states) < NEGLIGIBLE] = 0.0
 
-    def _dropout_masks(
-        self, network: Network, seeds: Sequence[Sequence[int]]
-    ) -> Iterator[list[np.ndarray]]:
-        """Per layer with dropout: 0 for a dropped unit, and the factor that makes up for it."""
+    def _kept_units(
+        self, network: FeedForward, seeds: Sequence[Sequence[int]]
+    ) -> Iterator[tuple[list[np.ndarray], float]]:
+        """Per layer with dropout: the units that each lane keeps, and what they are scaled by."""
         generators = [np.random.default_rng(seed) for seed in seeds]
         for share, (_, units, _) in zip(network.dropout, network.shapes):
             kept = [
-                rng.random((count * self._batch_size, units), np.float32) >= share
+                rng.random((count, self._batch_size, units), np.float32) >= share
                 for rng, count in zip(generators, self._counts, strict=True)
             ]
-            yield [span / (1.0 - share) for span in self._stacked(kept)]
-
-    def _stacked(self, matrices: Sequence[np.ndarray]) -> list[np.ndarray]:
-        """Rearrange one matrix per lane into one array (batches, lanes, rows, columns) per span."""
-        size = self._batch_size
-        batched = [
-            matrix[: count * size].reshape(count, size, matrix.shape[1])
-            for matrix, count in zip(matrices, self._counts)
-        ]
-        return [
-            np.stack([batched[lane][start:end] for lane in lanes], axis=1)
-            for lanes, start, end in self._spans
-        ]
+            yield kept, 1.0 / (1.0 - share)
+
+    def _batched(self, matrix: np.ndarray) -> np.ndarray:
+        """View the complete batches of a matrix as an array (batches, rows, columns)."""
+        count, size = len(matrix) // self._batch_size, self._batch_size
+        return matrix[: count * size].reshape(count, size, matrix.shape[1])
+
+
+def _stacked(batched: Sequence[np.ndarray], lanes: np.ndarray, start: int, end: int) -> np.ndarray:
+    """Some batches of some lanes as one array (batches, lanes, rows, columns)."""
+    return np.stack([batched[lane][start:end] for lane in lanes], axis=1)

@@ -7,7 +7,7 @@ rows is far too small to keep NumPy busy, so a task advances the copies of many
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise, repeat
 
@@ -22,6 +22,11 @@ REGRESSOR_START = ((0.09, 0.0), (0.08, 0.0), (0.2, 1.0))
 OTHER_LAYER_START = (0.1, 0.0)
 
 Layers = list[tuple[np.ndarray, np.ndarray]]
+# Takes the inputs, the labels and the dropout masks of one batch.
+Backpropagation = Callable[[np.ndarray, np.ndarray, Sequence[np.ndarray]], None]
+
+# NumPy converts a Python number anew in every call, which takes longer than a batch's arithmetic.
+_ZERO, _ONE = np.array(0.0), np.array(1.0)
 
 
 def truncated_normal(rng: np.random.Generator, shape: Sequence[int], stddev: float) -> np.ndarray:
@@ -152,47 +157,60 @@ class FeedForward(Network):
         labels: np.ndarray,
         masks: Sequence[np.ndarray] = (),
     ) -> None:
-        signals, slopes, unnormalized = self._forward(layers, inputs, masks)
-        delta = self._output_error(signals[-1], labels)
-        delta /= inputs.shape[1]
-        for depth in reversed(range(len(layers))):
-            weight_gradient, bias_gradient = gradients[depth]
-            delta *= slopes[depth]
-            if self.normalized_batch and not depth:
-                delta = self._through_normalization(delta, unnormalized)
-            np.matmul(signals[depth].mT, delta, out=weight_gradient)
-            np.add.reduce(delta, axis=(1, 2), keepdims=True, out=bias_gradient)
-            if depth:
-                delta = delta @ layers[depth][0].mT
-            elif self.l2:
-                weight_gradient += self.l2 * layers[0][0]
-
-    def _forward(
-        self, layers: Layers, inputs: np.ndarray, masks: Sequence[np.ndarray]
-    ) -> tuple[list[np.ndarray], list[np.ndarray | float], np.ndarray | None]:
-        """The inputs and every layer's output, and the slope of each output in its weighted sum.
-
-        The slope of a normalized layer covers only its dropout; its plain output is the third
-        result.
+        self.backpropagation(layers, gradients, inputs.shape[1])(inputs, labels, masks)
+
+    def backpropagation(self, layers: Layers, gradients: Layers, rows: int) -> Backpropagation:
+        """`backpropagate` for one batch of so many rows after another, in arrays made only once.
+
+        A slope is that of an output in its weighted sum; a normalized layer's covers only dropout.
         """
-        signals, slopes, unnormalized = [inputs], [], None
-        for depth in range(len(layers)):
-            output = self._layer_output(layers, depth, signals[-1])
-            if self.normalized_batch and not depth:
-                unnormalized, output, slope = output, output / _batch_norms(output), 1.0
-            elif self.classifier and depth == len(layers) - 1:
-                slope = 1.0
-            else:
-                slope = self._slope(output)
-            if depth < len(masks):
-                output *= masks[depth]
-                slope *= masks[depth]
-            signals.append(output)
-            slopes.append(slope)
-        return signals, slopes, unnormalized
-
-    def _slope(self, output: np.ndarray) -> np.ndarray:
-        return np.sign(output) if self.activation == "relu" else output * (1.0 - output)
+        outputs, slopes, deltas = (
+            [np.ones((len(layers[0][0]), rows, units)) for units in self.units] for _ in range(3)
+        )
+        forward = list(enumerate(zip(layers, outputs, slopes)))
+        backward = list(enumerate(zip(gradients, slopes, deltas)))[::-1]
+        turned_outputs, turned_weights = [x.mT for x in outputs], [w.mT for w, _ in layers]
+        activated, size = len(layers) - self.classifier, np.array(float(rows))
+        normalized = 0 if self.normalized_batch else None
+
+        def run(inputs: np.ndarray, labels: np.ndarray, masks: Sequence[np.ndarray]) -> None:
+            signal = inputs
+            for depth, ((weights, bias), output, slope) in forward:
+                signal = np.matmul(signal, weights, output)
+                output += bias
+                if depth < activated:
+                    self._slope(self._activate(output), slope)
+                if depth == normalized:
+                    unnormalized = output.copy()
+                    output /= _batch_norms(output)
+                    slope.fill(1.0)
+                if depth < len(masks):
+                    output *= masks[depth]
+                    slope *= masks[depth]
+            np.divide(self._output_error(signal, labels), size, deltas[-1])
+            for depth, ((weight_gradient, bias_gradient), slope, delta) in backward:
+                delta *= slope
+                if depth == normalized:
+                    delta = self._through_normalization(delta, unnormalized)
+                np.matmul(turned_outputs[depth - 1] if depth else inputs.mT, delta, weight_gradient)
+                np.add.reduce(delta, axis=(1, 2), keepdims=True, out=bias_gradient)
+                if depth:
+                    np.matmul(delta, turned_weights[depth], deltas[depth - 1])
+                elif self.l2:
+                    weight_gradient += self.l2 * layers[0][0]
+
+        return run
+
+    def _activate(self, sums: np.ndarray) -> np.ndarray:
+        """Replace weighted sums by their outputs."""
+        if self.activation == "relu":
+            return np.maximum(sums, _ZERO, out=sums)
+        return np.divide(_ONE, _ONE + np.exp(-sums), sums)
+
+    def _slope(self, output: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+        if self.activation == "relu":
+            return np.sign(output, out)
+        return np.multiply(output, _ONE - output, out)
 
     def _through_normalization(self, delta: np.ndarray, output: np.ndarray) -> np.ndarray:
         """Carry the error from a layer's normalized outputs back to its weighted sums."""
@@ -204,11 +222,7 @@ class FeedForward(Network):
         weights, bias = layers[depth]
         sums = inputs @ weights
         sums += bias
-        if self.classifier and depth == len(layers) - 1:
-            return sums
-        if self.activation == "relu":
-            return np.maximum(sums, 0.0, out=sums)
-        return 1.0 / (1.0 + np.exp(-sums))
+        return sums if self.classifier and depth == len(layers) - 1 else self._activate(sums)
 
     def _output_error(self, outputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         if not self.classifier:

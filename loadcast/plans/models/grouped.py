@@ -93,7 +93,8 @@ def backtest_daily_retraining(
     needed = [*FEATURES, *saved.scaling.inputs]
     rows = features.labelled(inputs.wide_rows(time_range, needed), saved.target)
     dated = rows.selectExpr("*", f"{period_start('time', DAY)} AS {day}")
-    numbered = features.in_time_order(dated, needed, [day, *SAMPLE_KEY])
+    # The order of time is also that of the days, and a first key of few values sorts slowly.
+    numbered = features.in_time_order(dated, needed, [*SAMPLE_KEY, day])
     splits = numbered.rolling_splits(day, DAY).where(f"{day} <= {time_range.last_second}")
     nightly = fit_per_key(splits, day, FEATURES, network, schedule)
     scored = nightly.transform(splits.where("split = 'test'"), "retrained")

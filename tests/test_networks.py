@@ -1,5 +1,7 @@
 """The arithmetic that runs inside a task."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -86,6 +88,19 @@ def test_lane_is_not_affected_by_the_lanes_beside_it():
     assert np.array_equal(together, np.vstack([trained([lane]) for lane in range(4)]))
 
 
+def test_an_epoch_takes_less_memory_than_its_shards():
+    network, shards = FeedForward(10), np.random.default_rng(5).uniform(0, 5, (2, 20_000, 11))
+    states = np.tile(fresh_state(network.start(3, np.ones(10))), (2, 1))
+    tracemalloc.start()
+    try:
+        Lanes(shards, 10).run_epoch(network, Optimizer(), states, [(0,), (1,)])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert states[:, -1].tolist() == [2000, 2000]
+    assert peak < shards.nbytes / 2
+
+
 def test_each_row_of_a_short_last_batch_teaches():
     network, shard = FeedForward(3, dropout=()), np.random.default_rng(2).uniform(1, 5, (19, 4))
 
