@@ -66,7 +66,7 @@ def train_variants(
     """
     halves = _halves(Inputs(spark, source))
     baseline = evaluation.mean_guess(halves).first()
-    with training_set(halves, FEATURES, schedule.sharding) as data:
+    with training_set(halves, FEATURES, schedule.sharding, concurrent=len(variants)) as data:
         losses = run_concurrently(spark, partial(_test_loss, data, schedule), variants.values())
     rows = [
         (name, variant.network.n_parameters, *baseline, loss)

@@ -1,5 +1,6 @@
 """The training jobs split exactly, learn something that holds on unseen rows, and store it all."""
 
+import math
 from pathlib import Path
 
 import numpy as np
@@ -7,6 +8,7 @@ import pandas as pd
 import pytest
 
 from loadcast import Sources
+from loadcast.learning import averaging, shards
 from loadcast.learning.averaging import Schedule
 from loadcast.learning.descent import Optimizer
 from loadcast.learning.fitting import NoExamplesError, training_set
@@ -306,3 +308,27 @@ def test_folder_with_a_model_is_refused_before_any_work(spark, tmp_path):
 @pytest.mark.parametrize("job", [grouped.train_per_page, grouped.train_per_group])
 def test_no_groups_give_no_models(spark, make_tables, job):
     assert job(spark, make_tables(), schedule=Schedule(epochs=1)).isEmpty()
+
+
+@pytest.fixture
+def tasks_per_training(spark, built_dir, monkeypatch):
+    """Run a job for one epoch on many tiny shards, and give the tasks of each model it trains."""
+    found, add_shards = [], averaging.sum_over_train_shards
+
+    def noting(dealt, work):
+        found.append(dealt.tasks)
+        return add_shards(dealt, work)
+
+    def run(job) -> list[int]:
+        sharding = shards.Sharding(10, max_shard_rows=10)
+        job(spark, built_dir, schedule=Schedule(epochs=1, sharding=sharding))
+        return found
+
+    monkeypatch.setattr(shards, "MIN_TASK_ROWS", 1)
+    monkeypatch.setattr(averaging, "sum_over_train_shards", noting)
+    return run
+
+
+def test_variants_share_the_cores(spark, tasks_per_training):
+    share = max(2, math.ceil(spark.sparkContext.defaultParallelism / 6))
+    assert tasks_per_training(experiments.train_variants) == [share] * 6
