@@ -332,3 +332,8 @@ def tasks_per_training(spark, built_dir, monkeypatch):
 def test_variants_share_the_cores(spark, tasks_per_training):
     share = max(2, math.ceil(spark.sparkContext.defaultParallelism / 6))
     assert tasks_per_training(experiments.train_variants) == [share] * 6
+
+
+def test_both_retrained_models_share_the_cores(spark, tasks_per_training):
+    share = max(2, math.ceil(spark.sparkContext.defaultParallelism / 2))
+    assert tasks_per_training(training.retrain_and_score_apps) == [share] * 2
